@@ -32,5 +32,42 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
 
 
 def round_half_up_int(value: Column, divisor: int) -> Column:
-    """value / divisor rounded half away from zero to an integer (195 / 30 is 7)."""
-    return ratio_half_up(value, F.lit(divisor), 0).cast("int")
+    """An integer value / divisor rounded half away from zero (195 / 30 is 7)."""
+    return half_up_quotient(value.cast("bigint"), F.lit(divisor).cast("bigint")).cast("int")
+
+
+def cents(money: Column) -> Column:
+    """A scale-2 decimal as an exact count of hundredths (bigint)."""
+    return (money * F.lit(100)).cast("bigint")
+
+
+def units(value: Column, scale: int) -> Column:
+    """A decimal with at most ``scale`` places as an exact count of 10**-scale units."""
+    return (value * F.lit(10**scale)).cast("bigint")
+
+
+def from_units(total: Column, scale: int) -> Column:
+    """Inverse of ``units`` for a summed count: decimal(38, scale), NULL kept.
+
+    Sums of units are bigint; ANSI mode fails the job on overflow instead of
+    wrapping, so a sum is either exact or an error.
+    """
+    return (total.cast("decimal(38,0)") / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+
+
+def sum_money(money: Column) -> Column:
+    """Exact sum of a scale-2 decimal column, computed on bigint cents."""
+    return from_units(F.sum(cents(money)), 2)
+
+
+def half_up_quotient(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator rounded half away from zero, on bigints.
+
+    For non-negative x and positive y, floor(x / y) is (x - x % y) / y; the
+    division then has an exact integer result well inside double precision.
+    """
+    n_abs, d_abs = F.abs(numerator), F.abs(denominator)
+    twice = n_abs * 2 + d_abs
+    y = d_abs * 2
+    q = ((twice - twice % y) / y).cast("bigint")
+    return F.when((numerator < 0) != (denominator < 0), -q).otherwise(q)

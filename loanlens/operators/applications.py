@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import CORE, PLUS, LOC, Profile, RunParams
 from ..frames import conform
 from ..functions import segments as seg
-from ..functions.numeric import ratio_half_up, round_half_up_int
+from ..functions.numeric import cents, from_units, half_up_quotient, round_half_up_int
 from ..functions.dates import div_toward_zero
 
 SEGMENT_COLUMNS = (
@@ -120,12 +120,23 @@ def resolve_apr(apps: DataFrame, legacy: DataFrame) -> DataFrame:
     return conform(with_resolved_apr(apps, legacy), "application_number bigint, loan_apr decimal(9,4)")
 
 
-def monthly_payment_column() -> Column:
-    """Payments x payment / (term days / 30), exact, half up to 6 places; 0 if unknown."""
+def monthly_payment_micros() -> Column:
+    """Payments x payment / (term days / 30) in millionths, rounded half up once.
+
+    The exact quotient is payments x payment-cents x 300000 / term, formed on
+    bigints; 0 when any input is unknown and 0 for unfunded rows.
+    """
     n, pay, term = F.col("loan_number_of_payments"), F.col("payment_amount"), F.col("loan_term_in_days")
-    exact = ratio_half_up(n.cast("decimal(10,0)") * pay * F.lit(30), term, 6)
+    numerator = n.cast("bigint") * cents(pay) * F.lit(300000)
     known = n.isNotNull() & pay.isNotNull() & term.isNotNull()
-    return F.when(funded() & known, exact).otherwise(F.lit(0)).cast("decimal(38,6)")
+    return F.when(funded() & known, half_up_quotient(numerator, term.cast("bigint"))).otherwise(F.lit(0)).cast(
+        "bigint"
+    )
+
+
+def monthly_payment_column() -> Column:
+    """The normalised monthly payment as decimal(38,6)."""
+    return from_units(monthly_payment_micros(), 6)
 
 
 def stated_payment_column() -> Column:

@@ -23,7 +23,7 @@ from ..config import (
 from ..frames import conform
 from ..functions import segments as seg
 from ..functions.dates import calendar_months, div_toward_zero, elapsed_months, month_end
-from ..functions.numeric import round_half_up_int
+from ..functions.numeric import cents, round_half_up_int, units
 
 KEYS = (
     "app_month", "funding_month", "draw_month", "cust_type", "product", "loan_type",
@@ -34,26 +34,32 @@ KEY_TYPES = {
     "product": "string", "loan_type": "string", "state_adj": "string", "source": "string",
     "trans_month": "int",
 }
-# Measure name -> type of one event's value.
+# Measures of one event.  Amounts travel as exact bigint counts of
+# 10**-scale units (cents, or millionths for rate x amount and payments) so the
+# roll-up sums bigints; the report converts each sum back to a decimal once.
 MEASURES = {
     "letters": "bigint",
     "apps": "int",
     "loans": "int",
-    "amount": "decimal(18,2)",
-    "line": "decimal(18,2)",
-    "draws": "decimal(38,2)",
-    "apr_amount": "decimal(28,6)",
+    "amount": "bigint",
+    "line": "bigint",
+    "draws": "bigint",
+    "apr_amount": "bigint",
     "term_months": "int",
-    "pmt": "decimal(38,6)",
-    "npv": "decimal(18,2)",
-    "fpd_amount": "decimal(28,2)",
+    "pmt": "bigint",
+    "npv": "bigint",
+    "fpd_amount": "bigint",
     "paid_off": "int",
     "charge_off": "int",
     "refi": "int",
-    "current": "decimal(38,2)",
-    "dpd30": "decimal(38,2)",
-    "dpd60": "decimal(38,2)",
-    "principal": "decimal(38,2)",
+    "current": "bigint",
+    "dpd30": "bigint",
+    "dpd60": "bigint",
+    "principal": "bigint",
+}
+MEASURE_SCALES = {
+    "amount": 2, "line": 2, "draws": 2, "apr_amount": 6, "pmt": 6, "npv": 2, "fpd_amount": 2,
+    "current": 2, "dpd30": 2, "dpd60": 2, "principal": 2,
 }
 EVENT_DDL = ", ".join(f"{k} {t}" for k, t in {**KEY_TYPES, **MEASURES}.items())
 
@@ -104,16 +110,17 @@ def term_months_column(profile: Profile) -> Column:
 
 
 def origination_measures(profile: Profile) -> dict[str, Column]:
-    amount = F.col("loan_amount")
+    """Origination measures in units (see ``MEASURE_SCALES``)."""
+    amount = cents(F.col("loan_amount"))
     return {
         "apps": F.col("applied"),
         "loans": F.col("loan_funded"),
         "amount": amount,
-        "line": F.col("line_amount"),
-        "apr_amount": F.col("loan_apr") * amount,
+        "line": cents(F.col("line_amount")),
+        "apr_amount": units(F.col("loan_apr"), 4) * amount,
         "term_months": term_months_column(profile),
-        "pmt": F.col("monthly_pmt"),
-        "npv": F.col("loan_npv"),
+        "pmt": F.col("pmt_micros"),
+        "npv": cents(F.col("loan_npv")),
         "fpd_amount": F.col("fpd") * amount,
     }
 
@@ -164,13 +171,12 @@ def _cohort_select(base: DataFrame) -> DataFrame:
 
 
 def origination_events(base: DataFrame, profile: Profile) -> DataFrame:
-    m = origination_measures(profile)
+    amount = F.col("loan_amount")
     out = _cohort_select(base).select(
         "*",
-        m["amount"].alias("_amount"),
-        m["apr_amount"].alias("loan_apr_amount"),
-        m["fpd_amount"].alias("loan_fpd"),
-        m["term_months"].alias("loan_term_months"),
+        (F.col("loan_apr") * amount).alias("loan_apr_amount"),
+        (F.col("fpd") * amount).alias("loan_fpd"),
+        term_months_column(profile).alias("loan_term_months"),
         origination_trans_month().alias("trans_month"),
     )
     out = out.drop("loan_apr").withColumnRenamed("loan_apr_amount", "loan_apr")

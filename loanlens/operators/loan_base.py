@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from ..config import Profile, RunParams
 from ..frames import conform
 from ..functions import segments as seg
+from ..functions.numeric import cents, from_units
 from .applications import (
     funded,
     eligible_rows,
     lifecycle_columns,
-    monthly_payment_column,
+    monthly_payment_micros,
     stated_payment_column,
     with_resolved_apr,
 )
@@ -63,7 +64,12 @@ def enrich(rows: DataFrame, legacy: DataFrame, profile: Profile) -> DataFrame:
     funding = life["funding_date_loc"] if profile.funding_column == "loan_contract_date" else life["funding_date"]
     paid_off = life["paid_off_date"] if profile.split_refinance else life["paid_off_date_any"]
     refi = life["refi_date"] if profile.split_refinance else F.lit(None).cast("date")
-    payment = stated_payment_column() if profile.stated_payment else monthly_payment_column()
+    if profile.stated_payment:
+        payment = stated_payment_column()
+        payment_micros = cents(payment) * F.lit(10_000)
+    else:
+        payment_micros = monthly_payment_micros()
+        payment = from_units(payment_micros, 6)
     base = with_resolved_apr(rows, legacy)
     return base.select(
         "application_number",
@@ -87,6 +93,7 @@ def enrich(rows: DataFrame, legacy: DataFrame, profile: Profile) -> DataFrame:
         "loan_apr",
         _funded_or_zero("loan_term_in_days").cast("int").alias("loan_term"),
         payment.alias("monthly_pmt"),
+        payment_micros.alias("pmt_micros"),
         _funded_or_zero("loan_expected_roi_adjusted").cast("decimal(18,2)").alias("loan_npv"),
     )
 

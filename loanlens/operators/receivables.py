@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..config import MONTH_END_START, SUB_STATUS_CHARGED_OFF, SUB_STATUS_RESCINDED, RunParams
 from ..frames import conform
 from ..functions.dates import elapsed_months, month_end
+from ..functions.numeric import cents, from_units
 
 # Status texts whose balances count as receivables.
 RECEIVABLE_STATUSES = ("Active", "Closed")
@@ -72,22 +73,23 @@ def countable_snapshots(snapshots: DataFrame, calendar: DataFrame, params: RunPa
     )
 
 
-def _bucket_sum(bucket: Column, test: Column) -> Column:
-    return F.sum(F.when(test, F.col("principal_balance")).otherwise(F.lit(0)))
+def _bucket_cents(test: Column) -> Column:
+    """Sum of balance cents of rows passing ``test``; other rows add 0, NULLs skip."""
+    return F.sum(F.when(test, cents(F.col("principal_balance"))).otherwise(F.lit(0)))
 
 
 def balances_by_loan_day(snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
-    """Per (loan_id, date): principal by bucket; NULL balances skipped."""
+    """Per (loan_id, date): principal cents by bucket (bigint sums)."""
     b = aging_bucket(F.col("days_past_due"))
     return (
         countable_snapshots(snapshots, calendar, params)
         .select("loan_id", "date", "principal_balance", b.alias("bucket"))
         .groupBy("loan_id", "date")
         .agg(
-            _bucket_sum(F.col("bucket"), F.col("bucket") == 0).alias("current_principal"),
-            _bucket_sum(F.col("bucket"), F.col("bucket") == 30).alias("t30dpd_principal"),
-            _bucket_sum(F.col("bucket"), F.col("bucket") == 60).alias("t60dpd_principal"),
-            _bucket_sum(F.col("bucket"), F.col("bucket") <= 60).alias("principal"),
+            _bucket_cents(F.col("bucket") == 0).alias("current_cents"),
+            _bucket_cents(F.col("bucket") == 30).alias("t30dpd_cents"),
+            _bucket_cents(F.col("bucket") == 60).alias("t60dpd_cents"),
+            _bucket_cents(F.col("bucket") <= 60).alias("principal_cents"),
         )
     )
 
@@ -104,11 +106,16 @@ RECEIVABLE_KEYS = (
     "state_adj", "loan_type", "source",
 )
 BALANCES = ("current_principal", "t30dpd_principal", "t60dpd_principal", "principal")
+BALANCE_CENTS = ("current_cents", "t30dpd_cents", "t60dpd_cents", "principal_cents")
+
+
+def _balance_sums(names) -> list[Column]:
+    return [from_units(F.sum(c), 2).alias(n) for c, n in zip(BALANCE_CENTS, names)]
 
 
 def receivables_by_loan(base: DataFrame, snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
     pairs = receivable_pairs(base, snapshots, calendar, params)
-    out = pairs.groupBy(*RECEIVABLE_KEYS).agg(*[F.sum(c).alias(c) for c in BALANCES])
+    out = pairs.groupBy(*RECEIVABLE_KEYS).agg(*_balance_sums(BALANCES))
     return conform(
         out,
         "date date, application_date date, funding_date date, lms string, loan_num bigint, "
@@ -129,17 +136,12 @@ def receivable_events(base: DataFrame, snapshots: DataFrame, calendar: DataFrame
         month_end(F.col("funding_date")).alias("funding_month"),
         "lms", "loan_num", "cust_type", "product", "state_adj", "loan_type", "source",
         receivable_trans_month().alias("trans_month"),
-        *BALANCES,
+        *BALANCE_CENTS,
     )
     out = keyed.groupBy(
         "app_month", "funding_month", "lms", "loan_num", "cust_type", "product", "state_adj",
         "loan_type", "source", "trans_month",
-    ).agg(
-        F.sum("current_principal").alias("total_current"),
-        F.sum("t30dpd_principal").alias("total_30dpd"),
-        F.sum("t60dpd_principal").alias("total_60dpd"),
-        F.sum("principal").alias("total_principal_ar"),
-    )
+    ).agg(*_balance_sums(("total_current", "total_30dpd", "total_60dpd", "total_principal_ar")))
     return conform(
         out,
         "app_month date, funding_month date, lms string, loan_num bigint, cust_type string, "

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ..config import CAMPAIGN_MONTHS_2016, CORE, LOC, PLUS, Profile, RunParams
 from ..frames import conform
 from ..functions.dates import div_toward_zero, elapsed_months
+from ..functions.numeric import cents, from_units, units
 from ..operators import events as ev
 from ..operators.draws import draw_event_keys, draws_with_lines
 from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
 from ..operators.platform import snapshot_loan_base
-from ..operators.receivables import BALANCES, receivable_pairs, receivable_trans_month
+from ..operators.receivables import receivable_pairs, receivable_trans_month
 from ..sources import Tables
 
 CORE_KEYS = ("app_month", "funding_month", "cust_type", "product", "loan_type", "state_adj", "source", "trans_month")
@@ -85,7 +86,13 @@ def _ddl(keys, measures) -> str:
 
 def rollup(events: DataFrame, keys, measures) -> DataFrame:
     """Sum stacked events by cohort keys; NULL keys group together."""
-    out = events.groupBy(*keys).agg(*[F.sum(src).alias(name) for name, src, _ in measures])
+    sums = []
+    for name, src, _ in measures:
+        total = F.sum(src)
+        if src in ev.MEASURE_SCALES:
+            total = from_units(total, ev.MEASURE_SCALES[src])
+        sums.append(total.alias(name))
+    out = events.groupBy(*keys).agg(*sums)
     return conform(out, _ddl(keys, measures))
 
 
@@ -94,15 +101,15 @@ def receivable_event_rows(base: DataFrame, tables: Tables, params: RunParams, bu
     pairs = receivable_pairs(base, tables.loan_snapshots, tables.business_calendar, params)
     keys = ev.cohort_keys()
     keys["trans_month"] = receivable_trans_month()
-    measures = {"current": F.col("current_principal"), "dpd30": F.col("t30dpd_principal")}
+    measures = {"current": F.col("current_cents"), "dpd30": F.col("t30dpd_cents")}
     if 60 in buckets:
-        measures.update(dpd60=F.col("t60dpd_principal"), principal=F.col("principal"))
+        measures.update(dpd60=F.col("t60dpd_cents"), principal=F.col("principal_cents"))
     return pairs.select(*ev.event_columns(keys, measures))
 
 
 def draw_event_rows(base: DataFrame, tables: Tables, params: RunParams) -> DataFrame:
     rows = draws_with_lines(tables.draws, base, params)
-    return rows.select(*ev.event_columns(draw_event_keys(), {"draws": F.col("draw_amount")}))
+    return rows.select(*ev.event_columns(draw_event_keys(), {"draws": cents(F.col("draw_amount"))}))
 
 
 def stacked_events(
@@ -197,12 +204,12 @@ def snapshot_events(tables: Tables, params: RunParams) -> DataFrame:
         tables.installments, tables.business_calendar, params,
     )
     keys = ev.cohort_keys(loan_type=False)
-    amount = F.col("loan_amount")
+    amount = cents(F.col("loan_amount"))
     orig = {
         "apps": F.col("applied"),
         "loans": F.col("loan_funded"),
         "amount": amount,
-        "apr_amount": F.col("loan_apr") * amount,
+        "apr_amount": units(F.col("loan_apr"), 4) * amount,
         "fpd_amount": F.col("fpd") * amount,
         "term_months": div_toward_zero(F.col("loan_term"), 30),
     }
