@@ -19,7 +19,10 @@ from .operators import loan_base as lb
 from .operators import platform as pf
 from .operators import receivables as rcv
 from .operators import retention as ret
+from .operators import snapshots as snp
+from .plans import analytics as an
 from .plans import cohort
+from .operators import quality as qa
 from .config import FPD_BUSINESS_DAY_SHIFT
 from .session import configure
 from .sources import Tables
@@ -207,3 +210,125 @@ def snapshot_loan_base(spark, source_dir):
         t.snapshot_applications, t.duplicate_flags, t.loan_snapshots, t.installments,
         t.business_calendar, SNAPSHOT_REPORT_PARAMS,
     )
+
+
+# ------------------------------------------------------------ status archive
+
+def latest_snapshot_rows(spark, source_dir):
+    return snp.latest_versions(_tables(spark, source_dir).loan_snapshots)
+
+
+def snapshot_key_conflicts(spark, source_dir):
+    return snp.snapshot_key_conflicts(_tables(spark, source_dir).loan_snapshots)
+
+
+def late_snapshot_rows(spark, source_dir):
+    return snp.late_snapshot_rows(_tables(spark, source_dir).loan_snapshots)
+
+
+def delinquency_roll_rates(spark, source_dir):
+    return snp.delinquency_roll_rates(_tables(spark, source_dir).loan_snapshots)
+
+
+def approx_dpd_quantiles(spark, source_dir):
+    return snp.approx_dpd_quantiles(_tables(spark, source_dir).loan_snapshots)
+
+
+# ----------------------------------------------------------------- analyses
+
+def vintage_curves(spark, source_dir):
+    return an.vintage_curves(report_core(spark, source_dir))
+
+
+def mail_response(spark, source_dir):
+    return an.mail_response(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def portfolio_receivables_trend(spark, source_dir):
+    return an.portfolio_receivables_trend(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def top_campaigns_by_letters(spark, source_dir):
+    return an.top_campaigns_by_letters(_tables(spark, source_dir).mailings)
+
+
+def draw_utilization(spark, source_dir):
+    return an.draw_utilization(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def orphan_draws(spark, source_dir):
+    return an.orphan_draws(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def segment_mix_monthly(spark, source_dir):
+    return an.segment_mix_monthly(_tables(spark, source_dir).applications)
+
+
+def lead_provider_funnel(spark, source_dir):
+    return an.lead_provider_funnel(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def lead_cost_per_funded(spark, source_dir):
+    return an.lead_cost_per_funded(lead_provider_funnel(spark, source_dir))
+
+
+def lead_reject_reasons(spark, source_dir):
+    return an.lead_reject_reasons(_tables(spark, source_dir).leads, DEFAULT_PARAMS)
+
+
+def approx_distinct_leads_by_month(spark, source_dir):
+    return an.approx_distinct_leads_by_month(_tables(spark, source_dir).leads)
+
+
+def attach_lead_funnel(spark, source_dir):
+    return an.attach_lead_funnel(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def retention_curve(spark, source_dir):
+    return ret.retention_curve(report_retention(spark, source_dir))
+
+
+def retention_by_product(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return ret.retention_by_product(t.applications, t.retention_links)
+
+
+def refinance_chain_gaps(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return ret.refinance_chain_gaps(t.applications, t.retention_links)
+
+
+def snapshot_coverage(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return pf.snapshot_coverage(t.snapshot_applications, t.loan_snapshots, SNAPSHOT_REPORT_PARAMS.report_date)
+
+
+def installment_delinquency(spark, source_dir):
+    return pf.installment_delinquency(_tables(spark, source_dir).installments, DEFAULT_PARAMS.as_of.date())
+
+
+def snapshot_fpd_by_month(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return pf.snapshot_fpd_by_month(
+        t.snapshot_applications, t.loan_snapshots, t.installments, t.business_calendar, SNAPSHOT_REPORT_PARAMS
+    )
+
+
+def rescission_summary(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return pf.rescission_summary(t.snapshot_applications, t.loan_snapshots)
+
+
+# -------------------------------------------------------------- data quality
+
+def validate_applications(spark, source_dir):
+    return qa.validate_applications(_tables(spark, source_dir).applications)
+
+
+def duplicate_flag_audit(spark, source_dir):
+    t = _tables(spark, source_dir)
+    return qa.duplicate_flag_audit(t.applications, t.duplicate_flags)
+
+
+def text_value_audit(spark, source_dir):
+    return qa.text_value_audit(_tables(spark, source_dir))

@@ -6,7 +6,7 @@ are equi-joins on (servicing system, loan number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -18,6 +18,7 @@ from ..config import (
 from ..frames import conform
 from ..functions import segments as seg
 from ..functions.dates import days_between, div_toward_zero, month_end
+from ..functions.numeric import from_units, half_up_quotient
 
 
 def next_loans(apps: DataFrame) -> DataFrame:
@@ -94,3 +95,66 @@ def report_retention(apps: DataFrame, links: DataFrame, params: RunParams) -> Da
         F.col("retention_month").asc_nulls_last(), F.col("max_month").asc_nulls_last(),
     )
     return conform(out, RETENTION_COLUMNS)
+
+
+def retention_curve(report: DataFrame) -> DataFrame:
+    """Cumulative share of payoffs whose borrower returned within k months."""
+    rows = report.where(F.col("paid_month").isNotNull())
+    group = ["paid_month", "cust_type"]
+    per_group = rows.groupBy(*group).agg(
+        F.sum("total_paid_off").alias("payoffs"), F.max("max_month").alias("_horizon")
+    )
+    by_month = rows.where(F.col("retention_month") >= 1).groupBy(*group, "retention_month").agg(
+        F.sum("total_retention").alias("_returned")
+    )
+    grid = per_group.where(F.col("_horizon") >= 1).select(
+        "*", F.explode(F.sequence(F.lit(1), F.col("_horizon"))).alias("k")
+    )
+    joined = grid.join(by_month.withColumnRenamed("retention_month", "k"), [*group, "k"], "left")
+    w = Window.partitionBy(*group).orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    returned = F.sum(F.coalesce(F.col("_returned"), F.lit(0))).over(w)
+    out = joined.select(*group, "k", "payoffs", returned.alias("returned"))
+    share = from_units(half_up_quotient(F.col("returned") * F.lit(1_000_000), F.col("payoffs")), 6)
+    return conform(
+        out.withColumn("share", share),
+        "paid_month date, cust_type string, k int, payoffs bigint, returned bigint, share decimal(18,6)",
+    )
+
+
+def retention_by_product(apps: DataFrame, links: DataFrame) -> DataFrame:
+    """Returns within 90 days of payoff, by product and payoff quarter, all states."""
+    payoffs = apps.where((F.col("loan_funded") == 1) & F.col("loan_paid_off_date").isNotNull())
+    pairs = link_next_loans(payoffs, links, apps)
+    gap = days_between(F.col("loan_paid_off_date"), F.col("_next_funded_date"))
+    out = pairs.groupBy(
+        seg.product_of_state(F.col("state_code")).alias("product"),
+        F.trunc("loan_paid_off_date", "quarter").alias("payoff_quarter"),
+    ).agg(
+        F.count(F.lit(1)).alias("payoffs"),
+        F.sum(F.when(gap.between(-29, 90), 1).otherwise(0)).alias("returned_90"),
+    )
+    return conform(out, "product string, payoff_quarter date, payoffs bigint, returned_90 bigint")
+
+
+def refinance_chain_gaps(apps: DataFrame, links: DataFrame) -> DataFrame:
+    """Refinanced loans with every linked next loan and the gap to its funding."""
+    refis = apps.where(
+        (F.col("loan_funded") == 1) & (F.col("refinance_payoff_flag") == 1) & F.col("loan_paid_off_date").isNotNull()
+    ).select("lms", "loan_num", "loan_paid_off_date")
+    linked = refis.join(links, ["lms", "loan_num"])
+    nxt = apps.select(
+        F.col("lms").alias("_n_lms"), F.col("loan_num").alias("next_loan_num"),
+        F.col("loan_funded").alias("next_funded"), F.col("refinance_loan_flag").alias("next_is_refi"),
+        F.col("loan_funded_date").alias("_n_funded"),
+    )
+    out = linked.join(
+        nxt, (linked["retention_lms"] == nxt["_n_lms"]) & (linked["retention_loan_num"] == nxt["next_loan_num"])
+    ).select(
+        "lms", "loan_num", "loan_paid_off_date", "next_loan_num", "next_funded", "next_is_refi",
+        days_between(F.col("loan_paid_off_date"), F.col("_n_funded")).alias("gap_days"),
+    )
+    return conform(
+        out,
+        "lms string, loan_num bigint, loan_paid_off_date date, next_loan_num bigint, next_funded int, "
+        "next_is_refi int, gap_days int",
+    )
