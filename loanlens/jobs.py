@@ -7,9 +7,12 @@ the caller acts on it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .config import CORE, DEFAULT_PARAMS, LOC, PLUS, SNAPSHOT_REPORT_PARAMS
+from .config import CORE, DEFAULT_PARAMS, LOC, PLUS, SNAPSHOT_REPORT_PARAMS, RunParams
 from .operators import applications as apl
 from .operators import calendar as cal
 from .operators import draws as drw
@@ -22,6 +25,8 @@ from .operators import retention as ret
 from .operators import snapshots as snp
 from .plans import analytics as an
 from .plans import cohort
+from .plans import history as hist
+from .plans import reconciliation as recon
 from .operators import quality as qa
 from .config import FPD_BUSINESS_DAY_SHIFT
 from .session import configure
@@ -332,3 +337,41 @@ def duplicate_flag_audit(spark, source_dir):
 
 def text_value_audit(spark, source_dir):
     return qa.text_value_audit(_tables(spark, source_dir))
+
+
+# ------------------------------------------------------ report variations
+
+HISTORY_FIRST_REPORT_DATE = dt.date(2019, 1, 31)
+
+
+def report_reconciliation(spark, source_dir):
+    return recon.report_reconciliation(_tables(spark, source_dir), DEFAULT_PARAMS)
+
+
+def report_as_of_history(spark, source_dir):
+    dates = hist.month_ends_between(HISTORY_FIRST_REPORT_DATE, DEFAULT_PARAMS.report_date)
+    return hist.report_as_of_history(_tables(spark, source_dir), dates, DEFAULT_PARAMS)
+
+
+COHORT_REPORTS = {
+    "report_core": cohort.report_core,
+    "report_line_of_credit": cohort.report_line_of_credit,
+    "report_plus": cohort.report_plus,
+    "report_snapshot": cohort.report_snapshot,
+}
+
+
+def cohort_report(spark, source_dir, report: str, report_date: dt.date, as_of: dt.datetime):
+    """Any of the four cohort reports for a chosen report date and as_of instant."""
+    params = RunParams(report_date=report_date, as_of=as_of)
+    return COHORT_REPORTS[report](_tables(spark, source_dir), params)
+
+
+def cohort_report_any_date(spark, source_dir, report_date=dt.date(2019, 6, 30),
+                           as_of=dt.datetime(2019, 7, 15)):
+    """The four cohort reports at one chosen date, stacked by name with a ``report`` column."""
+    out = None
+    for name in COHORT_REPORTS:
+        part = cohort_report(spark, source_dir, name, report_date, as_of).withColumn("report", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.withColumn("report_date", F.lit(report_date))
