@@ -29,7 +29,9 @@ from .plans import history as hist
 from .plans import reconciliation as recon
 from .operators import quality as qa
 from .config import FPD_BUSINESS_DAY_SHIFT
-from .session import configure
+from .session import configure, work_dir
+from .streaming import feeds as sfeed
+from .streaming import snapshots as ssnap
 from .sources import Tables
 
 
@@ -375,3 +377,73 @@ def cohort_report_any_date(spark, source_dir, report_date=dt.date(2019, 6, 30),
         part = cohort_report(spark, source_dir, name, report_date, as_of).withColumn("report", F.lit(name))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out.withColumn("report_date", F.lit(report_date))
+
+
+# ---------------------------------------------------------- stateful jobs
+#
+# These jobs keep tables under the session's shared checkpoint folder; each
+# call starts a fresh run folder there, runs its stream or merge to
+# completion and returns the resulting table.
+
+
+def _run_dir(spark, name: str) -> str:
+    import uuid
+
+    return work_dir(spark, "loanlens", name, uuid.uuid4().hex)
+
+
+def resume_snapshot_ingest(spark, source_dir, target=None, checkpoint=None):
+    """Copy the archive into a month-partitioned table, resumable from its checkpoint."""
+    configure(spark)
+    run = _run_dir(spark, "snapshot_ingest")
+    target = target or f"{run}/table"
+    ssnap.ingest_snapshots(spark, source_dir, target, checkpoint or f"{run}/checkpoint")
+    return ssnap.ingest_summary(spark, target)
+
+
+def merge_month_end_snapshots(spark, source_dir, target=None, checkpoint=None):
+    configure(spark)
+    run = _run_dir(spark, "month_end_snapshots")
+    target = target or f"{run}/table"
+    ssnap.merge_month_end_snapshots(spark, source_dir, target, checkpoint or f"{run}/checkpoint")
+    return ssnap.merged_snapshots(spark, target)
+
+
+def stream_receivables_by_month(spark, source_dir, target=None, checkpoint=None):
+    configure(spark)
+    run = _run_dir(spark, "receivables_stream")
+    target = target or f"{run}/table"
+    ssnap.stream_receivables(spark, source_dir, target, checkpoint or f"{run}/checkpoint", DEFAULT_PARAMS)
+    return ssnap.receivables_by_month(spark, target)
+
+
+def stream_applications_daily(spark, source_dir, target=None, checkpoint=None):
+    configure(spark)
+    run = _run_dir(spark, "applications_stream")
+    target = target or f"{run}/table"
+    sfeed.stream_applications_daily(spark, source_dir, target, checkpoint or f"{run}/checkpoint")
+    return sfeed.applications_daily(spark, target)
+
+
+def stream_draw_events(spark, source_dir, target=None, checkpoint=None):
+    configure(spark)
+    run = _run_dir(spark, "draws_stream")
+    target = target or f"{run}/table"
+    sfeed.stream_draw_events(spark, source_dir, target, f"{run}/versions", checkpoint or f"{run}/checkpoint",
+                             DEFAULT_PARAMS)
+    return sfeed.streamed_draw_events(spark, target)
+
+
+def lead_version_history(spark, source_dir, target=None, checkpoint=None):
+    configure(spark)
+    run = _run_dir(spark, "lead_history")
+    target = target or f"{run}/table"
+    sfeed.lead_version_history(spark, source_dir, target, checkpoint or f"{run}/checkpoint", DEFAULT_PARAMS)
+    return sfeed.lead_history(spark, target)
+
+
+def stream_lead_funnel(spark, source_dir, work=None):
+    configure(spark)
+    work = work or _run_dir(spark, "lead_funnel_stream")
+    sfeed.stream_lead_funnel(spark, source_dir, work, DEFAULT_PARAMS)
+    return sfeed.streamed_lead_funnel(spark, work)
