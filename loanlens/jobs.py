@@ -26,6 +26,8 @@ from .operators import snapshots as snp
 from .plans import analytics as an
 from .plans import cohort
 from .plans import history as hist
+from .plans import publish as pub
+from .sources import load as src_load
 from .plans import reconciliation as recon
 from .operators import quality as qa
 from .config import FPD_BUSINESS_DAY_SHIFT
@@ -328,8 +330,12 @@ def rescission_summary(spark, source_dir):
 
 # -------------------------------------------------------------- data quality
 
-def validate_applications(spark, source_dir):
-    return qa.validate_applications(_tables(spark, source_dir).applications)
+def validate_applications(spark, source_dir, quarantine=None):
+    """Quarantine application rows that break a lifecycle rule; returns the quarantined rows."""
+    failing = qa.validate_applications(_tables(spark, source_dir).applications)
+    quarantine = quarantine or _run_dir(spark, "application_quarantine")
+    failing.write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def duplicate_flag_audit(spark, source_dir):
@@ -447,3 +453,19 @@ def stream_lead_funnel(spark, source_dir, work=None):
     work = work or _run_dir(spark, "lead_funnel_stream")
     sfeed.stream_lead_funnel(spark, source_dir, work, DEFAULT_PARAMS)
     return sfeed.streamed_lead_funnel(spark, work)
+
+
+def publish_monthly_reports(spark, source_dir, root=None, params=DEFAULT_PARAMS,
+                            snapshot_params=SNAPSHOT_REPORT_PARAMS):
+    """Publish the five reports for one report date under ``root`` (a run folder by default)."""
+    configure(spark)
+    root = root or _run_dir(spark, "reports")
+    return pub.publish_monthly_reports(spark, source_dir, root, params, snapshot_params)
+
+
+def load_sources(spark, source_dir, quarantine=None):
+    """Schema-check the twelve tables, quarantine rows missing required values, summarise the rest."""
+    configure(spark)
+    quarantine = quarantine or _run_dir(spark, "quarantine")
+    src_load.write_quarantine(spark, source_dir, quarantine)
+    return src_load.source_summary(spark, source_dir)
