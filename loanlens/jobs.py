@@ -30,6 +30,7 @@ from .plans import publish as pub
 from .sources import load as src_load
 from .plans import reconciliation as recon
 from .operators import quality as qa
+from .operators import models as mdl
 from .config import FPD_BUSINESS_DAY_SHIFT
 from .session import configure, work_dir
 from .streaming import feeds as sfeed
@@ -469,3 +470,19 @@ def load_sources(spark, source_dir, quarantine=None):
     quarantine = quarantine or _run_dir(spark, "quarantine")
     src_load.write_quarantine(spark, source_dir, quarantine)
     return src_load.source_summary(spark, source_dir)
+
+
+# ------------------------------------------------------------------- models
+
+def fpd_risk_model(spark, source_dir):
+    return mdl.fpd_risk_model(_tables(spark, source_dir).applications)
+
+
+def payoff_timing_model(spark, source_dir):
+    return mdl.payoff_timing_model(_tables(spark, source_dir).applications, DEFAULT_PARAMS.report_date)
+
+
+def borrower_loan_chains(spark, source_dir):
+    configure(spark)
+    work_dir(spark)
+    return ret.borrower_loan_chains(_tables(spark, source_dir).retention_links)

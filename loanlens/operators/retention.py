@@ -158,3 +158,47 @@ def refinance_chain_gaps(apps: DataFrame, links: DataFrame) -> DataFrame:
         "lms string, loan_num bigint, loan_paid_off_date date, next_loan_num bigint, next_funded int, "
         "next_is_refi int, gap_days int",
     )
+
+
+def _node(lms, num):
+    """A loan as one comparable key; a NULL system stays distinct from every text."""
+    return F.concat(F.coalesce(lms, F.lit("\u0000")), F.lit("|"), num.cast("string"))
+
+
+def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """Each chain start with the number of loans it reaches and its longest simple path.
+
+    Walks advance one link per round as a join of the frontier with the
+    link table; a walk stops where its next loan is already on its path.
+    The frontier is checkpointed every few rounds to cut lineage.  Rounds
+    continue until no walk can advance, so no chain is truncated.
+    """
+    edges = (
+        links.where(F.col("retention_loan_num").isNotNull())
+        .select(_node(F.col("lms"), F.col("loan_num")).alias("src"),
+                _node(F.col("retention_lms"), F.col("retention_loan_num")).alias("dst"))
+        .distinct()
+    )
+    loans = links.select("lms", "loan_num", _node(F.col("lms"), F.col("loan_num")).alias("node")).distinct()
+    starts = loans.join(edges.select(F.col("dst").alias("node")).distinct(), "node", "left_anti")
+    frontier = starts.select(F.col("node").alias("start"), F.col("node").alias("at"),
+                             F.array(F.col("node")).alias("path"), F.lit(0).alias("depth"))
+    visits = frontier.select("start", "at", "depth")
+    rounds = 0
+    while True:
+        step = frontier.join(edges, frontier["at"] == edges["src"]).where(
+            ~F.array_contains(F.col("path"), F.col("dst"))
+        ).select("start", F.col("dst").alias("at"), F.array_append("path", F.col("dst")).alias("path"),
+                 (F.col("depth") + 1).alias("depth"))
+        rounds += 1
+        if rounds % checkpoint_every == 0:
+            step = step.checkpoint(eager=True)
+        if step.isEmpty():
+            break
+        visits = visits.unionByName(step.select("start", "at", "depth"))
+        frontier = step
+    per_start = visits.groupBy("start").agg(
+        F.countDistinct("at").alias("chain_loans"), F.max("depth").alias("depth")
+    )
+    out = starts.join(per_start, starts["node"] == per_start["start"])
+    return conform(out, "lms string, loan_num bigint, chain_loans bigint, depth int")

@@ -42,3 +42,24 @@ SELECT CAST(paid_month AS DATE), cust_type, retention_month, total_paid_off, tot
 FROM rr
 ORDER BY paid_month NULLS LAST, cust_type NULLS LAST, retention_month NULLS LAST, max_month NULLS LAST
 """
+
+BORROWER_LOAN_CHAINS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT COALESCE(lms, chr(0)) || '|' || loan_num AS src,
+         COALESCE(retention_lms, chr(0)) || '|' || retention_loan_num AS dst
+  FROM retention_links WHERE retention_loan_num IS NOT NULL
+), loans AS (
+  SELECT DISTINCT lms, loan_num, COALESCE(lms, chr(0)) || '|' || loan_num AS node FROM retention_links
+), starts AS (
+  SELECT * FROM loans WHERE node NOT IN (SELECT dst FROM edges)
+), walk(start, node_at, path, depth) AS (
+  SELECT node, node, [node], 0 FROM starts
+  UNION ALL
+  SELECT w.start, e.dst, list_append(w.path, e.dst), w.depth + 1
+  FROM walk w JOIN edges e ON e.src = w.node_at
+  WHERE NOT list_contains(w.path, e.dst)
+)
+SELECT s.lms, s.loan_num, CAST(count(DISTINCT w.node_at) AS BIGINT) AS chain_loans, CAST(max(w.depth) AS INTEGER) AS depth
+FROM starts s JOIN walk w ON w.start = s.node
+GROUP BY 1, 2
+"""
