@@ -486,3 +486,7 @@ def borrower_loan_chains(spark, source_dir):
     configure(spark)
     work_dir(spark)
     return ret.borrower_loan_chains(_tables(spark, source_dir).retention_links)
+
+
+def bitemporal_overlaps(spark, source_dir):
+    return qa.bitemporal_overlaps(_tables(spark, source_dir))

@@ -106,3 +106,65 @@ def text_value_audit(tables) -> DataFrame:
         .where(F.col("_variants") > 1)
     )
     return conform(out, "column_name string, value string, canonical string, rows bigint")
+
+
+# Width of the time bins of the overlap join, in days.
+OVERLAP_BIN_DAYS = 90
+
+
+def _bin(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(86_400_000_000 * OVERLAP_BIN_DAYS)).cast("bigint")
+
+
+def _distinct_versions(df: DataFrame, table_name: str, id_col: str) -> DataFrame:
+    d = df.distinct()
+    return d.select(
+        F.lit(table_name).alias("table_name"), F.col(id_col).alias("id"),
+        "effective_from", "effective_to", "asserted_from", "asserted_to",
+        F.to_json(F.struct(*[F.col(c) for c in d.columns])).alias("row_key"),
+    )
+
+
+def bitemporal_overlaps(tables) -> DataFrame:
+    """Versions of one id whose effective and asserted ranges both intersect.
+
+    A binned range join: every version is probed once, in the time bin where
+    its effective range starts, against the versions of the same id whose
+    effective range covers that bin and started earlier (ties broken by row
+    content), so each unordered pair is examined at most once and only when
+    the two ranges can meet.  Open-ended ranges cover bins up to the latest
+    start in their table.
+    """
+    versions = (
+        _distinct_versions(tables.draws, "draws", "draw_id")
+        .unionByName(_distinct_versions(tables.leads, "leads", "lead_id"))
+        .unionByName(_distinct_versions(tables.lead_applications, "lead_applications", "lead_id"))
+    )
+    last_bin = versions.groupBy("table_name").agg(F.max(_bin(F.col("effective_from"))).alias("_last_bin"))
+    # One row per table: broadcasting it is bounded by the three tables.
+    covering = versions.join(F.broadcast(last_bin), "table_name").select(
+        "*",
+        F.explode(F.sequence(
+            _bin(F.col("effective_from")),
+            F.greatest(_bin(F.col("effective_from")), F.coalesce(
+                _bin(F.col("effective_to") - F.expr("INTERVAL 1 MICROSECOND")), F.col("_last_bin"))),
+        )).alias("bin"),
+    )
+    c = covering.select(*[F.col(x).alias(f"c_{x}") for x in covering.columns])
+    p = versions.withColumn("bin", _bin(F.col("effective_from")))
+    earlier = (c["c_effective_from"] < p["effective_from"]) | (
+        (c["c_effective_from"] == p["effective_from"]) & (c["c_row_key"] < p["row_key"])
+    )
+    effective_meet = c["c_effective_to"].isNull() | (p["effective_from"] < c["c_effective_to"])
+    asserted_meet = (c["c_asserted_to"].isNull() | (p["asserted_from"] < c["c_asserted_to"])) & (
+        p["asserted_to"].isNull() | (c["c_asserted_from"] < p["asserted_to"])
+    )
+    pairs = p.join(
+        c,
+        (p["table_name"] == c["c_table_name"]) & (p["id"] == c["c_id"]) & (p["bin"] == c["c_bin"])
+        & earlier & effective_meet & asserted_meet,
+    )
+    counted = pairs.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("overlapping_pairs"))
+    per_id = versions.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("versions"))
+    out = counted.join(per_id, ["table_name", "id"])
+    return conform(out, "table_name string, id bigint, versions bigint, overlapping_pairs bigint")

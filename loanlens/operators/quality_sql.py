@@ -64,3 +64,26 @@ WITH v AS (
 )
 SELECT column_name, value, canonical, CAST(rows AS BIGINT) AS rows FROM k WHERE variants > 1
 """
+
+BITEMPORAL_OVERLAPS_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'draws' AS table_name, draw_id AS id, effective_from, effective_to, asserted_from, asserted_to,
+         to_json(d) AS k FROM draws d
+  UNION ALL
+  SELECT DISTINCT 'leads', lead_id, effective_from, effective_to, asserted_from, asserted_to, to_json(l) FROM leads l
+  UNION ALL
+  SELECT DISTINCT 'lead_applications', lead_id, effective_from, effective_to, asserted_from, asserted_to, to_json(a)
+  FROM lead_applications a
+), pairs AS (
+  SELECT x.table_name, x.id, count(*) AS n
+  FROM v x JOIN v y ON x.table_name = y.table_name AND x.id = y.id AND x.k < y.k
+  WHERE (x.effective_to IS NULL OR y.effective_from < x.effective_to)
+    AND (y.effective_to IS NULL OR x.effective_from < y.effective_to)
+    AND (x.asserted_to IS NULL OR y.asserted_from < x.asserted_to)
+    AND (y.asserted_to IS NULL OR x.asserted_from < y.asserted_to)
+  GROUP BY 1, 2
+)
+SELECT p.table_name, p.id, CAST((SELECT count(*) FROM v WHERE v.table_name = p.table_name AND v.id = p.id) AS BIGINT)
+       AS versions, CAST(p.n AS BIGINT) AS overlapping_pairs
+FROM pairs p
+"""

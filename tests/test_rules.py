@@ -224,3 +224,31 @@ def test_loc_funding_is_contract_date_and_payment_as_stated(spark):
     r = _base(spark, [row], LOC).collect()[0]
     assert r.funding_date == D(2020, 1, 10)
     assert r.monthly_pmt is None
+
+
+def test_overlap_pairs_counted_once_across_bins(spark):
+    from loanlens.operators.quality import bitemporal_overlaps
+
+    t0 = dt.datetime(2015, 1, 1)
+
+    def draw(i, ef, et, af, at):
+        return {"draw_id": 7, "loan_transaction_id": i, "loan_pro_loan_id": 1, "draw_status_id": 2,
+                "draw_amount": Decimal("1.00"), "effective_from": ef, "effective_to": et,
+                "asserted_from": af, "asserted_to": at}
+
+    y = dt.timedelta(days=365)
+    rows = [
+        draw(1, t0, None, t0, None),                    # open in both
+        draw(2, t0 + 3 * y, None, t0 + y, None),         # overlaps 1
+        draw(3, t0, t0 + y, t0, t0 + y),                 # overlaps 1 only (2 asserted from t0 + y)
+        draw(3, t0, t0 + y, t0, t0 + y),                 # exact repeat, ignored
+        draw(4, t0 + 2 * y, t0 + 3 * y, t0, None),       # overlaps 1; ends where 2 starts
+    ]
+
+    class T:
+        draws = table(spark, "draws", rows)
+        leads = table(spark, "leads", [])
+        lead_applications = table(spark, "lead_applications", [])
+
+    out = bitemporal_overlaps(T).collect()
+    assert [(r.table_name, r.id, r.versions, r.overlapping_pairs) for r in out] == [("draws", 7, 4, 3)]
