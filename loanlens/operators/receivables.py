@@ -2,10 +2,9 @@
 
 The archive is the largest input (loans x days, with a placeholder loan that
 holds a large share of all rows).  It is cut to month-end days inside the
-report window and to countable statuses, then pre-aggregated per
-(loan_id, date) *before* the join with the loan base: partial aggregation
-collapses the hot placeholder key map-side, and the join sees at most one
-row per loan and month end.
+report window and to countable statuses at the scan, joined row by row to the
+loan base for real loans, and summed per day for the placeholder loan before
+its own join, so the hot key never lands whole in one join partition.
 """
 
 from __future__ import annotations
@@ -73,32 +72,49 @@ def countable_snapshots(snapshots: DataFrame, calendar: DataFrame, params: RunPa
     )
 
 
-def _bucket_cents(test: Column) -> Column:
-    """Sum of balance cents of rows passing ``test``; other rows add 0, NULLs skip."""
-    return F.sum(F.when(test, cents(F.col("principal_balance"))).otherwise(F.lit(0)))
+# The archive's placeholder loan id; it holds a large share of all rows.
+PLACEHOLDER_LOAN = 0
+BALANCE_CENTS = ("current_cents", "t30dpd_cents", "t60dpd_cents", "principal_cents")
+
 
+def balance_rows(snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
+    """Countable month-end rows with their balance in cents per bucket column.
 
-def balances_by_loan_day(snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
-    """Per (loan_id, date): principal cents by bucket (bigint sums)."""
+    A row adds its balance to the buckets it belongs to and 0 to the others;
+    a NULL balance adds NULL, which sums skip.
+    """
     b = aging_bucket(F.col("days_past_due"))
-    return (
-        countable_snapshots(snapshots, calendar, params)
-        .select("loan_id", "date", "principal_balance", b.alias("bucket"))
-        .groupBy("loan_id", "date")
-        .agg(
-            _bucket_cents(F.col("bucket") == 0).alias("current_cents"),
-            _bucket_cents(F.col("bucket") == 30).alias("t30dpd_cents"),
-            _bucket_cents(F.col("bucket") == 60).alias("t60dpd_cents"),
-            _bucket_cents(F.col("bucket") <= 60).alias("principal_cents"),
-        )
+    bal = cents(F.col("principal_balance"))
+    return countable_snapshots(snapshots, calendar, params).select(
+        "loan_id", "date",
+        F.when(b == 0, bal).otherwise(F.lit(0)).alias("current_cents"),
+        F.when(b == 30, bal).otherwise(F.lit(0)).alias("t30dpd_cents"),
+        F.when(b == 60, bal).otherwise(F.lit(0)).alias("t60dpd_cents"),
+        F.when(b <= 60, bal).otherwise(F.lit(0)).alias("principal_cents"),
     )
 
 
 def receivable_pairs(base: DataFrame, snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
-    """LP loan-base rows joined to their month-end balances (one row per pair)."""
+    """LP loan-base rows joined to their countable month-end snapshot rows.
+
+    Real loans join row by row, so the only shuffle of archive-sized data is
+    the join itself (none when adaptive execution finds the base small enough
+    to broadcast).  The placeholder loan is split off and summed per day
+    before its own join, so its rows never meet in one join partition.
+    """
     loans = base.where((F.col("lms") == "LP") & F.col("loan_num").isNotNull())
-    balances = balances_by_loan_day(snapshots, calendar, params)
-    return loans.join(balances, loans["loan_num"] == balances["loan_id"], "inner").drop("loan_id")
+    rows = balance_rows(snapshots, calendar, params)
+    regular = rows.where(F.col("loan_id") != PLACEHOLDER_LOAN)
+    hot = (
+        rows.where(F.col("loan_id") == PLACEHOLDER_LOAN)
+        .groupBy("loan_id", "date")
+        .agg(*[F.sum(c).alias(c) for c in BALANCE_CENTS])
+    )
+    real_loans = loans.where(F.col("loan_num") != PLACEHOLDER_LOAN)
+    placeholder_loans = loans.where(F.col("loan_num") == PLACEHOLDER_LOAN)
+    pairs = real_loans.join(regular, real_loans["loan_num"] == regular["loan_id"]).drop("loan_id")
+    hot_pairs = placeholder_loans.join(hot, placeholder_loans["loan_num"] == hot["loan_id"]).drop("loan_id")
+    return pairs.unionByName(hot_pairs)
 
 
 RECEIVABLE_KEYS = (
@@ -106,7 +122,6 @@ RECEIVABLE_KEYS = (
     "state_adj", "loan_type", "source",
 )
 BALANCES = ("current_principal", "t30dpd_principal", "t60dpd_principal", "principal")
-BALANCE_CENTS = ("current_cents", "t30dpd_cents", "t60dpd_cents", "principal_cents")
 
 
 def _balance_sums(names) -> list[Column]:

@@ -252,3 +252,13 @@ def test_overlap_pairs_counted_once_across_bins(spark):
 
     out = bitemporal_overlaps(T).collect()
     assert [(r.table_name, r.id, r.versions, r.overlapping_pairs) for r in out] == [("draws", 7, 4, 3)]
+
+
+def test_placeholder_loan_rows_are_summed_per_day(spark):
+    base = _base(spark, [_loan(0, D(2020, 1, 10)), _loan(5, D(2020, 1, 10))])
+    me = D(2020, 1, 31)
+    snaps = table(spark, "loan_snapshots", [_snap(0, me, 0), _snap(0, me, 0), _snap(0, me, 30, bal=None),
+                                            _snap(5, me, 0), _snap(5, me, 0)])
+    got = {r.loan_num: (r.current_principal, r.t30dpd_principal)
+           for r in rcv.receivables_by_loan(base, snaps, _calendar(spark), DEFAULT_PARAMS).collect()}
+    assert got == {0: (Decimal("200.00"), Decimal("0.00")), 5: (Decimal("200.00"), Decimal("0.00"))}
