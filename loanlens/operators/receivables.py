@@ -3,8 +3,8 @@
 The archive is the largest input (loans x days, with a placeholder loan that
 holds a large share of all rows).  It is cut to month-end days inside the
 report window and to countable statuses at the scan, joined row by row to the
-loan base for real loans, and summed per day for the placeholder loan before
-its own join, so the hot key never lands whole in one join partition.
+loan base row by row, with the placeholder loan's rows salted over many join
+keys so the hot key never lands whole in one join partition.
 """
 
 from __future__ import annotations
@@ -94,27 +94,35 @@ def balance_rows(snapshots: DataFrame, calendar: DataFrame, params: RunParams) -
     )
 
 
+# The placeholder loan's rows are spread over this many join keys.
+PLACEHOLDER_SALTS = 32
+
+
 def receivable_pairs(base: DataFrame, snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
     """LP loan-base rows joined to their countable month-end snapshot rows.
 
-    Real loans join row by row, so the only shuffle of archive-sized data is
-    the join itself (none when adaptive execution finds the base small enough
-    to broadcast).  The placeholder loan is split off and summed per day
-    before its own join, so its rows never meet in one join partition.
+    Archive rows join row by row in a single scan, so the only shuffle of
+    archive-sized data is the join itself (none when adaptive execution finds
+    the base small enough to broadcast).  The placeholder loan is salted: its
+    rows carry one of ``PLACEHOLDER_SALTS`` salts taken from a hash of the row
+    and a loan-base row with that number is repeated once per salt, so the hot
+    key is spread over many join partitions instead of landing in one.
     """
     loans = base.where((F.col("lms") == "LP") & F.col("loan_num").isNotNull())
+    salts = F.when(
+        F.col("loan_num") == PLACEHOLDER_LOAN, F.sequence(F.lit(0), F.lit(PLACEHOLDER_SALTS - 1))
+    ).otherwise(F.array(F.lit(0)))
+    salted_loans = loans.withColumn("_salt", F.explode(salts))
     rows = balance_rows(snapshots, calendar, params)
-    regular = rows.where(F.col("loan_id") != PLACEHOLDER_LOAN)
-    hot = (
-        rows.where(F.col("loan_id") == PLACEHOLDER_LOAN)
-        .groupBy("loan_id", "date")
-        .agg(*[F.sum(c).alias(c) for c in BALANCE_CENTS])
+    row_salt = F.when(
+        F.col("loan_id") == PLACEHOLDER_LOAN, F.pmod(F.xxhash64(*rows.columns), F.lit(PLACEHOLDER_SALTS))
+    ).otherwise(F.lit(0))
+    salted_rows = rows.withColumn("_row_salt", row_salt.cast("int"))
+    pairs = salted_loans.join(
+        salted_rows,
+        (salted_loans["loan_num"] == salted_rows["loan_id"]) & (salted_loans["_salt"] == salted_rows["_row_salt"]),
     )
-    real_loans = loans.where(F.col("loan_num") != PLACEHOLDER_LOAN)
-    placeholder_loans = loans.where(F.col("loan_num") == PLACEHOLDER_LOAN)
-    pairs = real_loans.join(regular, real_loans["loan_num"] == regular["loan_id"]).drop("loan_id")
-    hot_pairs = placeholder_loans.join(hot, placeholder_loans["loan_num"] == hot["loan_id"]).drop("loan_id")
-    return pairs.unionByName(hot_pairs)
+    return pairs.drop("loan_id", "_salt", "_row_salt")
 
 
 RECEIVABLE_KEYS = (
