@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CORE, PLUS, LOC, Profile, RunParams
-from ..frames import conform
+from ..frames import conform, left_join_spread_nulls
 from ..functions import segments as seg
 from ..functions.numeric import cents, from_units, half_up_quotient, round_half_up_int
 from ..functions.dates import div_toward_zero
@@ -96,14 +96,17 @@ def with_resolved_apr(apps: DataFrame, legacy: DataFrame) -> DataFrame:
 
     Unfunded rows and funded rows without a servicing system get 0.  The
     legacy table is reduced to one row per id first; an id with several rows
-    fails the job only when a loan actually needs its fallback.
+    fails the job only when a loan actually needs its fallback.  Only rows
+    that need the fallback carry a join key; the others (most rows) are
+    spread over many partitions instead of meeting on a NULL key.
     """
     fallback = legacy.groupBy("id").agg(
         F.first("annualpercentrate", ignorenulls=False).alias("_legacy_apr"),
         F.count(F.lit(1)).alias("_legacy_rows"),
     )
     needs = funded() & (F.col("lms") == "EPIC") & F.col("effective_apr").isNull()
-    joined = apps.join(fallback, apps["loan_num"] == fallback["id"], "left").drop("id")
+    keyed = apps.withColumn("_apr_key", F.when(needs, F.col("loan_num")))
+    joined = left_join_spread_nulls(keyed, fallback, ["_apr_key"], ["id"]).drop("id", "_apr_key")
     legacy_apr = F.when(
         needs & (F.col("_legacy_rows") > 1),
         F.raise_error(F.lit("several legacy loan rows match one EPIC loan")),

@@ -13,7 +13,7 @@ from ..config import (
     LEADS_CREATED_SINCE,
     RunParams,
 )
-from ..frames import conform
+from ..frames import conform, left_join_spread_nulls
 from ..functions.dates import month_end
 from ..functions.versions import current_at
 
@@ -75,9 +75,9 @@ def lead_detail_rows(leads, lead_apps, apps, params: RunParams) -> DataFrame:
         F.col("application_number").alias("_app_number"),
         "loan_funded", "first_payment_default", "first_payment_due",
     )
-    joined = eligible.join(links, eligible["lead_id"] == links["_link_lead"], "left").join(
-        outcomes, F.col("application_number") == outcomes["_app_number"], "left"
-    )
+    linked = eligible.join(links, eligible["lead_id"] == links["_link_lead"], "left")
+    # Leads without a current link have a NULL application number.
+    joined = left_join_spread_nulls(linked, outcomes, ["application_number"], ["_app_number"])
     activity = F.col("activity")
     return joined.select(
         "lead_id", "lead_uuid", "lead_created_at", "state",

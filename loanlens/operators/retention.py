@@ -15,7 +15,7 @@ from ..config import (
     RETENTION_PAYOFF_START,
     RunParams,
 )
-from ..frames import conform
+from ..frames import conform, left_join_spread_nulls
 from ..functions import segments as seg
 from ..functions.dates import days_between, div_toward_zero, month_end
 from ..functions.numeric import from_units, half_up_quotient
@@ -34,11 +34,9 @@ def next_loans(apps: DataFrame) -> DataFrame:
 def link_next_loans(payoffs: DataFrame, links: DataFrame, apps: DataFrame) -> DataFrame:
     """Payoff rows x their link rows x the matching funded, non-refinance next loans."""
     linked = payoffs.join(links, ["lms", "loan_num"], "inner")
-    nxt = next_loans(apps)
-    return linked.join(
-        nxt,
-        (linked["retention_lms"] == nxt["_next_lms"]) & (linked["retention_loan_num"] == nxt["next_loan_num"]),
-        "left",
+    # Borrowers who never returned have NULL next-loan keys.
+    return left_join_spread_nulls(
+        linked, next_loans(apps), ["retention_lms", "retention_loan_num"], ["_next_lms", "next_loan_num"]
     )
 
 
