@@ -38,7 +38,7 @@ REPORT_RETENTION_CTE = f"""{RETENTION_PAIRS_CTE}, keyed AS (
 
 REPORT_RETENTION_SQL = f"""
 WITH {REPORT_RETENTION_CTE}
-SELECT CAST(paid_month AS DATE), cust_type, retention_month, total_paid_off, total_retention, max_month
+SELECT CAST(paid_month AS DATE) AS paid_month, cust_type, retention_month, total_paid_off, total_retention, max_month
 FROM rr
 ORDER BY paid_month NULLS LAST, cust_type NULLS LAST, retention_month NULLS LAST, max_month NULLS LAST
 """
