@@ -28,7 +28,7 @@ def parse_columns(ddl: str) -> list[tuple[str, str]]:
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Project ``df`` to exactly the columns and types of ``ddl``, in order."""
-    return df.select([F.col(n).cast(t).alias(n) for n, t in parse_columns(ddl)])
+    return df.selectExpr(*[f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in parse_columns(ddl)])
 
 
 def schema_of(ddl: str) -> T.StructType:

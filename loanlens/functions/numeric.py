@@ -31,9 +31,28 @@ def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
     return (signed / F.lit(unit)).cast(f"decimal(38,{scale})")
 
 
-def round_half_up_int(value: Column, divisor: int) -> Column:
+def round_half_up_int(value: str, divisor: int) -> Column:
     """An integer value / divisor rounded half away from zero (195 / 30 is 7)."""
-    return half_up_quotient(value.cast("bigint"), F.lit(divisor).cast("bigint")).cast("int")
+    return F.expr(f"CAST({half_up_quotient_sql(f'CAST({value} AS BIGINT)', str(divisor))} AS INT)")
+
+
+def cents_sql(money: str) -> str:
+    return f"CAST(({money}) * 100 AS BIGINT)"
+
+
+def units_sql(value: str, scale: int) -> str:
+    return f"CAST(({value}) * {10**scale} AS BIGINT)"
+
+
+def from_units_sql(total: str, scale: int) -> str:
+    return f"CAST(CAST({total} AS DECIMAL(38,0)) / {10**scale} AS DECIMAL(38,{scale}))"
+
+
+def half_up_quotient_sql(numerator: str, denominator: str) -> str:
+    """Integer numerator / denominator rounded half away from zero (exact ``div``)."""
+    n, d = numerator, denominator
+    return (f"((CASE WHEN (({n}) < 0) <> (({d}) < 0) THEN -1 ELSE 1 END) * "
+            f"((2 * abs({n}) + abs({d})) DIV (2 * abs({d}))))")
 
 
 def cents(money: Column) -> Column:

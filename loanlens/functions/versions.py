@@ -13,14 +13,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def range_contains(start: Column, end: Column, instant: Column) -> Column:
+def range_contains_sql(start: str, end: str, instant: str) -> str:
     """``start <= instant < end`` with NULL bounds open."""
-    return (start.isNull() | (start <= instant)) & (end.isNull() | (instant < end))
+    return f"(({start} IS NULL OR {start} <= {instant}) AND ({end} IS NULL OR {instant} < {end}))"
+
+
+def current_at_sql(instant: dt.datetime, prefix: str = "") -> str:
+    t = f"TIMESTAMP_NTZ '{instant.isoformat(sep=' ')}'"
+    return (
+        f"({range_contains_sql(prefix + 'effective_from', prefix + 'effective_to', t)}"
+        f" AND {range_contains_sql(prefix + 'asserted_from', prefix + 'asserted_to', t)})"
+    )
 
 
 def current_at(instant: dt.datetime, prefix: str = "") -> Column:
     """Predicate: the effective and asserted ranges both contain ``instant``."""
-    t = F.lit(instant).cast("timestamp_ntz")
-    return range_contains(
-        F.col(prefix + "effective_from"), F.col(prefix + "effective_to"), t
-    ) & range_contains(F.col(prefix + "asserted_from"), F.col(prefix + "asserted_to"), t)
+    return F.expr(current_at_sql(instant, prefix))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import CORE, PLUS, LOC, Profile, RunParams
 from ..frames import conform, left_join_spread_nulls
 from ..functions import segments as seg
-from ..functions.numeric import cents, from_units, half_up_quotient, round_half_up_int
+from ..functions.numeric import cents_sql, from_units_sql, half_up_quotient_sql, round_half_up_int
 from ..functions.dates import div_toward_zero
 
 SEGMENT_COLUMNS = (
@@ -27,14 +27,14 @@ def application_segments(apps: DataFrame) -> DataFrame:
     return conform(
         apps.select(
             "application_number",
-            seg.cust_type_two_way(F.col("previous_customer")).alias("cust_type"),
-            seg.cust_type_three_way(F.col("previous_customer")).alias("cust_type_3way"),
-            seg.product_of_state(F.col("state_code")).alias("product"),
-            seg.state_group(F.col("state_code"), CORE.named_states).alias("state_adj"),
-            seg.state_group(F.col("state_code"), PLUS.named_states).alias("state_adj_2"),
-            seg.loan_type(F.col("refinance_loan_flag")).alias("loan_type"),
-            seg.channel_source(F.col("customer_type"), True).alias("source"),
-            seg.channel_source(F.col("customer_type"), False).alias("source_plus"),
+            seg.cust_type_two_way("previous_customer").alias("cust_type"),
+            seg.cust_type_three_way("previous_customer").alias("cust_type_3way"),
+            seg.product_of_state("state_code").alias("product"),
+            seg.state_group("state_code", CORE.named_states).alias("state_adj"),
+            seg.state_group("state_code", PLUS.named_states).alias("state_adj_2"),
+            seg.loan_type("refinance_loan_flag").alias("loan_type"),
+            seg.channel_source("customer_type", True).alias("source"),
+            seg.channel_source("customer_type", False).alias("source_plus"),
         ),
         SEGMENT_COLUMNS,
     )
@@ -123,28 +123,33 @@ def resolve_apr(apps: DataFrame, legacy: DataFrame) -> DataFrame:
     return conform(with_resolved_apr(apps, legacy), "application_number bigint, loan_apr decimal(9,4)")
 
 
+# Payments x payment x 30 / term days, in millionths of the currency unit.
+_PMT_MICROS_NUMERATOR = f"CAST(loan_number_of_payments AS BIGINT) * {cents_sql('payment_amount')} * 300000"
+MONTHLY_PMT_MICROS_SQL = (
+    "CASE WHEN loan_funded = 1 AND loan_number_of_payments IS NOT NULL AND payment_amount IS NOT NULL "
+    "AND loan_term_in_days IS NOT NULL "
+    f"THEN {half_up_quotient_sql(_PMT_MICROS_NUMERATOR, 'CAST(loan_term_in_days AS BIGINT)')} ELSE 0 END"
+)
+
+
 def monthly_payment_micros() -> Column:
     """Payments x payment / (term days / 30) in millionths, rounded half up once.
 
     The exact quotient is payments x payment-cents x 300000 / term, formed on
-    bigints; 0 when any input is unknown and 0 for unfunded rows.
+    bigints; 0 when any input is unknown and 0 for unfunded rows.  A funded
+    row with a zero term fails the job (division by zero).
     """
-    n, pay, term = F.col("loan_number_of_payments"), F.col("payment_amount"), F.col("loan_term_in_days")
-    numerator = n.cast("bigint") * cents(pay) * F.lit(300000)
-    known = n.isNotNull() & pay.isNotNull() & term.isNotNull()
-    return F.when(funded() & known, half_up_quotient(numerator, term.cast("bigint"))).otherwise(F.lit(0)).cast(
-        "bigint"
-    )
+    return F.expr(f"CAST({MONTHLY_PMT_MICROS_SQL} AS BIGINT)")
 
 
 def monthly_payment_column() -> Column:
     """The normalised monthly payment as decimal(38,6)."""
-    return from_units(monthly_payment_micros(), 6)
+    return F.expr(from_units_sql(MONTHLY_PMT_MICROS_SQL, 6))
 
 
 def stated_payment_column() -> Column:
     """The stated payment of funded lines (NULL stays NULL), else 0."""
-    return F.when(funded(), F.col("payment_amount")).otherwise(F.lit(0)).cast("decimal(18,2)")
+    return F.expr("CAST(CASE WHEN loan_funded = 1 THEN payment_amount ELSE 0 END AS DECIMAL(18,2))")
 
 
 def monthly_payment(apps: DataFrame) -> DataFrame:
@@ -159,17 +164,16 @@ def monthly_payment(apps: DataFrame) -> DataFrame:
 
 
 def funded_only(col: str) -> Column:
-    return F.when(funded(), F.col(col))
+    return F.expr(f"CASE WHEN loan_funded = 1 THEN {col} END")
 
 
 def lifecycle_columns() -> dict[str, Column]:
-    payoff_flag = F.col("refinance_payoff_flag")
     return {
         "funding_date": funded_only("loan_funded_date"),
         "funding_date_loc": funded_only("loan_contract_date"),
         "fpd": funded_only("first_payment_default"),
-        "paid_off_date": F.when(funded() & (payoff_flag == 0), F.col("loan_paid_off_date")),
-        "refi_date": F.when(funded() & (payoff_flag == 1), F.col("loan_paid_off_date")),
+        "paid_off_date": F.expr("CASE WHEN loan_funded = 1 AND refinance_payoff_flag = 0 THEN loan_paid_off_date END"),
+        "refi_date": F.expr("CASE WHEN loan_funded = 1 AND refinance_payoff_flag = 1 THEN loan_paid_off_date END"),
         "paid_off_date_any": funded_only("loan_paid_off_date"),
         "charge_off_date": funded_only("loan_charge_off_date"),
     }
@@ -190,8 +194,8 @@ def term_months(apps: DataFrame) -> DataFrame:
         apps.where(funded() & term.isNotNull()).select(
             "application_number",
             "loan_term_in_days",
-            round_half_up_int(term, 30).alias("term_months_rounded"),
-            div_toward_zero(term, 30).alias("term_months_truncated"),
+            round_half_up_int("loan_term_in_days", 30).alias("term_months_rounded"),
+            div_toward_zero("loan_term_in_days", 30).alias("term_months_truncated"),
         ),
         "application_number bigint, loan_term_in_days int, term_months_rounded int, "
         "term_months_truncated int",

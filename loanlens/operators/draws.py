@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunParams
 from ..frames import conform
-from ..functions.dates import elapsed_months, month_end
+from ..functions.dates import elapsed_months_sql, month_end_sql
 from ..functions.versions import current_at
 
 FUNDED_DRAW_STATUS = 2
@@ -46,27 +46,25 @@ def draws_with_lines(draws: DataFrame, loc_base: DataFrame, params: RunParams) -
     return d.join(lines, d["loan_pro_loan_id"] == lines["_line_num"], "left").drop("_line_num")
 
 
-def draw_event_keys() -> dict:
-    draw_month = month_end(F.col("draw_effective_date"))
+def draw_event_keys() -> dict[str, str]:
+    """Cohort keys of a later draw as SQL expressions."""
     return {
-        "app_month": month_end(F.col("application_date")),
-        "funding_month": month_end(F.col("funding_date")),
-        "draw_month": draw_month,
-        "cust_type": F.col("cust_type"),
-        "product": F.lit("LOC"),
-        "loan_type": F.lit("draw"),
-        "state_adj": F.col("state_adj"),
-        "source": F.col("source"),
-        "trans_month": elapsed_months(month_end(F.col("funding_date")), draw_month) + 1,
+        "app_month": month_end_sql("application_date"),
+        "funding_month": month_end_sql("funding_date"),
+        "draw_month": month_end_sql("draw_effective_date"),
+        "cust_type": "cust_type",
+        "product": "'LOC'",
+        "loan_type": "'draw'",
+        "state_adj": "state_adj",
+        "source": "source",
+        "trans_month": f"{elapsed_months_sql(month_end_sql('funding_date'), month_end_sql('draw_effective_date'))} + 1",
     }
 
 
 def draw_events(draws: DataFrame, loc_base: DataFrame, params: RunParams) -> DataFrame:
     keys = draw_event_keys()
-    rows = draws_with_lines(draws, loc_base, params).select(
-        *[c.alias(k) for k, c in keys.items()],
-        F.col("loan_pro_loan_id").alias("loan_num"),
-        "draw_amount",
+    rows = draws_with_lines(draws, loc_base, params).selectExpr(
+        *[f"{c} AS {k}" for k, c in keys.items()], "loan_pro_loan_id AS loan_num", "draw_amount",
     )
     out = rows.groupBy(
         "app_month", "funding_month", "draw_month", "loan_num", "cust_type", "product",

@@ -16,14 +16,20 @@ from ..config import (
     CAMPAIGN_MONTHS_2016,
     CAMPAIGN_MONTHS_2019,
     CHARGE_OFF_LAG_MONTHS,
+    MAIL_RESPONSE_DAYS,
     TEST_CAMPAIGN_PREFIX,
     Profile,
     RunParams,
 )
 from ..frames import conform
 from ..functions import segments as seg
-from ..functions.dates import calendar_months, div_toward_zero, elapsed_months, month_end
-from ..functions.numeric import cents, round_half_up_int, units
+from ..functions.dates import (
+    calendar_months_sql,
+    div_toward_zero_sql,
+    elapsed_months_sql,
+    month_end_sql,
+)
+from ..functions.numeric import cents_sql, half_up_quotient_sql, units_sql
 
 KEYS = (
     "app_month", "funding_month", "draw_month", "cust_type", "product", "loan_type",
@@ -64,94 +70,81 @@ MEASURE_SCALES = {
 EVENT_DDL = ", ".join(f"{k} {t}" for k, t in {**KEY_TYPES, **MEASURES}.items())
 
 
-def event_columns(keys: dict[str, Column], measures: dict[str, Column]) -> list[Column]:
-    """All key and measure columns, typed, with zeros for measures not given."""
-    out = []
-    for k, t in KEY_TYPES.items():
-        out.append((keys[k] if k in keys else F.lit(None)).cast(t).alias(k))
-    for m, t in MEASURES.items():
-        out.append((measures[m] if m in measures else F.lit(0)).cast(t).alias(m))
+def event_columns(keys: dict[str, str], measures: dict[str, str]) -> list[str]:
+    """SQL select items of all key and measure columns, typed; zeros for measures not given."""
+    out = [f"CAST({keys.get(k, 'NULL')} AS {t}) AS {k}" for k, t in KEY_TYPES.items()]
+    out += [f"CAST({measures.get(m, '0')} AS {t}) AS {m}" for m, t in MEASURES.items()]
     return out
 
 
-def cohort_keys(loan_type: bool = True) -> dict[str, Column]:
-    """Cohort keys of a loan base row (month ends of application and funding)."""
-    keys = {
-        "app_month": month_end(F.col("application_date")),
-        "funding_month": month_end(F.col("funding_date")),
-        "cust_type": F.col("cust_type"),
-        "product": F.col("product"),
-        "state_adj": F.col("state_adj"),
-        "source": F.col("source"),
-    }
-    keys["loan_type"] = F.col("loan_type") if loan_type else F.lit(None)
-    return keys
-
-
-def origination_trans_month() -> Column:
-    return F.when(F.col("funding_date").isNotNull(), F.lit(1))
-
+def event_struct(keys: dict[str, str], measures: dict[str, str]) -> str:
+    """One event as a SQL ``named_struct`` in the shared event schema."""
+    fields = [f"'{k}', CAST({keys.get(k, 'NULL')} AS {t})" for k, t in KEY_TYPES.items()]
+    fields += [f"'{m}', CAST({measures.get(m, '0')} AS {t})" for m, t in MEASURES.items()]
+    return "named_struct(" + ", ".join(fields) + ")"
 
-def payoff_trans_month() -> Column:
-    return elapsed_months(F.col("funding_date"), F.col("paid_off_date")) + 1
 
-
-def charge_off_trans_month() -> Column:
-    return elapsed_months(F.col("funding_date"), F.col("charge_off_date")) + 1 - CHARGE_OFF_LAG_MONTHS
+def cohort_keys(loan_type: bool = True) -> dict[str, str]:
+    """Cohort keys of a loan base row (month ends of application and funding)."""
+    return {
+        "app_month": month_end_sql("application_date"),
+        "funding_month": month_end_sql("funding_date"),
+        "cust_type": "cust_type",
+        "product": "product",
+        "loan_type": "loan_type" if loan_type else "NULL",
+        "state_adj": "state_adj",
+        "source": "source",
+    }
 
 
-def refinance_trans_month() -> Column:
-    return calendar_months(F.col("funding_date"), F.col("refi_date"))
+ORIGINATION_TRANS_MONTH = "CASE WHEN funding_date IS NOT NULL THEN 1 END"
+PAYOFF_TRANS_MONTH = f"{elapsed_months_sql('funding_date', 'paid_off_date')} + 1"
+CHARGE_OFF_TRANS_MONTH = f"{elapsed_months_sql('funding_date', 'charge_off_date')} + 1 - {CHARGE_OFF_LAG_MONTHS}"
+REFINANCE_TRANS_MONTH = calendar_months_sql("funding_date", "refi_date")
+HAS_PAYOFF = "paid_off_date IS NOT NULL AND charge_off_date IS NULL"
+HAS_CHARGE_OFF = "charge_off_date IS NOT NULL"
+HAS_REFINANCE = "refi_date IS NOT NULL"
 
 
-def term_months_column(profile: Profile) -> Column:
-    term = F.col("loan_term")
-    return round_half_up_int(term, 30) if profile.round_term_months else div_toward_zero(term, 30)
+def term_months_sql(profile: Profile) -> str:
+    if profile.round_term_months:
+        return f"CAST({half_up_quotient_sql('CAST(loan_term AS BIGINT)', '30')} AS INT)"
+    return div_toward_zero_sql("loan_term", 30)
 
 
-def origination_measures(profile: Profile) -> dict[str, Column]:
+def origination_measures(profile: Profile) -> dict[str, str]:
     """Origination measures in units (see ``MEASURE_SCALES``)."""
-    amount = cents(F.col("loan_amount"))
+    amount = cents_sql("loan_amount")
     return {
-        "apps": F.col("applied"),
-        "loans": F.col("loan_funded"),
+        "apps": "applied",
+        "loans": "loan_funded",
         "amount": amount,
-        "line": cents(F.col("line_amount")),
-        "apr_amount": units(F.col("loan_apr"), 4) * amount,
-        "term_months": term_months_column(profile),
-        "pmt": F.col("pmt_micros"),
-        "npv": cents(F.col("loan_npv")),
-        "fpd_amount": F.col("fpd") * amount,
+        "line": cents_sql("line_amount"),
+        "apr_amount": f"{units_sql('loan_apr', 4)} * {amount}",
+        "term_months": term_months_sql(profile),
+        "pmt": "pmt_micros",
+        "npv": cents_sql("loan_npv"),
+        "fpd_amount": f"fpd * {amount}",
     }
 
 
-def has_payoff() -> Column:
-    return F.col("paid_off_date").isNotNull() & F.col("charge_off_date").isNull()
-
-
-def has_charge_off() -> Column:
-    return F.col("charge_off_date").isNotNull()
-
-
-def has_refinance() -> Column:
-    return F.col("refi_date").isNotNull()
+def inline_events(df: DataFrame, candidates: list[tuple[str | None, str]]) -> DataFrame:
+    """Explode each row into the events whose condition holds (None: always)."""
+    items = [s if cond is None else f"CASE WHEN {cond} THEN {s} END" for cond, s in candidates]
+    return df.selectExpr(f"inline(filter(array({', '.join(items)}), e -> e IS NOT NULL))")
 
 
 def loan_events(base: DataFrame, profile: Profile) -> DataFrame:
     """Origination, payoff, charge-off and refinance events of every base row."""
     keys = cohort_keys(loan_type=True)
-
-    def event(trans_month: Column, measures: dict[str, Column]) -> Column:
-        return F.struct(*event_columns({**keys, "trans_month": trans_month}, measures))
-
     candidates = [
-        event(origination_trans_month(), origination_measures(profile)),
-        F.when(has_payoff(), event(payoff_trans_month(), {"paid_off": F.lit(1)})),
-        F.when(has_charge_off(), event(charge_off_trans_month(), {"charge_off": F.lit(1)})),
+        (None, event_struct({**keys, "trans_month": ORIGINATION_TRANS_MONTH}, origination_measures(profile))),
+        (HAS_PAYOFF, event_struct({**keys, "trans_month": PAYOFF_TRANS_MONTH}, {"paid_off": "1"})),
+        (HAS_CHARGE_OFF, event_struct({**keys, "trans_month": CHARGE_OFF_TRANS_MONTH}, {"charge_off": "1"})),
     ]
     if profile.split_refinance:
-        candidates.append(F.when(has_refinance(), event(refinance_trans_month(), {"refi": F.lit(1)})))
-    return base.select(F.inline(F.filter(F.array(*candidates), lambda e: e.isNotNull())))
+        candidates.append((HAS_REFINANCE, event_struct({**keys, "trans_month": REFINANCE_TRANS_MONTH}, {"refi": "1"})))
+    return inline_events(base, candidates)
 
 
 # Columns of the single-event contracts (Core loan base).
@@ -159,27 +152,18 @@ _COHORT_COLS = (
     "app_month date, funding_month date, lms string, loan_num bigint, cust_type string, "
     "product string, loan_type string, state_adj string, source string"
 )
-
-
-def _cohort_select(base: DataFrame) -> DataFrame:
-    keys = cohort_keys()
-    return base.select(
-        "*",
-        keys["app_month"].alias("app_month"),
-        keys["funding_month"].alias("funding_month"),
-    )
+_COHORT_SELECT = (
+    f"{month_end_sql('application_date')} AS app_month", f"{month_end_sql('funding_date')} AS funding_month",
+    "lms", "loan_num", "cust_type", "product", "loan_type", "state_adj", "source",
+)
 
 
 def origination_events(base: DataFrame, profile: Profile) -> DataFrame:
-    amount = F.col("loan_amount")
-    out = _cohort_select(base).select(
-        "*",
-        (F.col("loan_apr") * amount).alias("loan_apr_amount"),
-        (F.col("fpd") * amount).alias("loan_fpd"),
-        term_months_column(profile).alias("loan_term_months"),
-        origination_trans_month().alias("trans_month"),
+    out = base.selectExpr(
+        *_COHORT_SELECT, "applied", "loan_funded", "loan_amount", "monthly_pmt", "loan_npv",
+        "loan_apr * loan_amount AS loan_apr", "fpd * loan_amount AS loan_fpd",
+        f"{term_months_sql(profile)} AS loan_term_months", f"{ORIGINATION_TRANS_MONTH} AS trans_month",
     )
-    out = out.drop("loan_apr").withColumnRenamed("loan_apr_amount", "loan_apr")
     return conform(
         out,
         "app_month date, funding_month date, lms string, loan_num bigint, cust_type string, "
@@ -190,37 +174,37 @@ def origination_events(base: DataFrame, profile: Profile) -> DataFrame:
     )
 
 
+def _single_event(base: DataFrame, condition: str, measure: str, trans_month: str) -> DataFrame:
+    out = base.where(condition).selectExpr(*_COHORT_SELECT, f"1 AS {measure}", f"{trans_month} AS trans_month")
+    return conform(out, _COHORT_COLS + f", {measure} int, trans_month int")
+
+
 def payoff_events(base: DataFrame) -> DataFrame:
-    out = _cohort_select(base.where(has_payoff())).select(
-        "*", F.lit(1).alias("paid_off"), payoff_trans_month().alias("trans_month")
-    )
-    return conform(out, _COHORT_COLS + ", paid_off int, trans_month int")
+    return _single_event(base, HAS_PAYOFF, "paid_off", PAYOFF_TRANS_MONTH)
 
 
 def charge_off_events(base: DataFrame) -> DataFrame:
-    out = _cohort_select(base.where(has_charge_off())).select(
-        "*", F.lit(1).alias("charge_off"), charge_off_trans_month().alias("trans_month")
-    )
-    return conform(out, _COHORT_COLS + ", charge_off int, trans_month int")
+    return _single_event(base, HAS_CHARGE_OFF, "charge_off", CHARGE_OFF_TRANS_MONTH)
 
 
 def refinance_events(base: DataFrame) -> DataFrame:
-    out = _cohort_select(base.where(has_refinance())).select(
-        "*", F.lit(1).alias("refi"), refinance_trans_month().alias("trans_month")
-    )
-    return conform(out, _COHORT_COLS + ", refi int, trans_month int")
+    return _single_event(base, HAS_REFINANCE, "refi", REFINANCE_TRANS_MONTH)
 
 
 # ---------------------------------------------------------------- direct mail
 
 
-def mail_app_month(campaign: Column, offer_date: Column, pin_2019: bool = True) -> Column:
+def mail_app_month_sql(campaign: str, offer_date: str, pin_2019: bool = True) -> str:
     """Response month of a drop: pinned for some campaigns, else offer + 9 days."""
     (c16, m16), (c19, m19) = CAMPAIGN_MONTHS_2016, CAMPAIGN_MONTHS_2019
-    out = F.when(campaign.isin(*c16), F.lit(m16))
+    pinned = f"WHEN {campaign} IN ({', '.join(repr(c) for c in c16)}) THEN DATE '{m16}' "
     if pin_2019:
-        out = out.when(campaign.isin(*c19), F.lit(m19))
-    return month_end(out.otherwise(F.date_add(offer_date, 9)))
+        pinned += f"WHEN {campaign} IN ({', '.join(repr(c) for c in c19)}) THEN DATE '{m19}' "
+    return month_end_sql(f"CASE {pinned}ELSE date_add({offer_date}, {MAIL_RESPONSE_DAYS}) END")
+
+
+def mail_app_month(campaign: str, offer_date: str, pin_2019: bool = True) -> Column:
+    return F.expr(mail_app_month_sql(campaign, offer_date, pin_2019))
 
 
 def mail_rows(
@@ -256,12 +240,12 @@ def mail_letters(
 ) -> DataFrame:
     """Letters per (app_month, product, state_adj)."""
     rows = mail_rows(mailings, calendar, params, cutoff_days)
-    product = F.lit(constant_product) if constant_product else seg.product_of_state(F.col("state"))
+    product = F.lit(constant_product) if constant_product else seg.product_of_state("state")
     return (
         rows.select(
-            mail_app_month(F.col("campaign"), F.col("offer_date"), pin_2019).alias("app_month"),
+            mail_app_month("campaign", "offer_date", pin_2019).alias("app_month"),
             product.alias("product"),
-            seg.state_group(F.col("state"), named_states).alias("state_adj"),
+            seg.state_group("state", named_states).alias("state_adj"),
             F.col("mailed"),
         )
         .groupBy("app_month", "product", "state_adj")
@@ -289,14 +273,14 @@ def mail_events(mailings, calendar, params: RunParams, profile: Profile) -> Data
     )
 
 
-def mail_event_rows(letters: DataFrame, with_loan_type: bool = True) -> DataFrame:
+def mail_event_rows(letters: DataFrame, with_loan_type: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Letters as cohort events (customer 'New', channel 'DM')."""
     keys = {
-        "app_month": F.col("app_month"),
-        "cust_type": F.lit("New"),
-        "product": F.col("product"),
-        "loan_type": F.lit("Base Loan") if with_loan_type else F.lit(None),
-        "state_adj": F.col("state_adj"),
-        "source": F.lit("DM"),
+        "app_month": "app_month",
+        "cust_type": "'New'",
+        "product": "product",
+        "loan_type": "'Base Loan'" if with_loan_type else "NULL",
+        "state_adj": "state_adj",
+        "source": "'DM'",
     }
-    return letters.select(*event_columns(keys, {"letters": F.col("total_letters")}))
+    return letters.selectExpr(*extra, *event_columns(keys, {"letters": "total_letters"}))

@@ -91,7 +91,7 @@ def lead_detail_rows(leads, lead_apps, apps, params: RunParams) -> DataFrame:
         provider_label().alias("lead_provider"),
         flag(F.col("campaign").isNotNull()).alias("dm_offer"),
         "application_number", "loan_funded", "first_payment_default", "first_payment_due",
-        month_end(F.col("lead_created_at")).alias("lead_created_month"),
+        month_end("lead_created_at").alias("lead_created_month"),
     )
 
 

@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from ..config import Profile, RunParams
 from ..frames import conform
 from ..functions import segments as seg
-from ..functions.numeric import cents, from_units
-from .applications import (
-    funded,
-    eligible_rows,
-    lifecycle_columns,
-    monthly_payment_micros,
-    stated_payment_column,
-    with_resolved_apr,
-)
+from ..functions.numeric import from_units_sql
+from .applications import MONTHLY_PMT_MICROS_SQL, eligible_rows, with_resolved_apr
 
 CORE_COLUMNS = (
     "application_number bigint, lms string, loan_num bigint, application_date date, "
@@ -47,10 +40,6 @@ PLUS_COLUMNS = (
 )
 
 
-def _funded_or_zero(col: str):
-    return F.when(funded(), F.col(col)).otherwise(F.lit(0))
-
-
 def enrich(rows: DataFrame, legacy: DataFrame, profile: Profile) -> DataFrame:
     """Classify and measure application rows under a profile's rules.
 
@@ -58,43 +47,48 @@ def enrich(rows: DataFrame, legacy: DataFrame, profile: Profile) -> DataFrame:
     the funded amount (the initial draw for lines of credit), ``line_amount``
     the approved line, ``monthly_pmt`` the normalised or stated payment.
     """
-    life = lifecycle_columns()
-    pc = F.col("previous_customer")
-    cust = seg.cust_type_three_way(pc) if profile.three_way_customers else seg.cust_type_two_way(pc)
-    funding = life["funding_date_loc"] if profile.funding_column == "loan_contract_date" else life["funding_date"]
-    paid_off = life["paid_off_date"] if profile.split_refinance else life["paid_off_date_any"]
-    refi = life["refi_date"] if profile.split_refinance else F.lit(None).cast("date")
+    pc = "previous_customer"
+    cust = seg.cust_type_three_way_sql(pc) if profile.three_way_customers else seg.cust_type_two_way_sql(pc)
+    funding_col = "loan_contract_date" if profile.funding_column == "loan_contract_date" else "loan_funded_date"
+    if profile.split_refinance:
+        paid_off = "CASE WHEN loan_funded = 1 AND refinance_payoff_flag = 0 THEN loan_paid_off_date END"
+        refi = "CASE WHEN loan_funded = 1 AND refinance_payoff_flag = 1 THEN loan_paid_off_date END"
+    else:
+        paid_off, refi = "CASE WHEN loan_funded = 1 THEN loan_paid_off_date END", "CAST(NULL AS DATE)"
     if profile.stated_payment:
-        payment = stated_payment_column()
-        payment_micros = cents(payment) * F.lit(10_000)
+        payment = "CAST(CASE WHEN loan_funded = 1 THEN payment_amount ELSE 0 END AS DECIMAL(18,2))"
+        payment_micros = "CAST(CASE WHEN loan_funded = 1 THEN payment_amount ELSE 0 END * 1000000 AS BIGINT)"
     else:
-        payment_micros = monthly_payment_micros()
-        payment = from_units(payment_micros, 6)
-    base = with_resolved_apr(rows, legacy)
-    return base.select(
+        payment = from_units_sql(MONTHLY_PMT_MICROS_SQL, 6)
+        payment_micros = f"CAST({MONTHLY_PMT_MICROS_SQL} AS BIGINT)"
+
+    def funded_or_zero(col: str, dtype: str) -> str:
+        return f"CAST(CASE WHEN loan_funded = 1 THEN {col} ELSE 0 END AS {dtype})"
+
+    return with_resolved_apr(rows, legacy).selectExpr(
         "application_number",
         "lms",
         "loan_num",
-        F.to_date("applicant_transaction_datetime").alias("application_date"),
-        funding.alias("funding_date"),
-        life["fpd"].alias("fpd"),
-        paid_off.alias("paid_off_date"),
-        life["charge_off_date"].alias("charge_off_date"),
-        refi.alias("refi_date"),
+        "CAST(applicant_transaction_datetime AS DATE) AS application_date",
+        f"CASE WHEN loan_funded = 1 THEN {funding_col} END AS funding_date",
+        "CASE WHEN loan_funded = 1 THEN first_payment_default END AS fpd",
+        f"{paid_off} AS paid_off_date",
+        "CASE WHEN loan_funded = 1 THEN loan_charge_off_date END AS charge_off_date",
+        f"{refi} AS refi_date",
         "applied",
         "loan_funded",
-        cust.alias("cust_type"),
-        seg.product_of_state(F.col("state_code")).alias("product"),
-        seg.state_group(F.col("state_code"), profile.named_states).alias("state_adj"),
-        seg.loan_type(F.col("refinance_loan_flag")).alias("loan_type"),
-        seg.channel_source(F.col("customer_type"), profile.missing_source_other).alias("source"),
-        _funded_or_zero("loan_actual_amount").cast("decimal(18,2)").alias("loan_amount"),
-        _funded_or_zero("loan_approved_amount").cast("decimal(18,2)").alias("line_amount"),
+        f"{cust} AS cust_type",
+        f"{seg.product_of_state_sql('state_code')} AS product",
+        f"{seg.state_group_sql('state_code', profile.named_states)} AS state_adj",
+        f"{seg.loan_type_sql('refinance_loan_flag')} AS loan_type",
+        f"{seg.channel_source_sql('customer_type', profile.missing_source_other)} AS source",
+        f"{funded_or_zero('loan_actual_amount', 'DECIMAL(18,2)')} AS loan_amount",
+        f"{funded_or_zero('loan_approved_amount', 'DECIMAL(18,2)')} AS line_amount",
         "loan_apr",
-        _funded_or_zero("loan_term_in_days").cast("int").alias("loan_term"),
-        payment.alias("monthly_pmt"),
-        payment_micros.alias("pmt_micros"),
-        _funded_or_zero("loan_expected_roi_adjusted").cast("decimal(18,2)").alias("loan_npv"),
+        f"{funded_or_zero('loan_term_in_days', 'INT')} AS loan_term",
+        f"{payment} AS monthly_pmt",
+        f"{payment_micros} AS pmt_micros",
+        f"{funded_or_zero('loan_expected_roi_adjusted', 'DECIMAL(18,2)')} AS loan_npv",
     )
 
 

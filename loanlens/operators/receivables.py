@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import MONTH_END_START, SUB_STATUS_CHARGED_OFF, SUB_STATUS_RESCINDED, RunParams
 from ..frames import conform
-from ..functions.dates import elapsed_months, month_end
+from ..functions.dates import elapsed_months_sql, month_end
 from ..functions.numeric import cents, from_units
 
 # Status texts whose balances count as receivables.
@@ -148,15 +148,18 @@ def receivables_by_loan(base: DataFrame, snapshots: DataFrame, calendar: DataFra
     )
 
 
+RECEIVABLE_TRANS_MONTH = f"{elapsed_months_sql('funding_date', 'date')} + 1"
+
+
 def receivable_trans_month() -> Column:
-    return elapsed_months(F.col("funding_date"), F.col("date")) + 1
+    return F.expr(RECEIVABLE_TRANS_MONTH)
 
 
 def receivable_events(base: DataFrame, snapshots: DataFrame, calendar: DataFrame, params: RunParams) -> DataFrame:
     pairs = receivable_pairs(base, snapshots, calendar, params)
     keyed = pairs.select(
-        month_end(F.col("application_date")).alias("app_month"),
-        month_end(F.col("funding_date")).alias("funding_month"),
+        month_end("application_date").alias("app_month"),
+        month_end("funding_date").alias("funding_month"),
         "lms", "loan_num", "cust_type", "product", "state_adj", "loan_type", "source",
         receivable_trans_month().alias("trans_month"),
         *BALANCE_CENTS,

@@ -49,11 +49,11 @@ def retention_pair_rows(apps: DataFrame, links: DataFrame) -> DataFrame:
     pairs = link_next_loans(payoffs, links, apps)
     return pairs.select(
         "lms", "loan_num", "loan_paid_off_date", "loan_funded",
-        days_between(F.col("loan_funded_date"), F.col("loan_paid_off_date")).alias("paid_off_days"),
-        seg.cust_type_two_way(F.col("previous_customer")).alias("cust_type"),
+        days_between("loan_funded_date", "loan_paid_off_date").alias("paid_off_days"),
+        seg.cust_type_two_way("previous_customer").alias("cust_type"),
         "next_loan_num",
-        days_between(F.col("loan_paid_off_date"), F.col("_next_funded_date")).alias("retention_days"),
-        seg.cust_type_next_loan(F.col("_next_previous_customer")).alias("next_cust_type"),
+        days_between("loan_paid_off_date", "_next_funded_date").alias("retention_days"),
+        seg.cust_type_next_loan("_next_previous_customer").alias("next_cust_type"),
     )
 
 
@@ -74,12 +74,12 @@ RETENTION_COLUMNS = (
 def report_retention(apps: DataFrame, links: DataFrame, params: RunParams) -> DataFrame:
     """Payoffs and returns by payoff month, customer type and months to return."""
     pairs = retention_pair_rows(apps, links)
-    paid_month = month_end(F.when(F.col("loan_funded") == 1, F.col("loan_paid_off_date")))
+    paid_month = month_end("CASE WHEN loan_funded = 1 THEN loan_paid_off_date END")
     report = F.lit(params.report_date)
     keyed = pairs.select(
         paid_month.alias("paid_month"),
         "cust_type",
-        (div_toward_zero(F.col("retention_days"), 30) + 1).alias("retention_month"),
+        (div_toward_zero("retention_days", 30) + 1).alias("retention_month"),
         F.when(F.col("next_loan_num").isNotNull(), 1).otherwise(0).alias("_returned"),
     ).withColumn(
         "max_month",
@@ -123,9 +123,9 @@ def retention_by_product(apps: DataFrame, links: DataFrame) -> DataFrame:
     """Returns within 90 days of payoff, by product and payoff quarter, all states."""
     payoffs = apps.where((F.col("loan_funded") == 1) & F.col("loan_paid_off_date").isNotNull())
     pairs = link_next_loans(payoffs, links, apps)
-    gap = days_between(F.col("loan_paid_off_date"), F.col("_next_funded_date"))
+    gap = days_between("loan_paid_off_date", "_next_funded_date")
     out = pairs.groupBy(
-        seg.product_of_state(F.col("state_code")).alias("product"),
+        seg.product_of_state("state_code").alias("product"),
         F.trunc("loan_paid_off_date", "quarter").alias("payoff_quarter"),
     ).agg(
         F.count(F.lit(1)).alias("payoffs"),
@@ -149,7 +149,7 @@ def refinance_chain_gaps(apps: DataFrame, links: DataFrame) -> DataFrame:
         nxt, (linked["retention_lms"] == nxt["_n_lms"]) & (linked["retention_loan_num"] == nxt["next_loan_num"])
     ).select(
         "lms", "loan_num", "loan_paid_off_date", "next_loan_num", "next_funded", "next_is_refi",
-        days_between(F.col("loan_paid_off_date"), F.col("_n_funded")).alias("gap_days"),
+        days_between("loan_paid_off_date", "_n_funded").alias("gap_days"),
     )
     return conform(
         out,

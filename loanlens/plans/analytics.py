@@ -86,12 +86,12 @@ def mail_response(tables: Tables, params: RunParams) -> DataFrame:
     ).groupBy("app_month", "product").agg(F.sum("total_letters").alias("letters"))
     apps = tables.applications
     dm = apps.where(
-        (seg.channel_source(F.col("customer_type")) == "DM")
+        (seg.channel_source("customer_type") == "DM")
         & (F.to_date("applicant_transaction_datetime") <= F.lit(params.report_date))
     )
     responses = dm.groupBy(
-        month_end(F.col("applicant_transaction_datetime")).alias("app_month"),
-        seg.product_of_state(F.col("state_code")).alias("product"),
+        month_end("applicant_transaction_datetime").alias("app_month"),
+        seg.product_of_state("state_code").alias("product"),
     ).agg(
         F.count(F.lit(1)).alias("dm_apps"),
         F.sum(F.when(F.col("loan_funded") == 1, 1).otherwise(0)).alias("dm_funded"),
@@ -209,10 +209,10 @@ def orphan_draws(tables: Tables, params: RunParams) -> DataFrame:
 def segment_mix_monthly(apps: DataFrame) -> DataFrame:
     funded = F.col("loan_funded") == 1
     out = apps.groupBy(
-        month_end(F.col("applicant_transaction_datetime")).alias("app_month"),
-        seg.product_of_state(F.col("state_code")).alias("product"),
-        seg.cust_type_two_way(F.col("previous_customer")).alias("cust_type"),
-        seg.channel_source(F.col("customer_type")).alias("source"),
+        month_end("applicant_transaction_datetime").alias("app_month"),
+        seg.product_of_state("state_code").alias("product"),
+        seg.cust_type_two_way("previous_customer").alias("cust_type"),
+        seg.channel_source("customer_type").alias("source"),
     ).agg(
         F.count(F.lit(1)).alias("applications"),
         F.sum(F.when(funded, 1).otherwise(0)).alias("funded"),
@@ -243,7 +243,7 @@ def lead_provider_funnel(tables: Tables, params: RunParams) -> DataFrame:
     leads = eligible_lead_rows(tables.leads, params).join(funded, "lead_id", "left")
     purchased = F.col("purchase_date").isNotNull()
     out = leads.groupBy(
-        month_end(F.col("lead_created_at")).alias("lead_created_month"), provider_label().alias("lead_provider")
+        month_end("lead_created_at").alias("lead_created_month"), provider_label().alias("lead_provider")
     ).agg(
         F.count(F.lit(1)).alias("leads"),
         F.sum(F.when(credit_pulled(), 1).otherwise(0)).alias("credit_pulled"),
@@ -281,7 +281,7 @@ def lead_reject_reasons(leads: DataFrame, params: RunParams) -> DataFrame:
         current_at(params.as_of) & F.col("reject_reason").isNotNull() & F.col("lead_created_at").isNotNull()
     )
     out = rows.groupBy(
-        month_end(F.col("lead_created_at")).alias("lead_created_month"),
+        month_end("lead_created_at").alias("lead_created_month"),
         normalized_text(F.col("reject_reason")).alias("reason_key"),
     ).agg(F.count(F.lit(1)).alias("leads"), F.countDistinct("reject_reason").alias("spellings"))
     return conform(out, "lead_created_month date, reason_key string, leads bigint, spellings bigint")
@@ -291,7 +291,7 @@ def approx_distinct_leads_by_month(leads: DataFrame, relative_error: float = 0.0
     """HyperLogLog++ estimate of distinct lead uuids (case ignored) per creation month."""
     out = (
         leads.where(F.col("lead_created_at").isNotNull())
-        .groupBy(month_end(F.col("lead_created_at")).alias("lead_created_month"))
+        .groupBy(month_end("lead_created_at").alias("lead_created_month"))
         .agg(F.approx_count_distinct(F.lower("lead_uuid"), relative_error).alias("distinct_leads"))
     )
     return conform(out, "lead_created_month date, distinct_leads double")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from ..config import CAMPAIGN_MONTHS_2016, CORE, LOC, PLUS, Profile, RunParams
 from ..frames import conform
-from ..functions.dates import div_toward_zero, elapsed_months
-from ..functions.numeric import cents, from_units, units
+from ..functions.dates import div_toward_zero_sql
+from ..functions.numeric import cents_sql, from_units, units_sql
 from ..operators import events as ev
 from ..operators.draws import draw_event_keys, draws_with_lines
 from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
 from ..operators.platform import snapshot_loan_base
-from ..operators.receivables import receivable_pairs, receivable_trans_month
+from ..operators.receivables import RECEIVABLE_TRANS_MONTH, receivable_pairs
 from ..sources import Tables
 
 CORE_KEYS = ("app_month", "funding_month", "cust_type", "product", "loan_type", "state_adj", "source", "trans_month")
@@ -99,17 +99,16 @@ def rollup(events: DataFrame, keys, measures) -> DataFrame:
 def receivable_event_rows(base: DataFrame, tables: Tables, params: RunParams, buckets) -> DataFrame:
     """Month-end balances of LP base loans as cohort events at their month on book."""
     pairs = receivable_pairs(base, tables.loan_snapshots, tables.business_calendar, params)
-    keys = ev.cohort_keys()
-    keys["trans_month"] = receivable_trans_month()
-    measures = {"current": F.col("current_cents"), "dpd30": F.col("t30dpd_cents")}
+    keys = {**ev.cohort_keys(), "trans_month": RECEIVABLE_TRANS_MONTH}
+    measures = {"current": "current_cents", "dpd30": "t30dpd_cents"}
     if 60 in buckets:
-        measures.update(dpd60=F.col("t60dpd_cents"), principal=F.col("principal_cents"))
-    return pairs.select(*ev.event_columns(keys, measures))
+        measures.update(dpd60="t60dpd_cents", principal="principal_cents")
+    return pairs.selectExpr(*ev.event_columns(keys, measures))
 
 
 def draw_event_rows(base: DataFrame, tables: Tables, params: RunParams) -> DataFrame:
     rows = draws_with_lines(tables.draws, base, params)
-    return rows.select(*ev.event_columns(draw_event_keys(), {"draws": cents(F.col("draw_amount"))}))
+    return rows.selectExpr(*ev.event_columns(draw_event_keys(), {"draws": cents_sql("draw_amount")}))
 
 
 def stacked_events(
@@ -204,27 +203,21 @@ def snapshot_events(tables: Tables, params: RunParams) -> DataFrame:
         tables.installments, tables.business_calendar, params,
     )
     keys = ev.cohort_keys(loan_type=False)
-    amount = cents(F.col("loan_amount"))
+    amount = cents_sql("loan_amount")
     orig = {
-        "apps": F.col("applied"),
-        "loans": F.col("loan_funded"),
+        "apps": "applied",
+        "loans": "loan_funded",
         "amount": amount,
-        "apr_amount": units(F.col("loan_apr"), 4) * amount,
-        "fpd_amount": F.col("fpd") * amount,
-        "term_months": div_toward_zero(F.col("loan_term"), 30),
+        "apr_amount": f"{units_sql('loan_apr', 4)} * {amount}",
+        "fpd_amount": f"fpd * {amount}",
+        "term_months": div_toward_zero_sql("loan_term", 30),
     }
-
-    def event(trans_month: Column, measures) -> Column:
-        return F.struct(*ev.event_columns({**keys, "trans_month": trans_month}, measures))
-
-    payoff = (F.col("paid_off") == 1) & F.col("charge_off").isNull()
-    candidates = [
-        event(ev.origination_trans_month(), orig),
-        F.when(payoff, event(elapsed_months(F.col("funding_date"), F.col("paid_off_date")) + 1,
-                             {"paid_off": F.lit(1)})),
-        F.when(F.col("charge_off") == 1, event(F.lit(None), {"charge_off": F.lit(1)})),
-    ]
-    loans = base.select(F.inline(F.filter(F.array(*candidates), lambda e: e.isNotNull())))
+    loans = ev.inline_events(base, [
+        (None, ev.event_struct({**keys, "trans_month": ev.ORIGINATION_TRANS_MONTH}, orig)),
+        ("paid_off = 1 AND charge_off IS NULL",
+         ev.event_struct({**keys, "trans_month": ev.PAYOFF_TRANS_MONTH}, {"paid_off": "1"})),
+        ("charge_off = 1", ev.event_struct(keys, {"charge_off": "1"})),
+    ])
     letters = ev.mail_letters(
         tables.mailings, tables.business_calendar, params, 0, SNAPSHOT_NAMED_STATES,
         constant_product="Core", pin_2019=False,

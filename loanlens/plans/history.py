@@ -21,7 +21,7 @@ from ..functions.dates import month_end
 from ..functions.numeric import from_units
 from ..operators import events as ev
 from ..operators.loan_base import loan_base_rows
-from ..operators.receivables import receivable_pairs, receivable_trans_month
+from ..operators.receivables import RECEIVABLE_TRANS_MONTH, receivable_pairs
 from ..sources import Tables
 from . import cohort
 
@@ -66,30 +66,21 @@ def history_events(tables: Tables, report_dates: list[dt.date], params: RunParam
     letters = (
         mail.select(
             _dates_from(report_dates, F.date_add(F.col("offer_date"), MAIL_RESPONSE_DAYS)),
-            ev.mail_app_month(F.col("campaign"), F.col("offer_date")).alias("app_month"),
-            seg.product_of_state(F.col("state")).alias("product"),
-            seg.state_group(F.col("state"), CORE.named_states).alias("state_adj"),
+            ev.mail_app_month("campaign", "offer_date").alias("app_month"),
+            seg.product_of_state("state").alias("product"),
+            seg.state_group("state", CORE.named_states).alias("state_adj"),
             "mailed",
         )
         .groupBy("report_date", "app_month", "product", "state_adj")
         .agg(F.sum("mailed").alias("total_letters"))
     )
-    mail_df = letters.select(
-        "report_date",
-        *ev.event_columns(
-            {"app_month": F.col("app_month"), "cust_type": F.lit("New"), "product": F.col("product"),
-             "loan_type": F.lit("Base Loan"), "state_adj": F.col("state_adj"), "source": F.lit("DM")},
-            {"letters": F.col("total_letters")},
-        ),
-    )
+    mail_df = ev.mail_event_rows(letters, extra=("report_date",))
 
     pairs = receivable_pairs(base, tables.loan_snapshots, tables.business_calendar, last)
-    keys = ev.cohort_keys()
-    keys["trans_month"] = receivable_trans_month()
-    receivables = pairs.select(
-        _dates_from(report_dates, F.greatest(F.col("date"), month_end(F.col("application_date")))),
-        *ev.event_columns(keys, {"current": F.col("current_cents"), "principal": F.col("principal_cents")}),
-    )
+    keys = {**ev.cohort_keys(), "trans_month": RECEIVABLE_TRANS_MONTH}
+    receivables = pairs.withColumn(
+        "report_date", _dates_from(report_dates, F.greatest(F.col("date"), month_end("application_date")))
+    ).selectExpr("report_date", *ev.event_columns(keys, {"current": "current_cents", "principal": "principal_cents"}))
     return loans.unionByName(mail_df).unionByName(receivables).where(F.col("product") == CORE.product)
 
 

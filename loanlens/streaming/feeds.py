@@ -35,12 +35,12 @@ def stream_applications_daily(spark: SparkSession, source_dir: str, target: str,
     funded = F.col("loan_funded") == 1
     running = apps.groupBy(
         F.to_date("applicant_transaction_datetime").alias("day"),
-        seg.product_of_state(F.col("state_code")).alias("product"),
+        seg.product_of_state("state_code").alias("product"),
     ).agg(
         F.count(F.lit(1)).alias("applications"),
         F.sum(F.when(funded, 1).otherwise(0)).alias("funded"),
         F.sum(F.when(funded, cents(F.col("loan_actual_amount")))).alias("funded_cents"),
-    ).withColumn("month", month_end(F.col("day")))
+    ).withColumn("month", month_end("day"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["day", "product"], ["_batch"], "month")
@@ -154,11 +154,11 @@ def stream_lead_funnel(
         leads, links = stored(lead_store, LEADS), stored(link_store, LEAD_APPLICATIONS)
         months = (
             leads.join(lead_ids, "lead_id", "left_semi").where(F.col("lead_created_at").isNotNull())
-            .select(month_end(F.col("lead_created_at")).alias("lead_created_month")).distinct()
+            .select(month_end("lead_created_at").alias("lead_created_month")).distinct()
         )
         scoped = leads.where(F.col("lead_created_at").isNotNull()).join(
             months.withColumnRenamed("lead_created_month", "_m"),
-            month_end(F.col("lead_created_at")) == F.col("_m"), "left_semi",
+            month_end("lead_created_at") == F.col("_m"), "left_semi",
         )
         funnel = lead_funnel_monthly(scoped, links, tables.applications, params)
         touched = [r[0] for r in months.collect()]

@@ -23,7 +23,7 @@ def ingest_snapshots(spark: SparkSession, source_dir: str, target: str, checkpoi
     run resumes from the recorded offsets, a finished one adds nothing, and
     readers only see files the sink's log has committed.
     """
-    rows = stream_source(spark, source_dir, "loan_snapshots").withColumn("month", month_end(F.col("date")))
+    rows = stream_source(spark, source_dir, "loan_snapshots").withColumn("month", month_end("date"))
     run_available(
         rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .partitionBy("month").option("path", target)
@@ -45,7 +45,7 @@ def merge_month_end_snapshots(spark: SparkSession, source_dir: str, target: str,
     """
     rows = stream_source(spark, source_dir, "loan_snapshots").where(
         (F.col("loan_id") != PLACEHOLDER_LOAN) & (F.col("date") == F.last_day("date"))
-    ).withColumn("month", month_end(F.col("date")))
+    ).withColumn("month", month_end("date"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         upsert(spark, batch, target, ["loan_id", "date"], list(VERSION_ORDER), "month")

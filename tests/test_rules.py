@@ -31,26 +31,26 @@ def test_elapsed_months_completes_on_day_of_month(spark):
              (D(2020, 1, 15), D(2020, 2, 1), 0), (D(2020, 3, 1), D(2020, 1, 31), -1),
              (D(2019, 12, 31), D(2020, 1, 31), 1), (D(2020, 1, 31), D(2020, 1, 15), 0)]
     df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a date, b date")
-    got = one_col(df.select(elapsed_months(F.col("a"), F.col("b")).alias("m")), "m")
+    got = one_col(df.select(elapsed_months("a", "b").alias("m")), "m")
     assert got == [m for *_, m in pairs]
 
 
 def test_calendar_months_ignore_the_day(spark):
     df = spark.createDataFrame([(D(2020, 1, 31), D(2020, 2, 1))], "a date, b date")
-    assert one_col(df.select(calendar_months(F.col("a"), F.col("b")).alias("m")), "m") == [1]
+    assert one_col(df.select(calendar_months("a", "b").alias("m")), "m") == [1]
 
 
 def test_retention_days_divide_toward_zero(spark):
     df = spark.createDataFrame([(-30,), (-29,), (29,), (30,), (None,)], "d int")
-    got = one_col(df.select((div_toward_zero(F.col("d"), 30) + 1).alias("m")), "m")
+    got = one_col(df.select((div_toward_zero("d", 30) + 1).alias("m")), "m")
     assert got == [0, 1, 1, 2, None]
 
 
 def test_channel_source_strips_six_characters(spark):
     labels = ["New - Lead", "Previous", "Walk", "abc", None]
     df = spark.createDataFrame([(x,) for x in labels], "c string")
-    core = one_col(df.select(channel_source(F.col("c"), True).alias("s")), "s")
-    plus = one_col(df.select(channel_source(F.col("c"), False).alias("s")), "s")
+    core = one_col(df.select(channel_source("c", True).alias("s")), "s")
+    plus = one_col(df.select(channel_source("c", False).alias("s")), "s")
     assert core == ["Lead", "Other", "lk", "", "Other"]
     assert plus == ["Lead", "Other", "lk", "", None]
 
