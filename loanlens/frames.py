@@ -48,21 +48,22 @@ NULL_KEY_SPREAD = 1024
 
 
 def left_join_spread_nulls(
-    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]
+    left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str], spread_by: list[str]
 ) -> DataFrame:
     """Left equi-join that spreads left rows with a NULL key over many partitions.
 
     Such rows never match, but a shuffle join would hash every one of them to
-    the same partition.  Each gets a spread value from a hash of its contents
-    (deterministic, so recomputed tasks route rows the same way); matching
-    rows carry spread 0 on both sides.
+    the same partition.  Each gets a spread value from a hash of the
+    ``spread_by`` columns (deterministic, so recomputed tasks route rows the
+    same way; a few columns, so column pruning still reaches the scans);
+    matching rows carry spread 0 on both sides.
     """
     any_null = None
     for k in left_keys:
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
     spread = F.when(
-        any_null, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD)) + 1
+        any_null, F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(NULL_KEY_SPREAD)) + 1
     ).otherwise(F.lit(0))
     lhs = left.withColumn("_null_spread", spread.cast("int"))
     rhs = right.withColumn("_null_spread_r", F.lit(0))

@@ -106,7 +106,7 @@ def with_resolved_apr(apps: DataFrame, legacy: DataFrame) -> DataFrame:
     )
     needs = funded() & (F.col("lms") == "EPIC") & F.col("effective_apr").isNull()
     keyed = apps.withColumn("_apr_key", F.when(needs, F.col("loan_num")))
-    joined = left_join_spread_nulls(keyed, fallback, ["_apr_key"], ["id"]).drop("id", "_apr_key")
+    joined = left_join_spread_nulls(keyed, fallback, ["_apr_key"], ["id"], ["application_number"]).drop("id", "_apr_key")
     legacy_apr = F.when(
         needs & (F.col("_legacy_rows") > 1),
         F.raise_error(F.lit("several legacy loan rows match one EPIC loan")),

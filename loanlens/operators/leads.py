@@ -77,7 +77,8 @@ def lead_detail_rows(leads, lead_apps, apps, params: RunParams) -> DataFrame:
     )
     linked = eligible.join(links, eligible["lead_id"] == links["_link_lead"], "left")
     # Leads without a current link have a NULL application number.
-    joined = left_join_spread_nulls(linked, outcomes, ["application_number"], ["_app_number"])
+    joined = left_join_spread_nulls(linked, outcomes, ["application_number"], ["_app_number"],
+                                    ["lead_id", "_scoring_run"])
     activity = F.col("activity")
     return joined.select(
         "lead_id", "lead_uuid", "lead_created_at", "state",

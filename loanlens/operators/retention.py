@@ -36,7 +36,8 @@ def link_next_loans(payoffs: DataFrame, links: DataFrame, apps: DataFrame) -> Da
     linked = payoffs.join(links, ["lms", "loan_num"], "inner")
     # Borrowers who never returned have NULL next-loan keys.
     return left_join_spread_nulls(
-        linked, next_loans(apps), ["retention_lms", "retention_loan_num"], ["_next_lms", "next_loan_num"]
+        linked, next_loans(apps), ["retention_lms", "retention_loan_num"], ["_next_lms", "next_loan_num"],
+        ["lms", "loan_num"],
     )
 
 
