@@ -218,15 +218,11 @@ def mail_rows(
     The calendar holds one row per day of a fixed range, so it is broadcast;
     the semi-join keeps each drop once.
     """
-    days = F.broadcast(calendar.select(F.col("date").alias("offer_date")))
-    return (
-        mailings.where(
-            (F.date_add(F.col("offer_date"), cutoff_days) <= F.lit(params.report_date))
-            & F.col("campaign").isNotNull()
-            & ~F.col("campaign").startswith(TEST_CAMPAIGN_PREFIX)
-        )
-        .join(days, "offer_date", "left_semi")
-    )
+    days = F.broadcast(calendar.selectExpr("date AS offer_date"))
+    return mailings.where(
+        f"date_add(offer_date, {cutoff_days}) <= DATE '{params.report_date.isoformat()}' "
+        f"AND campaign IS NOT NULL AND NOT startswith(campaign, '{TEST_CAMPAIGN_PREFIX}')"
+    ).join(days, "offer_date", "left_semi")
 
 
 def mail_letters(
@@ -240,13 +236,13 @@ def mail_letters(
 ) -> DataFrame:
     """Letters per (app_month, product, state_adj)."""
     rows = mail_rows(mailings, calendar, params, cutoff_days)
-    product = F.lit(constant_product) if constant_product else seg.product_of_state("state")
+    product = f"'{constant_product}'" if constant_product else seg.product_of_state_sql("state")
     return (
-        rows.select(
-            mail_app_month("campaign", "offer_date", pin_2019).alias("app_month"),
-            product.alias("product"),
-            seg.state_group("state", named_states).alias("state_adj"),
-            F.col("mailed"),
+        rows.selectExpr(
+            f"{mail_app_month_sql('campaign', 'offer_date', pin_2019)} AS app_month",
+            f"{product} AS product",
+            f"{seg.state_group_sql('state', named_states)} AS state_adj",
+            "mailed",
         )
         .groupBy("app_month", "product", "state_adj")
         .agg(F.sum("mailed").alias("total_letters"))

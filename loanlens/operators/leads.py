@@ -14,8 +14,8 @@ from ..config import (
     RunParams,
 )
 from ..frames import conform, left_join_spread_nulls
-from ..functions.dates import month_end
-from ..functions.versions import current_at
+from ..functions.dates import month_end_sql
+from ..functions.versions import current_at, current_at_sql
 
 ELIGIBLE_LEAD_COLUMNS = (
     "lead_id bigint, lead_uuid string, lead_created_at timestamp_ntz, reject_reason string, "
@@ -24,16 +24,16 @@ ELIGIBLE_LEAD_COLUMNS = (
 )
 
 
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
 def eligible_lead_rows(leads: DataFrame, params: RunParams) -> DataFrame:
     """Lead versions current at ``as_of``, created since the cut-off, parsed, not excluded."""
-    created = F.col("lead_created_at")
-    reason = F.col("reject_reason")
     return leads.where(
-        current_at(params.as_of)
-        & created.isNotNull()
-        & (F.to_date(created) >= F.lit(LEADS_CREATED_SINCE))
-        & F.col("parsed").isNotNull()
-        & (reason.isNull() | ~reason.isin(*EXCLUDED_REJECT_REASONS))
+        f"{current_at_sql(params.as_of)} AND lead_created_at IS NOT NULL "
+        f"AND CAST(lead_created_at AS DATE) >= DATE '{LEADS_CREATED_SINCE.isoformat()}' AND parsed IS NOT NULL "
+        f"AND (reject_reason IS NULL OR reject_reason NOT IN ({_quoted(EXCLUDED_REJECT_REASONS)}))"
     ).withColumn("state", F.col("parsed.state"))
 
 
@@ -48,19 +48,28 @@ def current_lead_applications(lead_apps: DataFrame, params: RunParams) -> DataFr
     )
 
 
+CREDIT_PULLED_SQL = (
+    f"(reject_reason IN ({_quoted(CREDIT_PULL_REJECT_REASONS)}) OR purchase_decision = 'Purchased')"
+)
+PROVIDER_LABEL_SQL = (
+    f"CASE WHEN lead_provider = 1 THEN '{LEAD_PROVIDER_ONE_LABEL}' ELSE '{LEAD_PROVIDER_OTHER_LABEL}' END"
+)
+
+
 def credit_pulled() -> Column:
-    return (
-        F.col("reject_reason").isin(*CREDIT_PULL_REJECT_REASONS)
-        | (F.col("purchase_decision") == "Purchased")
-    )
+    return F.expr(CREDIT_PULLED_SQL)
 
 
 def provider_label() -> Column:
-    return F.when(F.col("lead_provider") == 1, LEAD_PROVIDER_ONE_LABEL).otherwise(LEAD_PROVIDER_OTHER_LABEL)
+    return F.expr(PROVIDER_LABEL_SQL)
+
+
+REDIRECTED_SQL = "array_contains(url_events, 'REDIRECT')"
+ACCEPTED_SQL = "lead_status = 'Accepted'"
 
 
-def flag(cond: Column) -> Column:
-    return F.when(cond, 1).otherwise(0)
+def _flag(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
 
 
 def lead_detail_rows(leads, lead_apps, apps, params: RunParams) -> DataFrame:
@@ -79,20 +88,19 @@ def lead_detail_rows(leads, lead_apps, apps, params: RunParams) -> DataFrame:
     # Leads without a current link have a NULL application number.
     joined = left_join_spread_nulls(linked, outcomes, ["application_number"], ["_app_number"],
                                     ["lead_id", "_scoring_run"])
-    activity = F.col("activity")
-    return joined.select(
+    return joined.selectExpr(
         "lead_id", "lead_uuid", "lead_created_at", "state",
-        flag(credit_pulled()).alias("credit_report_pulled"),
-        flag(F.col("purchase_date").isNotNull()).alias("purchased"),
-        flag(F.array_contains(F.col("url_events"), "REDIRECT")).alias("redirected"),
-        flag(F.col("lead_status") == "Accepted").alias("accepted"),
-        flag((activity["count_clicked_marketing_url"] > 0) | (activity["count_clicked_redirect_url"] > 0))
-        .alias("website_landed"),
-        activity["offer_accepted"].alias("offer_accepted"),
-        provider_label().alias("lead_provider"),
-        flag(F.col("campaign").isNotNull()).alias("dm_offer"),
+        f"{_flag(CREDIT_PULLED_SQL)} AS credit_report_pulled",
+        f"{_flag('purchase_date IS NOT NULL')} AS purchased",
+        f"{_flag(REDIRECTED_SQL)} AS redirected",
+        f"{_flag(ACCEPTED_SQL)} AS accepted",
+        f"{_flag('activity.count_clicked_marketing_url > 0 OR activity.count_clicked_redirect_url > 0')} "
+        "AS website_landed",
+        "activity.offer_accepted AS offer_accepted",
+        f"{PROVIDER_LABEL_SQL} AS lead_provider",
+        f"{_flag('campaign IS NOT NULL')} AS dm_offer",
         "application_number", "loan_funded", "first_payment_default", "first_payment_due",
-        month_end("lead_created_at").alias("lead_created_month"),
+        f"{month_end_sql('lead_created_at')} AS lead_created_month",
     )
 
 

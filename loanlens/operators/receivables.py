@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import MONTH_END_START, SUB_STATUS_CHARGED_OFF, SUB_STATUS_RESCINDED, RunParams
 from ..frames import conform
 from ..functions.dates import elapsed_months_sql, month_end
-from ..functions.numeric import cents, from_units
+from ..functions.numeric import cents_sql, from_units
 
 # Status texts whose balances count as receivables.
 RECEIVABLE_STATUSES = ("Active", "Closed")
@@ -33,19 +33,19 @@ def month_end_calendar(calendar: DataFrame, params: RunParams) -> DataFrame:
     )
 
 
-def aging_bucket(dpd: Column) -> Column:
+def aging_bucket_sql(dpd: str) -> str:
     """0 for current, 30-day steps up to 300, 330 beyond; NULL if negative or NULL."""
-    return (
-        F.when(dpd == 0, F.lit(0))
-        .when(dpd.between(1, 300), ((dpd + 29) / 30).cast("int") * 30)
-        .when(dpd > 300, F.lit(330))
-    )
+    return (f"CASE WHEN {dpd} = 0 THEN 0 WHEN {dpd} BETWEEN 1 AND 300 THEN (({dpd} + 29) DIV 30) * 30 "
+            f"WHEN {dpd} > 300 THEN 330 END")
+
+
+def aging_bucket(dpd: str) -> Column:
+    return F.expr(f"CAST({aging_bucket_sql(dpd)} AS INT)")
 
 
 def aging_buckets(snapshots: DataFrame) -> DataFrame:
     return conform(
-        snapshots.select("loan_id", "date", "days_past_due",
-                         aging_bucket(F.col("days_past_due")).alias("aging_bucket")),
+        snapshots.select("loan_id", "date", "days_past_due", aging_bucket("days_past_due").alias("aging_bucket")),
         "loan_id bigint, date date, days_past_due int, aging_bucket int",
     )
 
@@ -56,20 +56,15 @@ def countable_snapshots(snapshots: DataFrame, calendar: DataFrame, params: RunPa
     The date range reaches the Parquet scan as a pushed filter; the month-end
     calendar has one row per month of a fixed range and is broadcast.
     """
-    d = F.col("date")
     month_ends = F.broadcast(month_end_calendar(calendar, params))
-    sub = F.col("loan_sub_status_id")
-    return (
-        snapshots.where(
-            d.between(F.lit(MONTH_END_START), F.lit(params.report_date))
-            & (d == F.last_day(d))
-            & F.col("loan_status_text").isin(*RECEIVABLE_STATUSES)
-            & sub.isNotNull()
-            & ~sub.isin(SUB_STATUS_RESCINDED, SUB_STATUS_CHARGED_OFF)
-            & (F.col("days_past_due") <= MAX_RECEIVABLE_DPD)
-        )
-        .join(month_ends, "date", "left_semi")
-    )
+    statuses = ", ".join(f"'{s}'" for s in RECEIVABLE_STATUSES)
+    return snapshots.where(
+        f"date BETWEEN DATE '{MONTH_END_START.isoformat()}' AND DATE '{params.report_date.isoformat()}' "
+        f"AND date = last_day(date) AND loan_status_text IN ({statuses}) "
+        f"AND loan_sub_status_id IS NOT NULL "
+        f"AND loan_sub_status_id NOT IN ({SUB_STATUS_RESCINDED}, {SUB_STATUS_CHARGED_OFF}) "
+        f"AND days_past_due <= {MAX_RECEIVABLE_DPD}"
+    ).join(month_ends, "date", "left_semi")
 
 
 # The archive's placeholder loan id; it holds a large share of all rows.
@@ -83,14 +78,13 @@ def balance_rows(snapshots: DataFrame, calendar: DataFrame, params: RunParams) -
     A row adds its balance to the buckets it belongs to and 0 to the others;
     a NULL balance adds NULL, which sums skip.
     """
-    b = aging_bucket(F.col("days_past_due"))
-    bal = cents(F.col("principal_balance"))
-    return countable_snapshots(snapshots, calendar, params).select(
+    b, bal = aging_bucket_sql("days_past_due"), cents_sql("principal_balance")
+    return countable_snapshots(snapshots, calendar, params).selectExpr(
         "loan_id", "date",
-        F.when(b == 0, bal).otherwise(F.lit(0)).alias("current_cents"),
-        F.when(b == 30, bal).otherwise(F.lit(0)).alias("t30dpd_cents"),
-        F.when(b == 60, bal).otherwise(F.lit(0)).alias("t60dpd_cents"),
-        F.when(b <= 60, bal).otherwise(F.lit(0)).alias("principal_cents"),
+        f"CASE WHEN {b} = 0 THEN {bal} ELSE 0 END AS current_cents",
+        f"CASE WHEN {b} = 30 THEN {bal} ELSE 0 END AS t30dpd_cents",
+        f"CASE WHEN {b} = 60 THEN {bal} ELSE 0 END AS t60dpd_cents",
+        f"CASE WHEN {b} <= 60 THEN {bal} ELSE 0 END AS principal_cents",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import CAMPAIGN_MONTHS_2016, CORE, LOC, PLUS, Profile, RunParams
 from ..frames import conform
 from ..functions.dates import div_toward_zero_sql
-from ..functions.numeric import cents_sql, from_units, units_sql
+from ..functions.numeric import cents_sql, from_units_sql, units_sql
 from ..operators import events as ev
 from ..operators.draws import draw_event_keys, draws_with_lines
 from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
@@ -88,10 +88,10 @@ def rollup(events: DataFrame, keys, measures) -> DataFrame:
     """Sum stacked events by cohort keys; NULL keys group together."""
     sums = []
     for name, src, _ in measures:
-        total = F.sum(src)
+        total = f"sum({src})"
         if src in ev.MEASURE_SCALES:
-            total = from_units(total, ev.MEASURE_SCALES[src])
-        sums.append(total.alias(name))
+            total = from_units_sql(total, ev.MEASURE_SCALES[src])
+        sums.append(F.expr(f"{total} AS {name}"))
     out = events.groupBy(*keys).agg(*sums)
     return conform(out, _ddl(keys, measures))
 
@@ -137,16 +137,17 @@ def stacked_events(
     return out
 
 
+# The one cohort row a month's lead funnel belongs on: new borrowers from
+# leads, base loans outside the named states, funded in their application
+# month, at month on book 1.
+FUNNEL_ROW_SQL = (
+    "cust_type = 'New' AND loan_type = 'base loan' AND source = 'Lead' AND trans_month = 1 "
+    "AND state_adj = 'Non-CSO' AND funding_month = app_month"
+)
+
+
 def _funnel_gate(cohort: DataFrame) -> Column:
-    return (
-        (cohort["app_month"] == F.col("lead_created_month"))
-        & (cohort["cust_type"] == "New")
-        & (cohort["loan_type"] == "base loan")
-        & (cohort["source"] == "Lead")
-        & (cohort["trans_month"] == 1)
-        & (cohort["state_adj"] == "Non-CSO")
-        & (cohort["funding_month"] == cohort["app_month"])
-    )
+    return (cohort["app_month"] == F.col("lead_created_month")) & F.expr(FUNNEL_ROW_SQL)
 
 
 def attach_funnel(cohort: DataFrame, funnel: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ..config import CORE, MAIL_RESPONSE_DAYS, RunParams
 from ..frames import conform
 from ..functions import segments as seg
 from ..functions.dates import month_end
-from ..functions.numeric import from_units
+from ..functions.numeric import from_units_sql
 from ..operators import events as ev
 from ..operators.loan_base import loan_base_rows
 from ..operators.receivables import RECEIVABLE_TRANS_MONTH, receivable_pairs
@@ -88,10 +88,10 @@ def report_as_of_history(tables: Tables, report_dates: list[dt.date], params: Ru
     keys = ("report_date", *cohort.CORE_KEYS)
     sums = []
     for name, src, _ in HISTORY_MEASURES:
-        total = F.sum(src)
+        total = f"sum({src})"
         if src in ev.MEASURE_SCALES:
-            total = from_units(total, ev.MEASURE_SCALES[src])
-        sums.append(total.alias(name))
+            total = from_units_sql(total, ev.MEASURE_SCALES[src])
+        sums.append(F.expr(f"{total} AS {name}"))
     rolled = history_events(tables, report_dates, params).groupBy(*keys).agg(*sums)
     funnel = cohort.lead_funnel(tables, params).select("lead_created_month", "valid_looks")
     out = cohort.attach_funnel(rolled, funnel)

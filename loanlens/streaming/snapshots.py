@@ -72,7 +72,7 @@ def stream_receivables(
         F.col("loan_num").alias("loan_id"), "product"
     )
     snaps = countable_snapshots(stream_source(spark, source_dir, "loan_snapshots"), tables.business_calendar, params)
-    bucket = aging_bucket(F.col("days_past_due"))
+    bucket = aging_bucket("days_past_due")
     bal = cents(F.col("principal_balance"))
     pairs = snaps.join(lines, "loan_id").select(
         F.col("date").cast("timestamp").alias("event_time"), "date", "product", F.col("loan_id").alias("loan_num"),
