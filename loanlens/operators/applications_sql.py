@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-application rules.
+"""Expected-result SQL (DuckDB dialect) for the per-application rules.
 
 Each constant is an independent statement of what the matching job returns,
 over views named like the raw tables.  The tests compare the jobs with them.

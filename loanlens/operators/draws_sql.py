@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for line-of-credit draws."""
+"""Expected-result SQL (DuckDB dialect) for line-of-credit draws."""
 
 from .events_sql import elapsed_months_sql
 from .loan_base_sql import LOC_LOAN_BASE_CTE

@@ -147,7 +147,7 @@ def loan_events(base: DataFrame, profile: Profile) -> DataFrame:
     return inline_events(base, candidates)
 
 
-# Columns of the single-event contracts (Core loan base).
+# Columns of the single-event tables (Core loan base).
 _COHORT_COLS = (
     "app_month date, funding_month date, lms string, loan_num bigint, cust_type string, "
     "product string, loan_type string, state_adj string, source string"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort events and direct mail."""
+"""Expected-result SQL (DuckDB dialect) for the cohort events and direct mail."""
 
 from .loan_base_sql import CORE_LOAN_BASE_CTE
 

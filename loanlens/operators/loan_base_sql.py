@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the three loan bases.
+"""Expected-result SQL (DuckDB dialect) for the three loan bases.
 
 ``*_CTE`` constants define a CTE named ``lb`` with every column the events
 read; the ``LOAN_BASE_*_SQL`` statements select the published columns.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the second lending platform."""
+"""Expected-result SQL (DuckDB dialect) for the second lending platform."""
 
 SNAPSHOT_STATUS_FLAGS_SQL = """
 SELECT loan_id,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality audits."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality audits."""
 
 VALIDATE_APPLICATIONS_SQL = """
 WITH g AS (

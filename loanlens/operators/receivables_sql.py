@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for month-end receivables."""
+"""Expected-result SQL (DuckDB dialect) for month-end receivables."""
 
 from .events_sql import elapsed_months_sql
 from .loan_base_sql import CORE_LOAN_BASE_CTE

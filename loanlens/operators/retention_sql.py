@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for borrower retention."""
+"""Expected-result SQL (DuckDB dialect) for borrower retention."""
 
 RETENTION_PAIRS_CTE = """pairs AS (
   SELECT a.lms, a.loan_num, a.loan_paid_off_date, a.loan_funded,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for status-archive jobs."""
+"""Expected-result SQL (DuckDB dialect) for status-archive jobs."""
 
 LATEST_SNAPSHOT_CTE = """latest AS (
   SELECT * EXCLUDE (rn) FROM (

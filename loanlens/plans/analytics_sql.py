@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the portfolio analyses."""
+"""Expected-result SQL (DuckDB dialect) for the portfolio analyses."""
 
 from ..operators.draws_sql import LATER_DRAWS_CTE, current_sql
 from ..operators.events_sql import mail_letters_cte

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort reports.
+"""Expected-result SQL (DuckDB dialect) for the cohort reports.
 
 Each report is written the long way: one UNION ALL branch per event type
 with explicit zero padding, one GROUP BY, and the funnel as a gated left join.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report history and reconciliation.
+"""Expected-result SQL (DuckDB dialect) for the report history and reconciliation.
 
 The history is written as one full Core report per report date, stacked.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the publishing and loading summaries."""
+"""Expected-result SQL (DuckDB dialect) for the publishing and loading summaries."""
 
 from ..operators.retention_sql import REPORT_RETENTION_SQL
 from ..sources.schemas import REQUIRED, SCHEMAS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables of the streaming jobs."""
+"""Expected-result SQL (DuckDB dialect) for the final tables of the streaming jobs."""
 
 from ..operators.draws_sql import DRAW_EVENTS_SQL
 from ..operators.leads_sql import LEAD_FUNNEL_MONTHLY_SQL

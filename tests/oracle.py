@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB over the same files."""
+"""Compare a Spark job with its expected-result SQL run by DuckDB over the same files."""
 
 from __future__ import annotations
 

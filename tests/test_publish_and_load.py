@@ -34,7 +34,7 @@ def test_publish_is_rerunnable_and_keeps_other_dates(spark, small_dir):
     assert n_new == dict((r[0], r[2]) for r in first)["report_core"]
 
 
-def test_load_sources_matches_reference_sql(spark, odd_dir):
+def test_load_sources_matches_expected_sql(spark, odd_dir):
     con = oracle.duckdb_connection(odd_dir)
     problem = oracle.diff(jobs.load_sources(spark, odd_dir), con, publish_sql.LOAD_SOURCES_SQL)
     assert problem is None, problem

@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_final_table_matches_reference_sql(spark, odd_dir, job, sql):
+def test_stream_final_table_matches_expected_sql(spark, odd_dir, job, sql):
     con = oracle.duckdb_connection(odd_dir)
     problem = oracle.diff(job(spark, odd_dir), con, sql)
     assert problem is None, problem
