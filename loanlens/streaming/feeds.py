@@ -57,7 +57,8 @@ def applications_daily(spark: SparkSession, target: str) -> DataFrame:
 # -------------------------------------------------------------------- draws
 
 def stream_draw_events(
-    spark: SparkSession, source_dir: str, target: str, store: str, checkpoint: str, params: RunParams
+    spark: SparkSession, source_dir: str, target: str, store: str, checkpoint: str, params: RunParams,
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Later-draw totals kept current from the stream of draw versions.
 
@@ -90,7 +91,7 @@ def stream_draw_events(
         (events.unionByName(markers).checkpoint(eager=True).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
 
-    run_available(stream_source(spark, source_dir, "draws").writeStream.foreachBatch(merge)
+    run_available(stream_source(spark, source_dir, "draws", max_files_per_batch).writeStream.foreachBatch(merge)
                   .option("checkpointLocation", checkpoint))
 
 

@@ -41,3 +41,49 @@ def test_lead_funnel_stream_rerun(spark, small_dir):
     first = oracle.spark_rows(jobs.stream_lead_funnel(spark, small_dir, work=work))
     again = oracle.spark_rows(jobs.stream_lead_funnel(spark, small_dir, work=work))
     assert sorted(first, key=repr) == sorted(again, key=repr)
+
+
+def test_draw_version_resent_as_superseded_stops_counting(spark, small_dir):
+    """Two batches: a draw version arrives open, then re-sent closed; the closed copy wins."""
+    import datetime as dt
+    import os
+    import shutil
+    from decimal import Decimal
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from loanlens.config import DEFAULT_PARAMS
+    from loanlens.sources.schemas import SCHEMAS
+    from loanlens.streaming import feeds
+
+    work = tempfile.mkdtemp(prefix="loanlens-retract-")
+    for name in SCHEMAS:
+        if name != "draws":
+            shutil.copy(os.path.join(small_dir, f"{name}.parquet"), work)
+    lines = spark.read.parquet(os.path.join(small_dir, "applications.parquet")).where(
+        "state_code = 'KS' AND loan_funded = 1 AND loan_num IS NOT NULL AND lms = 'LP'"
+    ).select("loan_num").first()
+    loan = lines[0]
+    t0 = dt.datetime(2019, 1, 1)
+    row = {"draw_id": 1, "loan_transaction_id": 1, "loan_pro_loan_id": loan, "draw_status_id": 2,
+           "draw_effective_date": dt.date(2019, 5, 5), "draw_amount": Decimal("40.00"), "product": "LOC",
+           "transaction_type": "draw", "effective_from": t0, "effective_to": None,
+           "asserted_from": t0, "asserted_to": None}
+    keep = dict(row, draw_id=2, loan_transaction_id=2, draw_amount=Decimal("7.00"))
+    schema = pa.schema([(f.name, {"bigint": pa.int64(), "int": pa.int32(), "date": pa.date32(),
+                                  "decimal(18,2)": pa.decimal128(18, 2), "string": pa.string(),
+                                  "timestamp_ntz": pa.timestamp("us")}[f.dataType.simpleString()])
+                        for f in SCHEMAS["draws"].fields])
+    folder = os.path.join(work, "draws.parquet")
+    os.makedirs(folder)
+    pq.write_table(pa.Table.from_pylist([row, keep], schema=schema), os.path.join(folder, "part-0.parquet"))
+    closed = dict(row, asserted_to=dt.datetime(2019, 6, 1))
+    later = os.path.join(folder, "part-1.parquet")
+    pq.write_table(pa.Table.from_pylist([closed], schema=schema), later)
+    os.utime(later, (os.path.getmtime(later) + 10, os.path.getmtime(later) + 10))
+    run = tempfile.mkdtemp(prefix="loanlens-retract-run-")
+    feeds.stream_draw_events(spark, work, f"{run}/table", f"{run}/versions", f"{run}/checkpoint",
+                             DEFAULT_PARAMS, max_files_per_batch=1)
+    out = feeds.streamed_draw_events(spark, f"{run}/table").collect()
+    assert [(r.loan_num, r.subsequent_draws) for r in out] == [(loan, Decimal("7.00"))]
