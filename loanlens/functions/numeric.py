@@ -44,8 +44,14 @@ def units_sql(value: str, scale: int) -> str:
     return f"CAST(({value}) * {10**scale} AS BIGINT)"
 
 
+def _unit_literal(scale: int) -> str:
+    """10**-scale as an exact decimal literal, e.g. 0.01BD."""
+    return "1BD" if scale == 0 else f"0.{'0' * (scale - 1)}1BD"
+
+
 def from_units_sql(total: str, scale: int) -> str:
-    return f"CAST(CAST({total} AS DECIMAL(38,0)) / {10**scale} AS DECIMAL(38,{scale}))"
+    """A count of 10**-scale units as decimal(38, scale); multiplying by the unit is exact."""
+    return f"CAST(CAST({total} AS DECIMAL(38,0)) * {_unit_literal(scale)} AS DECIMAL(38,{scale}))"
 
 
 def half_up_quotient_sql(numerator: str, denominator: str) -> str:
@@ -71,7 +77,7 @@ def from_units(total: Column, scale: int) -> Column:
     Sums of units are bigint; ANSI mode fails the job on overflow instead of
     wrapping, so a sum is either exact or an error.
     """
-    return (total.cast("decimal(38,0)") / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+    return (total.cast("decimal(38,0)") * F.expr(_unit_literal(scale))).cast(f"decimal(38,{scale})")
 
 
 def sum_money(money: Column) -> Column:
