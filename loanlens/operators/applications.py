@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import CORE, PLUS, LOC, Profile, RunParams
+from ..config import CORE, LOC, PLUS, Profile, RunParams
 from ..frames import conform, left_join_spread_nulls
 from ..functions import segments as seg
 from ..functions.numeric import cents_sql, from_units_sql, half_up_quotient_sql, round_half_up_int
@@ -200,10 +200,3 @@ def term_months(apps: DataFrame) -> DataFrame:
         "application_number bigint, loan_term_in_days int, term_months_rounded int, "
         "term_months_truncated int",
     )
-
-
-__all__ = [
-    "application_segments", "eligible_applications", "eligible_rows", "apply_duplicate_rule",
-    "resolve_apr", "with_resolved_apr", "monthly_payment", "lifecycle_dates", "term_months",
-    "LOC",
-]

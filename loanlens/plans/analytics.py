@@ -12,7 +12,6 @@ from ..functions.dates import month_end
 from ..functions.numeric import cents, from_units, half_up_quotient
 from ..functions.versions import current_at
 from ..operators import events as ev
-from ..operators.applications import application_segments
 from ..operators.draws import later_draws
 from ..operators.leads import credit_pulled, eligible_lead_rows, provider_label
 from ..operators.loan_base import loan_base_rows
@@ -315,11 +314,3 @@ def attach_lead_funnel(tables: Tables, params: RunParams) -> DataFrame:
         "lead_created_month", "valid_looks", F.coalesce(F.col("attached"), F.lit(False)).alias("attached")
     )
     return conform(out, "lead_created_month date, valid_looks bigint, attached boolean")
-
-
-__all__ = [
-    "vintage_curves", "mail_response", "portfolio_receivables_trend", "top_campaigns_by_letters",
-    "draw_utilization", "orphan_draws", "segment_mix_monthly", "lead_provider_funnel",
-    "lead_cost_per_funded", "lead_reject_reasons", "approx_distinct_leads_by_month", "attach_lead_funnel",
-    "application_segments",
-]

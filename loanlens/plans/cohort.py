@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import CAMPAIGN_MONTHS_2016, CORE, LOC, PLUS, Profile, RunParams
+from ..config import CORE, LOC, PLUS, Profile, RunParams
 from ..frames import conform
 from ..functions.dates import div_toward_zero_sql
 from ..functions.numeric import cents_sql, from_units_sql, units_sql
@@ -229,10 +229,3 @@ def snapshot_events(tables: Tables, params: RunParams) -> DataFrame:
 def report_snapshot(tables: Tables, params: RunParams) -> DataFrame:
     cohorts = rollup(snapshot_events(tables, params), PLUS_KEYS, SNAPSHOT_MEASURES)
     return sort_all(cohorts, PLUS_KEYS)
-
-
-__all__ = [
-    "report_core", "report_line_of_credit", "report_plus", "report_snapshot",
-    "cohort_rollup_all_products", "core_cohorts", "attach_funnel", "lead_funnel",
-    "CAMPAIGN_MONTHS_2016", "PLUS",
-]

@@ -1,6 +1,5 @@
 """Approximate jobs stay within their stated error against exact answers."""
 
-import duckdb
 import pandas as pd
 
 from loanlens import jobs

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import ArithmeticException
-from pyspark.sql import functions as F
 
 from loanlens.config import CORE, DEFAULT_PARAMS, LOC, PLUS
 from loanlens.functions.dates import calendar_months, div_toward_zero, elapsed_months
