@@ -240,6 +240,10 @@ def delinquency_roll_rates(spark, source_dir):
     return snp.delinquency_roll_rates(_tables(spark, source_dir).loan_snapshots)
 
 
+def aging_distribution(spark, source_dir):
+    return snp.aging_distribution(_tables(spark, source_dir).loan_snapshots)
+
+
 def approx_dpd_quantiles(spark, source_dir):
     return snp.approx_dpd_quantiles(_tables(spark, source_dir).loan_snapshots)
 

@@ -54,3 +54,14 @@ SELECT m.date AS month, CAST(p.bucket AS INTEGER) AS from_bucket, CAST(m.bucket
 FROM me p JOIN me m ON m.loan_id = p.loan_id AND m.date = last_day(p.date + INTERVAL 1 MONTH)
 GROUP BY 1, 2, 3
 """
+
+AGING_DISTRIBUTION_SQL = f"""
+WITH {LATEST_SNAPSHOT_CTE}
+SELECT date,
+       CAST(CASE WHEN days_past_due = 0 THEN 0
+                 WHEN days_past_due BETWEEN 1 AND 300 THEN ((days_past_due + 29) // 30) * 30
+                 WHEN days_past_due > 300 THEN 330 END AS INTEGER) AS aging_bucket,
+       CAST(count(*) AS BIGINT) AS loans, CAST(sum(principal_balance) AS DECIMAL(38,2)) AS principal
+FROM latest WHERE date = last_day(date)
+GROUP BY 1, 2
+"""
