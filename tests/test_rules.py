@@ -261,3 +261,81 @@ def test_placeholder_loan_rows_are_summed_per_day(spark):
     got = {r.loan_num: (r.current_principal, r.t30dpd_principal)
            for r in rcv.receivables_by_loan(base, snaps, _calendar(spark), DEFAULT_PARAMS).collect()}
     assert got == {0: (Decimal("200.00"), Decimal("0.00")), 5: (Decimal("200.00"), Decimal("0.00"))}
+
+
+def _draw(loan, eff_date, amount="10.00", kind="draw", status=2, **kw):
+    t0 = dt.datetime(2019, 1, 1)
+    row = {"draw_id": kw.pop("draw_id", 1), "loan_transaction_id": 1, "loan_pro_loan_id": loan,
+           "draw_status_id": status, "draw_effective_date": eff_date, "draw_amount": Decimal(amount),
+           "product": "LOC", "transaction_type": kind, "effective_from": t0, "asserted_from": t0}
+    row.update(kw)
+    return row
+
+
+def test_draw_month_on_book_uses_month_ends_and_unknown_lines_stay(spark):
+    from loanlens.operators.draws import draw_events
+
+    base = _base(spark, [_loan(1, D(2020, 1, 10), state_code="KS")], LOC)
+    draws = table(spark, "draws", [
+        _draw(1, D(2020, 2, 20)),                          # February draw on a January line: month 1
+        _draw(99, D(2020, 2, 20), amount="5.00"),          # unknown line
+        _draw(1, D(2020, 2, 21), kind="origination"),      # opening draw, not counted
+        _draw(1, D(2020, 2, 22), status=1),                # pending, not counted
+    ])
+    got = {(r.loan_num, r.app_month, r.trans_month, r.product, r.loan_type): r.subsequent_draws
+           for r in draw_events(draws, base, DEFAULT_PARAMS).collect()}
+    assert got == {
+        (1, D(2020, 1, 31), 1, "LOC", "draw"): Decimal("10.00"),
+        (99, None, None, "LOC", "draw"): Decimal("5.00"),
+    }
+
+
+def _platform_app(loan_id, **kw):
+    row = {"application_id": loan_id, "loan_id": loan_id, "application_datetime": dt.datetime(2019, 6, 1),
+           "previous_customer": "0", "state": "TX", "source": "Web", "applied": 1, "loan_funded": 1,
+           "first_payment_default": 0, "loan_funded_date": D(2019, 6, 1), "loan_paid_off_date": None,
+           "first_payment_date": D(2019, 7, 1), "loan_actual_amount": Decimal("500.00"),
+           "payment_amount": Decimal("50.00"), "loan_apr": Decimal("1.5000"), "loan_term_in_days": 180}
+    row.update(kw)
+    return row
+
+
+def test_second_platform_outcomes_come_from_the_report_date_snapshot(spark):
+    from loanlens.config import SNAPSHOT_REPORT_PARAMS
+    from loanlens.operators.platform import snapshot_loan_base
+
+    rd = SNAPSHOT_REPORT_PARAMS.report_date
+    apps = table(spark, "snapshot_applications", [
+        _platform_app(1),                                   # no snapshot on the report date
+        _platform_app(2, loan_paid_off_date=D(2019, 12, 1)),
+        _platform_app(3),
+    ])
+    snaps = table(spark, "loan_snapshots", [
+        {**_snap(2, rd, 0, bal="0.00", sub=26), "loan_status_id": 5},     # paid off
+        {**_snap(3, rd, 150, sub=39), "loan_status_id": 4},               # charged off
+    ])
+    base = {r.loan_id: r for r in snapshot_loan_base(
+        apps, table(spark, "duplicate_flags", []), snaps, table(spark, "installments", []),
+        _calendar(spark), SNAPSHOT_REPORT_PARAMS).collect()}
+    assert (base[1].loan_funded, base[1].funding_date, base[1].loan_amount) == (0, None, Decimal("0.00"))
+    assert (base[2].paid_off, base[2].paid_off_date, base[2].loan_funded) == (1, D(2019, 12, 1), 1)
+    assert (base[3].charge_off, base[3].paid_off) == (1, None)
+
+
+def test_lead_scored_twice_counts_twice_in_the_funnel(spark):
+    from loanlens.operators.leads import lead_funnel_monthly
+
+    t0 = dt.datetime(2019, 3, 5)
+    lead = {"lead_id": 7, "lead_uuid": "u7", "lead_provider": 1, "lead_created_at": t0,
+            "price_point": Decimal("10.00"), "purchase_decision": "Purchased", "purchase_date": t0,
+            "lead_status": "Accepted", "effective_from": t0, "asserted_from": t0,
+            "parsed": {"state": "TX"}, "activity": None, "url_events": [], "underwriting_runs": [11, 12]}
+    rejected = dict(lead, lead_id=8, lead_uuid="u8", purchase_decision="Rejected", purchase_date=None,
+                    reject_reason="Cool Off", underwriting_runs=[])
+    link = {"lead_id": 7, "application_number": 70, "effective_from": t0, "asserted_from": t0}
+    apps = table(spark, "applications", [{"application_number": 70, "applicant_transaction_datetime": t0,
+                                           "loan_funded": 1, "first_payment_due": 1}])
+    out = lead_funnel_monthly(table(spark, "leads", [lead, rejected]), table(spark, "lead_applications", [link]),
+                              apps, DEFAULT_PARAMS).collect()
+    assert [(r.lead_created_month, r.valid_looks, r.purchased, r.funded_count, r.loans_due) for r in out] == [
+        (D(2019, 3, 31), 2, 2, 2, 2)]
