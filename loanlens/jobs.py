@@ -1,8 +1,10 @@
 """Entry points: each job takes a Spark session and a source folder.
 
 The folder holds the raw tables as ``<table>.parquet``.  Every job reads them
-with their declared schemas and returns a lazy DataFrame; nothing runs until
-the caller acts on it.
+with their declared schemas.  Query jobs return a lazy DataFrame and nothing
+runs until the caller acts on it; stateful jobs (publishing, loading with
+quarantine, streams and merges) run their writes when called and return the
+resulting table.
 """
 
 from __future__ import annotations
@@ -12,14 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .config import CORE, DEFAULT_PARAMS, LOC, PLUS, SNAPSHOT_REPORT_PARAMS, RunParams
+from .config import CORE, DEFAULT_PARAMS, FPD_BUSINESS_DAY_SHIFT, LOC, PLUS, SNAPSHOT_REPORT_PARAMS, RunParams
 from .operators import applications as apl
 from .operators import calendar as cal
 from .operators import draws as drw
 from .operators import events as ev
 from .operators import leads as ld
 from .operators import loan_base as lb
+from .operators import models as mdl
 from .operators import platform as pf
+from .operators import quality as qa
 from .operators import receivables as rcv
 from .operators import retention as ret
 from .operators import snapshots as snp
@@ -27,15 +31,12 @@ from .plans import analytics as an
 from .plans import cohort
 from .plans import history as hist
 from .plans import publish as pub
-from .sources import load as src_load
 from .plans import reconciliation as recon
-from .operators import quality as qa
-from .operators import models as mdl
-from .config import FPD_BUSINESS_DAY_SHIFT
 from .session import configure, work_dir
+from .sources import Tables
+from .sources import load as src_load
 from .streaming import feeds as sfeed
 from .streaming import snapshots as ssnap
-from .sources import Tables
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
