@@ -47,3 +47,21 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_core_report_for_another_report_date_matches_its_sql(spark, odd_dir):
+    import datetime as dt
+
+    import oracle
+    from loanlens.config import DEFAULT_PARAMS
+    from loanlens.operators.leads_sql import LEAD_FUNNEL_CTE
+    from loanlens.plans.cohort_sql import core_cohort_cte
+
+    sql = f"""WITH {core_cohort_cte('2019-06-30')}, {LEAD_FUNNEL_CTE}
+        SELECT ct.*, lf.lead_created_month, lf.valid_looks, lf.purchased, lf.funded_count, lf.loans_due
+        FROM ct LEFT JOIN lf ON ct.app_month = lf.lead_created_month AND ct.cust_type = 'New'
+          AND ct.loan_type = 'base loan' AND ct.source = 'Lead' AND ct.trans_month = 1
+          AND ct.state_adj = 'Non-CSO' AND ct.funding_month = ct.app_month"""
+    df = jobs.cohort_report(spark, odd_dir, "report_core", dt.date(2019, 6, 30), DEFAULT_PARAMS.as_of)
+    problem = oracle.diff(df, oracle.duckdb_connection(odd_dir), sql)
+    assert problem is None, problem
