@@ -138,47 +138,52 @@ def stream_lead_funnel(
 ) -> None:
     """Keep the monthly lead funnel current while leads and links stream in.
 
-    Each stream appends its micro-batches to a store partitioned by batch id,
-    so a replayed batch overwrites its own partition and repeated input rows
-    keep their multiplicity.  After each batch the funnel months of the leads
-    it touched are recomputed from the stores and replace those months' rows.
+    Each stream appends its micro-batches to a store partitioned by batch id
+    (leads also by creation month), so a replayed batch overwrites its own
+    partitions and repeated input rows keep their multiplicity.  After each
+    batch the funnel months it touched are recomputed from the stores, reading
+    only those months' lead partitions, and replace those months' rows.
     """
     tables = Tables(spark, source_dir)
     lead_store, link_store, result = f"{work}/leads", f"{work}/links", f"{work}/funnel"
-
-    def stored(path: str, schema) -> DataFrame:
-        if table_exists(spark, path):
-            return spark.read.parquet(path).select(*[f.name for f in schema.fields])
-        return spark.createDataFrame([], schema)
-
-    def refresh(lead_ids: DataFrame) -> None:
-        leads, links = stored(lead_store, LEADS), stored(link_store, LEAD_APPLICATIONS)
-        months = (
-            leads.join(lead_ids, "lead_id", "left_semi").where(F.col("lead_created_at").isNotNull())
-            .select(month_end("lead_created_at").alias("lead_created_month")).distinct()
-        )
-        scoped = leads.where(F.col("lead_created_at").isNotNull()).join(
-            months.withColumnRenamed("lead_created_month", "_m"),
-            month_end("lead_created_at") == F.col("_m"), "left_semi",
-        )
-        funnel = lead_funnel_monthly(scoped, links, tables.applications, params)
-        touched = [r[0] for r in months.collect()]
-        previous = (spark.read.parquet(result).where(~F.col("lead_created_month").isin(touched))
+    lead_cols = [f.name for f in LEADS.fields]
+
+    def links() -> DataFrame:
+        if table_exists(spark, link_store):
+            return spark.read.parquet(link_store).select(*[f.name for f in LEAD_APPLICATIONS.fields])
+        return spark.createDataFrame([], LEAD_APPLICATIONS)
+
+    def refresh(months: list) -> None:
+        months = [m for m in months if m is not None]
+        if not months or not table_exists(spark, lead_store):
+            return
+        scoped = spark.read.parquet(lead_store).where(F.col("_month").isin(months)).select(*lead_cols)
+        funnel = lead_funnel_monthly(scoped, links(), tables.applications, params)
+        previous = (spark.read.parquet(result).where(~F.col("lead_created_month").isin(months))
                     if table_exists(spark, result) else None)
         merged = funnel if previous is None else previous.unionByName(funnel)
         merged.checkpoint(eager=True).write.mode("overwrite").parquet(result)
 
-    def append(path: str, key: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
-            refresh(batch.select(key).distinct())
-        return handle
+    def store(batch: DataFrame, path: str, partitions: list[str]) -> None:
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
+    def lead_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_month", month_end("lead_created_at")).withColumn("_batch", F.lit(batch_id))
+        store(rows, lead_store, ["_month", "_batch"])
+        refresh([r[0] for r in rows.select("_month").distinct().collect()])
+
+    def link_batch(batch: DataFrame, batch_id: int) -> None:
+        store(batch.withColumn("_batch", F.lit(batch_id)), link_store, ["_batch"])
+        if table_exists(spark, lead_store):
+            linked = spark.read.parquet(lead_store).select("lead_id", "_month").join(
+                batch.select("lead_id").distinct(), "lead_id", "left_semi"
+            )
+            refresh([r[0] for r in linked.select("_month").distinct().collect()])
 
-    run_available(stream_source(spark, source_dir, "leads").writeStream.foreachBatch(append(lead_store, "lead_id"))
+    run_available(stream_source(spark, source_dir, "leads").writeStream.foreachBatch(lead_batch)
                   .option("checkpointLocation", f"{work}/checkpoints/leads"))
-    run_available(stream_source(spark, source_dir, "lead_applications").writeStream
-                  .foreachBatch(append(link_store, "lead_id"))
+    run_available(stream_source(spark, source_dir, "lead_applications").writeStream.foreachBatch(link_batch)
                   .option("checkpointLocation", f"{work}/checkpoints/links"))
 
 
