@@ -339,3 +339,30 @@ def test_lead_scored_twice_counts_twice_in_the_funnel(spark):
                               apps, DEFAULT_PARAMS).collect()
     assert [(r.lead_created_month, r.valid_looks, r.purchased, r.funded_count, r.loans_due) for r in out] == [
         (D(2019, 3, 31), 2, 2, 2, 2)]
+
+
+def test_retention_keeps_repeats_refinances_and_unfunded_payoffs(spark):
+    from loanlens.operators.retention import report_retention
+
+    paid = D(2019, 5, 10)
+    payoff = {"lms": "LP", "state_code": "MO", "previous_customer": "1", "loan_paid_off_date": paid,
+              "loan_funded_date": D(2019, 1, 10), "loan_funded": 1, "refinance_payoff_flag": 1,
+              "applicant_transaction_datetime": dt.datetime(2019, 1, 10)}
+    apps = table(spark, "applications", [
+        {**payoff, "application_number": 1, "loan_num": 1},
+        {**payoff, "application_number": 1, "loan_num": 1},                  # exact repeat counts again
+        {**payoff, "application_number": 2, "loan_num": 2, "loan_funded": 0},  # unfunded: NULL month
+        {"application_number": 3, "lms": "LP", "loan_num": 3, "loan_funded": 1, "refinance_loan_flag": 0,
+         "loan_funded_date": D(2019, 5, 20), "previous_customer": "2",
+         "applicant_transaction_datetime": dt.datetime(2019, 5, 20)},
+    ])
+    links = table(spark, "retention_links", [
+        {"lms": "LP", "loan_num": 1, "retention_lms": "LP", "retention_loan_num": 3},
+        {"lms": "LP", "loan_num": 2, "retention_lms": None, "retention_loan_num": None},
+    ])
+    got = sorted((r.paid_month, r.cust_type, r.retention_month, r.total_paid_off, r.total_retention, r.max_month)
+                 for r in report_retention(apps, links, DEFAULT_PARAMS).collect()
+                 if r.paid_month is not None) + [
+        (r.cust_type, r.total_paid_off) for r in report_retention(apps, links, DEFAULT_PARAMS).collect()
+        if r.paid_month is None]
+    assert got == [(D(2019, 5, 31), "Previous", 1, 2, 2, 10), ("Previous", 1)]
