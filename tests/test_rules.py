@@ -366,3 +366,13 @@ def test_retention_keeps_repeats_refinances_and_unfunded_payoffs(spark):
         (r.cust_type, r.total_paid_off) for r in report_retention(apps, links, DEFAULT_PARAMS).collect()
         if r.paid_month is None]
     assert got == [(D(2019, 5, 31), "Previous", 1, 2, 2, 10), ("Previous", 1)]
+
+
+def test_report_date_limits_applications_but_not_outcome_dates(spark):
+    rows = [
+        _loan(1, D(2020, 1, 31), loan_paid_off_date=D(2020, 3, 20)),           # payoff after the report date
+        _loan(2, D(2020, 1, 31), applicant_transaction_datetime=dt.datetime(2020, 3, 1)),  # applied too late
+    ]
+    base = _base(spark, rows)
+    assert sorted(r.application_number for r in base.collect()) == [1]
+    assert [(r.loan_num, r.trans_month) for r in ev.payoff_events(base).collect()] == [(1, 2)]
