@@ -376,3 +376,18 @@ def test_report_date_limits_applications_but_not_outcome_dates(spark):
     base = _base(spark, rows)
     assert sorted(r.application_number for r in base.collect()) == [1]
     assert [(r.loan_num, r.trans_month) for r in ev.payoff_events(base).collect()] == [(1, 2)]
+
+
+def test_plus_profile_segments_and_truncated_terms(spark):
+    rows = [
+        _loan(1, D(2020, 1, 10), state_code="CA", previous_customer="1", customer_type=None,
+              loan_term_in_days=195, refinance_payoff_flag=1, loan_paid_off_date=D(2020, 2, 10)),
+        _loan(2, D(2020, 1, 10), state_code="CA", previous_customer="2", customer_type="Walk"),
+    ]
+    base = {r.application_number: r for r in _base(spark, rows, PLUS).collect()}
+    assert (base[1].cust_type, base[1].source, base[1].state_adj) == ("VIP", None, "Non-CSO")
+    assert base[1].paid_off_date == D(2020, 2, 10)            # no refinance split in Plus
+    assert (base[2].cust_type, base[2].source) == ("Returning", "lk")
+    terms = {r.trans_month: r.loan_term_months
+             for r in ev.origination_events(_base(spark, rows[:1], PLUS), PLUS).collect()}
+    assert terms == {1: 6}                                      # 195 days truncate to 6 months
