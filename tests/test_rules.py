@@ -391,3 +391,18 @@ def test_plus_profile_segments_and_truncated_terms(spark):
     terms = {r.trans_month: r.loan_term_months
              for r in ev.origination_events(_base(spark, rows[:1], PLUS), PLUS).collect()}
     assert terms == {1: 6}                                      # 195 days truncate to 6 months
+
+
+def test_duplicate_flags_with_opposite_rows_keep_the_application_once(spark):
+    ts = dt.datetime(2020, 1, 1)
+    apps = table(spark, "applications", [
+        {"application_number": n, "applicant_transaction_datetime": ts, "state_code": "TX"} for n in (1, 2)
+    ])
+    flags = table(spark, "duplicate_flags", [
+        {"application_number": 1, "duplicate_application_flg": True},
+        {"application_number": 1, "duplicate_application_flg": False},
+        {"application_number": 2, "duplicate_application_flg": None},
+        {"application_number": 2, "duplicate_application_flg": False},
+    ])
+    got = sorted(r.application_number for r in apl.eligible_rows(apps, flags, DEFAULT_PARAMS, CORE).collect())
+    assert got == [1, 2]
