@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +44,35 @@ def local_session(cores: int = 8, app_name: str = "loanlens") -> SparkSession:
     return spark
 
 
+def shared_root(spark: SparkSession) -> str:
+    """URI of the folder that the driver and all executors share.
+
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, a
+    session on a single machine gets a new folder there; a cluster gets an
+    error, because its executors could not read each other's files.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = Path(tempfile.gettempdir(), f"loanlens-{uuid.uuid4().hex}").as_uri()
+        context.setCheckpointDir(root)
+    return root if ":" in root else _qualified(spark, root)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the session's default file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """URI of a folder under the shared root that no other run uses."""
+    return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
