@@ -1,0 +1,48 @@
+"""Entry points of the text operators over the tables of one source folder.
+
+Every function takes the session and the folder that holds the tables, and
+returns one operator's whole result over its table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanlens.session import run_folder
+from loanlens.sources.tables import table_path
+
+from . import exact_duplicates as exact
+from . import near_duplicates as near
+from . import packing, token_files
+from .tokens import tokenizer_json
+
+
+def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(source_dir, name))
+
+
+def group_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents with equal text but for white space, and which of them stays."""
+    return exact.exact_duplicates(_read(spark, source_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints at most 2 bits apart."""
+    found = near.near_duplicates(_read(spark, source_dir, "documents"), words=3, radius=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 1024 tokens."""
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    packed = packing.pack_documents(_read(spark, source_dir, "documents"), tokenizer, end_id=2, capacity=1024)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def write_and_read_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token files of all documents, checked by reading them back."""
+    tokenizer = tokenizer_json("word_bpe_49k.json")
+    folder = run_folder(spark, "token-files")
+    parts = token_files.write_token_files(_read(spark, source_dir, "documents"), folder, tokenizer, end_id=1)
+    return token_files.read_token_files(parts).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
