@@ -136,7 +136,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str
     suspects = written(suspected(digests, id_column).distinct(), "suspects")
     bare = F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
     texts = keep_listed(documents.select(id_column, text), suspects, id_column)
-    groups = (
+    groups = written(
         texts.select(
             bare.alias("bare"),
             F.struct((-F.length(F.coalesce(text, F.lit("")))).alias("shorter"), F.col(id_column).alias("id")).alias("rank"),
@@ -155,7 +155,8 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str
             F.when(F.col("same_bytes"), True)
             .otherwise(F.raise_error(F.lit("different texts have the same SHA-256")).cast("boolean"))
             .alias("verified"),
-        )
+        ),
+        "groups",
     )
     keep_id = F.when(F.col("verified"), F.col("first.id")).otherwise(F.col(id_column))
     return digests.join(groups, "text_sha256", "left").select(

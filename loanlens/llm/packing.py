@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from .texts import SPARK_TYPES, map_texts, written
+from .texts import fields, map_texts, written
 from .tokens import encoder
 
 PIECE_TYPES = {
@@ -122,7 +123,6 @@ def pack_documents(
         return lambda texts: ([np.concatenate([ids, end]).tobytes() for ids in encode(texts)],)
 
     tokens = map_texts(documents.select(id_column, text), text, {"ids": pa.binary()}, start)
-    kind = dict(documents.dtypes)[id_column]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, ranks = TaskContext.get().partitionId(), Counter()
@@ -139,7 +139,7 @@ def pack_documents(
                 [batch.column(0).take(pa.array(row, pa.int64())), *arrays], [id_column, *PIECE_TYPES]
             )
 
-    schema = ", ".join([f"`{id_column}` {kind}", *(f"{c} {SPARK_TYPES[t]}" for c, t in PIECE_TYPES.items())])
+    schema = StructType([documents.schema[id_column], *fields(PIECE_TYPES)])
     pieces = written(tokens.mapInArrow(cut, schema), "pieces", "zstd")
     return _placed(pieces, capacity).select(id_column, "piece", "start", "length", "ids", "sequence_id", "offset")
 

@@ -7,33 +7,49 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from loanlens.session import run_folder
 
+# From a list of texts to one list per column.
+Worker = Callable[[list[str]], tuple[list, ...]]
+
 # Texts handed to a function at once; keeps a worker's memory small beside long texts.
 TEXTS_AT_ONCE = 200
 
 SPARK_TYPES = {
-    pa.int32(): "int",
-    pa.int64(): "bigint",
-    pa.float64(): "double",
-    pa.bool_(): "boolean",
-    pa.string(): "string",
-    pa.binary(): "binary",
+    pa.int32(): IntegerType(),
+    pa.int64(): LongType(),
+    pa.float64(): DoubleType(),
+    pa.bool_(): BooleanType(),
+    pa.string(): StringType(),
+    pa.binary(): BinaryType(),
 }
 
-Worker = Callable[[list[str]], tuple[list, ...]]
+
+def fields(types: dict[str, pa.DataType]) -> list[StructField]:
+    """Spark's fields for columns of these Arrow types."""
+    return [StructField(name, SPARK_TYPES[kind]) for name, kind in types.items()]
 
 
 def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start: Callable[[], Worker]) -> DataFrame:
     """The frame with the text column replaced by columns computed from the whole texts.
 
     ``start`` runs once per task and returns a function from a list of texts
-    to one list per added column.  A null text reads as empty.
+    to one list per added column.  A null text reads as empty.  A column of the
+    frame that has the name of an added one is replaced too.
     """
-    others = [c for c in frame.columns if c != text]
-    kinds = dict(frame.dtypes)
-    schema = ", ".join([f"`{c}` {kinds[c]}" for c in others] + [f"`{c}` {SPARK_TYPES[t]}" for c, t in added.items()])
+    others = [c for c in frame.columns if c != text and c not in added]
+    schema = StructType([*(frame.schema[c] for c in others), *fields(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
@@ -47,6 +63,15 @@ def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start:
     return frame.select(text, *others).mapInArrow(run, schema)
 
 
+def filter_texts(frame: DataFrame, text: str, accepted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Whole rows of the frame whose text is accepted.
+
+    ``accepted`` gets the text and one more column, and returns the rows to keep.
+    """
+    rows = frame.select(F.col(text).alias("_text"), F.struct("*").alias("_row"))
+    return accepted(rows).select("_row.*")
+
+
 def written(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The frame written as Parquet to the shared folder and read again.
 
