@@ -21,10 +21,25 @@ SESSION_DEFAULTS = {
 }
 
 
+# The folder that holds this package, for Python workers on the same machine.
+PACKAGE_PARENT = str(Path(__file__).resolve().parents[1])
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the job settings to an existing session."""
     for k, v in SESSION_DEFAULTS.items():
         spark.conf.set(k, v)
+    return share_package(spark)
+
+
+def share_package(spark: SparkSession) -> SparkSession:
+    """Let Python workers import this package from where the session imported it.
+
+    Executors on other machines need it installed or sent with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    if PACKAGE_PARENT not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [PACKAGE_PARENT, environment.get("PYTHONPATH")]))
     return spark
 
 
@@ -36,6 +51,7 @@ def local_session(cores: int = 8, app_name: str = "loanlens") -> SparkSession:
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.executorEnv.PYTHONPATH", PACKAGE_PARENT)
     )
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
