@@ -25,6 +25,7 @@ Worker = Callable[[list[str]], tuple[list, ...]]
 
 # Texts handed to a function at once; keeps a worker's memory small beside long texts.
 TEXTS_AT_ONCE = 200
+ROWS_IN_BATCH = 1_000
 
 SPARK_TYPES = {
     pa.int32(): IntegerType(),
@@ -60,6 +61,8 @@ def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start:
                 columns = [pa.array(c, t) for c, t in zip(found, added.values(), strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], [*others, *added])
 
+    # Spark fills a batch by rows alone; fewer rows keep long texts from piling up in it.
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_BATCH))
     return frame.select(text, *others).mapInArrow(run, schema)
 
 

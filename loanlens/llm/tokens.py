@@ -8,7 +8,7 @@ from collections.abc import Callable
 import numpy as np
 
 # Pieces whose ids a worker remembers; text repeats most of its words.
-PIECES_KEPT = 1_000_000
+PIECES_KEPT = 500_000
 
 # Ends each piece when many are encoded in one call; never part of a piece.
 MARK = " \x01"
