@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 # Pieces whose ids a worker remembers; text repeats most of its words.
-PIECES_KEPT = 500_000
+PIECES_KEPT = 700_000
 
 # Ends each piece when many are encoded in one call; never part of a piece.
 MARK = " \x01"
@@ -27,6 +28,7 @@ def largest_id(content: str) -> int:
     return max(Tokenizer.from_str(content).get_vocab(with_added_tokens=True).values())
 
 
+@lru_cache(maxsize=2)  # a worker keeps what it has learned from one task to the next
 def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from whole texts to their token ids, without special tokens.
 
@@ -65,10 +67,8 @@ def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         split = [t.split(" ") for t in texts]
-        if len(known) > PIECES_KEPT:
-            known.clear()
-        if new := set().union(*(pieces[1:] for pieces in split)).difference(known):
-            learn(list(new))
+        new = list(set().union(*(pieces[1:] for pieces in split)).difference(known))
+        learn(new)
         found = []
         for text, pieces in zip(texts, split):
             try:
@@ -76,6 +76,9 @@ def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
             except TypeError:  # white space runs through a space
                 ids = whole(text)
             found.append(np.frombuffer(ids, "<u4"))
+        if len(known) > PIECES_KEPT:  # the frequent pieces came early; what is new now is rare
+            for piece in new:
+                del known[piece]
         return found
 
     return encode
