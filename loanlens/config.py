@@ -12,10 +12,21 @@ from dataclasses import dataclass, field, replace
 
 @dataclass(frozen=True)
 class RunParams:
-    """One report run: the report date limits inputs, ``as_of`` reads versions."""
+    """One report run: the report date limits inputs, ``as_of`` reads versions.
+
+    The retention report counts payoffs from ``payoffs_from`` to the month end
+    ``payoff_lag_months`` before the report date.
+    """
 
     report_date: dt.date = dt.date(2020, 2, 29)
     as_of: dt.datetime = dt.datetime(2020, 3, 15)
+    payoffs_from: dt.date = dt.date(2018, 12, 1)
+    payoff_lag_months: int = 2
+
+    @property
+    def payoffs_to(self) -> dt.date:
+        months = self.report_date.year * 12 + self.report_date.month - self.payoff_lag_months
+        return dt.date(months // 12, months % 12 + 1, 1) - dt.timedelta(days=1)
 
     def with_report_date(self, report_date: dt.date) -> "RunParams":
         return replace(self, report_date=report_date)
@@ -65,9 +76,7 @@ CHARGE_OFF_DPD = 150
 # Charge-offs are reported this many months before their elapsed month on book.
 CHARGE_OFF_LAG_MONTHS = 2
 
-# Retention report window and the states it leaves out.
-RETENTION_PAYOFF_START = dt.date(2018, 12, 1)
-RETENTION_PAYOFF_END = dt.date(2019, 12, 31)
+# States that the retention report leaves out.
 RETENTION_EXCLUDED_STATES = ("CA", "OH", "KS", "TN")
 
 # Second-platform first-payment default: snapshot day and business-day shift.

@@ -32,7 +32,7 @@ from .plans import cohort
 from .plans import history as hist
 from .plans import publish as pub
 from .plans import reconciliation as recon
-from .session import configure, work_dir
+from .session import configure, run_folder, shared_root
 from .sources import Tables
 from .sources import load as src_load
 from .streaming import feeds as sfeed
@@ -101,6 +101,11 @@ def origination_events(spark, source_dir):
     return ev.origination_events(_core_base(_tables(spark, source_dir)), CORE)
 
 
+def cohort_averages(spark, source_dir):
+    """Average APR, term and default rate of each Core cohort."""
+    return an.cohort_averages(origination_events(spark, source_dir))
+
+
 def payoff_events(spark, source_dir):
     return ev.payoff_events(_core_base(_tables(spark, source_dir)))
 
@@ -190,7 +195,15 @@ def report_retention(spark, source_dir):
 
 def retention_pairs(spark, source_dir):
     t = _tables(spark, source_dir)
-    return ret.retention_pairs(t.applications, t.retention_links)
+    return ret.retention_pairs(t.applications, t.retention_links, DEFAULT_PARAMS)
+
+
+def retention_report_backfill(spark, source_dir, first=dt.date(2019, 2, 28), last=DEFAULT_PARAMS.report_date):
+    """The retention report of every month end from ``first`` to ``last``, each with its own payoff window."""
+    t = _tables(spark, source_dir)
+    ends = [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)
+            for m in range(first.year * 12 + first.month, last.year * 12 + last.month + 1)]
+    return ret.retention_reports(t.applications, t.retention_links, [DEFAULT_PARAMS.with_report_date(d) for d in ends])
 
 
 def cohort_rollup_all_products(spark, source_dir):
@@ -399,9 +412,7 @@ def cohort_report_any_date(spark, source_dir, report_date=dt.date(2019, 6, 30),
 
 
 def _run_dir(spark, name: str) -> str:
-    import uuid
-
-    return work_dir(spark, "loanlens", name, uuid.uuid4().hex)
+    return run_folder(spark, f"loanlens/{name}")
 
 
 def resume_snapshot_ingest(spark, source_dir, target=None, checkpoint=None):
@@ -441,9 +452,8 @@ def stream_draw_events(spark, source_dir, target=None, checkpoint=None):
     configure(spark)
     run = _run_dir(spark, "draws_stream")
     target = target or f"{run}/table"
-    sfeed.stream_draw_events(spark, source_dir, target, f"{run}/versions", checkpoint or f"{run}/checkpoint",
-                             DEFAULT_PARAMS)
-    return sfeed.streamed_draw_events(spark, target)
+    sfeed.stream_draw_versions(spark, source_dir, target, checkpoint or f"{run}/checkpoint")
+    return sfeed.streamed_draw_events(spark, source_dir, target, DEFAULT_PARAMS)
 
 
 def lead_version_history(spark, source_dir, target=None, checkpoint=None):
@@ -484,12 +494,13 @@ def fpd_risk_model(spark, source_dir):
 
 
 def payoff_timing_model(spark, source_dir):
-    return mdl.payoff_timing_model(_tables(spark, source_dir).applications, DEFAULT_PARAMS.report_date)
+    t = _tables(spark, source_dir)
+    return mdl.payoff_timing_model(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)
 
 
 def borrower_loan_chains(spark, source_dir):
     configure(spark)
-    work_dir(spark)
+    shared_root(spark)  # the chains are checkpointed there
     return ret.borrower_loan_chains(_tables(spark, source_dir).retention_links)
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from ..config import (
     RETENTION_EXCLUDED_STATES,
-    RETENTION_PAYOFF_END,
-    RETENTION_PAYOFF_START,
     RunParams,
 )
 from ..frames import conform, left_join_spread_nulls
@@ -41,10 +39,10 @@ def link_next_loans(payoffs: DataFrame, links: DataFrame, apps: DataFrame) -> Da
     )
 
 
-def retention_pair_rows(apps: DataFrame, links: DataFrame) -> DataFrame:
+def retention_pair_rows(apps: DataFrame, links: DataFrame, params: RunParams) -> DataFrame:
     """Every payoff in the retention window with its next loan, if any."""
     payoffs = apps.where(
-        F.col("loan_paid_off_date").between(F.lit(RETENTION_PAYOFF_START), F.lit(RETENTION_PAYOFF_END))
+        F.col("loan_paid_off_date").between(F.lit(params.payoffs_from), F.lit(params.payoffs_to))
         & ~F.col("state_code").isin(*RETENTION_EXCLUDED_STATES)
     )
     pairs = link_next_loans(payoffs, links, apps)
@@ -58,9 +56,9 @@ def retention_pair_rows(apps: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def retention_pairs(apps: DataFrame, links: DataFrame) -> DataFrame:
+def retention_pairs(apps: DataFrame, links: DataFrame, params: RunParams) -> DataFrame:
     return conform(
-        retention_pair_rows(apps, links),
+        retention_pair_rows(apps, links, params),
         "lms string, loan_num bigint, loan_paid_off_date date, paid_off_days int, "
         "cust_type string, next_loan_num bigint, retention_days int, next_cust_type string",
     )
@@ -72,28 +70,39 @@ RETENTION_COLUMNS = (
 )
 
 
+def retention_reports(apps: DataFrame, links: DataFrame, runs: list[RunParams]) -> DataFrame:
+    """The retention report of several runs that differ in their report date, with ``report_date``.
+
+    Payoffs are counted once, by month; each run then takes the months of its
+    own window from that small table.
+    """
+    widest = max(runs, key=lambda run: run.payoffs_to)
+    counted = (
+        retention_pair_rows(apps, links, widest)
+        .groupBy(
+            month_end("loan_paid_off_date").alias("_payoff_month"),
+            month_end("CASE WHEN loan_funded = 1 THEN loan_paid_off_date END").alias("paid_month"),
+            "cust_type",
+            (div_toward_zero("retention_days", 30) + 1).alias("retention_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("_payoffs"), F.count("next_loan_num").alias("_returned"))
+    )
+    dates = F.array(*[F.struct(F.lit(r.report_date).alias("report_date"), F.lit(r.payoffs_to).alias("_to")) for r in runs])
+    months = (F.year("report_date") - F.year("paid_month")) * 12 + F.month("report_date") - F.month("paid_month") + 1
+    out = (
+        counted.select("*", F.inline(dates))
+        .where("_payoff_month <= _to")
+        .withColumn("max_month", months)
+        .groupBy("report_date", "paid_month", "cust_type", "retention_month", "max_month")
+        .agg(F.sum("_payoffs").alias("total_paid_off"), F.sum("_returned").alias("total_retention"))
+    )
+    order = ["report_date", "paid_month", "cust_type", "retention_month", "max_month"]
+    return conform(out.orderBy(*[F.col(c).asc_nulls_last() for c in order]), "report_date date, " + RETENTION_COLUMNS)
+
+
 def report_retention(apps: DataFrame, links: DataFrame, params: RunParams) -> DataFrame:
     """Payoffs and returns by payoff month, customer type and months to return."""
-    pairs = retention_pair_rows(apps, links)
-    paid_month = month_end("CASE WHEN loan_funded = 1 THEN loan_paid_off_date END")
-    report = F.lit(params.report_date)
-    keyed = pairs.select(
-        paid_month.alias("paid_month"),
-        "cust_type",
-        (div_toward_zero("retention_days", 30) + 1).alias("retention_month"),
-        F.when(F.col("next_loan_num").isNotNull(), 1).otherwise(0).alias("_returned"),
-    ).withColumn(
-        "max_month",
-        (F.year(report) - F.year("paid_month")) * 12 + (F.month(report) - F.month("paid_month")) + 1,
-    )
-    out = keyed.groupBy("paid_month", "cust_type", "retention_month", "max_month").agg(
-        F.count(F.lit(1)).alias("total_paid_off"), F.sum("_returned").alias("total_retention")
-    )
-    out = out.orderBy(
-        F.col("paid_month").asc_nulls_last(), F.col("cust_type").asc_nulls_last(),
-        F.col("retention_month").asc_nulls_last(), F.col("max_month").asc_nulls_last(),
-    )
-    return conform(out, RETENTION_COLUMNS)
+    return retention_reports(apps, links, [params]).drop("report_date")
 
 
 def retention_curve(report: DataFrame) -> DataFrame:

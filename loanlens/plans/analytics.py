@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import CORE, LOC, RunParams
@@ -314,3 +314,27 @@ def attach_lead_funnel(tables: Tables, params: RunParams) -> DataFrame:
         "lead_created_month", "valid_looks", F.coalesce(F.col("attached"), F.lit(False)).alias("attached")
     )
     return conform(out, "lead_created_month date, valid_looks bigint, attached boolean")
+
+
+def cohort_averages(originations: DataFrame) -> DataFrame:
+    """Averages of the funded loans of each cohort; APR and default rate are weighted by amount.
+
+    A loan whose value or amount is unknown is left out of that average.
+    """
+    def weighted(product: str) -> Column:
+        known = F.when(F.col(product).isNotNull(), F.col("loan_amount"))
+        return F.try_divide(F.sum(product).cast("double"), F.sum(known).cast("double"))
+
+    keys = ["app_month", "funding_month", "cust_type", "loan_type", "state_adj", "source"]
+    out = originations.where("loan_funded = 1").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("loan_amount").alias("amount_funded"),
+        weighted("loan_apr").alias("avg_apr"),
+        F.avg("loan_term_months").alias("avg_term_months"),
+        weighted("loan_fpd").alias("default_rate"),
+    )
+    return conform(
+        out,
+        "app_month date, funding_month date, cust_type string, loan_type string, state_adj string, source string, "
+        "loans bigint, amount_funded decimal(38,2), avg_apr double, avg_term_months double, default_rate double",
+    )

@@ -2,6 +2,7 @@
 
 from ..operators.draws_sql import LATER_DRAWS_CTE, current_sql
 from ..operators.events_sql import mail_letters_cte
+from ..operators.events_sql import ORIGINATION_EVENTS_SQL
 from ..operators.leads_sql import ELIGIBLE_LEADS_CTE, LEAD_FUNNEL_CTE
 from ..operators.loan_base_sql import LOC_LOAN_BASE_CTE, core_loan_base_cte
 from ..operators.platform_sql import FPD_90_CTE
@@ -234,7 +235,8 @@ WITH d AS (SELECT DISTINCT * FROM installments), p AS (
 )
 SELECT loan_id, CAST(due_count AS BIGINT) AS due_count, CAST(paid_to_date AS DECIMAL(18,2)) AS paid_to_date,
        CAST(expected_to_date AS DECIMAL(38,2)) AS expected_to_date,
-       CAST(greatest(expected_to_date - paid_to_date, 0) AS DECIMAL(38,2)) AS shortfall
+       CAST(CASE WHEN due_count = 0 THEN 0 WHEN paid_to_date IS NOT NULL
+                 THEN greatest(expected_to_date - paid_to_date, 0) END AS DECIMAL(38,2)) AS shortfall
 FROM p
 """
 
@@ -263,3 +265,15 @@ SELECT last_day(r[1]) AS funding_month, CAST(count(*) AS BIGINT) AS funded_loans
        CAST(sum(CASE WHEN rescinded THEN r[2] END) AS DECIMAL(38,2)) AS rescinded_amount
 FROM x GROUP BY 1
 """
+
+COHORT_AVERAGES_SQL = f"""
+WITH o AS ({ORIGINATION_EVENTS_SQL})
+SELECT app_month, funding_month, cust_type, loan_type, state_adj, source, count(*) AS loans,
+       CAST(sum(loan_amount) AS DECIMAL(38,2)) AS amount_funded,
+       CAST(sum(loan_apr) AS DOUBLE) / nullif(CAST(sum(loan_amount) FILTER (loan_apr IS NOT NULL) AS DOUBLE), 0)
+         AS avg_apr,
+       avg(loan_term_months) AS avg_term_months,
+       CAST(sum(loan_fpd) AS DOUBLE) / nullif(CAST(sum(loan_amount) FILTER (loan_fpd IS NOT NULL) AS DOUBLE), 0)
+         AS default_rate
+FROM o WHERE loan_funded = 1 GROUP BY ALL
+"""

@@ -1,10 +1,9 @@
-"""Publish the five reports of one report date as partitions of report tables.
+"""Publish the five reports of one report date.
 
-Each report is written to ``<root>/<report>`` partitioned by ``report_date``
-with dynamic partition overwrite: files are written to a staging folder and
-the finished partition replaces the old one at job commit, so only the run's
-partition changes, readers never see a half-written partition, and a rerun
-(also after a stop) leaves exactly one copy of it.
+Each report and report date has a folder of its own, which readers only ever
+see whole: a run writes new files and switches to them in one step.  An empty
+report replaces the old rows like any other, and a run that stops in between
+leaves what was published before.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from ..frames import conform
 from ..operators.retention import report_retention
 from ..sources import Tables
 from ..sources.load import check_schema
+from ..sources.published import child_names, current_folder, publish, read_published
 from ..sources.schemas import SCHEMAS
 from . import cohort
 
@@ -37,16 +37,17 @@ def build_report(tables: Tables, name: str, params: RunParams, snapshot_params:
     return report_retention(tables.applications, tables.retention_links, params)
 
 
-def publish_partition(df: DataFrame, root: str, name: str, report_date: dt.date) -> str:
-    path = f"{root}/{name}"
-    (
-        df.withColumn("report_date", F.lit(report_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
-    )
-    return path
+def report_folder(root: str, name: str, report_date: dt.date) -> str:
+    return f"{root}/{name}/report_date={report_date.isoformat()}"
+
+
+def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All published dates of one report, with their ``report_date``."""
+    dates = [d for d in child_names(spark, f"{root}/{name}") if d.startswith("report_date=")]
+    folders = [f for d in dates if (f := current_folder(spark, f"{root}/{name}/{d}"))]
+    if not folders:
+        raise FileNotFoundError(f"no date of {name} is published at {root}")
+    return spark.read.parquet(*folders)
 
 
 def publish_monthly_reports(
@@ -59,8 +60,10 @@ def publish_monthly_reports(
     summaries = []
     for name in REPORTS:
         p = snapshot_params if name == "report_snapshot" else params
-        path = publish_partition(build_report(tables, name, params, snapshot_params), root, name, p.report_date)
-        published = spark.read.parquet(path).where(F.col("report_date") == F.lit(p.report_date))
+        report = build_report(tables, name, params, snapshot_params).withColumn("report_date", F.lit(p.report_date))
+        folder = report_folder(root, name, p.report_date)
+        publish(report, folder)
+        published = read_published(spark, folder)
         summaries.append(
             published.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), F.lit(p.report_date).alias("report_date"), "row_count"

@@ -87,22 +87,3 @@ def _qualified(spark: SparkSession, path: str) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """URI of a folder under the shared root that no other run uses."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
-
-    The cluster names its shared folder in ``spark.checkpoint.dir``.  Only
-    when it is unset (a local session) is a fresh local folder created and
-    registered as the checkpoint directory.
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="loanlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, *parts)

@@ -1,7 +1,8 @@
 """Streaming versions of the application, draw and lead jobs.
 
-Each job runs a checkpointed stream to completion (available-now trigger)
-and leaves a keyed result table that equals the batch job on the same rows.
+Each job runs a checkpointed stream over all files that are there and leaves
+batches from which the reader beside it builds the result, equal to the batch
+job on the same rows.
 """
 
 from __future__ import annotations
@@ -12,96 +13,69 @@ from pyspark.sql import functions as F
 from ..config import LOC, RunParams
 from ..frames import conform
 from ..functions import segments as seg
-from ..functions.dates import month_end
 from ..functions.numeric import cents, from_units
 from ..functions.versions import current_at
 from ..operators.draws import draw_events
 from ..operators.leads import lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
 from ..sources import Tables
+from ..sources.published import publish, read_published
 from ..sources.schemas import DRAWS, LEAD_APPLICATIONS, LEADS
-from .tables import run_available, stream_source, table_exists, upsert
+from .tables import latest, read_batches, stream_source, write_batches
+
+FILES_PER_BATCH = 200
 
 
 # ------------------------------------------------------------- applications
 
-def stream_applications_daily(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
-    """Daily applications, fundings and funded amount by product from the application stream.
+DAILY_SUMS = "day date, product string, applications bigint, funded bigint, funded_cents bigint"
 
-    The running totals live in the stream's state store; each update
-    replaces its (day, product) row, tagged with the batch that wrote it.
-    """
-    apps = stream_source(spark, source_dir, "applications")
+
+def stream_applications_daily(
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = FILES_PER_BATCH
+) -> None:
+    """Applications, fundings and funded amount per day and product, counted batch by batch."""
     funded = F.col("loan_funded") == 1
-    running = apps.groupBy(
-        F.to_date("applicant_transaction_datetime").alias("day"),
-        seg.product_of_state("state_code").alias("product"),
-    ).agg(
-        F.count(F.lit(1)).alias("applications"),
-        F.sum(F.when(funded, 1).otherwise(0)).alias("funded"),
-        F.sum(F.when(funded, cents(F.col("loan_actual_amount")))).alias("funded_cents"),
-    ).withColumn("month", month_end("day"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch.withColumn("_batch", F.lit(batch_id)), target, ["day", "product"], ["_batch"], "month")
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
+            F.to_date("applicant_transaction_datetime").alias("day"),
+            seg.product_of_state("state_code").alias("product"),
+        ).agg(
+            F.count(F.lit(1)).alias("applications"),
+            F.sum(F.when(funded, 1).otherwise(0)).alias("funded"),
+            F.sum(F.when(funded, cents(F.col("loan_actual_amount")))).alias("funded_cents"),
+        )
 
-    run_available(running.writeStream.outputMode("update").foreachBatch(merge)
-                  .option("checkpointLocation", checkpoint))
+    write_batches(stream_source(spark, source_dir, "applications", max_files), target, checkpoint, count)
 
 
 def applications_daily(spark: SparkSession, target: str) -> DataFrame:
-    out = spark.read.parquet(target).withColumn("funded_amount", from_units(F.col("funded_cents"), 2))
+    sums = [F.sum(c).alias(c) for c in ("applications", "funded", "funded_cents")]
+    out = read_batches(spark, target, DAILY_SUMS).groupBy("day", "product").agg(*sums)
+    out = out.withColumn("funded_amount", from_units(F.col("funded_cents"), 2))
     return conform(out, "day date, product string, applications bigint, funded bigint, funded_amount decimal(38,2)")
 
 
 # -------------------------------------------------------------------- draws
 
-def stream_draw_events(
-    spark: SparkSession, source_dir: str, target: str, store: str, checkpoint: str, params: RunParams,
-    max_files_per_batch: int | None = None,
-) -> None:
-    """Later-draw totals kept current from the stream of draw versions.
+def _latest_draws(versions: DataFrame) -> DataFrame:
+    """One row per draw version; a re-sent one that has since ended wins over its open copy."""
+    return latest(versions, ["draw_id", "asserted_from"], ["asserted_to"])
 
-    Versions are stored keyed by (draw_id, asserted_from): a re-sent version
-    (for example one that gained an ``asserted_to`` when superseded)
-    replaces the stored copy.  After each batch the totals of the lines it
-    touched are recomputed from the stored versions and replace those lines'
-    rows, so a superseded version stops counting.
-    """
-    tables = Tables(spark, source_dir)
-    lines = loan_base_rows(tables.applications, tables.duplicate_flags, tables.legacy_loans, LOC, params)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Later versions of the same key win by asserted_to (a NULL end is smallest).
-        upsert(spark, batch.withColumn("_bucket", F.pmod(F.xxhash64("loan_pro_loan_id"), F.lit(64))), store,
-               ["draw_id", "asserted_from"], ["asserted_to"], "_bucket")
-        buckets = [r[0] for r in batch.select(F.pmod(F.xxhash64("loan_pro_loan_id"), F.lit(64))).distinct().collect()]
-        versions = spark.read.parquet(store).where(F.col("_bucket").isin(buckets)).drop("_bucket")
-        events = draw_events(versions.select(*[f.name for f in DRAWS.fields]), lines, params)
-        events = events.withColumn("_bucket", F.pmod(F.xxhash64("loan_num"), F.lit(64))).withColumn(
-            "_live", F.lit(True)
-        )
-        # One marker row per touched bucket, so a bucket whose draws all
-        # stopped counting is still replaced.
-        markers = spark.createDataFrame([(b,) for b in buckets], "_bucket bigint")
-        for c, t in events.dtypes:
-            if c not in ("_bucket", "_live"):
-                markers = markers.withColumn(c, F.lit(None).cast(t))
-        markers = markers.withColumn("_live", F.lit(False)).select(*events.columns)
-        (events.unionByName(markers).checkpoint(eager=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
 
-    run_available(stream_source(spark, source_dir, "draws", max_files_per_batch).writeStream.foreachBatch(merge)
-                  .option("checkpointLocation", checkpoint))
+def stream_draw_versions(
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = FILES_PER_BATCH
+) -> None:
+    """Collect the versions of the draws change feed."""
+    write_batches(stream_source(spark, source_dir, "draws", max_files), target, checkpoint, _latest_draws)
 
 
-def streamed_draw_events(spark: SparkSession, target: str) -> DataFrame:
-    return conform(
-        spark.read.parquet(target).where("_live"),
-        "app_month date, funding_month date, draw_month date, loan_num bigint, cust_type string, "
-        "product string, loan_type string, state_adj string, source string, "
-        "subsequent_draws decimal(38,2), trans_month int",
-    )
+def streamed_draw_events(spark: SparkSession, source_dir: str, target: str, params: RunParams) -> DataFrame:
+    """Later-draw totals by the versions that count now; a superseded one no longer does."""
+    tables = Tables(spark, source_dir)
+    lines = loan_base_rows(tables.applications, tables.duplicate_flags, tables.legacy_loans, LOC, params)
+    return draw_events(_latest_draws(read_batches(spark, target, DRAWS)), lines, params)
 
 
 # -------------------------------------------------------------------- leads
@@ -112,83 +86,45 @@ LEAD_HISTORY_COLUMNS = (
 )
 
 
+def _latest_leads(rows: DataFrame) -> DataFrame:
+    order = ["asserted_to", "lead_status", "purchase_decision", "is_current"]
+    return latest(rows, ["lead_id", "asserted_from"], order)
+
+
 def lead_version_history(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, params: RunParams
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, params: RunParams,
+    max_files: int = FILES_PER_BATCH,
 ) -> None:
-    """Merge lead versions into a history keyed by (lead_id, asserted_from)."""
-    rows = stream_source(spark, source_dir, "leads").select(
+    """Collect lead versions, one per lead and start of assertion."""
+    rows = stream_source(spark, source_dir, "leads", max_files).select(
         "lead_id", "asserted_from", "lead_status", "purchase_decision", "asserted_to",
         current_at(params.as_of).alias("is_current"),
-        F.date_trunc("month", "asserted_from").cast("date").alias("_month"),
     )
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, batch, target, ["lead_id", "asserted_from"],
-               ["asserted_to", "lead_status", "purchase_decision", "is_current"], "_month")
-
-    run_available(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    write_batches(rows, target, checkpoint, _latest_leads)
 
 
 def lead_history(spark: SparkSession, target: str) -> DataFrame:
-    return conform(spark.read.parquet(target), LEAD_HISTORY_COLUMNS)
+    return conform(_latest_leads(read_batches(spark, target, LEAD_HISTORY_COLUMNS)), LEAD_HISTORY_COLUMNS)
 
 
 def stream_lead_funnel(
-    spark: SparkSession, source_dir: str, work: str, params: RunParams
+    spark: SparkSession, source_dir: str, work: str, params: RunParams, max_files: int = FILES_PER_BATCH
 ) -> None:
     """Keep the monthly lead funnel current while leads and links stream in.
 
-    Each stream appends its micro-batches to a store partitioned by batch id
-    (leads also by creation month), so a replayed batch overwrites its own
-    partitions and repeated input rows keep their multiplicity.  After each
-    batch the funnel months it touched are recomputed from the stores, reading
-    only those months' lead partitions, and replace those months' rows.
+    Both streams collect their rows, repeats kept.  The funnel of all months is
+    then published in one step, so readers never see it half renewed.
     """
-    tables = Tables(spark, source_dir)
-    lead_store, link_store, result = f"{work}/leads", f"{work}/links", f"{work}/funnel"
-    lead_cols = [f.name for f in LEADS.fields]
-
-    def links() -> DataFrame:
-        if table_exists(spark, link_store):
-            return spark.read.parquet(link_store).select(*[f.name for f in LEAD_APPLICATIONS.fields])
-        return spark.createDataFrame([], LEAD_APPLICATIONS)
-
-    def refresh(months: list) -> None:
-        months = [m for m in months if m is not None]
-        if not months or not table_exists(spark, lead_store):
-            return
-        scoped = spark.read.parquet(lead_store).where(F.col("_month").isin(months)).select(*lead_cols)
-        funnel = lead_funnel_monthly(scoped, links(), tables.applications, params)
-        previous = (spark.read.parquet(result).where(~F.col("lead_created_month").isin(months))
-                    if table_exists(spark, result) else None)
-        merged = funnel if previous is None else previous.unionByName(funnel)
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(result)
-
-    def store(batch: DataFrame, path: str, partitions: list[str]) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(path))
-
-    def lead_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_month", month_end("lead_created_at")).withColumn("_batch", F.lit(batch_id))
-        store(rows, lead_store, ["_month", "_batch"])
-        refresh([r[0] for r in rows.select("_month").distinct().collect()])
-
-    def link_batch(batch: DataFrame, batch_id: int) -> None:
-        store(batch.withColumn("_batch", F.lit(batch_id)), link_store, ["_batch"])
-        if table_exists(spark, lead_store):
-            linked = spark.read.parquet(lead_store).select("lead_id", "_month").join(
-                batch.select("lead_id").distinct(), "lead_id", "left_semi"
-            )
-            refresh([r[0] for r in linked.select("_month").distinct().collect()])
-
-    run_available(stream_source(spark, source_dir, "leads").writeStream.foreachBatch(lead_batch)
-                  .option("checkpointLocation", f"{work}/checkpoints/leads"))
-    run_available(stream_source(spark, source_dir, "lead_applications").writeStream.foreachBatch(link_batch)
-                  .option("checkpointLocation", f"{work}/checkpoints/links"))
+    for name in ("leads", "lead_applications"):
+        rows = stream_source(spark, source_dir, name, max_files)
+        write_batches(rows, f"{work}/{name}", f"{work}/checkpoints/{name}")
+    leads = read_batches(spark, f"{work}/leads", LEADS)
+    links = read_batches(spark, f"{work}/lead_applications", LEAD_APPLICATIONS)
+    publish(lead_funnel_monthly(leads, links, Tables(spark, source_dir).applications, params), f"{work}/funnel")
 
 
 def streamed_lead_funnel(spark: SparkSession, work: str) -> DataFrame:
     return conform(
-        spark.read.parquet(f"{work}/funnel"),
+        read_published(spark, f"{work}/funnel"),
         "lead_created_month date, valid_looks bigint, purchased bigint, funded_count bigint, loans_due bigint",
     )

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from ..config import CORE, RunParams
 from ..frames import conform
 from ..functions.dates import month_end
-from ..functions.numeric import cents, from_units
+from ..functions.numeric import from_units
 from ..operators.loan_base import loan_base_rows
-from ..operators.receivables import aging_bucket, countable_snapshots
-from ..operators.snapshots import PLACEHOLDER_LOAN, SNAPSHOT_COLUMNS, VERSION_ORDER
+from ..operators.receivables import BALANCE_CENTS, BALANCES, PLACEHOLDER_LOAN, receivable_pairs
+from ..operators.snapshots import SNAPSHOT_COLUMNS, VERSION_ORDER
 from ..sources import Tables
-from .tables import run_available, stream_source, upsert
+from .tables import latest, read_batches, stream_source, write_batches
 
+FILES_PER_BATCH = 200
 
-def ingest_snapshots(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
+
+def ingest_snapshots(
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = FILES_PER_BATCH
+) -> None:
     """Copy every archive row, repeats kept, into ``target`` partitioned by month.
 
     The file sink and its checkpoint make the copy exactly-once: a stopped
-    run resumes from the recorded offsets, a finished one adds nothing, and
+    run resumes after its last finished batch, a finished one adds nothing, and
     readers only see files the sink's log has committed.
     """
-    rows = stream_source(spark, source_dir, "loan_snapshots").withColumn("month", month_end("date"))
-    run_available(
-        rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .partitionBy("month").option("path", target)
-    )
+    rows = stream_source(spark, source_dir, "loan_snapshots", max_files).withColumn("month", month_end("date"))
+    query = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("month")
+    query.option("path", target).trigger(availableNow=True).start().awaitTermination()
 
 
 def ingest_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -37,71 +39,55 @@ def ingest_summary(spark: SparkSession, target: str) -> DataFrame:
     return conform(out, "month date, rows bigint, loans bigint")
 
 
-def merge_month_end_snapshots(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> None:
-    """Upsert month-end archive rows into a table keyed by (loan_id, date).
-
-    A stored row is replaced only by a later archived version (ties as in the
-    latest-version rule), so batches may arrive in any order or twice.
-    """
-    rows = stream_source(spark, source_dir, "loan_snapshots").where(
+def merge_month_end_snapshots(
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files: int = FILES_PER_BATCH
+) -> None:
+    """Collect the month-end archive rows; each batch keeps its latest version per loan and day."""
+    rows = stream_source(spark, source_dir, "loan_snapshots", max_files).where(
         (F.col("loan_id") != PLACEHOLDER_LOAN) & (F.col("date") == F.last_day("date"))
-    ).withColumn("month", month_end("date"))
+    )
+    write_batches(rows, target, checkpoint, latest_month_ends)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, batch, target, ["loan_id", "date"], list(VERSION_ORDER), "month")
 
-    run_available(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+def latest_month_ends(rows: DataFrame) -> DataFrame:
+    return latest(rows, ["loan_id", "date"], list(VERSION_ORDER))
 
 
 def merged_snapshots(spark: SparkSession, target: str) -> DataFrame:
-    return conform(spark.read.parquet(target), SNAPSHOT_COLUMNS)
+    """One row per loan and month end: the version archived last, in whichever batch it came."""
+    return conform(latest_month_ends(read_batches(spark, target, SNAPSHOT_COLUMNS)), SNAPSHOT_COLUMNS)
+
+
+RECEIVABLE_SUMS = "date date, product string, loan_num bigint, " + ", ".join(f"{c} bigint" for c in BALANCE_CENTS)
 
 
 def stream_receivables(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, params: RunParams
+    spark: SparkSession, source_dir: str, target: str, checkpoint: str, params: RunParams,
+    max_files: int = FILES_PER_BATCH,
 ) -> None:
-    """Month-end receivables per (date, product, loan) kept current from the archive stream.
+    """Month-end balances per day, product and loan, summed batch by batch from the archive stream.
 
-    The static loan base is joined to each micro-batch; a streaming aggregate
-    with a 60-day event-time watermark on the snapshot date holds the running
-    sums, and every update replaces the stored row of its key.
+    Sums of different batches add up, so a row counts however late it arrives.
     """
     tables = Tables(spark, source_dir)
-    base = loan_base_rows(tables.applications, tables.duplicate_flags, tables.legacy_loans, CORE, params)
-    lines = base.where((F.col("lms") == "LP") & F.col("loan_num").isNotNull()).select(
-        F.col("loan_num").alias("loan_id"), "product"
-    )
-    snaps = countable_snapshots(stream_source(spark, source_dir, "loan_snapshots"), tables.business_calendar, params)
-    bucket = aging_bucket("days_past_due")
-    bal = cents(F.col("principal_balance"))
-    pairs = snaps.join(lines, "loan_id").select(
-        F.col("date").cast("timestamp").alias("event_time"), "date", "product", F.col("loan_id").alias("loan_num"),
-        F.when(bucket == 0, bal).otherwise(0).alias("c0"), F.when(bucket == 30, bal).otherwise(0).alias("c30"),
-        F.when(bucket == 60, bal).otherwise(0).alias("c60"), F.when(bucket <= 60, bal).otherwise(0).alias("call"),
-    )
-    running = (
-        pairs.withWatermark("event_time", "60 days")
-        .groupBy("event_time", "date", "product", "loan_num")
-        .agg(F.sum("c0").alias("c0"), F.sum("c30").alias("c30"), F.sum("c60").alias("c60"),
-             F.sum("call").alias("call"), F.count(F.lit(1)).alias("_rows"))
-        .drop("event_time")
-    )
+    base = loan_base_rows(tables.applications, tables.duplicate_flags, tables.legacy_loans, CORE, params,
+                          keep_product=False)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return add_sums(receivable_pairs(base, batch, tables.business_calendar, params))
+
+    write_batches(stream_source(spark, source_dir, "loan_snapshots", max_files), target, checkpoint, sums)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, batch.withColumn("_batch", F.lit(batch_id)), target,
-               ["date", "product", "loan_num"], ["_batch"], "date")
 
-    run_available(running.writeStream.outputMode("update").foreachBatch(merge)
-                  .option("checkpointLocation", checkpoint))
+def add_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "product", "loan_num").agg(*[F.sum(c).alias(c) for c in BALANCE_CENTS])
 
 
 def receivables_by_month(spark: SparkSession, target: str) -> DataFrame:
-    out = spark.read.parquet(target).groupBy("date", "product").agg(
-        from_units(F.sum("c0"), 2).alias("current_principal"),
-        from_units(F.sum("c30"), 2).alias("t30dpd_principal"),
-        from_units(F.sum("c60"), 2).alias("t60dpd_principal"),
-        from_units(F.sum("call"), 2).alias("principal"),
-        F.count(F.lit(1)).alias("loans"),
+    sums = add_sums(read_batches(spark, target, RECEIVABLE_SUMS))
+    out = sums.groupBy("date", "product").agg(
+        *[from_units(F.sum(c), 2).alias(name) for c, name in zip(BALANCE_CENTS, BALANCES)],
+        F.count("loan_num").alias("loans"),
     )
     return conform(
         out,

@@ -2,9 +2,8 @@
 
 from ..operators.draws_sql import DRAW_EVENTS_SQL
 from ..operators.leads_sql import LEAD_FUNNEL_MONTHLY_SQL
-from ..operators.loan_base_sql import CORE_LOAN_BASE_CTE
-from ..operators.receivables_sql import receivable_pairs_cte
 from ..operators.snapshots_sql import LATEST_SNAPSHOT_CTE
+from ..plans.analytics_sql import PORTFOLIO_RECEIVABLES_TREND_SQL
 
 RESUME_SNAPSHOT_INGEST_SQL = """
 SELECT last_day(date) AS month, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT loan_id) AS BIGINT) AS loans
@@ -18,16 +17,7 @@ SELECT loan_id, date, loan_status_id, loan_sub_status_id, loan_status_text, days
 FROM latest WHERE date = last_day(date)
 """
 
-STREAM_RECEIVABLES_BY_MONTH_SQL = f"""
-WITH {CORE_LOAN_BASE_CTE}, {receivable_pairs_cte()}
-SELECT date, product,
-       CAST(sum(CASE WHEN bucket = 0 THEN principal_balance ELSE 0 END) AS DECIMAL(38,2)) AS current_principal,
-       CAST(sum(CASE WHEN bucket = 30 THEN principal_balance ELSE 0 END) AS DECIMAL(38,2)) AS t30dpd_principal,
-       CAST(sum(CASE WHEN bucket = 60 THEN principal_balance ELSE 0 END) AS DECIMAL(38,2)) AS t60dpd_principal,
-       CAST(sum(CASE WHEN bucket <= 60 THEN principal_balance ELSE 0 END) AS DECIMAL(38,2)) AS principal,
-       CAST(count(DISTINCT loan_num) AS BIGINT) AS loans
-FROM ar GROUP BY 1, 2
-"""
+STREAM_RECEIVABLES_BY_MONTH_SQL = PORTFOLIO_RECEIVABLES_TREND_SQL
 
 STREAM_APPLICATIONS_DAILY_SQL = """
 SELECT CAST(a.applicant_transaction_datetime AS DATE) AS day,

@@ -1,23 +1,28 @@
-"""Keyed Parquet tables maintained by streaming micro-batches.
-
-A target table is partitioned; a micro-batch rewrites only the partitions it
-touches.  Rows of a touched partition are merged with the batch and, per key,
-one row is kept by a deterministic order, so replaying a batch (after a
-restart from the checkpoint) leaves the table unchanged.  The merged rows are
-checkpointed to the cluster's shared checkpoint folder before the overwrite,
-which cuts their lineage to the partitions being replaced.
+"""Result tables of streams that survive a stop at any point.
+
+Each micro-batch writes one folder of its own, named by its number, and nothing
+else.  A folder counts once Spark has marked it as finished; a batch that is
+replayed after a stop replaces its folder.  Readers combine the finished
+folders: they add up partial sums or take the latest version of each key, so
+rows may arrive late, twice or in any order.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.published import child_names, path_exists
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import table_path
 
+# A compacted folder holds the rows of all batches up to its number.
+BATCH, COMPACTED = "batch-", "upto-"
+FINISHED = "_SUCCESS"
+
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table read as a stream of its files, with its declared schema."""
@@ -30,46 +35,46 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def upsert(
-    spark: SparkSession,
-    updates: DataFrame,
-    target: str,
-    keys: list[str],
-    order: list[str],
-    partition_col: str,
+def write_batches(
+    rows: DataFrame, target: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> None:
-    """Merge ``updates`` into the table at ``target``.
+    """Run the stream over all files that are there; write each batch, prepared, to its own folder.
 
-    Per key the row greatest by ``order`` (then by all other columns) wins;
-    NULL is smallest.  Only partitions present in ``updates`` are rewritten.
+    ``target`` and ``checkpoint`` belong together: the checkpoint numbers the batches.
     """
-    columns = updates.columns
-    candidates = updates
-    if table_exists(spark, target):
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        if touched:
-            stored = spark.read.parquet(target).where(F.col(partition_col).isin(touched)).select(*columns)
-            candidates = stored.unionByName(updates)
-    rest = [c for c in columns if c not in keys and c not in order]
-    ranked = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    merged = candidates.groupBy(*keys).agg(ranked).select(*keys, "_best.*").select(*columns)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-
-
-def run_available(query_builder) -> None:
-    """Start a streaming write with an available-now trigger and wait for it."""
-    q = query_builder.trigger(availableNow=True).start()
-    q.awaitTermination()
+
+    def write(batch: DataFrame, number: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{target}/{BATCH}{number:010d}")
+
+    query = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query.start().awaitTermination()
+
+
+def _finished(spark: SparkSession, target: str) -> list[str]:
+    """Folders that hold each batch once: the last compacted one and the batches after it."""
+    names = [n for n in child_names(spark, target) if path_exists(spark, f"{target}/{n}/{FINISHED}")]
+    compacted = max((n for n in names if n.startswith(COMPACTED)), default=None)
+    after = compacted.removeprefix(COMPACTED) if compacted else ""
+    batches = [n for n in names if n.startswith(BATCH) and n.removeprefix(BATCH) > after]
+    return [*([compacted] if compacted else []), *batches]
+
+
+def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of all finished batches."""
+    folders = [f"{target}/{n}" for n in _finished(spark, target)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, target: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Put the combined rows of all finished batches into one folder, which replaces theirs when it is finished."""
+    names = _finished(spark, target)
+    if len(names) > 1:
+        last = names[-1].removeprefix(BATCH)
+        combine(read_batches(spark, target, schema)).write.mode("overwrite").parquet(f"{target}/{COMPACTED}{last}")
+
+
+def latest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key the row greatest by ``order``, then by the other columns; NULL is smallest."""
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*order, *rest)).alias("_best")
+    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*rows.columns)

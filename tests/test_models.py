@@ -33,7 +33,7 @@ def test_payoff_timing_beats_chance_on_held_out_year(spark):
     source = os.path.join(data_root(), "sf0.1")
     apps = Tables(spark, source).applications
     cut, later = dt.date(2019, 2, 28), dt.date(2020, 2, 29)
-    pred = payoff_timing_model(apps, cut)
+    pred = payoff_timing_model(apps, Tables(spark, source).loan_snapshots, cut).cache()
     outcome = apps.select(
         "application_number", "loan_num",
         F.when(F.col("loan_paid_off_date").between(F.lit(cut + dt.timedelta(days=1)), F.lit(later)), 1)
@@ -43,3 +43,12 @@ def test_payoff_timing_beats_chance_on_held_out_year(spark):
              .groupBy("predicted_outcome").agg(F.avg("paid").alias("rate")).collect()}
     assert rates["payoff"] > rates["open"]
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_old_and_repeated_loans_get_a_forecast(spark, odd_dir):
+    found = jobs.payoff_timing_model(spark, os.path.join(data_root(), "sf0.1")).cache()
+    old = found.where("current_mob > 36")
+    assert old.count() > 0
+    assert old.where("probability < 1").count() > 0
+    per_loan = jobs.payoff_timing_model(spark, odd_dir).groupBy("application_number", "lms", "loan_num")
+    assert per_loan.agg(F.countDistinct("probability").alias("n")).where("n > 1").count() == 0

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from loanlens import jobs
 from loanlens.config import RunParams
 from loanlens.plans import publish_sql
+from loanlens.plans.publish import read_report
 from loanlens.sources.load import SourceSchemaError, check_schema
+from loanlens.session import run_folder
+from loanlens.sources.published import publish, read_published
 from loanlens.sources.schemas import SCHEMAS
 import oracle
 
@@ -27,13 +30,38 @@ def test_publish_is_rerunnable_and_keeps_other_dates(spark, small_dir):
     assert sorted(first) == sorted(again)
     con = oracle.duckdb_connection(small_dir)
     assert sorted(first) == sorted(oracle.sql_rows(con, publish_sql.PUBLISH_MONTHLY_REPORTS_SQL))
-    core = spark.read.parquet(f"{root}/report_core")
+    core = read_report(spark, root, "report_core")
     dates = {r[0] for r in core.select("report_date").distinct().collect()}
     assert dates == {dt.date(2019, 12, 31), dt.date(2020, 2, 29)}
     n_new = core.where(F.col("report_date") == "2020-02-29").count()
     assert n_new == dict((r[0], r[2]) for r in first)["report_core"]
 
 
+def test_empty_publication_replaces_rows_in_one_step(spark):
+    folder = run_folder(spark, "published")
+    rows = spark.range(5)
+    publish(rows, folder)
+    assert read_published(spark, folder).count() == 5
+    with pytest.raises(Exception):
+        publish(rows.selectExpr("raise_error('stopped while writing') AS id"), folder)
+    assert read_published(spark, folder).count() == 5
+    publish(rows.where("id < 0"), folder)
+    assert read_published(spark, folder).count() == 0
+
+
+def test_one_bad_file_among_several_fails(spark, small_dir):
+    work = _copy_with(small_dir, "mailings", lambda t: t)
+    whole = os.path.join(work, "mailings.parquet")
+    rows = pq.read_table(whole)
+    folder = tempfile.mkdtemp(prefix="loanlens-parts-")
+    os.makedirs(os.path.join(folder, "mailings.parquet"))
+    pq.write_table(rows, os.path.join(folder, "mailings.parquet", "part-0.parquet"))
+    check_schema(spark, folder, "mailings")
+    pq.write_table(rows.drop(["mailed"]), os.path.join(folder, "mailings.parquet", "part-1.parquet"))
+    with pytest.raises(SourceSchemaError, match="mailings.*mailed"):
+        check_schema(spark, folder, "mailings")
+
+
 def test_load_sources_matches_expected_sql(spark, odd_dir):
     con = oracle.duckdb_connection(odd_dir)
     problem = oracle.diff(jobs.load_sources(spark, odd_dir), con, publish_sql.LOAD_SOURCES_SQL)
@@ -43,7 +71,8 @@ def test_load_sources_matches_expected_sql(spark, odd_dir):
 def _copy_with(source_dir, table, transform):
     work = tempfile.mkdtemp(prefix="loanlens-badsrc-")
     for name in SCHEMAS:
-        shutil.copy(os.path.join(source_dir, f"{name}.parquet"), work)
+        if name != table:
+            shutil.copy(os.path.join(source_dir, f"{name}.parquet"), work)
     t = pq.read_table(os.path.join(source_dir, f"{table}.parquet"))
     pq.write_table(transform(t), os.path.join(work, f"{table}.parquet"))
     return work

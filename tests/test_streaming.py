@@ -4,8 +4,13 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import DataFrameWriter
+
 from loanlens import jobs
-from loanlens.streaming import streams_sql
+from loanlens.config import DEFAULT_PARAMS
+from loanlens.streaming import feeds, streams_sql
+from loanlens.streaming import snapshots as feeds_snapshots
+from loanlens.streaming.tables import compact, read_batches
 import oracle
 
 CASES = [
@@ -53,9 +58,7 @@ def test_draw_version_resent_as_superseded_stops_counting(spark, small_dir):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from loanlens.config import DEFAULT_PARAMS
     from loanlens.sources.schemas import SCHEMAS
-    from loanlens.streaming import feeds
 
     work = tempfile.mkdtemp(prefix="loanlens-retract-")
     for name in SCHEMAS:
@@ -83,7 +86,75 @@ def test_draw_version_resent_as_superseded_stops_counting(spark, small_dir):
     pq.write_table(pa.Table.from_pylist([closed], schema=schema), later)
     os.utime(later, (os.path.getmtime(later) + 10, os.path.getmtime(later) + 10))
     run = tempfile.mkdtemp(prefix="loanlens-retract-run-")
-    feeds.stream_draw_events(spark, work, f"{run}/table", f"{run}/versions", f"{run}/checkpoint",
-                             DEFAULT_PARAMS, max_files_per_batch=1)
-    out = feeds.streamed_draw_events(spark, f"{run}/table").collect()
+    feeds.stream_draw_versions(spark, work, f"{run}/table", f"{run}/checkpoint", max_files=1)
+    out = feeds.streamed_draw_events(spark, work, f"{run}/table", DEFAULT_PARAMS).collect()
     assert [(r.loan_num, r.subsequent_draws) for r in out] == [(loan, Decimal("7.00"))]
+
+
+def _in_three_files(source_dir, table):
+    """The tables with one of them split over three files, the last rows first."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from loanlens.sources.schemas import SCHEMAS
+
+    work = tempfile.mkdtemp(prefix="loanlens-parts-")
+    for name in SCHEMAS:
+        if name != table:
+            shutil.copy(os.path.join(source_dir, f"{name}.parquet"), work)
+    rows = pq.read_table(os.path.join(source_dir, f"{table}.parquet"))
+    os.makedirs(os.path.join(work, f"{table}.parquet"))
+    third = -(-rows.num_rows // 3)
+    for k in range(3):
+        path = os.path.join(work, f"{table}.parquet", f"part-{k}.parquet")
+        pq.write_table(rows.slice((2 - k) * third, third), path)
+        os.utime(path, (1_600_000_000 + k, 1_600_000_000 + k))
+    return work
+
+
+STOPPED = [
+    ("loan_snapshots", feeds_snapshots.merge_month_end_snapshots, {}, feeds_snapshots.merged_snapshots,
+     streams_sql.MERGE_MONTH_END_SNAPSHOTS_SQL),
+    ("loan_snapshots", feeds_snapshots.stream_receivables, {"params": DEFAULT_PARAMS},
+     feeds_snapshots.receivables_by_month, streams_sql.STREAM_RECEIVABLES_BY_MONTH_SQL),
+    ("applications", feeds.stream_applications_daily, {}, feeds.applications_daily,
+     streams_sql.STREAM_APPLICATIONS_DAILY_SQL),
+    ("leads", feeds.lead_version_history, {"params": DEFAULT_PARAMS}, feeds.lead_history,
+     streams_sql.LEAD_VERSION_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("table,stream,more,read,sql", STOPPED, ids=[c[1].__name__ for c in STOPPED])
+def test_stream_stopped_while_writing_ends_equal(spark, small_dir, monkeypatch, table, stream, more, read, sql):
+    work, run = _in_three_files(small_dir, table), tempfile.mkdtemp(prefix="loanlens-stopped-")
+    target, checkpoint = f"{run}/table", f"{run}/checkpoint"
+    write, calls = DataFrameWriter.parquet, []
+
+    def stop_after_writing(self, path, *args, **options):
+        write(self, path, *args, **options)
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_after_writing)
+    with pytest.raises(Exception, match="stopped"):
+        stream(spark, work, target, checkpoint, max_files=1, **more)
+    stream(spark, work, target, checkpoint, max_files=1, **more)
+    assert len(calls) == 4
+    problem = oracle.diff(read(spark, target), oracle.duckdb_connection(small_dir), sql)
+    assert problem is None, problem
+
+
+def test_compacted_batches_read_the_same(spark):
+    target = tempfile.mkdtemp(prefix="loanlens-compact-")
+    for k in range(3):
+        spark.createDataFrame([(1, k), (2, 1)], "id int, n int").write.parquet(f"{target}/batch-{k:010d}")
+    total = lambda rows: rows.groupBy("id").sum("n").toDF("id", "n").selectExpr("id", "CAST(n AS INT) AS n")
+    before = sorted(total(read_batches(spark, target, "id int, n int")).collect())
+    compact(spark, target, "id int, n int", total)
+    assert read_batches(spark, target, "id int, n int").count() == 2
+    spark.createDataFrame([(1, 10)], "id int, n int").write.parquet(f"{target}/batch-{3:010d}")
+    after = sorted(total(read_batches(spark, target, "id int, n int")).collect())
+    assert before == [(1, 3), (2, 3)] and after == [(1, 13), (2, 3)]
