@@ -82,12 +82,13 @@ def label_model(votes: np.ndarray, chance: np.ndarray, rounds: int = 30) -> tupl
     ``votes`` has a row per text and a column per voter, 1 where it fires; a
     silent voter abstains.  The model has a hidden label per text and, per
     voter, the rate at which it fires for either label;
-    expectation-maximisation finds both, starting from the chances given.  Voters that
+    expectation-maximisation finds both.  The chances given count throughout
+    as the word of one more voter, which ties the hidden label to its meaning.  Voters that
     still fire together given the label repeat one another, so each counts for
     less by the sum of its correlations.  Returns the chances, the rates (two
     rows) and the voters' weights.
     """
-    weight = np.ones(votes.shape[1])
+    given, weight = np.log(chance / (1 - chance)), np.ones(votes.shape[1])
     for _ in range(rounds):
         sides = np.stack([1 - chance, chance])
         rates = (sides @ votes + 0.1) / (sides.sum(axis=1, keepdims=True) + 1)
@@ -99,7 +100,7 @@ def label_model(votes: np.ndarray, chance: np.ndarray, rounds: int = 30) -> tupl
         silent = ~votes.any(axis=1)
         quiet = ((sides * silent).sum(axis=1) + 0.1) / (sides.sum(axis=1) + 1)
         start = np.log(sides[1].mean() / sides[0].mean()) + silent * np.log(quiet[1] / quiet[0])
-        chance = 1 / (1 + np.exp(-(start + (votes * np.log(rates[1] / rates[0])) @ weight).clip(-30, 30)))
+        chance = 1 / (1 + np.exp(-(start + given + (votes * np.log(rates[1] / rates[0])) @ weight).clip(-30, 30)))
     return chance, rates, weight
 
 
