@@ -138,5 +138,3 @@ PLUS = replace(
     mail_cutoff_days=0,
     receivable_buckets=(0, 30),
 )
-
-PROFILES = {p.name: p for p in (CORE, LOC, PLUS)}

@@ -6,31 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _floor_div(x: Column, y: Column) -> Column:
-    """floor(x / y) for x >= 0 and y > 0 on integral decimals, exactly.
-
-    x - x % y is a multiple of y, so the decimal division has an exact integer
-    result and no rounding of the quotient can move it.
-    """
-    return ((x - x % y) / y).cast("decimal(38,0)")
-
-
-def ratio_half_up(numerator: Column, denominator: Column, scale: int) -> Column:
-    """numerator / denominator rounded half away from zero to ``scale`` places.
-
-    Both operands must be exact (integers or decimals with at most two
-    places).  The quotient is rounded once, from the exact rational value.
-    A zero denominator fails the job under ANSI mode.
-    """
-    unit = 10**scale
-    a = (numerator.cast("decimal(36,2)") * F.lit(100)).cast("decimal(38,0)")
-    b = (denominator.cast("decimal(36,2)") * F.lit(100)).cast("decimal(38,0)")
-    twice = F.abs(a) * F.lit(2 * unit).cast("decimal(20,0)") + F.abs(b)
-    q = _floor_div(twice.cast("decimal(38,0)"), (F.abs(b) * F.lit(2)).cast("decimal(38,0)"))
-    signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
-    return (signed / F.lit(unit)).cast(f"decimal(38,{scale})")
-
-
 def round_half_up_int(value: str, divisor: int) -> Column:
     """An integer value / divisor rounded half away from zero (195 / 30 is 7)."""
     return F.expr(f"CAST({half_up_quotient_sql(f'CAST({value} AS BIGINT)', str(divisor))} AS INT)")
@@ -80,11 +55,6 @@ def from_units(total: Column, scale: int) -> Column:
     return (total.cast("decimal(38,0)") * F.expr(_unit_literal(scale))).cast(f"decimal(38,{scale})")
 
 
-def sum_money(money: Column) -> Column:
-    """Exact sum of a scale-2 decimal column, computed on bigint cents."""
-    return from_units(F.sum(cents(money)), 2)
-
-
 def half_up_quotient(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator rounded half away from zero, on bigints.
 

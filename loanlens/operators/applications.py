@@ -132,16 +132,6 @@ MONTHLY_PMT_MICROS_SQL = (
 )
 
 
-def monthly_payment_micros() -> Column:
-    """Payments x payment / (term days / 30) in millionths, rounded half up once.
-
-    The exact quotient is payments x payment-cents x 300000 / term, formed on
-    bigints; 0 when any input is unknown and 0 for unfunded rows.  A funded
-    row with a zero term fails the job (division by zero).
-    """
-    return F.expr(f"CAST({MONTHLY_PMT_MICROS_SQL} AS BIGINT)")
-
-
 def monthly_payment_column() -> Column:
     """The normalised monthly payment as decimal(38,6)."""
     return F.expr(from_units_sql(MONTHLY_PMT_MICROS_SQL, 6))

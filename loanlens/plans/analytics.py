@@ -15,6 +15,7 @@ from ..operators import events as ev
 from ..operators.draws import later_draws
 from ..operators.leads import credit_pulled, eligible_lead_rows, provider_label
 from ..operators.loan_base import loan_base_rows
+from ..operators.quality import normalized_text
 from ..operators.receivables import receivable_pairs
 from ..sources import Tables
 from . import cohort
@@ -270,11 +271,6 @@ def lead_cost_per_funded(provider_funnel: DataFrame) -> DataFrame:
     )
 
 
-def normalized_text(col):
-    """Text with surrounding white space removed and case folded to lower case."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
-
-
 def lead_reject_reasons(leads: DataFrame, params: RunParams) -> DataFrame:
     rows = leads.where(
         current_at(params.as_of) & F.col("reject_reason").isNotNull() & F.col("lead_created_at").isNotNull()

@@ -19,7 +19,7 @@ from ..operators import events as ev
 from ..operators.draws import draw_event_keys, draws_with_lines
 from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
-from ..operators.platform import snapshot_loan_base
+from ..operators.platform import SNAPSHOT_NAMED_STATES, snapshot_loan_base
 from ..operators.receivables import RECEIVABLE_TRANS_MONTH, receivable_pairs
 from ..sources import Tables
 
@@ -195,9 +195,6 @@ def cohort_rollup_all_products(tables: Tables, params: RunParams) -> DataFrame:
 
 # ------------------------------------------------------------ snapshot report
 
-SNAPSHOT_NAMED_STATES = ("OH", "TX")
-
-
 def snapshot_events(tables: Tables, params: RunParams) -> DataFrame:
     base = snapshot_loan_base(
         tables.snapshot_applications, tables.duplicate_flags, tables.loan_snapshots,

@@ -37,10 +37,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
-
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        """A copy whose table ``name`` is replaced by ``df`` (e.g. cleaned rows)."""
-        other = Tables(self.spark, self.source_dir)
-        other._cache = dict(self._cache)
-        other._cache[name] = df
-        return other

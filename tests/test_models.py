@@ -10,6 +10,7 @@ from conftest import data_root
 from loanlens import jobs
 from loanlens.operators.models import payoff_timing_model
 from loanlens.sources import Tables
+from rows import table
 
 
 def test_fpd_model_ranks_defaults_on_later_loans(spark):
@@ -45,10 +46,18 @@ def test_payoff_timing_beats_chance_on_held_out_year(spark):
     assert pred.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
-def test_old_and_repeated_loans_get_a_forecast(spark, odd_dir):
-    found = jobs.payoff_timing_model(spark, os.path.join(data_root(), "sf0.1")).cache()
-    old = found.where("current_mob > 36")
-    assert old.count() > 0
-    assert old.where("probability < 1").count() > 0
-    per_loan = jobs.payoff_timing_model(spark, odd_dir).groupBy("application_number", "lms", "loan_num")
-    assert per_loan.agg(F.countDistinct("probability").alias("n")).where("n > 1").count() == 0
+def test_forecast_of_old_and_repeated_loans(spark):
+    """Of ten like loans, nine paid off in their 50th month; the open one, 41 months old, will too."""
+    def loan(number, **more):
+        return {"application_number": number, "lms": "LP", "loan_num": number, "state_code": "TX", "loan_funded": 1,
+                "loan_term_in_days": 700, "loan_funded_date": dt.date(2014, 12, 5), **more}
+
+    rows = [loan(k, loan_paid_off_date=dt.date(2019, 1, 10)) for k in range(9)]
+    rows += [loan(20, loan_funded_date=dt.date(2016, 10, 5))] * 3
+    rows += [loan(30, loan_funded_date=dt.date(2016, 10, 5))]
+    closed = [{"loan_id": 30, "date": dt.date(2020, 2, 20), "archived_at": dt.datetime(2020, 2, 20), "loan_status_id": 5}]
+    found = payoff_timing_model(
+        table(spark, "applications", rows), table(spark, "loan_snapshots", closed), dt.date(2020, 2, 29)
+    ).collect()
+    assert [(r.application_number, r.current_mob, r.predicted_outcome, r.predicted_month, r.probability)
+            for r in found] == [(20, 41, "payoff", dt.date(2020, 11, 30), 1.0)]

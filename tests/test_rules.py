@@ -406,3 +406,46 @@ def test_duplicate_flags_with_opposite_rows_keep_the_application_once(spark):
     ])
     got = sorted(r.application_number for r in apl.eligible_rows(apps, flags, DEFAULT_PARAMS, CORE).collect())
     assert got == [1, 2]
+
+
+def test_shortfall_is_unknown_with_unknown_payments(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from loanlens.operators.platform import installment_delinquency
+
+    def due(loan, number, day, paid):
+        return {"loan_id": loan, "installment_number": number, "due_date": day, "amount_due": Decimal("50.00"),
+                "amount_paid_to_period": paid}
+
+    past, future = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
+    rows = [due(1, 1, past, Decimal("20.00")), due(2, 1, past, None), due(3, 1, future, None)]
+    found = installment_delinquency(table(spark, "installments", rows), dt.date(2020, 3, 15)).collect()
+    assert {r.loan_id: r.shortfall for r in found} == {1: Decimal("30.00"), 2: None, 3: Decimal("0.00")}
+
+
+def test_retention_backfill_takes_each_month_its_own_window(spark, small_dir):
+    import datetime as dt
+
+    from loanlens import jobs
+    from loanlens.config import RunParams
+
+    assert RunParams().payoffs_to == dt.date(2019, 12, 31)
+    assert RunParams(report_date=dt.date(2020, 1, 31)).payoffs_to == dt.date(2019, 11, 30)
+    found = jobs.retention_report_backfill(spark, small_dir).cache()
+    dates = {r[0] for r in found.select("report_date").distinct().collect()}
+    assert len(dates) > 5 and all(dt.date(2019, 2, 28) <= d and (d + dt.timedelta(days=1)).day == 1 for d in dates)
+    last = found.where("report_date = DATE '2020-02-29'").drop("report_date")
+    assert sorted(last.collect(), key=repr) == sorted(jobs.report_retention(spark, small_dir).collect(), key=repr)
+    assert found.where("paid_month > last_day(add_months(report_date, -2))").count() == 0
+
+
+def test_day_outside_the_calendar_fails_clearly(spark, small_dir):
+    import datetime as dt
+
+    import pytest
+
+    from loanlens import jobs
+
+    with pytest.raises(Exception, match="outside the business calendar"):
+        jobs.cohort_report(spark, small_dir, "report_snapshot", dt.date(2012, 1, 31), dt.datetime(2012, 2, 15)).collect()
