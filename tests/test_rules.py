@@ -409,9 +409,6 @@ def test_duplicate_flags_with_opposite_rows_keep_the_application_once(spark):
 
 
 def test_shortfall_is_unknown_with_unknown_payments(spark):
-    import datetime as dt
-    from decimal import Decimal
-
     from loanlens.operators.platform import installment_delinquency
 
     def due(loan, number, day, paid):
@@ -425,8 +422,6 @@ def test_shortfall_is_unknown_with_unknown_payments(spark):
 
 
 def test_retention_backfill_takes_each_month_its_own_window(spark, small_dir):
-    import datetime as dt
-
     from loanlens import jobs
     from loanlens.config import RunParams
 
@@ -441,11 +436,14 @@ def test_retention_backfill_takes_each_month_its_own_window(spark, small_dir):
 
 
 def test_day_outside_the_calendar_fails_clearly(spark, small_dir):
-    import datetime as dt
-
-    import pytest
-
-    from loanlens import jobs
+    from loanlens.config import RunParams
+    from loanlens.operators.platform import first_payment_default_90
+    from loanlens.sources import Tables
 
+    t = Tables(spark, small_dir)
+    found = first_payment_default_90(
+        t.snapshot_applications, t.loan_snapshots, t.installments, t.business_calendar,
+        RunParams(as_of=dt.datetime(2030, 3, 15)),
+    )
     with pytest.raises(Exception, match="outside the business calendar"):
-        jobs.cohort_report(spark, small_dir, "report_snapshot", dt.date(2012, 1, 31), dt.datetime(2012, 2, 15)).collect()
+        found.collect()
