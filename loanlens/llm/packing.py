@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .texts import fields, map_texts, written
+from .texts import few_at_once, fields, texts_in_batches, written
 from .tokens import encoder
 
 PIECE_TYPES = {
@@ -118,29 +118,26 @@ def pack_documents(
     goes to one place to be solved.
     """
 
-    def start():
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4")
-        return lambda texts: ([np.concatenate([ids, end]).tobytes() for ids in encode(texts)],)
-
-    tokens = map_texts(documents.select(id_column, text), text, {"ids": pa.binary()}, start)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, ranks = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in few_at_once(batches):
             rows = []
-            for row, ids in enumerate(batch.column("ids").to_pylist()):
+            for row, found in enumerate(encode([t or "" for t in batch.column(0).to_pylist()])):
+                ids = found.tobytes() + end
                 points = cut_points(len(ids) // 4, capacity)
                 for piece, (a, b) in enumerate(zip(points, [*points[1:], len(ids) // 4])):
                     rows.append((row, piece, a, b - a, ids[4 * a : 4 * b], part, ranks[b - a]))
                     ranks[b - a] += 1
-            row, *columns = zip(*rows) if rows else [()] * 7
+            row, *columns = zip(*rows)
             arrays = [pa.array(c, t) for c, t in zip(columns, PIECE_TYPES.values(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row, pa.int64())), *arrays], [id_column, *PIECE_TYPES]
+                [batch.column(1).take(pa.array(row, pa.int64())), *arrays], [id_column, *PIECE_TYPES]
             )
 
     schema = StructType([documents.schema[id_column], *fields(PIECE_TYPES)])
-    pieces = written(tokens.mapInArrow(cut, schema), "pieces", "zstd")
+    # One pass tokenizes and cuts: a second Python step would run beside the first and learn the words again.
+    pieces = written(texts_in_batches(documents, text, id_column).mapInArrow(cut, schema), "pieces", "zstd")
     return _placed(pieces, capacity).select(id_column, "piece", "start", "length", "ids", "sequence_id", "offset")
 
 

@@ -42,6 +42,20 @@ def fields(types: dict[str, pa.DataType]) -> list[StructField]:
     return [StructField(name, SPARK_TYPES[kind]) for name, kind in types.items()]
 
 
+def texts_in_batches(frame: DataFrame, text: str, *others: str) -> DataFrame:
+    """The text column first, then the others, to be handed to Python in small batches."""
+    # Spark fills a batch by rows alone; fewer rows keep long texts from piling up in it.
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_BATCH))
+    return frame.select(text, *others)
+
+
+def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, at most TEXTS_AT_ONCE together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start: Callable[[], Worker]) -> DataFrame:
     """The frame with the text column replaced by columns computed from the whole texts.
 
@@ -54,16 +68,12 @@ def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                found = work([t or "" for t in part.column(0).to_pylist()])
-                columns = [pa.array(c, t) for c, t in zip(found, added.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], [*others, *added])
+        for part in few_at_once(batches):
+            found = work([t or "" for t in part.column(0).to_pylist()])
+            columns = [pa.array(c, t) for c, t in zip(found, added.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], [*others, *added])
 
-    # Spark fills a batch by rows alone; fewer rows keep long texts from piling up in it.
-    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_BATCH))
-    return frame.select(text, *others).mapInArrow(run, schema)
+    return texts_in_batches(frame, text, *others).mapInArrow(run, schema)
 
 
 def filter_texts(frame: DataFrame, text: str, accepted: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyarrow import fs, ipc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .texts import TEXTS_AT_ONCE, written
+from .texts import TEXTS_AT_ONCE, few_at_once, written
 from .tokens import encoder, largest_id
 
 SEQUENCES_PER_BATCH = 1024
@@ -91,16 +91,14 @@ def write_token_files(
         name, block = f"part-{uuid.uuid4().hex}", length * SEQUENCES_PER_BATCH
         held, total, doc_ids, lengths = np.empty(0, kind.to_pandas_dtype()), 0, [], []
         with store.open_output_stream(f"{root}/{name}.arrow") as out, ipc.new_file(out, schema) as sequences:
-            for batch in batches:
-                for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                    part = batch.slice(at, TEXTS_AT_ONCE)
-                    found = [np.append(ids, end_id) for ids in encode([t or "" for t in part.column(1).to_pylist()])]
-                    doc_ids += part.column(0).to_pylist()
-                    lengths += map(len, found)
-                    held = np.concatenate([held, *found]).astype(held.dtype)
-                    while len(held) >= block:
-                        sequences.write_batch(_sequences(held[:block], block, length, schema))
-                        held, total = held[block:], total + block
+            for part in few_at_once(batches):
+                found = [np.append(ids, end_id) for ids in encode([t or "" for t in part.column(1).to_pylist()])]
+                doc_ids += part.column(0).to_pylist()
+                lengths += map(len, found)
+                held = np.concatenate([held, *found]).astype(held.dtype)
+                while len(held) >= block:
+                    sequences.write_batch(_sequences(held[:block], block, length, schema))
+                    held, total = held[block:], total + block
             if len(held):
                 padded = np.pad(held, (0, -len(held) % length))
                 sequences.write_batch(_sequences(padded, len(held), length, schema))
