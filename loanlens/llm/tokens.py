@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-# Pieces whose ids a worker remembers; text repeats most of its words.
+# Pieces whose ids a worker remembers.
 PIECES_KEPT = 700_000
 
-# Ends each piece when many are encoded in one call; never part of a piece.
-MARK = " \x01"
+# Where a piece can be cut without changing its ids: between a letter and ASCII punctuation other
+# than an apostrophe, and between a single line break and a letter.
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+CUT = re.compile(rf"(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~])|(?<=\S\n)(?=[{LETTER}])")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -28,57 +32,51 @@ def largest_id(content: str) -> int:
     return max(Tokenizer.from_str(content).get_vocab(with_added_tokens=True).values())
 
 
+class Remembered(dict):
+    """Answers of a function by its argument, up to a number of them; text repeats most of its words."""
+
+    def __init__(self, answer: Callable[[str], bytes]) -> None:
+        self.answer = answer
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.answer(key)
+        if len(self) < PIECES_KEPT:  # the frequent ones come early
+            self[key] = found
+        return found
+
+
 @lru_cache(maxsize=2)  # a worker keeps what it has learned from one task to the next
 def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from whole texts to their token ids, without special tokens.
 
     Gives what the library gives for each text, special tokens' names in a text
-    being ordinary text.  It asks the library once for each distinct piece
-    between spaces and remembers the answer.  These tokenizers never join what
-    a space separates, except within a run of white space; a text with such a
-    run is encoded whole.
+    being ordinary text.  It asks the library once for each distinct word and
+    remembers the answer.  These tokenizers never join what a space separates,
+    except within a run of white space; a text with such a run is encoded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True
-    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
-    known: dict[str, bytes | None] = {}
-
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(new: list[str]) -> None:
-        plain = []
-        for piece in new:
-            if not piece or piece[0].isspace() or "\x01" in piece:
-                known[piece] = None
-            else:
-                plain.append(piece)
-        if plain:
-            joined = "".join(f" {piece}{MARK}" for piece in plain)
-            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == mark[-1]) + 1
-            raw, at = ids.tobytes(), 0
-            for piece, end in zip(plain, (4 * ends).tolist(), strict=True):
-                known[piece] = raw[at : end - 4 * len(mark)]
-                at = end
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in texts]
-        new = list(set().union(*(pieces[1:] for pieces in split)).difference(known))
-        learn(new)
-        found = []
-        for text, pieces in zip(texts, split):
-            try:
-                ids = whole(pieces[0]) + b"".join([known[p] for p in pieces[1:]])
-            except TypeError:  # white space runs through a space
-                ids = whole(text)
-            found.append(np.frombuffer(ids, "<u4"))
-        if len(known) > PIECES_KEPT:  # the frequent pieces came early; what is new now is rare
-            for piece in new:
-                del known[piece]
-        return found
 
-    return encode
+    def ask(text: str) -> bytes:
+        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def after_space(piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise KeyError(piece)
+        head, *rest = CUT.split(piece)
+        return pieces[head] + b"".join([parts[part] for part in rest]) if rest else ask(f" {piece}")
+
+    pieces, parts = Remembered(after_space), Remembered(ask)
+
+    def encode(text: str) -> np.ndarray:
+        first, *others = text.split(" ")
+        try:
+            ids = ask(first) + b"".join(map(pieces.__getitem__, others))
+        except KeyError:  # white space runs through a space
+            ids = ask(text)
+        return np.frombuffer(ids, "<u4")
+
+    return lambda texts: [encode(text) for text in texts]
