@@ -10,8 +10,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Pieces whose ids a worker remembers.
-PIECES_KEPT = 700_000
+# Pieces whose ids a worker remembers, at about 170 bytes each.
+PIECES_KEPT = 1_500_000
 
 # Where a piece can be cut without changing its ids: between a letter and ASCII punctuation other
 # than an apostrophe, and between a single line break and a letter.
