@@ -30,9 +30,9 @@ PATTERNS = [
 ATTACK = [re.compile(p) for p in PATTERNS]
 WORD = re.compile(r"[^\W\d_]+")
 
-# Letters of a stem, and the part of a text's different words (one in so many) that makes it tell.
+# Letters of a stem, and the words within which it must occur again to tell.
 STEM = 5
-STEM_SHARE = 50
+STEM_AGAIN = 100
 
 # Voters learned from the labelled texts, at most, and the texts that a word must occur in.
 LEARNED_VOTERS = 60
@@ -46,13 +46,20 @@ REPEATING = 0.4
 
 
 def words_of(text: str) -> set[str]:
-    """The text's words in lower case, and ``stem*`` for each stem that many of them begin with.
+    """The text's words in lower case, and ``stem*`` for each stem that longer words repeat close by.
 
     Insults inflect, so a family of words can tell more than any one of them.
+    What surrounds such a passage, however long, does not hide its families.
     """
-    words = set(WORD.findall(text.lower()))
-    stems = Counter([w[:STEM] for w in words if len(w) > STEM])
-    return words | {f"{stem}*" for stem, n in stems.items() if n * STEM_SHARE >= len(words)}
+    words = WORD.findall(text.lower())
+    families, last = set(), {}
+    for at, word in enumerate(words):
+        if len(word) > STEM:
+            stem = word[:STEM]
+            if at - last.get(stem, -STEM_AGAIN - 1) <= STEM_AGAIN:
+                families.add(f"{stem}*")
+            last[stem] = at
+    return families.union(words)
 
 
 def link_strength(texts: list[set[str]], chance: np.ndarray) -> dict[str, float]:

@@ -84,6 +84,14 @@ def test_label_model_trusts_better_voters():
     assert chance[truth].mean() > 2 * chance[~truth].mean()
 
 
+def test_long_texts_do_not_hide_word_families():
+    passage = "grumbolo and grumbola"  # insults made up for the test
+    rest = " ".join("".join(chr(97 + int(d)) for d in str(k)) for k in range(5_000))
+    assert "grumb*" in toxicity.words_of(passage)
+    assert "grumb*" in toxicity.words_of(f"{rest} {passage} {rest}")
+    assert "grumb*" not in toxicity.words_of(f"grumbolo {rest} grumbola")
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
