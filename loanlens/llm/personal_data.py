@@ -24,14 +24,45 @@ NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
-# Words that announce an identifier, and what may follow them.
-GAP = r"[\x20\t]*(?:number|no\.?|nr\.?|#)?[\x20\t]*[:=#]?[\x20\t]*"
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(
+    f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+)
+
+# Words that announce an identifier, and what may follow them; an identifier can itself begin with "NO".
+GAP = r"[\x20\t]*(?:number|no\.?|nr\.?|#)??[\x20\t]*(?:[:=#]|is\b)?[\x20\t]*"
+
+
+def _after_cue(identifier: str) -> re.Pattern[str]:
+    return re.compile(GAP + identifier, re.IGNORECASE | re.ASCII)
+
+
 CUES = {
-    "iban": ("iban", re.compile(GAP + r"([A-Za-z]{2}[0-9]{2}(?:\x20?[A-Za-z0-9]){11,30})")),
-    "ssn": ("ssn", re.compile(GAP + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")),
-    "social security": ("ssn", re.compile(GAP + r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")),
-    "account": ("account", re.compile(GAP + r"([0-9](?:[\x20-]?[0-9]){5,17})(?![0-9])")),
-    "passport": ("account", re.compile(GAP + r"([A-Za-z]{0,2}[0-9]{6,9})(?![A-Za-z0-9])")),
+    "iban": ("iban", _after_cue(f"({IBAN})(?![0-9])")),
+    "ssn": ("ssn", _after_cue(r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")),
+    "social security": ("ssn", _after_cue(r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")),
+    "account": ("account", _after_cue(r"([0-9](?:[\x20-]?[0-9]){5,17})(?![0-9])")),
+    "passport": ("account", _after_cue(r"([A-Z]{0,2}[0-9]{6,9})(?![A-Z0-9])")),
     "://": ("login", re.compile(r"([^\s/@:]+:[^\s/@]+)(?=@)")),
 }
 
@@ -67,17 +98,21 @@ def _is_local(character: str) -> bool:
 
 
 def anchors() -> ahocorasick.Automaton:
-    """Finds at-signs, digits and cues; a cue counts in lower case, in capitals and with a capital."""
+    """Finds at-signs, digits and cues in a text in lower case."""
     found = ahocorasick.Automaton()
     for sign in "@0123456789":
         found.add_word(sign, (sign, 1))
     for cue in CUES:
-        for written in (cue, cue.upper(), cue.capitalize()):
-            found.add_word(written, (cue, len(cue)))
+        found.add_word(cue, (cue, len(cue)))
     found.make_automaton()
     return found
 
 
+def _lower(text: str) -> str:
+    """ASCII letters in lower case; ``str.lower`` can change the length of others."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
     """Kind, start and end (exclusive, in code points) of all personal data, by kind and then start.
 
@@ -86,7 +121,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
     """
     found: set[Span] = set()
     email_end = number_end = 0
-    for last, (anchor, length) in automaton.iter(text):
+    for last, (anchor, length) in automaton.iter(_lower(text)):
         at = last - length + 1
         if anchor == "@":
             domain, start = DOMAIN.match(text, at), at

@@ -127,6 +127,22 @@ def test_cued_identifiers():
     assert found["account"] == "12345678" and found["login"] == "joe:pw"
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "identifier"),  # all made up for the test
+    [
+        ("İ IBAN DE89370400440532013000 is mine", "iban", "DE89370400440532013000"),
+        ("my Iban is gb82 west 1234 5698 7654 32 and yours", "iban", "gb82 west 1234 5698 7654 32"),
+        ("IBAN NO9386011117947 5 times", "iban", "NO9386011117947"),
+        ("Social Security Number: 123-45-6789", "ssn", "123-45-6789"),
+        ("Account Number: 12345678", "account", "12345678"),
+        ("Passport No: 123456789", "account", "123456789"),
+        ("PASSPORT NO1234567", "account", "NO1234567"),
+    ],
+)
+def test_cued_identifiers_in_running_text(text, kind, identifier):
+    assert [text[a:b] for k, a, b in find_spans(text, anchors()) if k == kind] == [identifier]
+
+
 def test_personal_data_of_odd_rows(documents_of):
     found = find_personal_data(documents_of(ODD_ROWS)).collect()
     assert len(found) == len(ODD_ROWS) and {r.spans for r in found} == {""}
