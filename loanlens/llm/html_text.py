@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from .texts import map_texts
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg canvas datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg canvas datalist".split())
+# What may stand in a head; anything else ends it, as pages may leave out its end and the body's start.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCK = SPACED | frozenset(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li "
@@ -73,7 +75,15 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in bounds:
                 return
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
+        if tag == "body":  # a title left open must not hide the page
+            self._end({"title"}, set())
         if tag in BLOCK:
             self._end({"p"}, CELLS | {"table", "button", "caption"})
         if tag in IMPLIED_END:
@@ -84,7 +94,9 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # a slash closes no element of HTML itself
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -93,6 +105,8 @@ class TreeBuilder(HTMLParser):
             self._end({tag}, set() if tag == "table" or tag in CELLS else CELLS | {"table"})
 
     def handle_data(self, data: str) -> None:
+        if SPACE.sub("", data):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

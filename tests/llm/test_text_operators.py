@@ -216,6 +216,22 @@ def test_page_text_layout():
     assert render(PAGE) == PAGE_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><p>shown",
+        "<head><script>x</script>\n<style>y</style> shown",
+        "<head><template><p>no</template><noscript><img></noscript><div>shown</div><title>T</title>",
+        "<title>T<body>shown",
+        "<head><title>T<body>shown",
+        "<body><svg width=1 />shown",
+        "<div><math/><svg><path/><text>no</text></svg>shown</div>",
+    ],
+)
+def test_pages_that_leave_out_tags_keep_their_text(page):
+    assert render(page) == "shown"
+
+
 def test_odd_pages(spark):
     pages = ["", "<", "a<b", "<div>" * 20_000 + "deep", "<![if x]>kept<![endif]>", "</p></td>x", "<td>cell", "\x00&#0;"]
     rows = spark.createDataFrame([(k, p) for k, p in enumerate([None, *pages])], "page_id bigint, html string")
