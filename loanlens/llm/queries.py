@@ -80,7 +80,7 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model(documents: DataFrame) -> language.LanguageModel:
     """A language model learned from the stated languages of two thirds of the documents."""
     stated = documents.where(id_remainder("doc_id", 3) != 1).select("doc_id", F.col("lang").alias("label"))
-    return language.train(*labelled_texts(documents, stated, LANGUAGE_TEXTS, LONGEST_TRAINING_TEXT))
+    return language.train(*labelled_texts(documents, stated, LANGUAGE_TEXTS, LONGEST_TRAINING_TEXT, evenly=True))
 
 
 def predict_language(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,16 +8,28 @@ from pyspark.sql import functions as F
 
 
 def labelled_texts(
-    documents: DataFrame, labels: DataFrame, size: int, longest: int, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    labels: DataFrame,
+    size: int,
+    longest: int,
+    evenly: bool = False,
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> tuple[list[str], np.ndarray]:
     """Whole texts and labels of at most ``size`` documents, chosen by a hash of their ids.
 
-    ``labels`` has the id and a column ``label``.  Texts of more than
+    ``labels`` has the id and a column ``label``.  Labels occur as often as
+    among all documents; drawn ``evenly``, each gets about as many texts as any
+    other or all that it has, so that rare ones are learned too.  Texts of more than
     ``longest`` characters are not learned from, so that the sample's size is
     bounded; rows with a null id, text or label are not learned from either.
     """
     usable = labels.select(F.col(id_column).alias("_id"), "label").dropna()
-    chosen = usable.orderBy(F.xxhash64("_id"), "_id", "label").limit(size)
+    place = F.xxhash64("_id")
+    if evenly:  # about the row's place among those of its label
+        usable = usable.join(F.broadcast(usable.groupBy("label").agg(F.count("*").alias("_count"))), "label")
+        place = (place / F.lit(2.0**64) + 0.5) * F.col("_count")
+    chosen = usable.orderBy(place, "_id", "label").limit(size).select("_id", "label")
     rows = (
         documents.select(id_column, text)
         .where(F.length(text) <= longest)

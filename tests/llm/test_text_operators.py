@@ -15,6 +15,7 @@ from loanlens.llm import language, queries, quality, toxicity
 from loanlens.llm.decontaminate import Benchmark, MultiIndex, contaminated, similarity, words_of
 from loanlens.llm.html_text import extract_text, render
 from loanlens.llm.personal_data import EXACT, anchors, find_personal_data, find_spans, luhn
+from loanlens.llm.training import labelled_texts
 
 ODD_ROWS = [(1, None), (2, ""), (3, "12 !!"), (4, "the " * 60_000), (5, "x"), (5, "x"), (None, "the cat")]
 
@@ -51,6 +52,14 @@ def test_language_on_held_out_documents(spark, tables):
     assert found.accepted.mean() > 0.99
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'x' AS text", "IF(id % 4000 = 7, 'rare', 'common') AS lang")
+    assert "rare" in queries.language_model(rows).languages
+    labels = rows.selectExpr("doc_id", "lang AS label")
+    _, drawn = labelled_texts(rows, labels, size=60, longest=9, evenly=True)
+    assert len(drawn) == 60 and (drawn == "rare").sum() == 5
+
+
 def test_classifiers_on_odd_rows(documents_of):
     good, bad = ["the cat sat on the mat today"] * 30, ["idiot idiot idiot idiot ***"] * 30
     texts, labels = good + bad, np.array([1] * 30 + [0] * 30)
