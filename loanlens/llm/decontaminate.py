@@ -87,8 +87,14 @@ class Benchmark:
         self.items = [s for _, s in kept]
         self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *self.items]))
         self.by_size: dict[int, list[int]] = {}
-        for row, item in enumerate(self.items):
-            self.by_size.setdefault(len(item), []).append(row)
+        # Rows of the items with fewer words than a shingle, by number of words and then by their only shingle.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        lengths = [n for _, t in items if (n := len(words_of(t)))]
+        for row, (item, length) in enumerate(zip(self.items, lengths)):
+            if length < shingle:
+                self.short.setdefault(length, {}).setdefault(int(item[0]), []).append(row)
+            else:
+                self.by_size.setdefault(len(item), []).append(row)
         prints = np.array([self.prints(i, [0], len(i))[0] for i in self.items], np.uint64)
         self.index = {n: MultiIndex(prints[rows], radius) for n, rows in self.by_size.items()}
 
@@ -96,9 +102,9 @@ class Benchmark:
         """A number per word, 0 for words that no item has."""
         return np.array([self.words.get(w, 0) for w in words], np.uint64)
 
-    def shingles(self, codes: np.ndarray) -> np.ndarray:
+    def shingles(self, codes: np.ndarray, words: int | None = None) -> np.ndarray:
         """A number per run of words; fewer words than a run make one shingle."""
-        size = min(self.shingle, len(codes))
+        size = min(words or self.shingle, len(codes))
         runs = np.full(len(codes) - size + 1, size, np.uint64)
         for k in range(size):
             runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[k : len(runs) + k]
@@ -113,6 +119,17 @@ class Benchmark:
         starts = np.asarray(starts)
         return np.packbits(2 * (ones[starts + size] - ones[starts]) > size, axis=1).view(np.uint64).ravel()
 
+    def _short_matches(self, codes: np.ndarray) -> list[tuple[int, int, int, float, int]]:
+        """Items with fewer words than a shingle, each where all its words first occur in a row."""
+        found = []
+        for length, rows in self.short.items():
+            if length <= len(codes):
+                runs, starts = np.unique(self.shingles(codes, length), return_index=True)
+                held = np.isin(runs, np.array(list(rows), np.uint64))
+                for run, start in zip(runs[held].tolist(), starts[held].tolist()):
+                    found += [(self.ids[row], start, length, 1.0, 0) for row in rows[run]]
+        return found
+
     def matches(self, text: str) -> list[tuple[int, int, int, float, int]]:
         """Items that the text holds: id, first word, words, similarity and bit distance of the best window."""
         codes = self.codes(words_of(text))
@@ -121,7 +138,7 @@ class Benchmark:
         shingles = self.shingles(codes)
         place = np.searchsorted(self.known, shingles).clip(max=len(self.known) - 1)
         hits = self.known[place] == shingles
-        total, found = np.concatenate([[0], hits.cumsum()]), []
+        total, found = np.concatenate([[0], hits.cumsum()]), self._short_matches(codes)
         for size, rows in self.by_size.items():
             # A document shorter than the item is one window.
             width = min(size, len(shingles))
@@ -157,7 +174,8 @@ def contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``.  Returns the document's id,
     ``item_id``, ``start_word``, ``n_words``, ``similarity`` and ``distance``
-    of the most similar window.  A clean document has no row, and so have null
+    of the most similar window.  An item with fewer words than a shingle is
+    found where exactly its words stand in a row.  A clean document has no row, and so have null
     and empty texts; null and empty items match nothing.  Repeated rows give
     repeated results; other columns are ignored.
     """

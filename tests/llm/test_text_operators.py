@@ -183,9 +183,11 @@ def test_contamination_matches_brute_force(spark, documents_of):
     found = {(r.doc_id, r.item_id) for r in contaminated(documents_of([*rows, (999, None), (998, "")]), benchmark).collect()}
 
     index, expected = Benchmark(items, 5, 0.8, 20), set()
+    lengths = {item_id: len(words_of(text)) for item_id, text in items}
     for doc_id, text in rows:
-        shingles = index.shingles(index.codes(words_of(text)))
+        codes = index.codes(words_of(text))
         for item_id, own in zip(index.ids, index.items):
+            shingles = index.shingles(codes, min(5, lengths[item_id]))
             width = min(len(own), len(shingles))
             best = max(similarity(shingles[s : s + width], own) for s in range(len(shingles) - width + 1))
             if best >= 0.8:
@@ -194,6 +196,13 @@ def test_contamination_matches_brute_force(spark, documents_of):
     assert len(found) >= 0.98 * len(expected)  # a similar window may lie beyond the bit radius
 
 
+def test_short_items_are_found_in_longer_documents():
+    index = Benchmark([(7, "Blue whale song"), (8, "blue whale song"), (9, "whale")], 5, 0.8, 20)
+    assert index.matches("A blue whale: song of the blue whale song") == [(7, 1, 3, 1.0, 0), (8, 1, 3, 1.0, 0), (9, 2, 1, 1.0, 0)]
+    assert index.matches("song of a blue bird, whale-less") == [(9, 5, 1, 1.0, 0)]
+    assert index.matches("blue") == []
+
+
 PAGE = """<html><head><title>T</title><script>x</script></head><body>Hi <b>you</b>,<i> there</i><p>One<p>Two<br>lines
 <span hidden>no</span><ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul><table><tr><th>Name<th>Qty<tr><td>apple<td>3
 <tr><td>kiwi<td>12</table><pre>a  b
