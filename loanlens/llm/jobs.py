@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from loanlens.session import run_folder, share_package
 from loanlens.sources.tables import table_path
 
-from . import decontaminate, html_text, language, packing, personal_data, quality, token_files, toxicity
+from . import decontaminate, html_text, language, packing, personal_data, phrases, quality, token_files, toxicity
 from . import exact_duplicates as exact
 from . import near_duplicates as near
+from .concatenation import concatenate_and_cut
 from .texts import id_remainder
 from .tokens import tokenizer_json
 from .training import labelled_texts
@@ -47,6 +48,13 @@ def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def cut_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document piece when all documents are joined and cut every 4096 tokens."""
+    tokenizer = tokenizer_json("word_bpe_49k.json")
+    pieces = concatenate_and_cut(_read(spark, source_dir, "documents"), tokenizer, end_id=2, length=4096)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def write_and_read_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token files of all documents, checked by reading them back."""
     tokenizer = tokenizer_json("word_bpe_49k.json")
@@ -105,3 +113,8 @@ def find_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visible text of every page."""
     return html_text.extract_text(_read(spark, source_dir, "pages"))
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return phrases.collocations(_read(spark, source_dir, "documents"), longest=3, least=10, top=2_000)

@@ -10,8 +10,10 @@ from functools import lru_cache
 
 import numpy as np
 
-# Pieces whose ids a worker remembers, at about 170 bytes each.
-PIECES_KEPT = 1_500_000
+# What a worker keeps of each of its two stores of remembered pieces.
+BYTES_KEPT = 220_000_000
+# Python's own cost of an entry: two objects and a place in the table.
+BYTES_PER_ENTRY = 190
 
 # Where a piece can be cut without changing its ids: between a letter and ASCII punctuation other
 # than an apostrophe, and between a single line break and a letter.
@@ -33,14 +35,16 @@ def largest_id(content: str) -> int:
 
 
 class Remembered(dict):
-    """Answers of a function by its argument, up to a number of them; text repeats most of its words."""
+    """Answers of a function by its argument, up to a total size; text repeats most of its words."""
 
     def __init__(self, answer: Callable[[str], bytes]) -> None:
-        self.answer = answer
+        self.answer, self.room = answer, BYTES_KEPT
 
     def __missing__(self, key: str) -> bytes:
         found = self.answer(key)
-        if len(self) < PIECES_KEPT:  # the frequent ones come early
+        size = BYTES_PER_ENTRY + 4 * len(key) + len(found)
+        if size <= self.room:  # the frequent ones come early
+            self.room -= size
             self[key] = found
         return found
 
@@ -49,16 +53,16 @@ class Remembered(dict):
 def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from whole texts to their token ids, without special tokens.
 
-    Gives what the library gives for each text, special tokens' names in a text
-    being ordinary text.  It asks the library once for each distinct word and
-    remembers the answer.  These tokenizers never join what a space separates,
-    except within a run of white space; a text with such a run is encoded whole.
+    Gives what the library gives for each text.  It asks the library once for
+    each distinct word and remembers the answer.  These tokenizers never join
+    what a space separates, except within a run of white space; a text with such
+    a run, or with the name of a special token, is encoded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def ask(text: str) -> bytes:
         return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -72,6 +76,8 @@ def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
     pieces, parts = Remembered(after_space), Remembered(ask)
 
     def encode(text: str) -> np.ndarray:
+        if any(name in text for name in special):
+            return np.frombuffer(ask(text), "<u4")
         first, *others = text.split(" ")
         try:
             ids = ask(first) + b"".join(map(pieces.__getitem__, others))

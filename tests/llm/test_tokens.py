@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from loanlens.llm.concatenation import concatenate_and_cut, whole_sequences
 from loanlens.llm.packing import cut_points, fullest_combination, minimum_bin_slack, pack_documents
 from loanlens.llm.token_files import TokenFile, read_token_files, write_token_files
 from loanlens.llm.tokens import encoder, tokenizer_json
@@ -19,7 +20,6 @@ TEXTS = [None, "", " ", "a  b", "It's 12 o'clock.\n\n  Go!", "<|endoftext|> x",
 
 def plain(name: str):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -81,6 +81,34 @@ def test_packed_sequences_hold_every_token(documents_of):
     assert pack_documents(documents_of([]), tokenizer_json(FILES[0]), 2, 64).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 7, 64, 100_000])
+def test_concatenated_documents_fill_every_sequence_but_the_last(documents_of, length):
+    rows = [*enumerate(TEXTS), (None, "no id"), (3, "an id that is repeated")]
+    cut = concatenate_and_cut(documents_of(rows).repartition(3), tokenizer_json(FILES[1]), end_id=2, length=length)
+    pieces, expected = cut.toPandas(), plain(FILES[1])
+    stream = pieces.sort_values(["sequence_id", "offset"])
+    assert (stream.sequence_id * length + stream.offset).tolist() == np.cumsum([0, *stream.length[:-1]]).tolist()
+    documents = []
+    for piece in stream.itertuples():
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        assert len(ids) == piece.length
+        documents += [[]] if piece.start == 0 else []
+        assert len(documents[-1]) == piece.start
+        documents[-1] += ids
+        assert (piece.start + piece.length == piece.doc_tokens) == (documents[-1][-1] == 2)
+    assert sorted(documents) == sorted(expected(text) + [2] for _, text in rows)
+
+
+def test_sequences_name_their_boundaries(documents_of):
+    rows = [(1, "one two three"), (2, None), (3, "four five six seven eight")]
+    pieces = concatenate_and_cut(documents_of(rows).coalesce(1), tokenizer_json(FILES[1]), end_id=2, length=6)
+    found, expected = whole_sequences(pieces).orderBy("sequence_id").collect(), plain(FILES[1])
+    ids = [i for _, text in rows for i in expected(text) + [2]]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == [ids[:6], ids[6:]]
+    assert [[tuple(b) for b in row.boundaries] for row in found] == [[(0, 1, 0), (4, 2, 0), (5, 3, 0)], [(0, 3, 1)]]
+    assert concatenate_and_cut(documents_of([]), tokenizer_json(FILES[1]), 2, 8).count() == 0
+
+
 def test_token_files_round_trip(spark, documents_of):
     rows = [(k * 7 % 10, t) for k, t in enumerate(TEXTS)] + [(None, "no id")]
     parts = write_token_files(documents_of(rows), run_folder(spark, "tokens"), tokenizer_json(FILES[1]), 1, length=32)
