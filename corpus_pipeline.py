@@ -17,7 +17,7 @@ from loanlens.llm.exact_duplicates import exact_duplicates
 from loanlens.llm.language import identify_language
 from loanlens.llm.near_duplicates import near_duplicates
 from loanlens.llm.packing import pack_documents
-from loanlens.llm.queries import language_model
+from loanlens.llm.jobs import language_model
 from loanlens.llm.texts import drop_listed, filter_texts, written
 from loanlens.llm.tokens import tokenizer_json
 from loanlens.session import share_package
