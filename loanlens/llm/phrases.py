@@ -4,11 +4,11 @@ The texts are read three times.  The first pass adds up phrases by hash bucket,
 which bounds every phrase's count from above.  The second collects candidates:
 phrases whose own bucket, and those of all their beginnings, reach the least
 count.  The third counts the candidates exactly, with double-array tries that
-every executor gets a copy of.
+every executor gets copies of.
 
-A corpus is split by the first word of a phrase into as many rounds as keep the
-copies within ``BYTES_PER_ROUND`` of text.  The second and third pass are made
-once per round, so their work grows faster than the corpus beyond that size.
+What is sent to all executors stays within fixed bounds: the second pass is made
+once for every ``BYTES_PER_ROUND`` of text, the third once for every
+``TRIES_AT_ONCE`` tries.  Beyond those sizes the work grows faster than the corpus.
 """
 
 from __future__ import annotations
@@ -18,12 +18,10 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,45 +31,102 @@ from .texts import few_at_once, texts_in_batches, written
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UPPER = bytes(range(65, 91))
 PLAIN = bytes.maketrans(UPPER + PIECE_ENDS + b"\t", UPPER.lower() + b"." * len(PIECE_ENDS) + b" ")
-END = b"."
+END, SPACE = b". "
 
 # One hash bucket for every so many bytes of text: one or two phrases share a bucket on average.
 BYTES_PER_BUCKET = 4
 BYTES_PER_ROUND = 1 << 31
 # Buckets that one task adds up.
 RANGE = 1 << 22
-# Phrases a task gathers before it passes them on, and words whose hashes it remembers.
+# Phrases of one trie, and tries that are sent to all executors together.
+TRIE_PHRASES = 250_000
+TRIES_AT_ONCE = 24
+# Phrases a task gathers before it passes them on, and characters and bytes it works on at once.
 HELD = 4_000_000
-WORDS_KEPT = 1_000_000
+CHARACTERS_AT_ONCE = 1_000_000
+BLOCK = 1 << 20
 
+# Words are hashed as sums of random numbers, one per byte value, times powers of an odd number.
+BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
-def words_of(texts: list[str]) -> list[bytes]:
-    """The words of all texts in order, with END wherever a piece or a text ends."""
-    joined = "\n".join(texts).encode("utf-8", "surrogatepass").translate(PLAIN)
-    return joined.replace(END, b" . ").split()
 
+def spread(hashes: np.ndarray) -> np.ndarray:
+    """Carry every bit of the numbers into their upper and lower halves."""
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """Words of a few texts of one language at a time; a missing language is ``und``."""
-    for batch in few_at_once(batches):
-        texts = defaultdict(list)
-        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            texts["und" if lang is None else lang].append(text or "")
-        for lang, held in texts.items():
-            yield lang, words_of(held)
 
+def powers(factor: np.uint64, count: int) -> np.ndarray:
+    found = np.full(count, factor, np.uint64)
+    found[0] = 1
+    return np.cumprod(found, dtype=np.uint64)
 
-class WordHashes(dict):
-    """64-bit hashes of one language's words; the end of a piece has hash 0."""
 
-    def __init__(self, lang: str) -> None:
-        self.seed = zlib.crc32(lang.encode("utf-8", "surrogatepass"))
+class Words:
+    """The words of some texts in one language, in order.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        self[word] = found = 0 if word == END else xxhash.xxh64_intdigest(word, self.seed) | 1
-        return found
+    ``hashes`` has 64 bits per word; ``joined`` says whether the next word
+    follows in the same piece.
+    """
+
+    def __init__(self, texts: list[str], lang: str) -> None:
+        self.data = "\n".join(texts).encode("utf-8", "surrogatepass").translate(PLAIN)
+        held = np.frombuffer(self.data, np.uint8)
+        inside = np.concatenate([[False], (held != END) & (held != SPACE), [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.starts, self.stops = edges[::2], edges[1::2]
+        ends = np.flatnonzero(held == END)
+        piece = np.searchsorted(ends, self.starts)
+        self.joined = np.append(piece[1:] == piece[:-1], False)[: len(piece)]
+        seed = zlib.crc32(lang.encode("utf-8", "surrogatepass"))
+        self.hashes = spread(self._sums(held) + BYTE_VALUES[seed & 255] + np.uint64(seed << 32))
+
+    def _sums(self, held: np.ndarray) -> np.ndarray:
+        """One sum per word, block by block so that a long text needs little memory."""
+        sums, first = np.zeros(len(self.starts), np.uint64), 0
+        up, down = powers(FACTOR, 1), powers(INVERSE, 1)
+        while first < len(sums):
+            begin = self.starts[first]
+            last = max(first + 1, int(np.searchsorted(self.stops, begin + BLOCK)))
+            size = self.stops[last - 1] - begin
+            if size > len(up):
+                up, down = powers(FACTOR, max(size, min(BLOCK, len(held)))), powers(INVERSE, max(size, min(BLOCK, len(held))))
+            added = np.zeros(size + 1, np.uint64)
+            np.cumsum(BYTE_VALUES[held[begin : begin + size]] * up[:size], out=added[1:])
+            a, b = self.starts[first:last] - begin, self.stops[first:last] - begin
+            sums[first:last] = (added[b] - added[a]) * down[a]
+            first = last
+        return sums
+
+    def phrase(self, at: int, length: int) -> str:
+        held = self.data[self.starts[at] : self.stops[at + length - 1]]
+        return b" ".join(held.split()).decode("utf-8", "surrogatepass")
+
+    def phrases(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length from two words on: where phrases begin, and the hash of each."""
+        at, mixed = np.arange(len(self.hashes)), self.hashes
+        for more in range(1, longest):
+            whole = self.joined[at + more - 1]
+            at, mixed = at[whole], mixed[whole]
+            mixed = spread(mixed * FACTOR + self.hashes[at + more])
+            yield at, mixed
+
+
+def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """Words of many texts of one language at a time; a missing language is ``und``."""
+    texts, sizes = defaultdict(list), Counter()
+    for batch in few_at_once(batches):
+        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            lang = "und" if lang is None else lang
+            texts[lang].append(text or "")
+            sizes[lang] += len(texts[lang][-1])
+            if sizes[lang] >= CHARACTERS_AT_ONCE:
+                yield lang, Words(texts.pop(lang), lang)
+                del sizes[lang]
+    for lang, held in texts.items():
+        yield lang, Words(held, lang)
 
 
 class Buckets:
@@ -81,21 +136,12 @@ class Buckets:
         self.rounds = max(1, -(-size // BYTES_PER_ROUND))
         self.width = RANGE * max(1, -(-size // (BYTES_PER_BUCKET * self.rounds * RANGE)))
 
-    def round_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The round in which phrases beginning with these words are counted."""
-        return (hashes >> np.uint64(8)) % np.uint64(self.rounds)
-
-    def phrases(self, words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per length from two words on: where phrases begin and the bucket of each."""
-        at = np.flatnonzero(words)
-        mixed = words[at]
-        for more in range(1, longest):
-            inside = at + more < len(words)
-            at, mixed = at[inside], mixed[inside]
-            following = words[at + more]
-            at, mixed = at[following != 0], (mixed * np.uint64(0x9E3779B97F4A7C15) + following)[following != 0]
-            mixed ^= mixed >> np.uint64(29)
-            yield at, (self.round_of(words[at]) * np.uint64(self.width) + mixed % np.uint64(self.width)).astype(np.int64)
+    def of(self, words: Words, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The buckets of phrases; the first word decides on the round."""
+        bucket = hashes % np.uint64(self.width)
+        if self.rounds > 1:
+            bucket += words.hashes[at] % np.uint64(self.rounds) * np.uint64(self.width)
+        return bucket.astype(np.int64)
 
 
 def pack_sorted(values: np.ndarray) -> bytes:
@@ -116,13 +162,11 @@ def frequent_buckets(texts: DataFrame, buckets: Buckets, longest: int, least: in
     """Per range of buckets a bitmap of those that ``least`` phrases or more fall into."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = {}, [], 0
-        for lang, words in by_language(batches):
-            known = hashes.setdefault(lang, WordHashes(lang))
-            codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            for _, found in buckets.phrases(codes, longest):
-                held.append(found)
-                size += len(found)
+        held, size = [], 0
+        for _, words in by_language(batches):
+            for at, hashes in words.phrases(longest):
+                held.append(buckets.of(words, at, hashes))
+                size += len(at)
             if size >= HELD:
                 yield send(held)
                 held, size = [], 0
@@ -156,32 +200,50 @@ def candidates(texts: DataFrame, buckets: Buckets, frequent: DataFrame, turn: in
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, hashes, seen = shared.value, {}, set()
+        bits, seen = shared.value, set()
         for lang, words in by_language(batches):
-            known = hashes.setdefault(lang, WordHashes(lang))
-            codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            begun, found = np.ones(len(codes), bool), []
-            for length, (at, bucket) in enumerate(buckets.phrases(codes, longest), 2):
-                place = bucket - first
-                held = (place >= 0) & (place < buckets.width)
-                at, place = at[held], place[held]
-                good = begun[at] & (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
-                begun = np.zeros(len(codes), bool)
+            begun, found = np.ones(len(words.hashes), bool), []
+            for length, (at, hashes) in enumerate(words.phrases(longest), 2):
+                place = buckets.of(words, at, hashes) - first
+                held = begun[at] & (place >= 0) & (place < buckets.width)
+                at, hashes, place = at[held], hashes[held], place[held]
+                good = (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+                begun = np.zeros(len(words.hashes), bool)
                 begun[at[good]] = True
-                found += _distinct(words, codes, at[good], length, seen)
+                keys, one = np.unique(hashes[good], return_index=True)
+                where = dict(zip(keys.tolist(), at[good][one].tolist()))
+                found += [words.phrase(where[key], length) for key in where.keys() - seen]
+                seen |= where.keys()
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found)], ["lang", "phrase"])
 
     return texts.mapInArrow(run, "lang string, phrase string").distinct()
 
 
-def _distinct(words: list[bytes], codes: np.ndarray, at: np.ndarray, length: int, seen: set[int]) -> list[str]:
-    """The phrases of this length at these places that were not seen before."""
-    mixed = reduce(lambda a, b: a * np.uint64(0xD6E8FEB86659FD93) + b, (codes[at + k] for k in range(length)))
-    keys, first = np.unique(mixed, return_index=True)
-    new = [int(at[f]) for k, f in zip(keys.tolist(), first) if k not in seen]
-    seen.update(keys.tolist())
-    return [b" ".join(words[p : p + length]).decode("utf-8", "surrogatepass") for p in new]
+class Codes:
+    """Small numbers for words, found by their hashes; any other word has the number -1."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        bits = max(4, (2 * len(hashes)).bit_length())
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.codes, left = np.full(1 << bits, -1, np.int32), np.arange(len(hashes))
+        slot = (hashes >> self.shift).astype(np.int64)
+        while len(left):
+            free = left[self.codes[slot[left]] < 0]
+            self.codes[slot[free]] = free
+            left = left[self.codes[slot[left]] != left]
+            slot[left] = slot[left] + 1 & self.mask
+        self.keys = np.append(hashes, np.uint64(0))[self.codes]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        slot = (hashes >> self.shift).astype(np.int64)
+        found = self.codes[slot]
+        other = np.flatnonzero((found >= 0) & (self.keys[slot] != hashes))
+        while len(other):
+            slot[other] = slot[other] + 1 & self.mask
+            found[other] = self.codes[slot[other]]
+            other = other[(found[other] >= 0) & (self.keys[slot[other]] != hashes[other])]
+        return found
 
 
 class Trie:
@@ -192,13 +254,12 @@ class Trie:
     is kept for words that no string has.
     """
 
-    def __init__(self, phrases: list[list[int]], bits: int) -> None:
+    def __init__(self, codes: np.ndarray, bits: int) -> None:
+        """``codes`` has one row per phrase, filled up with -1; ``slots`` are the states that accept them."""
         self.bits, width = bits, 1 << bits
         self.base, self.check = np.zeros(4 * width, np.int32), np.full(4 * width, -1, np.int32)
-        longest = max(map(len, phrases), default=0)
-        codes = np.array([p + [-1] * (longest - len(p)) for p in phrases], np.int64).reshape(len(phrases), longest)
-        self.slots = np.zeros(len(phrases), np.int64)
-        for level in range(2 * longest):
+        self.slots = np.zeros(len(codes), np.int64)
+        for level in range(2 * codes.shape[1]):
             word = codes[:, level // 2]
             going = np.flatnonzero(word >= 0)
             digit = word[going] >> (0 if level % 2 else bits) & (width - 1)
@@ -240,14 +301,13 @@ class Trie:
         self._grow(int(placed.max(initial=0)) + 2 * width)
         return placed
 
-    def count(self, codes: np.ndarray, longest: int) -> list[np.ndarray]:
-        """States that accept a phrase, once for every occurrence in the coded words.
+    def count(self, codes: np.ndarray, at: np.ndarray, longest: int) -> list[np.ndarray]:
+        """States that accept a phrase, once for every phrase that begins at the given places.
 
-        All places of the text advance together, one digit at a time.
+        All places advance together, one digit at a time.  ``codes`` ends with
+        ``longest`` codes of -1 at least, and has one between pieces.
         """
-        mask, reached = (1 << self.bits) - 1, []
-        codes = np.append(codes, [-1] * longest)
-        at, state = np.arange(len(codes) - longest), np.zeros(len(codes) - longest, np.int64)
+        mask, state, reached = (1 << self.bits) - 1, np.zeros(len(at), np.int64), []
         for word in range(longest):
             for shift in (self.bits, 0):
                 following = self.base[state] + (codes[at + word] >> shift & mask)
@@ -257,58 +317,77 @@ class Trie:
         return reached
 
 
-def build_tries(phrases: DataFrame) -> DataFrame:
-    """One trie per ``turn``: a row for every phrase with its ``slot``, and a row with the trie itself."""
+def coded(words: Words, codes: Codes, longest: int) -> np.ndarray:
+    """Codes of the words in order, with -1 between pieces and ``longest`` times at the end."""
+    place = np.arange(len(words.hashes)) + np.cumsum(~words.joined) - ~words.joined
+    found = np.full(len(place) + int((~words.joined).sum()) + longest, -1, np.int64)
+    found[place] = codes.find(words.hashes)
+    return found
+
+
+def build_tries(phrases: DataFrame, codes: Codes, bits: int, longest: int) -> DataFrame:
+    """One trie per ``part``: a row for every phrase with its ``slot``, and a row with the trie itself."""
+    shared = phrases.sparkSession.sparkContext.broadcast(codes)
 
     def build(held: pd.DataFrame) -> pd.DataFrame:
-        codes: dict[tuple[str, str], int] = {}
-        coded = [
-            [codes.setdefault((lang, word), len(codes)) for word in phrase.split(" ")]
-            for lang, phrase in zip(held["lang"], held["phrase"])
-        ]
-        trie = Trie(coded, max(4, -(-(len(codes) + 1).bit_length() // 2)))
-        known: dict[str, dict[bytes, int]] = defaultdict(dict)
-        for (lang, word), code in codes.items():
-            known[lang][word.encode("utf-8", "surrogatepass")] = code
-        rows = held.assign(slot=pd.array(trie.slots, "Int64"), trie=None)
+        held = held.sort_values("lang", ignore_index=True)
+        rows = np.full((len(held), longest), -1, np.int64)
+        for lang, own in held.groupby("lang").indices.items():
+            words = Words(held["phrase"].to_numpy()[own].tolist(), lang)
+            row = np.cumsum(~words.joined) - ~words.joined
+            begins = np.flatnonzero(np.diff(row, prepend=-1))
+            rows[own[row], np.arange(len(row)) - begins[row]] = shared.value.find(words.hashes)
+        trie = Trie(rows, bits)
+        held["slot"], held["trie"] = pd.array(trie.slots, "Int64"), None
         del trie.slots
-        whole = {"turn": [held["turn"].iloc[0]], "lang": [None], "phrase": [None], "slot": [None]}
-        return pd.concat([rows, pd.DataFrame({**whole, "trie": [pickle.dumps((trie, dict(known)))]})])
+        whole = {"part": [held["part"].iloc[0]], "lang": [None], "phrase": [None], "slot": [None]}
+        return pd.concat([held, pd.DataFrame({**whole, "trie": [pickle.dumps(trie)]})])
+
+    schema = "part int, lang string, phrase string, slot bigint, trie binary"
+    return written(phrases.groupBy("part").applyInPandas(build, schema), "tries")
 
-    schema = "turn int, lang string, phrase string, slot bigint, trie binary"
-    return written(phrases.groupBy("turn").applyInPandas(build, schema), "tries")
 
+def count_states(texts: DataFrame, tries: dict[int, bytes], codes: Codes, parts: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences ``n`` by ``part`` and ``slot``, and of all words by ``lang``.
 
-def count_states(texts: DataFrame, packed: bytes, longest: int) -> DataFrame:
-    """Occurrences ``n`` by ``slot`` of the trie, and of all words by ``lang``."""
-    shared = texts.sparkSession.sparkContext.broadcast(packed)
+    ``parts`` says which trie holds the phrases that begin with each word.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((tries, codes, np.append(parts, -1).astype(np.int32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, known = pickle.loads(shared.value)
-        totals, words_in, held, size = np.zeros(len(trie.check), np.int64), Counter(), [], 0
+        packed, codes, parts = shared.value
+        tries = {part: pickle.loads(trie) for part, trie in packed.items()}
+        totals = {part: np.zeros(len(trie.check), np.int64) for part, trie in tries.items()}
+        held, words_in, size = defaultdict(list), Counter(), 0
+
+        def add() -> None:
+            for part, states in held.items():
+                totals[part] += np.bincount(np.concatenate(states), minlength=len(totals[part]))
+            held.clear()
+
         for lang, words in by_language(batches):
-            words_in[lang] += len(words) - words.count(END)
-            codes = np.fromiter(map(known.get(lang, {}).get, words, repeat(-1)), np.int64, len(words))
-            held += trie.count(codes, longest)
-            size += len(words)
+            words_in[lang] += len(words.hashes)
+            found = coded(words, codes, longest)
+            begins = parts[found]
+            for part, trie in tries.items():
+                held[part] += trie.count(found, np.flatnonzero(begins == part), longest)
+            size += len(found)
             if size >= HELD:
-                totals += np.bincount(np.concatenate(held), minlength=len(totals))
-                held, size = [], 0
-        if held:
-            totals += np.bincount(np.concatenate(held), minlength=len(totals))
-        slots = np.flatnonzero(totals)
-        langs = [*words_in, *[None] * len(slots)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(langs, pa.string()),
-                pa.array([None] * len(words_in) + slots.tolist(), pa.int64()),
-                pa.array([*words_in.values(), *totals[slots].tolist()], pa.int64()),
-            ],
-            ["lang", "slot", "n"],
-        )
-
-    found = texts.mapInArrow(run, "lang string, slot bigint, n bigint")
-    return written(found.groupBy("lang", "slot").agg(F.sum("n").alias("n")), "states")
+                add()
+                size = 0
+        add()
+        yield pa.RecordBatch.from_pydict({"lang": [*words_in], "part": [None] * len(words_in), "slot": [None] * len(words_in),
+                                          "n": [*words_in.values()]}, schema=STATES)
+        for part, total in totals.items():
+            slots = np.flatnonzero(total)
+            yield pa.RecordBatch.from_pydict({"lang": [None] * len(slots), "part": np.full(len(slots), part),
+                                              "slot": slots, "n": total[slots]}, schema=STATES)
+
+    found = texts.mapInArrow(run, "lang string, part int, slot bigint, n bigint")
+    return written(found.groupBy("lang", "part", "slot").agg(F.sum("n").alias("n")), "states")
+
+
+STATES = pa.schema({"lang": pa.string(), "part": pa.int32(), "slot": pa.int64(), "n": pa.int64()})
 
 
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -317,27 +396,33 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
     Holds every phrase of up to ``longest`` words that occurs ``least`` times,
     and every word of one.
     """
-    size = texts.agg(F.sum(F.octet_length(texts.columns[0]) + 1)).first()[0] or 0
-    buckets = Buckets(size)
+    spark = texts.sparkSession
+    buckets = Buckets(texts.agg(F.sum(F.octet_length(texts.columns[0]) + 1)).first()[0] or 0)
     frequent = frequent_buckets(texts, buckets, longest, least)
-    turns = range(buckets.rounds)
-    found = reduce(DataFrame.unionByName, [candidates(texts, buckets, frequent, turn, longest) for turn in turns])
-    found = written(found, "candidates")
-    words = found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    first_word = F.xxhash64("lang", F.substring_index("phrase", " ", 1))
-    tries = build_tries(found.unionByName(words).withColumn("turn", F.pmod(first_word, F.lit(buckets.rounds)).cast("int")))
-    counts, totals = None, texts.sparkSession.createDataFrame([], "lang string, n bigint")
-    for turn in turns:
-        row = tries.where((F.col("turn") == turn) & F.col("trie").isNotNull()).first()
-        if row:
-            states = count_states(texts, row.trie, longest)
-            totals = states.where("slot IS NULL").select("lang", "n")
-            named = tries.where((F.col("turn") == turn) & F.col("phrase").isNotNull()).select("lang", "phrase", "slot")
-            part = named.join(states.where("slot IS NOT NULL").select("slot", "n"), "slot").drop("slot")
-            counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
-        counts = texts.sparkSession.createDataFrame([], "lang string, phrase string, n bigint")
-    return written(counts, "counts"), totals
+    found = [candidates(texts, buckets, frequent, turn, longest) for turn in range(buckets.rounds)]
+    found = written(reduce(DataFrame.unionByName, found), "candidates")
+    number = -(-found.count() // TRIE_PHRASES)
+    if not number:
+        return spark.createDataFrame([], "lang string, phrase string, n bigint"), spark.createDataFrame([], "lang string, n bigint")
+    part = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 1)), F.lit(number)).cast("int")
+    each_word = F.explode(F.split("phrase", " ")).alias("phrase")
+    words = found.select("lang", each_word).distinct()
+    phrases = written(found.unionByName(words).select(part.alias("part"), "lang", "phrase"), "phrases")
+
+    counts = []
+    for first in range(0, number, TRIES_AT_ONCE):
+        own = phrases.where(F.col("part").between(first, first + TRIES_AT_ONCE - 1))
+        words = own.select("lang", each_word).distinct().withColumn("part", part).toPandas()
+        hashes = np.zeros(len(words), np.uint64)
+        for lang, rows in words.groupby("lang").indices.items():
+            hashes[rows] = Words(words["phrase"].to_numpy()[rows].tolist(), lang).hashes
+        codes, bits = Codes(hashes), max(4, -(-(len(words) + 1).bit_length() // 2))
+        tries = build_tries(own, codes, bits, longest)
+        packed = {row.part: row.trie for row in tries.where("trie IS NOT NULL").select("part", "trie").collect()}
+        states = count_states(texts, packed, codes, words["part"].to_numpy(), longest)
+        named = tries.where("phrase IS NOT NULL").select("part", "slot", "lang", "phrase")
+        counts.append(named.join(states.where("slot IS NOT NULL").drop("lang"), ["part", "slot"]).select("lang", "phrase", "n"))
+    return written(reduce(DataFrame.unionByName, counts), "counts"), states.where("slot IS NULL").select("lang", "n")
 
 
 def collocations(

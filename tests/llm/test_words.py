@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from loanlens.llm import phrases, spelling
-from loanlens.llm.phrases import Trie, collocations, pack_sorted, unpack_sorted
+from loanlens.llm.phrases import Codes, Trie, Words, collocations, pack_sorted, unpack_sorted
 from loanlens.llm.spelling import near_pairs, spelling_variants
 
 TEXT_SCHEMA = "doc_id bigint, text string, lang string"
@@ -47,6 +47,8 @@ def expected_phrases(rows, longest, least, top):
 @pytest.mark.parametrize("round_bytes", [1 << 31, 2500])
 def test_phrases_match_counting_all_of_them(spark, monkeypatch, round_bytes):
     monkeypatch.setattr(phrases, "BYTES_PER_ROUND", round_bytes)
+    monkeypatch.setattr(phrases, "TRIE_PHRASES", round_bytes // 20)
+    monkeypatch.setattr(phrases, "TRIES_AT_ONCE", 2)
     rng = random.Random(5)
     vocabulary = ["the", "The", "in", "new", "york", "city", "été", "ÉTÉ", "a\tb", "x.", "loan", "?", " ", "\n"]
     rows = [(k, " ".join(rng.choices(vocabulary, range(14, 0, -1), k=30)), rng.choice(["en", "fr", None, ""])) for k in range(60)]
@@ -60,15 +62,28 @@ def test_phrases_match_counting_all_of_them(spark, monkeypatch, round_bytes):
 
 def test_the_double_array_accepts_exactly_its_phrases():
     rng = np.random.default_rng(3)
-    strings = {tuple(rng.zipf(1.3, rng.integers(1, 4)) % 60) for _ in range(3000)}
-    strings |= {s[:k] for s in strings for k in range(1, len(s))}
-    held = [list(map(int, s)) for s in strings]
-    trie, text = Trie(held, 4), rng.zipf(1.3, 5000) % 70
-    assert len(set(trie.slots.tolist())) == len(held)
-    states = Counter(np.concatenate(trie.count(np.where(text < 60, text, -1), 3)).tolist())
+    strings = {tuple(map(int, rng.zipf(1.3, rng.integers(1, 4)) % 60)) for _ in range(3000)}
+    strings = sorted(strings | {s[:k] for s in strings for k in range(1, len(s))})
+    text = rng.zipf(1.3, 5000) % 70
+    trie = Trie(np.array([[*s, -1, -1][:3] for s in strings]), 4)
+    assert len(set(trie.slots.tolist())) == len(strings)
+    found = trie.count(np.append(np.where(text < 60, text, -1), [-1] * 3), np.arange(len(text)), 3)
+    states = Counter(np.concatenate(found).tolist())
     windows = Counter(tuple(text[a : a + k].tolist()) for k in (1, 2, 3) for a in range(len(text) - k + 1))
-    assert {tuple(s): states[slot] for s, slot in zip(held, trie.slots.tolist())} == {s: windows[tuple(map(int, s))] for s in map(tuple, held)}
-    assert Trie([], 4).count(np.array([-1, -1]), 2)[1].tolist() == []
+    assert [states[slot] for slot in trie.slots.tolist()] == [windows[s] for s in strings]
+
+
+def test_word_codes_and_hashes(monkeypatch):
+    texts = ["One two  two.three", None or "", "\t été one", "x" * 50]
+    whole = Words(texts, "en")
+    assert [whole.phrase(k, 1) for k in range(7)] == ["one", "two", "two", "three", "été", "one", "x" * 50]
+    assert whole.joined.tolist() == [True, True, False, False, True, False, False]
+    monkeypatch.setattr(phrases, "BLOCK", 5)
+    assert Words(texts, "en").hashes.tolist() == whole.hashes.tolist()
+    assert not set(Words(texts, "fr").hashes.tolist()) & set(whole.hashes.tolist())
+    known = np.random.default_rng(0).integers(0, 1 << 64, 5000, np.uint64)
+    codes = Codes(known[:3000])
+    assert codes.find(known).tolist() == [*range(3000), *[-1] * 2000]
 
 
 def test_sorted_numbers_survive_packing():
