@@ -265,10 +265,12 @@ class Trie:
             digit = word[going] >> (0 if level % 2 else bits) & (width - 1)
             nodes, back = np.unique(self.slots[going] * width + digit, return_inverse=True)
             self.slots[going] = self._place(nodes // width, nodes % width)[back]
+        used = int(np.flatnonzero(self.check >= 0).max(initial=0)) + 1 + width  # children may be asked for beyond the last
+        self.base, self.check = self.base[:used].copy(), self.check[:used].copy()
 
     def _grow(self, size: int) -> None:
         if size > len(self.check):
-            more = max(size, 2 * len(self.check)) - len(self.check)
+            more = max(size, 5 * len(self.check) // 4) - len(self.check)
             self.base = np.pad(self.base, (0, more))
             self.check = np.pad(self.check, (0, more), constant_values=-1)
 
@@ -294,7 +296,8 @@ class Trie:
             placed[a:b] = base + own
             self.base[parents[a]], self.check[base + own] = base, parents[a]
         alone = starts[sizes == 1]
-        self._grow(len(self.check) + len(alone))
+        free = np.flatnonzero(self.check[width:] < 0)[: len(alone)] + width
+        self._grow(len(self.check) + len(alone) - len(free))
         free = np.flatnonzero(self.check[width:] < 0)[: len(alone)] + width
         placed[alone] = free
         self.base[parents[alone]], self.check[free] = free - digits[alone], parents[alone]
@@ -347,7 +350,7 @@ def build_tries(phrases: DataFrame, codes: Codes, bits: int, longest: int) -> Da
     return written(phrases.groupBy("part").applyInPandas(build, schema), "tries")
 
 
-def count_states(texts: DataFrame, tries: dict[int, bytes], codes: Codes, parts: np.ndarray, longest: int) -> DataFrame:
+def count_states(texts: DataFrame, tries: dict[int, Trie], codes: Codes, parts: np.ndarray, longest: int) -> DataFrame:
     """Occurrences ``n`` by ``part`` and ``slot``, and of all words by ``lang``.
 
     ``parts`` says which trie holds the phrases that begin with each word.
@@ -355,8 +358,7 @@ def count_states(texts: DataFrame, tries: dict[int, bytes], codes: Codes, parts:
     shared = texts.sparkSession.sparkContext.broadcast((tries, codes, np.append(parts, -1).astype(np.int32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, codes, parts = shared.value
-        tries = {part: pickle.loads(trie) for part, trie in packed.items()}
+        tries, codes, parts = shared.value
         totals = {part: np.zeros(len(trie.check), np.int64) for part, trie in tries.items()}
         held, words_in, size = defaultdict(list), Counter(), 0
 
@@ -418,8 +420,8 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
             hashes[rows] = Words(words["phrase"].to_numpy()[rows].tolist(), lang).hashes
         codes, bits = Codes(hashes), max(4, -(-(len(words) + 1).bit_length() // 2))
         tries = build_tries(own, codes, bits, longest)
-        packed = {row.part: row.trie for row in tries.where("trie IS NOT NULL").select("part", "trie").collect()}
-        states = count_states(texts, packed, codes, words["part"].to_numpy(), longest)
+        rows = tries.where("trie IS NOT NULL").select("part", "trie").collect()
+        states = count_states(texts, {row.part: pickle.loads(row.trie) for row in rows}, codes, words["part"].to_numpy(), longest)
         named = tries.where("phrase IS NOT NULL").select("part", "slot", "lang", "phrase")
         counts.append(named.join(states.where("slot IS NOT NULL").drop("lang"), ["part", "slot"]).select("lang", "phrase", "n"))
     return written(reduce(DataFrame.unionByName, counts), "counts"), states.where("slot IS NULL").select("lang", "n")

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
-# What a worker keeps of each of its two stores of remembered pieces.
-BYTES_KEPT = 220_000_000
-# Python's own cost of an entry: two objects and a place in the table.
-BYTES_PER_ENTRY = 190
+# What a worker keeps of the pieces that it has learned, and an entry's cost beside its characters and ids.
+BYTES_KEPT = 300_000_000
+BYTES_PER_ENTRY = 140
 
 # Where a piece can be cut without changing its ids: between a letter and ASCII punctuation other
 # than an apostrophe, and between a single line break and a letter.
@@ -34,55 +33,78 @@ def largest_id(content: str) -> int:
     return max(Tokenizer.from_str(content).get_vocab(with_added_tokens=True).values())
 
 
-class Remembered(dict):
-    """Answers of a function by its argument, up to a total size; text repeats most of its words."""
+class Encoder:
+    """Token ids as the library gives them for whole texts, without added special tokens.
 
-    def __init__(self, answer: Callable[[str], bytes]) -> None:
-        self.answer, self.room = answer, BYTES_KEPT
+    Text repeats most of its words, so the library is asked once for each
+    distinct one, for many together.  These tokenizers never join what a space
+    separates, except within a run of white space; a text with such a run, or
+    with the name of a special token, is encoded whole.
+    """
 
-    def __missing__(self, key: str) -> bytes:
-        found = self.answer(key)
-        size = BYTES_PER_ENTRY + 4 * len(key) + len(found)
-        if size <= self.room:  # the frequent ones come early
-            self.room -= size
-            self[key] = found
+    def __init__(self, content: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(content)
+        special = {token.content: k for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        # A special token's name divides what is asked together: the library encodes both sides on their own.
+        self.divider, self.divider_id = next(iter(special.items()))
+        self.whole = re.compile("|".join([r" (?:\s|\Z)", *map(re.escape, special)]))
+        # Ids of pieces that follow a space, and of those that follow something else.
+        self.spaced: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
+        self.room = BYTES_KEPT
+
+    def ask(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def ask_each(self, pieces: list[str]) -> list[bytes]:
+        if not pieces:
+            return []
+        ids = self.ask(self.divider.join(pieces))
+        ends = 4 * np.flatnonzero(ids == self.divider_id)
+        found = ids.tobytes()
+        return [found[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(found)], strict=True)]
+
+    def learn(self, following: Iterable[str], first: set[str]) -> tuple[set[str], set[str]]:
+        """Find the ids of new pieces that follow a space or begin a text; return the new keys of both stores."""
+        new = set(following).difference(self.spaced)
+        cuts = {piece: CUT.split(piece) for piece in new if not piece.isalpha()}
+        heads = list(new.difference(cuts).union(c[0] for c in cuts.values()).difference(self.spaced))
+        rest = list(first.union(part for c in cuts.values() for part in c[1:]).difference(self.bare))
+        found = self.ask_each([*(f" {head}" for head in heads), *rest])
+        self.spaced.update(zip(heads, found))
+        self.bare.update(zip(rest, found[len(heads) :]))
+        for piece, (head, *parts) in cuts.items():
+            if parts:
+                self.spaced[piece] = self.spaced[head] + b"".join([self.bare[part] for part in parts])
+        return new.union(heads), set(rest)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of every text, as little-endian unsigned 32-bit numbers."""
+        split = [None if self.whole.search(text) else text.split(" ") for text in texts]
+        words = [pieces for pieces in split if pieces]
+        new = self.learn(chain.from_iterable(pieces[1:] for pieces in words), {pieces[0] for pieces in words})
+        found = [
+            np.frombuffer(self.bare[pieces[0]] + b"".join([self.spaced[p] for p in pieces[1:]]), "<u4") if pieces else self.ask(text)
+            for text, pieces in zip(texts, split)
+        ]
+        self._keep(new)
         return found
 
+    def _keep(self, new: tuple[set[str], set[str]]) -> None:
+        """Remember the new pieces while there is room; the frequent ones come early."""
+        for store, keys in zip((self.spaced, self.bare), new):
+            size = sum(BYTES_PER_ENTRY + len(key) + len(store[key]) for key in keys)
+            if size <= self.room:
+                self.room -= size
+            else:
+                for key in keys:
+                    del store[key]
+
 
 @lru_cache(maxsize=2)  # a worker keeps what it has learned from one task to the next
 def encoder(content: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function from whole texts to their token ids, without special tokens.
-
-    Gives what the library gives for each text.  It asks the library once for
-    each distinct word and remembers the answer.  These tokenizers never join
-    what a space separates, except within a run of white space; a text with such
-    a run, or with the name of a special token, is encoded whole.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(content)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def ask(text: str) -> bytes:
-        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-
-    def after_space(piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise KeyError(piece)
-        head, *rest = CUT.split(piece)
-        return pieces[head] + b"".join([parts[part] for part in rest]) if rest else ask(f" {piece}")
-
-    pieces, parts = Remembered(after_space), Remembered(ask)
-
-    def encode(text: str) -> np.ndarray:
-        if any(name in text for name in special):
-            return np.frombuffer(ask(text), "<u4")
-        first, *others = text.split(" ")
-        try:
-            ids = ask(first) + b"".join(map(pieces.__getitem__, others))
-        except KeyError:  # white space runs through a space
-            ids = ask(text)
-        return np.frombuffer(ids, "<u4")
-
-    return lambda texts: [encode(text) for text in texts]
+    """A function from whole texts to their token ids."""
+    return Encoder(content)
