@@ -23,6 +23,7 @@ from .operators import leads as ld
 from .operators import loan_base as lb
 from .operators import models as mdl
 from .operators import platform as pf
+from .operators import portfolio as pfl
 from .operators import quality as qa
 from .operators import receivables as rcv
 from .operators import retention as ret
@@ -242,6 +243,23 @@ def latest_snapshot_rows(spark, source_dir):
     return snp.latest_versions(_tables(spark, source_dir).loan_snapshots)
 
 
+def loan_status_intervals(spark, source_dir):
+    """Each loan's status history as validity intervals, readable without the archive."""
+    return snp.loan_status_intervals(_tables(spark, source_dir).loan_snapshots)
+
+
+def outcome_conflicts(spark, source_dir):
+    """LP loans whose outcome differs between the application table and the archive."""
+    t = _tables(spark, source_dir)
+    return pfl.outcome_conflicts(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)
+
+
+def receivables_roll_forward(spark, source_dir):
+    """Opening balance, fundings, payments, charge-offs and closing balance per month and product."""
+    t = _tables(spark, source_dir)
+    return pfl.receivables_roll_forward(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)
+
+
 def snapshot_key_conflicts(spark, source_dir):
     return snp.snapshot_key_conflicts(_tables(spark, source_dir).loan_snapshots)
 
@@ -498,6 +516,28 @@ def payoff_timing_model(spark, source_dir):
     return mdl.payoff_timing_model(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)
 
 
+BACKTEST_ORIGIN = dt.date(2019, 2, 28)
+# Loans funded before this day are over 36 months old on the origin.
+OLD_LOANS_BEFORE = dt.date(2016, 2, 28)
+
+
+def payoff_timing_backtest(spark, source_dir):
+    """Payoffs and charge-offs forecast a year ago beside those that followed."""
+    return mdl.payoff_timing_backtest(_tables(spark, source_dir).applications, BACKTEST_ORIGIN)
+
+
+def payoff_timing_calibration(spark, source_dir):
+    """How often last year's forecasts of a stated chance came true, over both loan books."""
+    t = _tables(spark, source_dir)
+    both = t.applications.unionByName(t.long_term_applications)
+    return mdl.payoff_timing_calibration(both, BACKTEST_ORIGIN, OLD_LOANS_BEFORE)
+
+
+def charge_off_forecast(spark, source_dir):
+    """Expected lifetime charge-offs of each funding month and product."""
+    return mdl.charge_off_forecast(_tables(spark, source_dir).applications, DEFAULT_PARAMS.report_date)
+
+
 def borrower_loan_chains(spark, source_dir):
     configure(spark)
     shared_root(spark)  # the chains are checkpointed there

@@ -65,3 +65,19 @@ SELECT date,
 FROM latest WHERE date = last_day(date)
 GROUP BY 1, 2
 """
+
+# Numbers the rows of a loan and, apart from that, those of each status: their difference is constant in a run.
+LOAN_STATUS_INTERVALS_SQL = f"""
+WITH {LATEST_SNAPSHOT_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY date)
+            - row_number() OVER (PARTITION BY loan_id, loan_status_id, loan_sub_status_id, loan_status_text ORDER BY date) AS run
+  FROM latest),
+runs AS (
+  SELECT loan_id, min(date) AS valid_from, loan_status_id, loan_sub_status_id, loan_status_text,
+         max(date) AS last_seen, CAST(count(*) AS BIGINT) AS snapshots
+  FROM numbered GROUP BY loan_id, loan_status_id, loan_sub_status_id, loan_status_text, run)
+SELECT loan_id, valid_from, lead(valid_from) OVER (PARTITION BY loan_id ORDER BY valid_from) AS valid_to,
+       loan_status_id, loan_sub_status_id, loan_status_text, last_seen, snapshots
+FROM runs
+"""

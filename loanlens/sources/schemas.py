@@ -180,6 +180,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "installments": INSTALLMENTS,
 }
 
+# A separate lending book that only some analyses read.
+OTHER_BOOKS: dict[str, T.StructType] = {"long_term_applications": APPLICATIONS}
+
 # Columns each table promises are never NULL.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "applications": ("application_number", "applicant_transaction_datetime"),

@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import SCHEMAS
+from .schemas import OTHER_BOOKS, SCHEMAS
+
+READABLE = SCHEMAS | OTHER_BOOKS
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -20,7 +22,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spark.read.schema(READABLE[name]).parquet(table_path(source_dir, name))
 
 
 class Tables:
@@ -32,7 +34,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in SCHEMAS:
+        if name.startswith("_") or name not in READABLE:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source_dir, name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from loanlens import jobs
-from loanlens.operators.models import payoff_timing_model
+from loanlens.operators.models import charge_off_forecast, payoff_timing_backtest, payoff_timing_calibration, payoff_timing_model
 from loanlens.sources import Tables
 from rows import table
 
@@ -61,3 +61,70 @@ def test_forecast_of_old_and_repeated_loans(spark):
     ).collect()
     assert [(r.application_number, r.current_mob, r.predicted_outcome, r.predicted_month, r.probability)
             for r in found] == [(20, 41, "payoff", dt.date(2020, 11, 30), 1.0)]
+
+
+ORIGIN = dt.date(2019, 2, 28)
+
+
+def test_backtest_stays_close_to_what_followed(spark):
+    rows = jobs.payoff_timing_backtest(spark, os.path.join(data_root(), "sf0.1")).orderBy("month").collect()
+    assert len(rows) == 12 and rows[0].loans >= 2000
+    for before, now in zip([None, *rows], rows):
+        assert abs(now.forecast_paid_off - now.paid_off) <= 0.04 * now.loans, now
+        assert abs(now.forecast_charged_off - now.charged_off) <= 0.04 * now.loans, now
+        assert now.forecast_paid_off + now.forecast_charged_off <= now.loans + 1e-6
+        assert before is None or now.forecast_paid_off >= before.forecast_paid_off
+
+
+def test_calibrated_chances_come_true(spark):
+    rows = jobs.payoff_timing_calibration(spark, os.path.join(data_root(), "sf0.1")).collect()
+    assert all(abs(r.came_true / r.loans - r.forecast) <= 0.1 for r in rows if r.loans >= 500)
+    segments = {(r.month, r.product, r.age_group, r.outcome) for r in rows}
+    assert len(rows) == 10 * len(segments) and {r.age_group for r in rows} == {"over 36 months", "up to 36 months"}
+    assert sum(r.loans for r in rows) == sum(r.segment_loans for r in rows) / 10
+
+
+def test_later_outcomes_change_no_forecast(spark, odd_dir):
+    apps = Tables(spark, odd_dir).applications
+    later = {c: F.when(F.col(c) > F.lit(ORIGIN), F.lit(dt.date(2019, 3, 5))).otherwise(F.col(c))
+             for c in ("loan_paid_off_date", "loan_charge_off_date")}
+    changed = apps.withColumns(later).where(F.col("loan_funded_date") <= F.lit(ORIGIN))
+    columns = ("month", "loans", "forecast_paid_off", "forecast_charged_off")
+    found, again = ([tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+                     for r in payoff_timing_backtest(a, ORIGIN).select(*columns).orderBy("month").collect()] for a in (apps, changed))
+    assert found == again and len(found) == 12
+
+
+def test_forecast_of_a_loan_among_four_alike(spark):
+    """Of three loans of another year one paid off in its second month and one was lost in its third."""
+    def loan(number, funded, **more):
+        return {"application_number": number, "state_code": None, "loan_funded": 1, "loan_funded_date": funded,
+                "loan_actual_amount": 100, **more}
+
+    old = dt.date(2018, 1, 20)
+    rows = [loan(1, old, loan_paid_off_date=dt.date(2018, 2, 1)), loan(2, old, loan_charge_off_date=dt.date(2018, 3, 1)),
+            loan(3, old, loan_paid_off_date=dt.date(2019, 3, 9), loan_charge_off_date=dt.date(2019, 3, 9)),
+            loan(4, dt.date(2019, 2, 27), loan_paid_off_date=dt.date(2019, 4, 2))]
+    apps = table(spark, "applications", rows + rows[-1:])
+    found = payoff_timing_backtest(apps, ORIGIN, months=2).orderBy("month").collect()
+    assert [(r.loans, r.paid_off, r.charged_off) for r in found] == [(2, 0, 1), (2, 1, 1)]
+    # Loan 4 has seen its first month: a third pays off in the second, half of the rest is lost in the third.
+    assert [(round(r.forecast_paid_off, 6), round(r.forecast_charged_off, 6)) for r in found] == [(0.333333, 0), (0.333333, 0.333333)]
+    bands = payoff_timing_calibration(apps, ORIGIN, dt.date(2016, 2, 28), months=1).where("loans > 0").orderBy("outcome", "band").collect()
+    assert [(r.outcome, r.band, r.loans, r.came_true) for r in bands] == [
+        ("charged_off", 0, 2, 1), ("paid_off", 0, 1, 0), ("paid_off", 3, 1, 0)]
+
+
+def test_charge_offs_follow_older_funding_months(spark):
+    """January's loans lost 10 of 100 in their first month after funding and 30 in the second."""
+    def loan(number, funded, amount, lost=None):
+        return {"application_number": number, "state_code": "TX", "loan_funded": 1, "loan_funded_date": funded,
+                "loan_actual_amount": amount, "loan_charge_off_date": lost}
+
+    rows = [loan(1, dt.date(2019, 12, 5), 60), loan(2, dt.date(2019, 12, 9), 10, dt.date(2020, 1, 31)),
+            loan(3, dt.date(2019, 12, 30), 30, dt.date(2020, 2, 1)), loan(4, dt.date(2020, 1, 31), 100),
+            loan(5, dt.date(2020, 2, 1), None), loan(6, dt.date(2020, 2, 2), 50), loan(7, dt.date(2020, 3, 1), 999)]
+    found = charge_off_forecast(table(spark, "applications", rows + rows[:2]), dt.date(2020, 2, 29)).orderBy("funding_month").collect()
+    assert [(r.age, float(r.funded_amount), float(r.charged_off_amount)) for r in found] == [(2, 100, 40), (1, 100, 0), (0, 50, 0)]
+    # One month after funding 10 of 200 were lost, two months after it 30 of 100.
+    assert [round(r.forecast_amount, 6) for r in found] == [40, 30, 50 * (0.05 + 0.3)]
