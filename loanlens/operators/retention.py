@@ -173,13 +173,26 @@ def _node(lms, num):
     return F.concat(F.coalesce(lms, F.lit("\u0000")), F.lit("|"), num.cast("string"))
 
 
+def _between_cycles(edges: DataFrame) -> DataFrame:
+    """Loans (``node``) on a cycle or between two: what is left when chains are worn away from both ends."""
+    left = edges.checkpoint()
+    while True:
+        onward, reached = left.select(F.col("src").alias("dst")).distinct(), left.select(F.col("dst").alias("src")).distinct()
+        kept = left.join(onward, "dst", "left_semi").join(reached, "src", "left_semi").select("src", "dst").checkpoint()
+        if kept.count() == left.count():
+            return kept.select(F.col("src").alias("node")).distinct()
+        left = kept
+
+
 def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Each chain start with the number of loans it reaches and its longest simple path.
 
-    Walks advance one link per round as a join of the frontier with the
-    link table; a walk stops where its next loan is already on its path.
-    The frontier is checkpointed every few rounds to cut lineage.  Rounds
-    continue until no walk can advance, so no chain is truncated.
+    Walks advance one link per round as a join of the frontier with the link
+    table.  A walk only remembers loans that it could meet again, those on
+    cycles; all walks from one start that stand at the same loan with the same
+    memory are one row.  Branches that meet again therefore do not multiply, and
+    paths are told apart inside cycles only.  Rounds continue until no walk can
+    advance, so no chain is truncated.
     """
     edges = (
         links.where(F.col("retention_loan_num").isNotNull())
@@ -189,15 +202,17 @@ def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFra
     )
     loans = links.select("lms", "loan_num", _node(F.col("lms"), F.col("loan_num")).alias("node")).distinct()
     starts = loans.join(edges.select(F.col("dst").alias("node")).distinct(), "node", "left_anti")
-    frontier = starts.select(F.col("node").alias("start"), F.col("node").alias("at"),
-                             F.array(F.col("node")).alias("path"), F.lit(0).alias("depth"))
+    again = _between_cycles(edges).select(F.col("node").alias("dst"), F.lit(True).alias("again"))
+    steps = edges.join(again, "dst", "left").checkpoint()
+    nothing = F.array().cast("array<string>")
+    frontier = starts.select(F.col("node").alias("start"), F.col("node").alias("at"), nothing.alias("met"), F.lit(0).alias("depth"))
     visits = frontier.select("start", "at", "depth")
     rounds = 0
     while True:
-        step = frontier.join(edges, frontier["at"] == edges["src"]).where(
-            ~F.array_contains(F.col("path"), F.col("dst"))
-        ).select("start", F.col("dst").alias("at"), F.array_append("path", F.col("dst")).alias("path"),
-                 (F.col("depth") + 1).alias("depth"))
+        met = F.when(F.col("again"), F.array_sort(F.array_append("met", F.col("dst")))).otherwise(F.col("met"))
+        step = frontier.join(steps, frontier["at"] == steps["src"]).where(~F.array_contains(F.col("met"), F.col("dst"))).select(
+            "start", F.col("dst").alias("at"), met.alias("met"), (F.col("depth") + 1).alias("depth")
+        ).distinct()
         rounds += 1
         if rounds % checkpoint_every == 0:
             step = step.checkpoint(eager=True)

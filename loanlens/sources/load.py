@@ -7,16 +7,12 @@ column are written to a quarantine table and not counted as read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyarrow import parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from .schemas import REQUIRED, SCHEMAS
 from .tables import table_path
@@ -45,35 +41,31 @@ def compatible(found: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+# Files whose columns are looked at side by side.
+FILES_AT_ONCE = 32
+
+
 def check_schema(spark: SparkSession, source_dir: str, name: str) -> None:
     """Fail with the table named when one of its files misses or mistypes a declared column.
 
-    The files' footers are read by the executors, each file's by one task row.
+    Spark reads each file's footer, so the table may lie on any file system
+    that Spark can read.
     """
-    files = spark.read.parquet(table_path(source_dir, name)).inputFiles()
-    declared = SCHEMAS[name]
-
-    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [p for path in batch.column(0).to_pylist() if (p := _file_problem(path, declared))]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["problem"])
-
-    listed = spark.createDataFrame([(f,) for f in files], "path string")
-    found = listed.repartition(min(len(files), 1000)).mapInArrow(problems, "problem string").agg(F.min("problem")).first()
-    if found[0]:
-        raise SourceSchemaError(f"table {name}: {found[0]}")
+    files = [unquote(path) for path in spark.read.parquet(table_path(source_dir, name)).inputFiles()]
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        found = pool.map(lambda path: _file_problem(path, spark.read.parquet(path).schema, SCHEMAS[name]), files)
+        if problem := next(filter(None, found), None):
+            raise SourceSchemaError(f"table {name}: {problem}")
 
 
-def _file_problem(path: str, declared: T.StructType) -> str | None:
-    """What is wrong with the columns of one Parquet file, by its footer."""
-    store, name = fs.FileSystem.from_uri(path)
-    with store.open_input_file(unquote(name)) as file:
-        found = {f.name: f.dataType for f in from_arrow_schema(pq.read_schema(file), prefer_timestamp_ntz=True).fields}
+def _file_problem(path: str, found: T.StructType, declared: T.StructType) -> str | None:
+    """What is wrong with the columns of one Parquet file."""
+    types = {f.name: f.dataType for f in found.fields}
     for field in declared.fields:
-        if field.name not in found:
+        if field.name not in types:
             return f"column {field.name} is missing in {path}"
-        if not compatible(found[field.name], field.dataType):
-            return (f"column {field.name} is {found[field.name].simpleString()} in {path}, "
+        if not compatible(types[field.name], field.dataType):
+            return (f"column {field.name} is {types[field.name].simpleString()} in {path}, "
                     f"declared {field.dataType.simpleString()}")
     return None
 

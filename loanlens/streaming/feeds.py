@@ -7,21 +7,25 @@ job on the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..config import LOC, RunParams
 from ..frames import conform
 from ..functions import segments as seg
+from ..functions.dates import month_end
 from ..functions.numeric import cents, from_units
 from ..functions.versions import current_at
 from ..operators.draws import draw_events
-from ..operators.leads import lead_funnel_monthly
+from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
 from ..sources import Tables
-from ..sources.published import publish, read_published
+from ..sources.published import child_names, current_folder, publish, read_published
 from ..sources.schemas import DRAWS, LEAD_APPLICATIONS, LEADS
-from .tables import latest, read_batches, stream_source, write_batches
+from .tables import finished_batches, latest, read_batches, stream_source, write_batches
 
 FILES_PER_BATCH = 200
 
@@ -80,6 +84,10 @@ def streamed_draw_events(spark: SparkSession, source_dir: str, target: str, para
 
 # -------------------------------------------------------------------- leads
 
+# What collected leads are sorted by.
+LEAD_MONTH = "_created_month"
+LEADS_BY_MONTH = StructType([*LEADS.fields, StructField(LEAD_MONTH, DateType())])
+
 LEAD_HISTORY_COLUMNS = (
     "lead_id bigint, asserted_from timestamp_ntz, lead_status string, purchase_decision string, "
     "asserted_to timestamp_ntz, is_current boolean"
@@ -107,24 +115,49 @@ def lead_history(spark: SparkSession, target: str) -> DataFrame:
     return conform(_latest_leads(read_batches(spark, target, LEAD_HISTORY_COLUMNS)), LEAD_HISTORY_COLUMNS)
 
 
+def _by_month(leads: DataFrame) -> DataFrame:
+    return leads.withColumn(LEAD_MONTH, month_end("lead_created_at")).sortWithinPartitions(LEAD_MONTH)
+
+
 def stream_lead_funnel(
     spark: SparkSession, source_dir: str, work: str, params: RunParams, max_files: int = FILES_PER_BATCH
-) -> None:
-    """Keep the monthly lead funnel current while leads and links stream in.
+) -> list[dt.date]:
+    """Keep the monthly lead funnel current while leads and links stream in; return the months renewed.
 
-    Both streams collect their rows, repeats kept.  The funnel of all months is
-    then published in one step, so readers never see it half renewed.
+    Both streams collect their rows, repeats kept, leads in order of their
+    creation month, so that others are passed over when reading.  Only months with new leads, or with leads that have new links, are
+    computed again; each is replaced in one step.  The batches counted so far are
+    noted last, so a run that stops before repeats the same months.
     """
-    for name in ("leads", "lead_applications"):
+    streams = ("leads", "lead_applications")
+    for name in streams:
         rows = stream_source(spark, source_dir, name, max_files)
-        write_batches(rows, f"{work}/{name}", f"{work}/checkpoints/{name}")
-    leads = read_batches(spark, f"{work}/leads", LEADS)
+        write_batches(rows, f"{work}/{name}", f"{work}/checkpoints/{name}", _by_month if name == "leads" else lambda batch: batch)
+    leads = read_batches(spark, f"{work}/leads", LEADS_BY_MONTH)
     links = read_batches(spark, f"{work}/lead_applications", LEAD_APPLICATIONS)
-    publish(lead_funnel_monthly(leads, links, Tables(spark, source_dir).applications, params), f"{work}/funnel")
+
+    counted = f"{work}/counted"
+    known = {r.stream: r.batches for r in read_published(spark, counted).collect()} if current_folder(spark, counted) else {}
+    batches = {name: finished_batches(spark, f"{work}/{name}") for name in streams}
+    new = {name: [b for b in held if b not in known.get(name, [])] for name, held in batches.items()}
+    new_leads = read_batches(spark, f"{work}/leads", LEADS_BY_MONTH, new["leads"])
+    new_links = read_batches(spark, f"{work}/lead_applications", LEAD_APPLICATIONS, new["lead_applications"])
+    linked = leads.join(new_links.select("lead_id").distinct(), "lead_id", "left_semi")
+    touched = new_leads.select(LEAD_MONTH).unionByName(linked.select(LEAD_MONTH)).distinct()
+    months = sorted(r[0] for r in touched.where(F.col(LEAD_MONTH).isNotNull()).collect())
+    if months:
+        own = leads.where(F.col(LEAD_MONTH).isin(months)).drop(LEAD_MONTH)
+        funnel = lead_funnel_monthly(own, links, Tables(spark, source_dir).applications, params)
+        found = {r.lead_created_month: r for r in funnel.collect()}  # one row per month
+        for renewed in months:
+            rows = [found[renewed]] if renewed in found else []
+            publish(spark.createDataFrame(rows, FUNNEL_COLUMNS).coalesce(1), f"{work}/funnel/{renewed.isoformat()}")
+    if any(new.values()):
+        publish(spark.createDataFrame(list(batches.items()), "stream string, batches array<string>").coalesce(1), counted)
+    return months
 
 
 def streamed_lead_funnel(spark: SparkSession, work: str) -> DataFrame:
-    return conform(
-        read_published(spark, f"{work}/funnel"),
-        "lead_created_month date, valid_looks bigint, purchased bigint, funded_count bigint, loans_due bigint",
-    )
+    folders = [current_folder(spark, f"{work}/funnel/{m}") for m in child_names(spark, f"{work}/funnel")]
+    rows = spark.read.schema(FUNNEL_COLUMNS).parquet(*filter(None, folders)) if any(folders) else spark.createDataFrame([], FUNNEL_COLUMNS)
+    return conform(rows, FUNNEL_COLUMNS)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.published import child_names, path_exists
 from ..sources.schemas import SCHEMAS
@@ -50,7 +51,7 @@ def write_batches(
     query.start().awaitTermination()
 
 
-def _finished(spark: SparkSession, target: str) -> list[str]:
+def finished_batches(spark: SparkSession, target: str) -> list[str]:
     """Folders that hold each batch once: the last compacted one and the batches after it."""
     names = [n for n in child_names(spark, target) if path_exists(spark, f"{target}/{n}/{FINISHED}")]
     compacted = max((n for n in names if n.startswith(COMPACTED)), default=None)
@@ -59,15 +60,15 @@ def _finished(spark: SparkSession, target: str) -> list[str]:
     return [*([compacted] if compacted else []), *batches]
 
 
-def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The rows of all finished batches."""
-    folders = [f"{target}/{n}" for n in _finished(spark, target)]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, target: str, schema: str | StructType, names: list[str] | None = None) -> DataFrame:
+    """The rows of the named batches, or of all finished ones."""
+    names = finished_batches(spark, target) if names is None else names
+    return spark.read.schema(schema).parquet(*(f"{target}/{n}" for n in names)) if names else spark.createDataFrame([], schema)
 
 
 def compact(spark: SparkSession, target: str, schema: str, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Put the combined rows of all finished batches into one folder, which replaces theirs when it is finished."""
-    names = _finished(spark, target)
+    names = finished_batches(spark, target)
     if len(names) > 1:
         last = names[-1].removeprefix(BATCH)
         combine(read_batches(spark, target, schema)).write.mode("overwrite").parquet(f"{target}/{COMPACTED}{last}")

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from loanlens.operators.portfolio import outcome_conflicts, receivables_roll_forward
+from loanlens.operators.retention import borrower_loan_chains
 from loanlens.operators.snapshots import loan_status_intervals
 from rows import table
 
@@ -54,3 +55,16 @@ def test_balances_carry_forward_and_add_up(spark):
     conflicts = outcome_conflicts(*frames, REPORT_DATE).orderBy("loan_num").collect()
     assert [(r.loan_num, r.recorded_outcome, r.archive_outcome) for r in conflicts] == [
         (2, "charged_off", "missing"), (3, "charged_off", "missing")]
+
+
+def test_branches_that_meet_again_do_not_multiply(spark):
+    """Thirty steps with two loans each, every one linked to both of the next: a billion paths, 61 loans."""
+    def link(a, b):
+        return {"lms": "LP", "loan_num": a, "retention_lms": "LP", "retention_loan_num": b}
+
+    rows = [link(1, 2), link(1, 3)]
+    rows += [link(2 * k + a, 2 * k + 2 + b) for k in range(1, 30) for a in (0, 1) for b in (0, 1)]
+    # Another borrower's loans run in circles: 100, then 101 to 103, each linked to the other two.
+    rows += [link(100, 101)] + [link(a, b) for a in (101, 102, 103) for b in (101, 102, 103) if a != b]
+    found = borrower_loan_chains(table(spark, "retention_links", rows)).orderBy("loan_num").collect()
+    assert [(r.loan_num, r.chain_loans, r.depth) for r in found] == [(1, 61, 30), (100, 4, 3)]

@@ -91,3 +91,10 @@ def test_mistyped_column_fails_with_table_name(spark, small_dir):
                       lambda t: t.set_column(1, "annualpercentrate", pa.array([str(x) for x in t.column(1)])))
     with pytest.raises(SourceSchemaError, match="legacy_loans"):
         check_schema(spark, work, "legacy_loans")
+
+
+def test_sources_on_another_file_system(spark, odd_dir):
+    """A mounted address that only Hadoop's file systems understand."""
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lending.link./raw", f"file://{odd_dir}")
+    con = oracle.duckdb_connection(odd_dir)
+    assert oracle.diff(jobs.load_sources(spark, "viewfs://lending/raw"), con, publish_sql.LOAD_SOURCES_SQL) is None

@@ -158,3 +158,32 @@ def test_compacted_batches_read_the_same(spark):
     spark.createDataFrame([(1, 10)], "id int, n int").write.parquet(f"{target}/batch-{3:010d}")
     after = sorted(total(read_batches(spark, target, "id int, n int")).collect())
     assert before == [(1, 3), (2, 3)] and after == [(1, 13), (2, 3)]
+
+
+def test_only_touched_months_of_the_lead_funnel_are_renewed(spark, small_dir, monkeypatch):
+    """Leads arrive in two files; a stop after the second is collected loses nothing."""
+    import datetime as dt
+    import os
+    import shutil
+
+    from loanlens.config import DEFAULT_PARAMS
+    from loanlens.streaming import feeds
+
+    source, work = tempfile.mkdtemp(prefix="loanlens-leads-"), tempfile.mkdtemp(prefix="loanlens-funnel-")
+    for name in ("applications", "lead_applications"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), source)
+    leads, late = spark.read.parquet(os.path.join(small_dir, "leads.parquet")), "CAST(lead_created_at AS DATE) BETWEEN '2019-06-01' AND '2019-06-30'"
+    target = os.path.join(source, "leads.parquet")
+    leads.where(f"NOT coalesce({late}, false)").coalesce(1).write.parquet(target)
+    first = feeds.stream_lead_funnel(spark, source, work, DEFAULT_PARAMS)
+    assert len(first) > 12 and dt.date(2019, 6, 30) not in first
+    assert feeds.stream_lead_funnel(spark, source, work, DEFAULT_PARAMS) == []
+
+    leads.where(late).coalesce(1).write.mode("append").parquet(target)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(feeds, "publish", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            feeds.stream_lead_funnel(spark, source, work, DEFAULT_PARAMS)
+    assert feeds.stream_lead_funnel(spark, source, work, DEFAULT_PARAMS) == [dt.date(2019, 6, 30)]
+    con = oracle.duckdb_connection(small_dir)
+    assert oracle.diff(feeds.streamed_lead_funnel(spark, work), con, streams_sql.STREAM_LEAD_FUNNEL_SQL) is None
