@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import zip_longest
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,8 +41,10 @@ IMPLIED_END = {
 CELLS = {"td", "th"}
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-# A table with a longer or a many-lined cell only arranges the page; its cells are set below each other.
+# Longer lines of a cell go on below, inside its column; the last column has room for any line.
 WIDEST_CELL = 80
+# HTML's own limit on the columns that a cell can take.
+MOST_COLUMNS = 1000
 
 
 @dataclass
@@ -159,12 +162,48 @@ class Canvas:
         return "\n".join(line.rstrip() for line in self.lines).strip("\n")
 
 
-def table_lines(rows: list[list[str]]) -> str:
-    """Cells in columns, two blanks apart; a table that only arranges the page has a cell a line."""
-    if any("\n" in cell or len(cell) > WIDEST_CELL for row in rows for cell in row):
-        return "\n".join(cell for row in rows for cell in row if cell)
-    widths = [max(map(len, column)) for column in zip_longest(*rows, fillvalue="")]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows if any(row))
+def _number(item: Element, name: str, otherwise: int) -> int:
+    """A whole number given as an attribute."""
+    given = (item.attributes.get(name) or "").strip()
+    return int(given) if re.fullmatch(r"-?[0-9]{1,9}", given) else otherwise
+
+
+class Table:
+    """Cells in a grid, with room left where a cell takes several rows or columns."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = [[]]
+        self.taken: dict[int, int] = {}  # per column the last row that a cell from above reaches into
+        self.holds_table = False
+
+    def add(self, text: str, item: Element) -> None:
+        row, now = self.rows[-1], len(self.rows) - 1
+        while self.taken.get(len(row), -1) >= now:
+            row.append("")
+        columns = min(max(1, _number(item, "colspan", 1)), MOST_COLUMNS)
+        tall = _number(item, "rowspan", 1)
+        if tall != 1:
+            last = now + tall - 1 if tall > 0 else 1 << 40  # zero reaches down to the end
+            self.taken |= dict.fromkeys(range(len(row), len(row) + columns), last)
+        row.extend([text, *[""] * (columns - 1)])
+
+    def text(self) -> str:
+        """Columns two blanks apart; a table around other tables only arranges them, one cell below the other."""
+        if self.holds_table:
+            return "\n".join(cell for row in self.rows for cell in row if cell)
+        rows, last = [row for row in self.rows if any(row)], max(map(len, self.rows)) - 1
+        cells = [[_lines(cell, wrapped=column < last) for column, cell in enumerate(row)] for row in rows]
+        widths = [max(len(line) for cell in column for line in cell) for column in zip_longest(*cells, fillvalue=[""])]
+        lines = (line for row in cells for line in zip_longest(*row, fillvalue=""))
+        widths[last:] = [0]  # nothing follows the last column
+        return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
+
+
+def _lines(cell: str, wrapped: bool) -> list[str]:
+    lines = cell.split("\n")
+    if not wrapped or all(len(line) <= WIDEST_CELL for line in lines):
+        return lines
+    return [part for line in lines for part in wrap(line, WIDEST_CELL, break_long_words=False, break_on_hyphens=False) or [""]]
 
 
 def _steps(root: Element) -> Iterator[tuple[str, Element | str]]:
@@ -186,7 +225,8 @@ def render(html: str) -> str:
 
     Blocks begin on new lines and paragraphs, lists and tables stand apart by
     an empty line; list items have bullets or numbers and are indented by
-    depth; table cells are aligned.  Text in ``pre`` keeps its white space.
+    depth; table cells are aligned, whatever their length and the rows and
+    columns they take.  Text in ``pre`` keeps its white space.
     """
     builder = TreeBuilder()
     # A marked section is no HTML; browsers take it for a comment.
@@ -203,10 +243,7 @@ def render(html: str) -> str:
             if start:
                 canvases.append(Canvas())
             else:
-                cell = canvases.pop().text()
-                span = item.attributes.get("colspan") or "1"
-                empty = min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0
-                tables[-1][-1].extend([cell, *[""] * empty])
+                tables[-1].add(canvases.pop().text(), item)
             continue
         if tag == "br":
             if start:
@@ -216,22 +253,25 @@ def render(html: str) -> str:
             canvas.end_block(tag in SPACED and not (tag in ("ul", "ol") and len(lists) > (not start)))
         if tag == "table":
             if start:
-                tables.append([[]])
+                tables.append(Table())
             else:
-                canvas.write_lines(table_lines(tables.pop()))
+                canvas.write_lines(tables.pop().text())
                 canvas.end_block(True)
+                if tables:
+                    tables[-1].holds_table = True
         elif tag == "tr" and tables and start:
-            tables[-1].append([])
+            tables[-1].rows.append([])
         elif tag in ("ul", "ol"):
             if start:
-                lists.append(0 if tag == "ol" else None)
+                lists.append(_number(item, "start", 1) if tag == "ol" else None)
             else:
                 lists.pop()
         elif tag == "li" and start:
-            number = None
+            mark = "-"
             if lists and lists[-1] is not None:
-                lists[-1] = number = lists[-1] + 1
-            canvas.write_lines("  " * max(0, min(len(lists), 20) - 1) + (f"{number}. " if number else "- "))
+                number = _number(item, "value", lists[-1])
+                lists[-1], mark = number + 1, f"{number}."
+            canvas.write_lines("  " * max(0, len(lists) - 1) + f"{mark} ")
         elif tag == "pre":
             kept += 1 if start else -1
     return canvases[0].text()

@@ -17,6 +17,7 @@ BUCKETS = 1 << 13
 DIMENSIONS = 16
 SUBWORD_LENGTHS = (2, 3, 4)
 
+# Letters, and a few signs such as fractions and raised digits that the pattern takes for them.
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are not letters become spaces; the bytes of other scripts stay.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -49,11 +50,11 @@ class LanguageModel:
     temperature: float = 1.0
 
     def scores(self, text: str) -> np.ndarray:
-        return self.embeddings[subwords(text)].mean(axis=0) @ self.weights + self.bias
+        return shares(text) @ self.embeddings @ self.weights + self.bias
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its calibrated probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not any(found[0].isalpha() for found in LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         chances = softmax(self.scores(text) / self.temperature)
         best = int(np.argmax(chances))

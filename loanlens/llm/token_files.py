@@ -9,6 +9,7 @@ lists the documents of the part with their lengths.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,11 +25,16 @@ from .tokens import encoder, largest_id
 SEQUENCES_PER_BATCH = 1024
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URI, and the path on it; Hadoop's names for S3 are known too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 class TokenFile:
     """One part: its sequences by number, its documents in order."""
 
     def __init__(self, path: str) -> None:
-        store, root = fs.FileSystem.from_uri(path)
+        store, root = file_system(path)
         if isinstance(store, fs.LocalFileSystem):
             store = fs.LocalFileSystem(use_mmap=True)
         self.batches = ipc.open_file(store.open_input_file(f"{root}.arrow"))
@@ -86,7 +92,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         name, block = f"part-{uuid.uuid4().hex}", length * SEQUENCES_PER_BATCH
         held, total, doc_ids, lengths = np.empty(0, kind.to_pandas_dtype()), 0, [], []

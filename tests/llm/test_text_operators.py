@@ -6,12 +6,13 @@ All texts, insults, addresses and card numbers here are made up for the tests.
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from conftest import data_root
-from loanlens.llm import language, queries, quality, toxicity
+from loanlens.llm import jobs, language, quality, toxicity
 from loanlens.llm.decontaminate import Benchmark, MultiIndex, contaminated, similarity, words_of
 from loanlens.llm.html_text import extract_text, render
 from loanlens.llm.personal_data import EXACT, anchors, find_personal_data, find_spans, luhn
@@ -32,14 +33,14 @@ def _labelled(found, spark, tables, name):
 
 
 def test_quality_on_held_out_documents(spark, tables):
-    truth, score, predicted = _labelled(queries.score_quality(spark, tables), spark, tables, "quality")
+    truth, score, predicted = _labelled(jobs.score_quality(spark, tables), spark, tables, "quality")
     assert ((score >= 0) & (score <= 1)).all()
     assert predicted[truth == 1].mean() > 0.98
     assert predicted[truth == 0].mean() < 0.1
 
 
 def test_toxicity_on_held_out_documents(spark, tables):
-    truth, score, predicted = _labelled(queries.score_toxicity(spark, tables), spark, tables, "toxic")
+    truth, score, predicted = _labelled(jobs.score_toxicity(spark, tables), spark, tables, "toxic")
     assert ((score >= 0) & (score <= 1)).all()
     assert predicted[truth == 1].mean() > 0.8
     assert predicted[truth == 0].mean() < 0.02
@@ -47,14 +48,14 @@ def test_toxicity_on_held_out_documents(spark, tables):
 
 def test_language_on_held_out_documents(spark, tables):
     truth = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "lang")
-    found = queries.predict_language(spark, tables).where("held_out").join(truth, "doc_id").toPandas()
+    found = jobs.predict_language(spark, tables).where("held_out").join(truth, "doc_id").toPandas()
     assert (found.lang == found.lang_pred).mean() > 0.98
     assert found.accepted.mean() > 0.99
 
 
 def test_rare_languages_are_learned(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "'x' AS text", "IF(id % 4000 = 7, 'rare', 'common') AS lang")
-    assert "rare" in queries.language_model(rows).languages
+    assert "rare" in jobs.language_model(rows).languages
     labels = rows.selectExpr("doc_id", "lang AS label")
     _, drawn = labelled_texts(rows, labels, size=60, longest=9, evenly=True)
     assert len(drawn) == 60 and (drawn == "rare").sum() == 5
@@ -256,3 +257,49 @@ def test_odd_pages(spark):
     found = {r.page_id: r.text for r in extract_text(rows.selectExpr("*", "'old' AS text")).collect()}
     assert found[0] == found[1] == "" and found[4] == "deep" and found[5] == "kept"
     assert found[6] == "x" and found[7] == "cell"
+
+
+def columns_of(text: str, *values: str) -> list[int]:
+    """At which column of its line each value begins."""
+    return [next(line.index(value) for line in text.split("\n") if value in line) for value in values]
+
+
+def test_table_values_stay_in_their_columns():
+    long = " ".join(f"word{k}" for k in range(70))
+    rows = [("Name", "Note", "Sum"), ("Ann", long, "$1"), ("Bo", "two<br>lines", "$2"), ("<p>Cy</p><p>Lee</p>", "", "$3")]
+    cells = "".join(f"<tr>{''.join(f'<td>{c}</td>' for c in row)}</tr>" for row in rows)
+    text = render(f"<table>{cells}</table>")
+    assert len(set(columns_of(text, "Sum", "$1", "$2", "$3"))) == 1
+    assert columns_of(text, "Note", "word0", "two", "lines") == [columns_of(text, "Note")[0]] * 4
+    assert [w for w in text.split() if w.startswith("word")] == long.split()
+    last = render(f"<table><tr><td>a<td>{long}<tr><td>b<td>c</table>")
+    assert last == f"a  {long}\nb  c"
+
+
+def test_cells_over_several_rows_and_columns():
+    text = render("""<table><tr><th rowspan=2>Year<th colspan=2>Loans<th>End<tr><td>new<td>old<td>e1
+        <tr><td>2019<td>5<td>6<td>e2<tr><td rowspan=0>2020<td colspan=x>7<td>8<td>e3<tr><td>9<td>10<td>e4</table>""")
+    assert text == "\n".join([
+        "Year  Loans       End", "      new    old  e1", "2019  5      6    e2", "2020  7      8    e3", "      9      10   e4"])
+    wide = render(f"<table><tr><td colspan=150>a<td>b<tr>{'<td>'.join([''] + ['c'] * 150)}<td>d</table>").split("\n")
+    assert wide[0].index("b") == wide[1].index("d")
+    assert render("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>") == "a  b\nc"
+
+
+def test_list_numbers_follow_the_page():
+    assert render("<ol start=5><li>a<li value=9>b<li>c</ol>") == "5. a\n9. b\n10. c"
+    deep = render("<ul><li>x" * 25 + "</ul>" * 25).split("\n")
+    assert deep[-1] == "  " * 24 + "- x"
+
+
+def test_signs_without_letters_have_no_language():
+    model = language.train(["the cat and the dog"] * 5 + ["le chat et le chien"] * 5, np.array(["en"] * 5 + ["fr"] * 5))
+    assert [model.predict(t)[0] for t in ("½ ² ①", "12 _ !", "")] == ["und"] * 3
+    assert model.predict("½ the dog")[0] == "en"
+
+
+def test_a_million_digits_take_little_time(spark):
+    rows = spark.createDataFrame([(1, "1" * 1_000_000 + " 10.0.0.7 a")], "doc_id bigint, text string")
+    begun = time.monotonic()
+    assert [r.exact_spans for r in find_personal_data(rows).collect()] == ["ip:1000001:1000009"]
+    assert time.monotonic() - begun < 60
