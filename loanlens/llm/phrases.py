@@ -341,10 +341,15 @@ def build_tries(phrases: DataFrame, codes: Codes, bits: int, longest: int) -> Da
             begins = np.flatnonzero(np.diff(row, prepend=-1))
             rows[own[row], np.arange(len(row)) - begins[row]] = shared.value.find(words.hashes)
         trie = Trie(rows, bits)
-        held["slot"], held["trie"] = pd.array(trie.slots, "Int64"), None
+        slots = trie.slots.tolist()
         del trie.slots
-        whole = {"part": [held["part"].iloc[0]], "lang": [None], "phrase": [None], "slot": [None]}
-        return pd.concat([held, pd.DataFrame({**whole, "trie": [pickle.dumps(trie)]})])
+        return pd.DataFrame({
+            "part": held["part"].iloc[0],
+            "lang": [*held["lang"], None],
+            "phrase": [*held["phrase"], None],
+            "slot": pd.array([*slots, None], "Int64"),
+            "trie": [*[None] * len(slots), pickle.dumps(trie)],
+        })
 
     schema = "part int, lang string, phrase string, slot bigint, trie binary"
     return written(phrases.groupBy("part").applyInPandas(build, schema), "tries")
