@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .config import CORE, DEFAULT_PARAMS, FPD_BUSINESS_DAY_SHIFT, LOC, PLUS, SNAPSHOT_REPORT_PARAMS, RunParams
 from .operators import applications as apl
 from .operators import calendar as cal
+from .operators import drift as drf
 from .operators import draws as drw
 from .operators import events as ev
 from .operators import leads as ld
@@ -35,9 +36,12 @@ from .plans import publish as pub
 from .plans import reconciliation as recon
 from .session import configure, run_folder, shared_root
 from .sources import Tables
+from .sources import copy as src_copy
 from .sources import load as src_load
+from .sources.schemas import SCHEMAS
 from .streaming import feeds as sfeed
 from .streaming import snapshots as ssnap
+from .streaming import upkeep
 
 
 def _tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -199,12 +203,17 @@ def retention_pairs(spark, source_dir):
     return ret.retention_pairs(t.applications, t.retention_links, DEFAULT_PARAMS)
 
 
-def retention_report_backfill(spark, source_dir, first=dt.date(2019, 2, 28), last=DEFAULT_PARAMS.report_date):
-    """The retention report of every month end from ``first`` to ``last``, each with its own payoff window."""
+def retention_report_backfill(spark, source_dir, root=None, first=dt.date(2019, 2, 28), last=DEFAULT_PARAMS.report_date):
+    """Publish the retention report of every month end from ``first`` to ``last``, each with its own payoff window.
+
+    Each date has its own folder under ``root`` (a run folder by default), as
+    ``publish_monthly_reports`` writes it; returns the rows of all dates there.
+    """
     t = _tables(spark, source_dir)
     ends = [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1)
             for m in range(first.year * 12 + first.month, last.year * 12 + last.month + 1)]
-    return ret.retention_reports(t.applications, t.retention_links, [DEFAULT_PARAMS.with_report_date(d) for d in ends])
+    reports = ret.retention_reports(t.applications, t.retention_links, [DEFAULT_PARAMS.with_report_date(d) for d in ends])
+    return pub.publish_by_date(reports, root or _run_dir(spark, "retention_reports"), "report_retention", ends)
 
 
 def cohort_rollup_all_products(spark, source_dir):
@@ -260,6 +269,13 @@ def receivables_roll_forward(spark, source_dir):
     return pfl.receivables_roll_forward(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)
 
 
+def loan_tape(spark, source_dir):
+    """Every open loan of all lending books with balance, arrears, rate and maturity."""
+    t = _tables(spark, source_dir)
+    return pfl.loan_tape(t.applications, t.long_term_applications, t.legacy_loans, t.snapshot_applications,
+                         t.loan_snapshots, DEFAULT_PARAMS.report_date)
+
+
 def snapshot_key_conflicts(spark, source_dir):
     return snp.snapshot_key_conflicts(_tables(spark, source_dir).loan_snapshots)
 
@@ -390,6 +406,7 @@ HISTORY_FIRST_REPORT_DATE = dt.date(2019, 1, 31)
 
 
 def report_reconciliation(spark, source_dir):
+    shared_root(spark)  # the cohorts are checkpointed there
     return recon.report_reconciliation(_tables(spark, source_dir), DEFAULT_PARAMS)
 
 
@@ -505,12 +522,36 @@ def load_sources(spark, source_dir, quarantine=None):
     return src_load.source_summary(spark, source_dir)
 
 
+def copy_sources(spark, source_dir, target=None):
+    """Copy all source tables to ``target`` (a run folder by default), comparing every row."""
+    configure(spark)
+    return src_copy.copy_sources(spark, source_dir, target or _run_dir(spark, "copy"))
+
+
+def snapshot_table_upkeep(spark, source_dir, appends=50):
+    """Load the archive in the order it was written, in many small appends, then merge its files by month."""
+    t = _tables(spark, source_dir)
+    table = upkeep.MonthlyTable(spark, _run_dir(spark, "status_table"), SCHEMAS["loan_snapshots"])
+    upkeep.append_in_order(table, t.loan_snapshots, "archived_at", appends)
+    return upkeep.maintain(table, reading_seconds=0)  # nobody else reads a new run folder
+
+
 # ------------------------------------------------------------------- models
 
 def fpd_risk_model(spark, source_dir):
     return mdl.fpd_risk_model(_tables(spark, source_dir).applications)
 
 
+# The default model learns from loans funded before this day.
+DRIFT_BASE_BEFORE = dt.date(2019, 7, 1)
+
+
+def application_drift(spark, source_dir):
+    """How far each month's funded loans have moved from those the default model learned from."""
+    apps = _tables(spark, source_dir).applications
+    return drf.application_drift(apps, DRIFT_BASE_BEFORE, DRIFT_BASE_BEFORE, DEFAULT_PARAMS.report_date)
+
+
 def payoff_timing_model(spark, source_dir):
     t = _tables(spark, source_dir)
     return mdl.payoff_timing_model(t.applications, t.loan_snapshots, DEFAULT_PARAMS.report_date)

@@ -1,6 +1,8 @@
 """Expected-result SQL (DuckDB dialect) for balances, outcomes and charge-off forecasts."""
 
 from ..functions.segments import product_of_state_sql
+from .applications_sql import APR_SQL, PRODUCT_SQL
+from .receivables_sql import AGING_BUCKET_SQL
 from .snapshots_sql import LATEST_SNAPSHOT_CTE
 
 SERVICED_LOANS_CTE = """loans AS (
@@ -75,3 +77,24 @@ SELECT c.product, funding_month, CAST(age AS INT), CAST(funded AS DECIMAL(38,2))
          (SELECT sum(rate) FROM rates r WHERE r.product IS NOT DISTINCT FROM c.product AND r.j > c.age), 0)
 FROM cohorts c
 """
+
+LOAN_TAPE_SQL = f"""
+WITH {LATEST_SNAPSHOT_CTE},
+newest AS (SELECT * FROM latest WHERE date <= DATE '2020-02-29' QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY date DESC) = 1),
+loans AS (
+  SELECT a.book, application_number, loan_num, {PRODUCT_SQL} AS product, loan_funded_date, loan_actual_amount,
+         CAST({APR_SQL} AS DECIMAL(9,4)) AS apr, loan_term_in_days,
+         least(loan_paid_off_date, loan_charge_off_date) AS ended
+  FROM (SELECT *, lms AS book FROM applications UNION ALL BY NAME SELECT *, 'long_term' AS book FROM long_term_applications) a
+  WHERE loan_funded = 1
+  UNION ALL
+  SELECT 'second', application_id, loan_id, 'Core', loan_funded_date, loan_actual_amount, loan_apr, loan_term_in_days, NULL
+  FROM snapshot_applications WHERE loan_funded = 1 AND loan_id > 0)
+SELECT DISTINCT book, application_number, loan_num, product, loan_funded_date, loan_actual_amount, apr,
+       loan_funded_date + loan_term_in_days, s.date, s.principal_balance, s.days_past_due, CAST({AGING_BUCKET_SQL} AS INTEGER)
+FROM loans LEFT JOIN newest s ON s.loan_id = loan_num AND book IN ('LP', 'second')
+WHERE loan_funded_date <= DATE '2020-02-29' AND (ended IS NULL OR ended > DATE '2020-02-29')
+  AND (book IS DISTINCT FROM 'second' OR coalesce(NOT (
+        (loan_status_id = 5 AND loan_sub_status_id = 36) IS TRUE OR (days_past_due >= 150 AND loan_status_id IN (4, 5)) IS TRUE
+        OR (principal_balance <= 0 AND loan_status_id = 5 AND loan_sub_status_id IN (26, 27)) IS TRUE), true))
+"""

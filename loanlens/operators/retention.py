@@ -76,6 +76,8 @@ def retention_reports(apps: DataFrame, links: DataFrame, runs: list[RunParams])
     Payoffs are counted once, by month; each run then takes the months of its
     own window from that small table.
     """
+    if len({run.payoffs_from for run in runs}) > 1:
+        raise ValueError("retention runs must count payoffs from the same day")
     widest = max(runs, key=lambda run: run.payoffs_to)
     counted = (
         retention_pair_rows(apps, links, widest)

@@ -1,19 +1,22 @@
 """Expected-result SQL (DuckDB dialect) for borrower retention."""
 
-RETENTION_PAIRS_CTE = """pairs AS (
-  SELECT a.lms, a.loan_num, a.loan_paid_off_date, a.loan_funded,
-         CAST(a.loan_paid_off_date - a.loan_funded_date AS INTEGER) AS paid_off_days,
-         CASE WHEN a.previous_customer IN ('1', '2') THEN 'Previous' ELSE 'New' END AS cust_type,
-         n.loan_num AS next_loan_num,
-         CAST(n.loan_funded_date - a.loan_paid_off_date AS INTEGER) AS retention_days,
-         CASE WHEN n.previous_customer IN ('1', '2') THEN 'Previous'
-              WHEN n.previous_customer IS NULL THEN NULL ELSE 'New' END AS next_cust_type
-  FROM applications a
-  JOIN retention_links r ON a.lms = r.lms AND a.loan_num = r.loan_num
-  LEFT JOIN applications n ON n.lms = r.retention_lms AND n.loan_num = r.retention_loan_num
-                          AND n.loan_funded = 1 AND n.refinance_loan_flag = 0
-  WHERE a.state_code NOT IN ('CA', 'OH', 'KS', 'TN')
-    AND a.loan_paid_off_date BETWEEN DATE '2018-12-01' AND DATE '2019-12-31'
+RETENTION_PAIRS_CTE = """returns AS (
+  FROM applications
+  SELECT lms AS retention_lms, loan_num AS retention_loan_num, loan_funded_date AS returned_on,
+         CASE WHEN previous_customer IN ('1', '2') THEN 'Previous' WHEN previous_customer IS NOT NULL THEN 'New' END AS next_cust_type,
+         true AS returned
+  WHERE loan_funded = 1 AND refinance_loan_flag = 0
+), pairs AS (
+  FROM (FROM applications WHERE loan_paid_off_date >= '2018-12-01' AND loan_paid_off_date < '2020-01-01'
+                            AND NOT list_contains(['CA', 'OH', 'KS', 'TN'], state_code))
+  JOIN retention_links USING (lms, loan_num)
+  LEFT JOIN returns USING (retention_lms, retention_loan_num)
+  SELECT lms, loan_num, loan_paid_off_date, loan_funded,
+         CAST(date_diff('day', loan_funded_date, loan_paid_off_date) AS INTEGER) AS paid_off_days,
+         if(previous_customer IN ('1', '2'), 'Previous', 'New') AS cust_type,
+         if(returned, retention_loan_num, NULL) AS next_loan_num,
+         CAST(date_diff('day', loan_paid_off_date, returned_on) AS INTEGER) AS retention_days,
+         next_cust_type
 )"""
 
 RETENTION_PAIRS_SQL = f"""

@@ -30,33 +30,38 @@ def vintage_curves(report: DataFrame) -> DataFrame:
     """Cumulative payoffs and charge-offs and principal per funding month and month on book.
 
     Windows are partitioned by funding month and hold one row per month on
-    book, so each window partition is bounded by the report's horizon.
+    book, so each is bounded by the report's horizon.  A row also stands for
+    the months since the row before it, in which nothing happened.
     """
-    funded = report.where(F.col("funding_month").isNotNull())
-    by_month = funded.groupBy("funding_month", "trans_month").agg(
+    known = F.col("trans_month").isNotNull()
+    by_month = report.where(F.col("funding_month").isNotNull()).groupBy("funding_month", "trans_month").agg(
         F.sum("total_loans").alias("_loans"),
         F.sum("total_amount_funded").alias("_funded"),
-        F.sum("total_paid_off").alias("_paid"),
-        F.sum("total_charge_off").alias("_charged"),
+        F.sum(F.when(known, F.col("total_paid_off"))).alias("_paid"),
+        F.sum(F.when(known, F.col("total_charge_off"))).alias("_charged"),
         F.sum("total_principal").alias("_principal"),
     )
-    early = F.col("trans_month") < 1
-    per_vintage = by_month.groupBy("funding_month").agg(
-        F.coalesce(F.sum("_loans"), F.lit(0)).alias("loans"),
-        F.coalesce(F.sum("_funded"), F.lit(0)).alias("funded_amount"),
-        F.greatest(F.max("trans_month"), F.lit(1)).alias("_horizon"),
-        F.coalesce(F.sum(F.when(early, F.col("_paid"))), F.lit(0)).alias("_paid_before"),
-        F.coalesce(F.sum(F.when(early, F.col("_charged"))), F.lit(0)).alias("_charged_before"),
-    )
-    grid = per_vintage.select("*", F.explode(F.sequence(F.lit(1), F.col("_horizon"))).alias("k"))
-    joined = grid.join(
-        by_month.withColumnRenamed("trans_month", "k"), ["funding_month", "k"], "left"
-    )
-    out = joined.select(
+    vintage = Window.partitionBy("funding_month")
+    in_order = vintage.orderBy(F.col("trans_month").asc_nulls_first())
+    rows = by_month.select(
+        "funding_month", "trans_month", "_principal",
+        F.coalesce(F.sum("_loans").over(vintage), F.lit(0)).alias("loans"),
+        F.coalesce(F.sum("_funded").over(vintage), F.lit(0)).alias("funded_amount"),
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("_paid", "_charged")],
+        _running_sum("_paid", ["funding_month"], "trans_month").alias("cum_paid_off"),
+        _running_sum("_charged", ["funding_month"], "trans_month").alias("cum_charge_off"),
+        F.greatest(F.lag("trans_month").over(in_order) + 1, F.lit(1)).alias("_from"),
+        F.when(F.lead(F.lit(1)).over(in_order).isNull(), F.greatest("trans_month", F.lit(1)))
+        .otherwise(F.col("trans_month")).alias("_to"),
+    )
+    months = F.when(F.col("_from") <= F.col("_to"), F.sequence("_from", "_to"))
+    grid = rows.select("*", F.explode(months).alias("k"))
+    quiet = F.col("k") < F.col("trans_month")
+    out = grid.select(
         "funding_month", "k", "loans", "funded_amount",
-        (F.col("_paid_before") + _running_sum("_paid", ["funding_month"], "k")).alias("cum_paid_off"),
-        (F.col("_charged_before") + _running_sum("_charged", ["funding_month"], "k")).alias("cum_charge_off"),
-        F.coalesce(F.col("_principal"), F.lit(0)).alias("principal"),
+        (F.col("cum_paid_off") - F.when(quiet, F.col("_paid")).otherwise(0)).alias("cum_paid_off"),
+        (F.col("cum_charge_off") - F.when(quiet, F.col("_charged")).otherwise(0)).alias("cum_charge_off"),
+        F.when(F.col("k") == F.col("trans_month"), F.coalesce("_principal", F.lit(0))).otherwise(0).alias("principal"),
     )
     return conform(
         out,

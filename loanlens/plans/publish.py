@@ -50,6 +50,17 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def publish_by_date(reports: DataFrame, root: str, name: str, dates: list[dt.date]) -> DataFrame:
+    """Publish one report's rows of several dates (``report_date``), each date in its own folder.
+
+    The rows are worked out once; a date without rows is published empty.
+    """
+    rows = reports.checkpoint()
+    for date in dates:
+        publish(rows.where(F.col("report_date") == F.lit(date)), report_folder(root, name, date))
+    return read_report(reports.sparkSession, root, name).select(*reports.columns)
+
+
 def publish_monthly_reports(
     spark: SparkSession, source_dir: str, root: str, params: RunParams, snapshot_params: RunParams
 ) -> DataFrame:

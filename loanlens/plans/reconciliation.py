@@ -29,8 +29,13 @@ def _long_form(df: DataFrame, side: str) -> DataFrame:
 
 
 def report_reconciliation(tables: Tables, params: RunParams) -> DataFrame:
-    cohorts = cohort.core_cohorts(tables, params)
-    funnel = cohort.lead_funnel(tables, params)
+    """One row per check with its expected and its reported figure.
+
+    Cohorts and funnel, a few rows per month, are checkpointed, so that every
+    check reads the same ones and the archive is read once.
+    """
+    cohorts = cohort.core_cohorts(tables, params).checkpoint()
+    funnel = cohort.lead_funnel(tables, params).checkpoint()
     report = cohort.attach_funnel(cohorts, funnel)
     actual = report.agg(
         _sum0("total_apps").alias("apps"),

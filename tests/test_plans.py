@@ -43,3 +43,9 @@ def test_application_scan_reads_only_needed_columns(spark, small_dir):
     for s in scans:
         schema = [line for line in s.splitlines() if line.startswith("ReadSchema")][0]
         assert "loan_expected_npv_initial" not in schema and "latest_campaign" not in schema
+
+
+@pytest.mark.parametrize("job", [jobs.report_reconciliation, jobs.vintage_curves, jobs.delinquency_roll_rates,
+                                 jobs.snapshot_coverage, jobs.loan_tape], ids=lambda job: job.__name__)
+def test_archive_is_read_at_most_once(spark, small_dir, job):
+    assert len(scan_blocks(job(spark, small_dir), "loan_snapshots")) <= 1

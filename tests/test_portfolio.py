@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from loanlens.operators.portfolio import outcome_conflicts, receivables_roll_forward
+from loanlens.operators.portfolio import loan_tape, outcome_conflicts, receivables_roll_forward
 from loanlens.operators.retention import borrower_loan_chains
 from loanlens.operators.snapshots import loan_status_intervals
 from rows import table
@@ -57,6 +57,28 @@ def test_balances_carry_forward_and_add_up(spark):
         (2, "charged_off", "missing"), (3, "charged_off", "missing")]
 
 
+def test_tape_lists_open_loans_with_their_last_balance(spark):
+    day = dt.date(2020, 1, 1)
+    apps = [
+        loan(1, day, 100, loan_term_in_days=31), loan(2, day, 100, loan_paid_off_date=REPORT_DATE), loan(3, dt.date(2020, 3, 1), 100),
+        loan(4, day, 100, loan_charge_off_date=dt.date(2020, 3, 1)), {**loan(5, day, 100), "lms": "EPIC", "loan_num": 1},
+    ]
+    second = [{"application_id": n, "loan_id": n, "loan_funded": 1, "loan_funded_date": day} for n in (11, 12, 13, -5)]
+    snapshots = [
+        snapshot(1, dt.date(2020, 1, 31), principal_balance=90, days_past_due=0), snapshot(1, dt.date(2020, 2, 10), principal_balance=80, days_past_due=31),
+        {**snapshot(1, dt.date(2020, 2, 10), principal_balance=99), "archived_at": dt.datetime(2020, 2, 1)}, snapshot(1, dt.date(2020, 3, 1), principal_balance=1),
+        snapshot(11, day, loan_status_id=5, loan_sub_status_id=36), snapshot(12, day, loan_status_id=4, days_past_due=None),
+    ]
+    legacy = table(spark, "legacy_loans", [{"id": 1, "annualpercentrate": Decimal("1.5")}])
+    found = loan_tape(table(spark, "applications", apps + apps[:1]), table(spark, "applications", [{**apps[0], "lms": "EPIC", "loan_num": 7}]), legacy,
+                      table(spark, "snapshot_applications", second), table(spark, "loan_snapshots", snapshots), REPORT_DATE)
+    rows = {(r.book, r.application_number): r for r in found.collect()}
+    assert len(rows) == found.count()
+    assert set(rows) == {("LP", 1), ("LP", 4), ("EPIC", 5), ("long_term", 1), ("second", 12), ("second", 13)}
+    assert tuple(rows["LP", 1])[7:] == (dt.date(2020, 2, 1), dt.date(2020, 2, 10), Decimal(80), 31, 60)
+    assert (rows["EPIC", 5].apr, rows["EPIC", 5].snapshot_date) == (Decimal("1.5"), None)
+
+
 def test_branches_that_meet_again_do_not_multiply(spark):
     """Thirty steps with two loans each, every one linked to both of the next: a billion paths, 61 loans."""
     def link(a, b):
