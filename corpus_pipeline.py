@@ -3,6 +3,9 @@
 Each stage works on all documents that the stage before it kept.  Its result is
 written to the shared folder and read again, so a lost executor never repeats a
 finished stage.
+
+Null and empty texts have no language and go in the first stage.  An empty table
+passes through every stage, and further columns of the documents are kept.
 """
 
 from __future__ import annotations
@@ -46,9 +49,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    found = contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return drop_listed(docs, written(found.select("doc_id").distinct(), "dropped"), "doc_id")
+    """Drop documents that hold an item of the benchmark.
+
+    Of different texts with one id, or without an id, only those that hold one go.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = contaminated(docs.select(row.alias("_row"), "text"), spark.read.parquet(table_path(sf_dir, "benchmark")), id_column="_row")
+    leaks = written(found.select("_row").distinct(), "dropped")
+    return drop_listed(docs.withColumn("_row", row), leaks, "_row").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
