@@ -22,8 +22,10 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # document in a thousand is a suspect by chance alone.
 VALUES_PER_DOCUMENT = 1024
 
-# Hashes that one party of the exchange holds in memory.
-PARTY_SIZE = 1_000_000
+# Parties of the exchange.  Each sends a list to every owner, so their number grows
+# only where more than LARGEST_PARTY hashes, about 1.6 GB, would meet in one.
+PARTIES = 3_000
+SMALLEST_PARTY, LARGEST_PARTY = 1_000_000, 16_000_000
 
 
 def golomb_encode(values: np.ndarray, mean_gap: int) -> bytes:
@@ -68,6 +70,12 @@ def text_digests(documents: DataFrame, id_column: str, text: str) -> DataFrame:
     return written(map_texts(documents.select(id_column, text), text, added, start), "digests")
 
 
+def number_of_parties(documents: int, cores: int) -> int:
+    """Parties among which the hashes of so many documents are divided."""
+    size = min(LARGEST_PARTY, max(SMALLEST_PARTY, -(-documents // PARTIES)))
+    return max(cores, -(-documents // size))
+
+
 def suspected(digests: DataFrame, id_column: str) -> DataFrame:
     """Ids of the documents whose hash occurs more than once.
 
@@ -76,7 +84,7 @@ def suspected(digests: DataFrame, id_column: str) -> DataFrame:
     bitmap of the hashes that another party holds as well.
     """
     total = digests.count()
-    parties = max(digests.sparkSession.sparkContext.defaultParallelism, -(-total // PARTY_SIZE))
+    parties = number_of_parties(total, digests.sparkSession.sparkContext.defaultParallelism)
     values = max(1, total) * VALUES_PER_DOCUMENT
     rows = digests.select(
         id_column,

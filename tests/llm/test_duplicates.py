@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode
+from loanlens.llm.exact_duplicates import exact_duplicates, golomb_decode, golomb_encode, number_of_parties
 from loanlens.llm.near_duplicates import BKTree, near_duplicates, near_links, simhash
 
 ODD_TEXTS = [None, "", " \n\t", "a b", "ab", "a  b ", "A b", "é x", "e x", "a b", "w " * 50_000, "a b"]
@@ -23,6 +23,12 @@ def test_golomb_round_trip():
     assert len(golomb_decode(golomb_encode(np.empty(0, np.int64), 1), 0)) == 0
 
 
+def test_few_lists_are_exchanged_however_many_documents():
+    assert number_of_parties(1_000, 8) == 8
+    assert number_of_parties(2_500_000_000, 8) == 2_500
+    assert number_of_parties(50_000_000_000, 8) ** 2 < 10_000_000
+
+
 def test_exact_duplicates_match_plain_grouping(documents_of):
     rows = list(enumerate(ODD_TEXTS)) + [(100 + k, "same text") for k in range(300)]
     groups = {}
@@ -43,7 +49,8 @@ def test_exact_duplicates_with_null_and_repeated_ids(documents_of):
     found = exact_duplicates(documents_of([(None, "x y"), (3, "xy"), (7, "z"), (7, "z")])).collect()
     by_id = {r.doc_id: r for r in found}
     assert len(found) == 4
-    assert by_id[None].kept and not by_id[3].kept == by_id[None].kept is False or by_id[3].keep_id in (None, 3)
+    # "x y" is the longer text, so the row without an id stays.
+    assert by_id[None].kept and not by_id[3].kept and by_id[3].keep_id is None
     assert by_id[7].kept and by_id[7].group_size == 2
 
 
