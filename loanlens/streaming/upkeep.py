@@ -15,9 +15,10 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ..functions.dates import month_end
+from ..session import run_folder
 from ..sources.published import child_names, delete_folder, folder_size, path_exists
 
 LOAD, MONTH, MERGED, FINISHED = "load=", "month=", "-merged", "_SUCCESS"
@@ -112,15 +113,17 @@ def _day(month: str) -> dt.date:
 def append_in_order(table: MonthlyTable, rows: DataFrame, order: str, appends: int) -> None:
     """Append rows in equal spans of the timestamp ``order``, as they would have arrived.
 
-    Each append filters the timestamp itself, so that the scan skips what lies outside its span.
+    The rows are sorted into their spans in one pass, so that each append reads only its own.
     """
     first, last = rows.agg(F.min(order), F.max(order)).first()
     first, last = first or dt.datetime(1970, 1, 1), last or dt.datetime(1970, 1, 1)
     starts = [f"TIMESTAMP_NTZ '{first + (last - first) * n / appends}'" for n in range(1, appends)]
-    for low, high in zip([None, *starts], [*starts, None]):
-        above = f"{order} >= {low}" if low else "true"
-        below = f"{order} < {high}" if high else "true"
-        table.append(rows.where(f"{above} AND {below}" if low else f"{order} IS NULL OR {below}"))
+    span = " + ".join(["0", *(f"CAST({order} >= {start} AS INT)" for start in starts)])
+    staged = run_folder(table.spark, "appends")
+    rows.withColumn("_span", F.expr(f"coalesce({span}, 0)")).write.partitionBy("_span").parquet(staged)
+    spans = table.spark.read.schema(StructType([*rows.schema.fields, StructField("_span", IntegerType())])).parquet(staged)
+    for number in range(appends):
+        table.append(spans.where(F.col("_span") == number))
 
 
 def maintain(table: MonthlyTable, reading_seconds: float = 24 * 3600) -> DataFrame:
