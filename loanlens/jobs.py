@@ -28,6 +28,7 @@ from .operators import portfolio as pfl
 from .operators import quality as qa
 from .operators import receivables as rcv
 from .operators import retention as ret
+from .operators import runoff
 from .operators import snapshots as snp
 from .plans import analytics as an
 from .plans import cohort
@@ -579,6 +580,13 @@ def charge_off_forecast(spark, source_dir):
     return mdl.charge_off_forecast(_tables(spark, source_dir).applications, DEFAULT_PARAMS.report_date)
 
 
+def principal_runoff_forecast(spark, source_dir):
+    """Principal of today's and last year's LP loans that will still be owed at the next twelve month ends."""
+    t, today = _tables(spark, source_dir), DEFAULT_PARAMS.report_date
+    shared_root(spark)  # the cohorts' balances are checkpointed there
+    return runoff.principal_runoff_forecast(t.applications, t.loan_snapshots, [BACKTEST_ORIGIN, today], today)
+
+
 def borrower_loan_chains(spark, source_dir):
     configure(spark)
     shared_root(spark)  # the chains are checkpointed there

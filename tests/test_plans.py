@@ -46,6 +46,6 @@ def test_application_scan_reads_only_needed_columns(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [jobs.report_reconciliation, jobs.vintage_curves, jobs.delinquency_roll_rates,
-                                 jobs.snapshot_coverage, jobs.loan_tape], ids=lambda job: job.__name__)
+                                 jobs.snapshot_coverage, jobs.loan_tape, jobs.principal_runoff_forecast], ids=lambda job: job.__name__)
 def test_archive_is_read_at_most_once(spark, small_dir, job):
     assert len(scan_blocks(job(spark, small_dir), "loan_snapshots")) <= 1
