@@ -21,6 +21,7 @@ from ..operators.leads import FUNNEL_COLUMNS, lead_funnel_monthly
 from ..operators.loan_base import loan_base_rows
 from ..operators.platform import SNAPSHOT_NAMED_STATES, snapshot_loan_base
 from ..operators.receivables import RECEIVABLE_TRANS_MONTH, receivable_pairs
+from ..session import staged
 from ..sources import Tables
 
 CORE_KEYS = ("app_month", "funding_month", "cust_type", "product", "loan_type", "state_adj", "source", "trans_month")
@@ -114,11 +115,15 @@ def draw_event_rows(base: DataFrame, tables: Tables, params: RunParams) -> DataF
 def stacked_events(
     tables: Tables, profile: Profile, params: RunParams, keep_product: bool = True
 ) -> DataFrame:
-    """Every event of a profile's report, in the shared event schema."""
-    base = loan_base_rows(
+    """Every event of a profile's report, in the shared event schema.
+
+    The loan base is staged when this is called: loans, receivables and draws all
+    read it, and none repeats its joins.
+    """
+    base = staged(loan_base_rows(
         tables.applications, tables.duplicate_flags, tables.legacy_loans, profile, params,
         keep_product=keep_product,
-    )
+    ), "loan-base")
     letters = ev.mail_letters(
         tables.mailings, tables.business_calendar, params, profile.mail_cutoff_days, profile.named_states
     )

@@ -2,9 +2,9 @@
 
 A report date R only limits which applications (dated on or before R), mail
 drops (offer date + 9 days on or before R) and month-end snapshots (dated on
-or before R) enter.  Instead of running the report once per date, each event
-row is exploded to the report dates it belongs to and the roll-up groups by
-report date as well: one scan of each input, one shuffle.
+or before R) enter.  Instead of running the report once per date, events are
+summed by cohort and the first report date that they belong to; those sums,
+few beside the rows, are then repeated for every later date and added up.
 """
 
 from __future__ import annotations
@@ -50,38 +50,41 @@ def month_ends_between(first: dt.date, last: dt.date) -> list[dt.date]:
         y, m = nxt.year, nxt.month
 
 
-def _dates_from(report_dates: list[dt.date], earliest: Column) -> Column:
-    """The report dates on or after ``earliest``, exploded one per row."""
-    arr = F.array(*[F.lit(d) for d in report_dates])
-    return F.explode(F.filter(arr, lambda r: r >= earliest)).alias("report_date")
+def _first_date(report_dates: list[dt.date], earliest: Column) -> Column:
+    """The first report date on or after ``earliest``; null if there is none."""
+    dates = F.array(*[F.lit(d) for d in sorted(report_dates)])
+    return F.get(F.filter(dates, lambda r: r >= earliest), F.lit(0)).alias("first_date")
 
 
 def history_events(tables: Tables, report_dates: list[dt.date], params: RunParams) -> DataFrame:
+    """Every event of the last report date, with the ``first_date`` whose report holds it."""
     last = params.with_report_date(max(report_dates))
     base = loan_base_rows(tables.applications, tables.duplicate_flags, tables.legacy_loans, CORE, last)
     loans = ev.loan_events(base, CORE)
-    loans = loans.select(_dates_from(report_dates, F.col("app_month")), *loans.columns)
+    loans = loans.select(_first_date(report_dates, F.col("app_month")), *loans.columns)
 
     mail = ev.mail_rows(tables.mailings, tables.business_calendar, last, CORE.mail_cutoff_days)
     letters = (
         mail.select(
-            _dates_from(report_dates, F.date_add(F.col("offer_date"), MAIL_RESPONSE_DAYS)),
+            _first_date(report_dates, F.date_add(F.col("offer_date"), MAIL_RESPONSE_DAYS)),
             ev.mail_app_month("campaign", "offer_date").alias("app_month"),
             seg.product_of_state("state").alias("product"),
             seg.state_group("state", CORE.named_states).alias("state_adj"),
             "mailed",
         )
-        .groupBy("report_date", "app_month", "product", "state_adj")
+        .groupBy("first_date", "app_month", "product", "state_adj")
         .agg(F.sum("mailed").alias("total_letters"))
     )
-    mail_df = ev.mail_event_rows(letters, extra=("report_date",))
+    mail_df = ev.mail_event_rows(letters, extra=("first_date",))
 
     pairs = receivable_pairs(base, tables.loan_snapshots, tables.business_calendar, last)
     keys = {**ev.cohort_keys(), "trans_month": RECEIVABLE_TRANS_MONTH}
     receivables = pairs.withColumn(
-        "report_date", _dates_from(report_dates, F.greatest(F.col("date"), month_end("application_date")))
-    ).selectExpr("report_date", *ev.event_columns(keys, {"current": "current_cents", "principal": "principal_cents"}))
-    return loans.unionByName(mail_df).unionByName(receivables).where(F.col("product") == CORE.product)
+        "first_date", _first_date(report_dates, F.greatest(F.col("date"), month_end("application_date")))
+    ).selectExpr("first_date", *ev.event_columns(keys, {"current": "current_cents", "principal": "principal_cents"}))
+    return loans.unionByName(mail_df).unionByName(receivables).where(
+        (F.col("product") == CORE.product) & F.col("first_date").isNotNull()
+    )
 
 
 def report_as_of_history(tables: Tables, report_dates: list[dt.date], params: RunParams) -> DataFrame:
@@ -92,7 +95,11 @@ def report_as_of_history(tables: Tables, report_dates: list[dt.date], params: Ru
         if src in ev.MEASURE_SCALES:
             total = from_units_sql(total, ev.MEASURE_SCALES[src])
         sums.append(F.expr(f"{total} AS {name}"))
-    rolled = history_events(tables, report_dates, params).groupBy(*keys).agg(*sums)
+    measures = [F.sum(src).alias(src) for _, src, _ in HISTORY_MEASURES]
+    news = history_events(tables, report_dates, params).groupBy("first_date", *cohort.CORE_KEYS).agg(*measures)
+    dates = F.array(*[F.lit(d) for d in report_dates])
+    holds = F.explode(F.filter(dates, lambda r: r >= F.col("first_date"))).alias("report_date")
+    rolled = news.select("*", holds).groupBy(*keys).agg(*sums)
     funnel = cohort.lead_funnel(tables, params).select("lead_created_month", "valid_looks")
     out = cohort.attach_funnel(rolled, funnel)
     ddl = ("report_date date, app_month date, funding_month date, cust_type string, product string, "

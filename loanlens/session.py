@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic (a division
 # by zero fails the job), adaptive execution with skew-join splitting.
@@ -87,3 +87,15 @@ def _qualified(spark: SparkSession, path: str) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """URI of a folder under the shared root that no other run uses."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written once to the shared root and read back, for plans that use it several times.
+
+    Each use then reads only the columns it needs, and a lost executor costs no
+    more than reading them again.
+    """
+    spark = frame.sparkSession
+    path = run_folder(spark, name)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

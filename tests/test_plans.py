@@ -1,5 +1,7 @@
 """Physical plans stay JVM-side, avoid pair products and push filters to the scans."""
 
+import re
+
 import pytest
 
 from loanlens import jobs
@@ -49,3 +51,14 @@ def test_application_scan_reads_only_needed_columns(spark, small_dir):
                                  jobs.snapshot_coverage, jobs.loan_tape, jobs.principal_runoff_forecast], ids=lambda job: job.__name__)
 def test_archive_is_read_at_most_once(spark, small_dir, job):
     assert len(scan_blocks(job(spark, small_dir), "loan_snapshots")) <= 1
+
+
+@pytest.mark.parametrize("job", [jobs.report_core, jobs.report_line_of_credit], ids=lambda job: job.__name__)
+def test_loan_base_is_staged_once(spark, small_dir, job):
+    """What is left of the application table's scans is the lead funnel's."""
+    assert len(scan_blocks(job(spark, small_dir), "/applications")) == 1
+
+
+def test_archive_rows_for_first_payments_are_bounded_by_their_dates(spark, small_dir):
+    text = plan_text(jobs.first_payment_default_90(spark, small_dir))
+    assert re.search(r"date#\d+ >= (Reused)?Subquery", text) and re.search(r"date#\d+ <= (Reused)?Subquery", text)
