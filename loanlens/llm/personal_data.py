@@ -13,7 +13,7 @@ from .texts import map_texts
 
 # Kinds in the order in which spans are listed; the first four have exact patterns.
 EXACT = ("email", "ip", "card", "phone")
-KINDS = (*EXACT, "iban", "ssn", "account", "login")
+KINDS = (*EXACT, "iban", "ssn", "account", "login", "secret")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A stretch that holds every address, card or phone number around one of its digits.
@@ -57,6 +57,10 @@ def _after_cue(identifier: str) -> re.Pattern[str]:
     return re.compile(GAP + identifier, re.IGNORECASE | re.ASCII)
 
 
+# A secret stands behind a colon or an equals sign, mostly in quotes; a sentence's full stop is not part of it.
+SECRET = re.compile(r"""(?:[_\x20-]?key)?["']?[\x20\t]*[:=][\x20\t]*["']?([^\s"',;]{7,}[^\s"',;.!?)])""", re.IGNORECASE)
+SECRET_CUES = ("token", "secret", "password", "passwd", "api key", "api_key", "api-key", "apikey", "access key", "access_key")
+
 CUES = {
     "iban": ("iban", _after_cue(f"({IBAN})(?![0-9])")),
     "ssn": ("ssn", _after_cue(r"([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")),
@@ -64,6 +68,7 @@ CUES = {
     "account": ("account", _after_cue(r"([0-9](?:[\x20-]?[0-9]){5,17})(?![0-9])")),
     "passport": ("account", _after_cue(r"([A-Z]{0,2}[0-9]{6,9})(?![A-Z0-9])")),
     "://": ("login", re.compile(r"([^\s/@:]+:[^\s/@]+)(?=@)")),
+    **{cue: ("secret", SECRET) for cue in SECRET_CUES},
 }
 
 Span = tuple[str, int, int]
@@ -90,6 +95,7 @@ VALID: dict[str, Callable[[str], bool]] = {
     "card": lambda t: 13 <= len(_digits(t)) <= 19 and luhn(_digits(t)),
     "phone": lambda t: 9 <= len(_digits(t)) <= 15,
     "iban": valid_iban,
+    "secret": lambda t: re.search("[0-9]", t) is not None and re.search("[A-Za-z]", t) is not None,
 }
 
 
@@ -121,6 +127,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
     """
     found: set[Span] = set()
     email_end = number_end = 0
+    cued_end = dict.fromkeys(KINDS, 0)
     for last, (anchor, length) in automaton.iter(_lower(text)):
         at = last - length + 1
         if anchor == "@":
@@ -140,9 +147,11 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[Span]:
                             found.add((kind, *match.span()))
         else:
             kind, pattern = CUES[anchor]
-            match = pattern.match(text, last + 1)
-            if match and VALID.get(kind, bool)(match[1]):
-                found.add((kind, *match.span(1)))
+            match = pattern.match(text, last + 1) if at >= cued_end[kind] else None
+            if match:
+                cued_end[kind] = match.end()
+                if VALID.get(kind, bool)(match[1]):
+                    found.add((kind, *match.span(1)))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

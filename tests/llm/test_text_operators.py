@@ -147,12 +147,27 @@ def test_cued_identifiers():
         ("Account Number: 12345678", "account", "12345678"),
         ("Passport No: 123456789", "account", "123456789"),
         ("PASSPORT NO1234567", "account", "NO1234567"),
+        ('the token = "2abc3ff2ca8fb1e4" From', "secret", "2abc3ff2ca8fb1e4"),
+        ('{"API_KEY": "k-12345678"}', "secret", "k-12345678"),
+        ("my password: horse42battery. Thanks", "secret", "horse42battery"),
+        ("secret key=a1b2c3d4e5", "secret", "a1b2c3d4e5"),
     ],
 )
 def test_cued_identifiers_in_running_text(text, kind, identifier):
     assert [text[a:b] for k, a, b in find_spans(text, anchors()) if k == kind] == [identifier]
 
 
+def test_words_about_secrets_are_none():
+    text = "Password: required; the tokens 12345abcde; secret = unbelievable, token: 1234567890"
+    assert find_spans(text, anchors()) == []
+
+
+def test_a_long_run_of_cues_is_read_once():
+    began = time.perf_counter()
+    assert len(find_spans("token=" * 300_000 + "1", anchors())) == 1
+    assert time.perf_counter() - began < 10
+
+
 def test_personal_data_of_odd_rows(documents_of):
     found = find_personal_data(documents_of(ODD_ROWS)).collect()
     assert len(found) == len(ODD_ROWS) and {r.spans for r in found} == {""}
