@@ -5,6 +5,8 @@ import re
 import pytest
 
 from loanlens import jobs
+from loanlens.sources.copy import row_surplus
+from loanlens.sources.tables import read_table
 
 REPORTS = [jobs.report_core, jobs.report_line_of_credit, jobs.report_plus, jobs.report_snapshot,
            jobs.report_retention, jobs.report_as_of_history, jobs.cohort_rollup_all_products,
@@ -62,3 +64,9 @@ def test_loan_base_is_staged_once(spark, small_dir, job):
 def test_archive_rows_for_first_payments_are_bounded_by_their_dates(spark, small_dir):
     text = plan_text(jobs.first_payment_default_90(spark, small_dir))
     assert re.search(r"date#\d+ >= (Reused)?Subquery", text) and re.search(r"date#\d+ <= (Reused)?Subquery", text)
+
+
+def test_compared_rows_are_dealt_out_before_they_are_counted(spark, small_dir):
+    rows = read_table(spark, small_dir, "loan_snapshots")
+    counting, dealing = plan_text(row_surplus(rows, rows)).split("Exchange", 1)
+    assert "HashAggregate" in counting and "HashAggregate" not in dealing
