@@ -116,55 +116,53 @@ def _bin(ts: F.Column) -> F.Column:
     return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(86_400_000_000 * OVERLAP_BIN_DAYS)).cast("bigint")
 
 
-def _distinct_versions(df: DataFrame, table_name: str, id_col: str) -> DataFrame:
-    d = df.distinct()
-    return d.select(
-        F.lit(table_name).alias("table_name"), F.col(id_col).alias("id"),
-        "effective_from", "effective_to", "asserted_from", "asserted_to",
-        F.to_json(F.struct(*[F.col(c) for c in d.columns])).alias("row_key"),
+RANGE = ("effective_from", "effective_to", "asserted_from", "asserted_to")
+
+
+def _repeated_ids(df: DataFrame, table_name: str, id_col: str) -> DataFrame:
+    """Ranges of the ids with several distinct rows: how many rows have each range, and how many the id has.
+
+    Rows are dealt out by id once; all that follows needs no other shuffle.
+    """
+    per_id = Window.partitionBy("id")
+    return (
+        df.repartition(id_col).distinct()
+        .groupBy(F.col(id_col).alias("id"), *RANGE).agg(F.count(F.lit(1)).alias("rows"))
+        .select("*", F.sum("rows").over(per_id).alias("versions"), F.max("effective_from").over(per_id).alias("_last_from"))
+        .where(F.col("versions") > 1)
+        .withColumn("table_name", F.lit(table_name))
     )
 
 
 def bitemporal_overlaps(tables) -> DataFrame:
     """Versions of one id whose effective and asserted ranges both intersect.
 
-    A binned range join: every version is probed once, in the time bin where
-    its effective range starts, against the versions of the same id whose
-    effective range covers that bin and started earlier (ties broken by row
-    content), so each unordered pair is examined at most once and only when
-    the two ranges can meet.  Open-ended ranges cover bins up to the latest
-    start in their table.
+    Only ids with several distinct rows are compared, and rows of one range
+    count as one with their number.  A binned range join: every range is probed
+    once, in the time bin where its effective range starts, against the ranges
+    of the same id that cover that bin and come first in order, so each
+    unordered pair is examined at most once and only when the two can meet.  No
+    range covers bins after the latest start of its id.
     """
-    versions = (
-        _distinct_versions(tables.draws, "draws", "draw_id")
-        .unionByName(_distinct_versions(tables.leads, "leads", "lead_id"))
-        .unionByName(_distinct_versions(tables.lead_applications, "lead_applications", "lead_id"))
+    ranges = (
+        _repeated_ids(tables.draws, "draws", "draw_id")
+        .unionByName(_repeated_ids(tables.leads, "leads", "lead_id"))
+        .unionByName(_repeated_ids(tables.lead_applications, "lead_applications", "lead_id"))
     )
-    last_bin = versions.groupBy("table_name").agg(F.max(_bin(F.col("effective_from"))).alias("_last_bin"))
-    # One row per table: broadcasting it is bounded by the three tables.
-    covering = versions.join(F.broadcast(last_bin), "table_name").select(
-        "*",
-        F.explode(F.sequence(
-            _bin(F.col("effective_from")),
-            F.greatest(_bin(F.col("effective_from")), F.coalesce(
-                _bin(F.col("effective_to") - F.expr("INTERVAL 1 MICROSECOND")), F.col("_last_bin"))),
-        )).alias("bin"),
+    first, last = _bin(F.col("effective_from")), _bin(F.col("_last_from"))
+    end = _bin(F.col("effective_to") - F.expr("INTERVAL 1 MICROSECOND"))
+    # least and greatest pass over NULL, the end of an open range.
+    covering = ranges.withColumn("bin", F.explode(F.sequence(first, F.greatest(first, F.least(end, last)))))
+    c = covering.select("table_name", "id", "bin", F.struct(*RANGE).alias("c"), F.col("rows").alias("c_rows"))
+    p = ranges.select("table_name", "id", first.alias("bin"), F.struct(*RANGE).alias("p"), "rows", "versions")
+    meet = " AND ".join(
+        f"({a}.{kind}_to IS NULL OR {b}.{kind}_from < {a}.{kind}_to)"
+        for kind in ("effective", "asserted") for a, b in (("c", "p"), ("p", "c"))
     )
-    c = covering.select(*[F.col(x).alias(f"c_{x}") for x in covering.columns])
-    p = versions.withColumn("bin", _bin(F.col("effective_from")))
-    earlier = (c["c_effective_from"] < p["effective_from"]) | (
-        (c["c_effective_from"] == p["effective_from"]) & (c["c_row_key"] < p["row_key"])
-    )
-    effective_meet = c["c_effective_to"].isNull() | (p["effective_from"] < c["c_effective_to"])
-    asserted_meet = (c["c_asserted_to"].isNull() | (p["asserted_from"] < c["c_asserted_to"])) & (
-        p["asserted_to"].isNull() | (c["c_asserted_from"] < p["asserted_to"])
-    )
-    pairs = p.join(
-        c,
-        (p["table_name"] == c["c_table_name"]) & (p["id"] == c["c_id"]) & (p["bin"] == c["c_bin"])
-        & earlier & effective_meet & asserted_meet,
+    pairs = F.when(F.col("c") == F.col("p"), F.expr("rows * (rows - 1) DIV 2")).otherwise(F.col("c_rows") * F.col("rows"))
+    out = (
+        p.join(c, ["table_name", "id", "bin"]).where(F.col("c") <= F.col("p")).where(meet)
+        .groupBy("table_name", "id", "versions").agg(F.sum(pairs).alias("overlapping_pairs"))
+        .where(F.col("overlapping_pairs") > 0)
     )
-    counted = pairs.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("overlapping_pairs"))
-    per_id = versions.groupBy("table_name", "id").agg(F.count(F.lit(1)).alias("versions"))
-    out = counted.join(per_id, ["table_name", "id"])
     return conform(out, "table_name string, id bigint, versions bigint, overlapping_pairs bigint")

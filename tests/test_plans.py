@@ -70,3 +70,9 @@ def test_compared_rows_are_dealt_out_before_they_are_counted(spark, small_dir):
     rows = read_table(spark, small_dir, "loan_snapshots")
     counting, dealing = plan_text(row_surplus(rows, rows)).split("Exchange", 1)
     assert "HashAggregate" in counting and "HashAggregate" not in dealing
+
+
+def test_overlaps_compare_ranges_without_the_rest_of_the_rows(spark, small_dir):
+    text = plan_text(jobs.bitemporal_overlaps(spark, small_dir))
+    assert "json" not in text.lower()
+    assert not [line for line in text.splitlines() if "Generate explode" in line and "reject_reason" in line]

@@ -252,6 +252,11 @@ def test_overlap_pairs_counted_once_across_bins(spark):
     out = bitemporal_overlaps(T).collect()
     assert [(r.table_name, r.id, r.versions, r.overlapping_pairs) for r in out] == [("draws", 7, 4, 3)]
 
+    # Rows that differ outside their ranges overlap one another; an empty range meets nothing that starts with it.
+    T.draws = table(spark, "draws", [draw(n, t0, None, t0, None) for n in range(4)] + [draw(9, t0, t0, t0, None)])
+    out = bitemporal_overlaps(T).collect()
+    assert [(r.id, r.versions, r.overlapping_pairs) for r in out] == [(7, 5, 6)]
+
 
 def test_placeholder_loan_rows_are_summed_per_day(spark):
     base = _base(spark, [_loan(0, D(2020, 1, 10)), _loan(5, D(2020, 1, 10))])
