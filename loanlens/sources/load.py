@@ -104,7 +104,8 @@ def source_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         clean, _ = load_table(spark, source_dir, name)
         first = SCHEMAS[name].fields[0].name
         counts = clean.agg(F.count(F.lit(1)).alias("rows_read"), F.countDistinct(first).alias("distinct_first"))
-        distinct_rows = clean.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
+        # Nearly all rows differ, so they are dealt out before repeats are looked for.
+        distinct_rows = clean.repartition(*clean.columns).distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
         part = (
             counts.withColumn("_k", F.lit(1))
             .join(distinct_rows.withColumn("_k", F.lit(1)), "_k")

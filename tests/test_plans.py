@@ -6,6 +6,8 @@ import pytest
 
 from loanlens import jobs
 from loanlens.sources.copy import row_surplus
+from loanlens.sources.load import source_summary
+from loanlens.sources.schemas import SCHEMAS
 from loanlens.sources.tables import read_table
 
 REPORTS = [jobs.report_core, jobs.report_line_of_credit, jobs.report_plus, jobs.report_snapshot,
@@ -76,3 +78,8 @@ def test_overlaps_compare_ranges_without_the_rest_of_the_rows(spark, small_dir):
     text = plan_text(jobs.bitemporal_overlaps(spark, small_dir))
     assert "json" not in text.lower()
     assert not [line for line in text.splitlines() if "Generate explode" in line and "reject_reason" in line]
+
+
+def test_repeated_source_rows_are_looked_for_after_dealing_out(spark, small_dir):
+    text = plan_text(source_summary(spark, small_dir))
+    assert text.count("REPARTITION_BY_COL") == len(SCHEMAS)
