@@ -83,3 +83,12 @@ def test_overlaps_compare_ranges_without_the_rest_of_the_rows(spark, small_dir):
 def test_repeated_source_rows_are_looked_for_after_dealing_out(spark, small_dir):
     text = plan_text(source_summary(spark, small_dir))
     assert text.count("REPARTITION_BY_COL") == len(SCHEMAS)
+
+
+def test_tables_by_month_are_written_without_sorting(spark, tmp_path):
+    spark.sql(f"CREATE TABLE by_month (id bigint, month date) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_month SELECT id, date_add(DATE '2020-01-31', id::int) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE by_month")
+    assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
