@@ -186,7 +186,7 @@ def _between_cycles(edges: DataFrame) -> DataFrame:
         left = kept
 
 
-def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def borrower_loan_chains(links: DataFrame) -> DataFrame:
     """Each chain start with the number of loans it reaches and its longest simple path.
 
     Walks advance one link per round as a join of the frontier with the link
@@ -194,7 +194,8 @@ def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFra
     cycles; all walks from one start that stand at the same loan with the same
     memory are one row.  Branches that meet again therefore do not multiply, and
     paths are told apart inside cycles only.  Rounds continue until no walk can
-    advance, so no chain is truncated.
+    advance, so no chain is truncated.  Each round is checkpointed: otherwise one
+    task would hold the joins of several rounds in memory, and repeat them.
     """
     edges = (
         links.where(F.col("retention_loan_num").isNotNull())
@@ -209,15 +210,11 @@ def borrower_loan_chains(links: DataFrame, checkpoint_every: int = 4) -> DataFra
     nothing = F.array().cast("array<string>")
     frontier = starts.select(F.col("node").alias("start"), F.col("node").alias("at"), nothing.alias("met"), F.lit(0).alias("depth"))
     visits = frontier.select("start", "at", "depth")
-    rounds = 0
     while True:
         met = F.when(F.col("again"), F.array_sort(F.array_append("met", F.col("dst")))).otherwise(F.col("met"))
         step = frontier.join(steps, frontier["at"] == steps["src"]).where(~F.array_contains(F.col("met"), F.col("dst"))).select(
             "start", F.col("dst").alias("at"), met.alias("met"), (F.col("depth") + 1).alias("depth")
-        ).distinct()
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            step = step.checkpoint(eager=True)
+        ).distinct().checkpoint()
         if step.isEmpty():
             break
         visits = visits.unionByName(step.select("start", "at", "depth"))

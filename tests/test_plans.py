@@ -5,10 +5,12 @@ import re
 import pytest
 
 from loanlens import jobs
+from loanlens.operators.retention import borrower_loan_chains
 from loanlens.sources.copy import row_surplus
 from loanlens.sources.load import source_summary
 from loanlens.sources.schemas import SCHEMAS
 from loanlens.sources.tables import read_table
+from rows import table
 
 REPORTS = [jobs.report_core, jobs.report_line_of_credit, jobs.report_plus, jobs.report_snapshot,
            jobs.report_retention, jobs.report_as_of_history, jobs.cohort_rollup_all_products,
@@ -92,3 +94,12 @@ def test_tables_by_month_are_written_without_sorting(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE by_month")
     assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
+
+
+def test_loan_chains_hold_no_joins_of_earlier_rounds(spark):
+    """However long the chains are, the last plan has the same joins."""
+    def joins(links):
+        rows = [{"lms": "LP", "loan_num": n, "retention_lms": "LP", "retention_loan_num": n + 1} for n in range(links)]
+        return len(re.findall(r"\w+Join", plan_text(borrower_loan_chains(table(spark, "retention_links", rows)))))
+
+    assert joins(2) == joins(3)
