@@ -96,12 +96,13 @@ def write_token_files(
         store.create_dir(root, recursive=True)
         name, block = f"part-{uuid.uuid4().hex}", length * SEQUENCES_PER_BATCH
         held, total, doc_ids, lengths = np.empty(0, kind.to_pandas_dtype()), 0, [], []
+        end = np.array([end_id], held.dtype)
         with store.open_output_stream(f"{root}/{name}.arrow") as out, ipc.new_file(out, schema) as sequences:
             for part in few_at_once(batches):
-                found = [np.append(ids, end_id) for ids in encode([t or "" for t in part.column(1).to_pylist()])]
+                found = encode([t or "" for t in part.column(1).to_pylist()])
                 doc_ids += part.column(0).to_pylist()
-                lengths += map(len, found)
-                held = np.concatenate([held, *found]).astype(held.dtype)
+                lengths += [len(ids) + 1 for ids in found]
+                held = np.concatenate([held, *(a for ids in found for a in (ids, end))], dtype=held.dtype, casting="unsafe")
                 while len(held) >= block:
                     sequences.write_batch(_sequences(held[:block], block, length, schema))
                     held, total = held[block:], total + block

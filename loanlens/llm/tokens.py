@@ -50,7 +50,7 @@ class Encoder:
         special = {token.content: k for k, token in self.tokenizer.get_added_tokens_decoder().items()}
         # A special token's name divides what is asked together: the library encodes both sides on their own.
         self.divider, self.divider_id = next(iter(special.items()))
-        self.whole = re.compile("|".join([r" (?:\s|\Z)", *map(re.escape, special)]))
+        self.special = re.compile("|".join(map(re.escape, special)))
         # Ids of pieces that follow a space, and of those that follow something else.
         self.spaced: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
@@ -83,20 +83,35 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, as little-endian unsigned 32-bit numbers."""
-        split = [None if self.whole.search(text) else text.split(" ") for text in texts]
-        words = [pieces for pieces in split if pieces]
-        new = self.learn(chain.from_iterable(pieces[1:] for pieces in words), {pieces[0] for pieces in words})
-        found = [
-            np.frombuffer(self.bare[pieces[0]] + b"".join([self.spaced[p] for p in pieces[1:]]), "<u4") if pieces else self.ask(text)
-            for text, pieces in zip(texts, split)
-        ]
+        held = [self._recall(text) for text in texts]
+        words = [own for own in held if own]
+        new = self.learn((pieces[k] for pieces, _, gaps in words for k in gaps), {pieces[0] for pieces, _, _ in words})
+        found = []
+        for text, own in zip(texts, held):
+            if own:
+                pieces, ids, gaps = own
+                ids[0] = self.bare[pieces[0]]
+                for k in gaps:
+                    ids[k] = self.spaced[pieces[k]]
+            found.append(np.frombuffer(b"".join(ids), "<u4") if own else self.ask(text))
         self._keep(new)
         return found
 
+    def _recall(self, text: str) -> tuple[list[str], list[bytes | None], list[int]] | None:
+        """The pieces of a text, the ids known of them and where they are missing; None for a text to encode whole."""
+        if self.special.search(text):
+            return None
+        pieces = text.split(" ")
+        ids = [b"", *map(self.spaced.get, pieces[1:])]  # the first follows no space
+        gaps = [k for k, own in enumerate(ids) if own is None]
+        # An empty piece, or one that begins with white space, is part of a run and never remembered.
+        begins = {pieces[k][:1] for k in gaps}
+        return None if "" in begins or any(map(str.isspace, begins)) else (pieces, ids, gaps)
+
     def _keep(self, new: tuple[set[str], set[str]]) -> None:
         """Remember the new pieces while there is room; the frequent ones come early."""
         for store, keys in zip((self.spaced, self.bare), new):
-            size = sum(BYTES_PER_ENTRY + len(key) + len(store[key]) for key in keys)
+            size = BYTES_PER_ENTRY * len(keys) + sum(map(len, keys)) + sum(map(len, map(store.get, keys)))
             if size <= self.room:
                 self.room -= size
             else:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from loanlens.llm.concatenation import concatenate_and_cut, whole_sequences
 from loanlens.llm.packing import cut_points, fullest_combination, minimum_bin_slack, pack_documents
 from loanlens.llm.token_files import TokenFile, read_token_files, write_token_files
-from loanlens.llm.tokens import encoder, tokenizer_json
+from loanlens.llm.tokens import Encoder, encoder, tokenizer_json
 from loanlens.session import run_folder
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
@@ -36,6 +36,21 @@ def test_remembered_pieces_give_the_library_ids(name):
     assert [e.tolist() for e in encode([t or "" for t in TEXTS])] == [expected(t) for t in TEXTS]
 
 
+def test_only_new_pieces_are_learned(monkeypatch):
+    encode, learned = Encoder(tokenizer_json(FILES[0])), []
+    learn = encode.learn
+
+    def record(following, first):
+        following = list(following)
+        learned.append(sorted(following))
+        return learn(following, first)
+
+    monkeypatch.setattr(encode, "learn", record)
+    once, again = encode(["one two three"]), encode(["one two three", "one two four"])
+    assert learned == [["three", "two"], ["four"]]
+    assert again[0].tolist() == once[0].tolist()
+
+
 def test_fullest_combination_is_optimal():
     rng = np.random.default_rng(1)
     for _ in range(60):
