@@ -1,13 +1,15 @@
 """Phrases whose words occur together far more often than apart.
 
-The texts are read three times.  The first pass adds up phrases by hash bucket,
-which bounds every phrase's count from above.  The second collects candidates:
+The texts are read four times.  The first pass adds up phrases by hash bucket,
+which bounds every phrase's count from above.  The second adds up the hashes of
 phrases whose own bucket, and those of all their beginnings, reach the least
-count.  The third counts the candidates exactly, with double-array tries that
-every executor gets copies of.
+count, and chooses a text for each that does so itself.  The third takes every
+such candidate from its chosen text, so that it is passed on once and not by
+every task that meets it.  The fourth counts the candidates exactly, with
+double-array tries that every executor gets copies of.
 
-What is sent to all executors stays within fixed bounds: the second pass is made
-once for every ``BYTES_PER_ROUND`` of text, the third once for every
+What is sent to all executors stays within fixed bounds: the second and third
+pass are made once for every ``BYTES_PER_ROUND`` of text, the fourth once for every
 ``TRIES_AT_ONCE`` tries.  Beyond those sizes the work grows faster than the corpus.
 """
 
@@ -41,6 +43,8 @@ RANGE = 1 << 22
 # Phrases of one trie, and tries that are sent to all executors together.
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 24
+# States of a trie whose counts one group adds up.
+STATES_TOGETHER = 1 << 13
 # Phrases a task gathers before it passes them on, and characters and bytes it works on at once.
 HELD = 4_000_000
 CHARACTERS_AT_ONCE = 1_000_000
@@ -72,7 +76,8 @@ class Words:
     """
 
     def __init__(self, texts: list[str], lang: str) -> None:
-        self.data = "\n".join(texts).encode("utf-8", "surrogatepass").translate(PLAIN)
+        parts = [text.encode("utf-8", "surrogatepass") for text in texts]
+        self.data, self.text_ends = b"\n".join(parts).translate(PLAIN), np.cumsum([len(part) + 1 for part in parts])
         held = np.frombuffer(self.data, np.uint8)
         inside = np.concatenate([[False], (held != END) & (held != SPACE), [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -100,6 +105,12 @@ class Words:
             first = last
         return sums
 
+    def marks(self) -> np.ndarray:
+        """For each word 16 bits that depend on the content of its text alone."""
+        data, ends = memoryview(self.data), self.text_ends.tolist()
+        own = np.array([zlib.crc32(data[a : b - 1]) & 0xFFFF for a, b in zip([0, *ends], ends)], np.uint16)
+        return own[np.searchsorted(self.text_ends, self.starts, "right")]
+
     def phrase(self, at: int, length: int) -> str:
         held = self.data[self.starts[at] : self.stops[at + length - 1]]
         return b" ".join(held.split()).decode("utf-8", "surrogatepass")
@@ -188,36 +199,95 @@ def frequent_buckets(texts: DataFrame, buckets: Buckets, longest: int, least: in
     return written(sent.groupBy("owner").applyInPandas(add_up, "owner bigint, bitmap binary"), "buckets")
 
 
-def candidates(texts: DataFrame, buckets: Buckets, frequent: DataFrame, turn: int, longest: int) -> DataFrame:
-    """Distinct phrases of one round (``lang``, ``phrase``) that may reach the least count.
+def add_up_hashes(hashes: np.ndarray, marks: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes in order, the smallest mark of each and how often it occurs."""
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    return hashes[starts], np.minimum.reduceat(marks[order], starts), np.add.reduceat(times[order], starts)
+
+
+def places(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """One number for a phrase in the texts of one mark."""
+    return spread(hashes ^ marks * FACTOR)
 
-    No other phrase can: a phrase is never more frequent than its bucket or its beginning.
+
+def chosen_places(texts: DataFrame, buckets: Buckets, frequent: DataFrame, turn: int, longest: int, least: int) -> DataFrame:
+    """A place to find each phrase of one round that occurs ``least`` times, many to a row.
+
+    A phrase is never more frequent than its bucket or its beginning, so only
+    those that pass both are added up.
     """
     first, bitmap = turn * buckets.width, np.zeros(buckets.width // 8, np.uint8)
     for row in frequent.where(F.col("owner").between(first // RANGE, (first + buckets.width) // RANGE - 1)).collect():
         at = (row.owner * RANGE - first) // 8
         bitmap[at : at + RANGE // 8] = np.frombuffer(row.bitmap, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    groups, kind = np.uint64(buckets.width // RANGE), np.min_scalar_type(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = shared.value, set()
-        for lang, words in by_language(batches):
-            begun, found = np.ones(len(words.hashes), bool), []
-            for length, (at, hashes) in enumerate(words.phrases(longest), 2):
+        bits, held, size = shared.value, [], 0
+        for _, words in by_language(batches):
+            begun, marks = np.ones(len(words.hashes), bool), words.marks()
+            for at, hashes in words.phrases(longest):
                 place = buckets.of(words, at, hashes) - first
-                held = begun[at] & (place >= 0) & (place < buckets.width)
-                at, hashes, place = at[held], hashes[held], place[held]
+                good = begun[at] & (place >= 0) & (place < buckets.width)
+                at, hashes, place = at[good], hashes[good], place[good]
                 good = (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
                 begun = np.zeros(len(words.hashes), bool)
                 begun[at[good]] = True
-                keys, one = np.unique(hashes[good], return_index=True)
-                where = dict(zip(keys.tolist(), at[good][one].tolist()))
+                held.append((hashes[good], marks[at[good]]))
+                size += len(held[-1][0])
+            if 2 * size >= HELD:  # sorting them takes twice the room
+                yield send(held)
+                held, size = [], 0
+        if size:
+            yield send(held)
+
+    def send(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, marks = map(np.concatenate, zip(*held))
+        hashes, marks, times = add_up_hashes(hashes, marks, np.ones(len(hashes), np.int32))
+        owners, starts = np.unique((hashes >> np.uint64(32)) * groups >> np.uint64(32), return_index=True)
+        columns = [hashes, marks, np.minimum(times, least).astype(kind)]
+        parts = [pa.array([part.tobytes() for part in np.split(c, starts[1:])], pa.binary()) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(owners.astype(np.int64)), *parts], ["owner", "hashes", "marks", "times"])
+
+    def choose(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
+        kinds = {"hashes": np.uint64, "marks": np.uint16, "times": kind}
+        hashes, marks, times = (np.frombuffer(b"".join(sent[c]), k) for c, k in kinds.items())
+        hashes, marks, times = add_up_hashes(hashes, marks, times.astype(np.int64))
+        good = times >= least
+        return pd.DataFrame({"places": [places(hashes[good], marks[good]).tobytes()]})
+
+    sent = texts.mapInArrow(run, "owner bigint, hashes binary, marks binary, times binary")
+    return sent.groupBy("owner").applyInPandas(choose, "places binary")
+
+
+def candidates(texts: DataFrame, chosen: DataFrame, longest: int) -> DataFrame:
+    """Phrases (``lang``, ``phrase``) at the chosen places; equal texts may give one repeatedly."""
+    wanted = np.sort(np.frombuffer(b"".join(row.places for row in chosen.collect()), np.uint64))
+    # Most other places are ruled out by their upper bits.
+    size = max(10, (16 * len(wanted)).bit_length())
+    upper = np.zeros(1 << size, bool)
+    upper[wanted >> np.uint64(64 - size)] = True
+    shared = texts.sparkSession.sparkContext.broadcast((wanted, np.packbits(upper)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (wanted, bits), seen = shared.value, set()
+        for lang, words in by_language(batches):
+            marks, found = words.marks(), []
+            for length, (at, hashes) in enumerate(words.phrases(longest), 2):
+                here = places(hashes, marks[at])
+                top = (here >> np.uint64(64 - size)).astype(np.int64)
+                good = np.flatnonzero(bits[top >> 3] >> (7 - (top & 7)).astype(np.uint8) & 1)
+                good = good[wanted[np.minimum(np.searchsorted(wanted, here[good]), len(wanted) - 1)] == here[good]]
+                where = dict(zip(here[good].tolist(), at[good].tolist()))
                 found += [words.phrase(where[key], length) for key in where.keys() - seen]
                 seen |= where.keys()
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found)], ["lang", "phrase"])
 
-    return texts.mapInArrow(run, "lang string, phrase string").distinct()
+    return texts.mapInArrow(run, "lang string, phrase string")
 
 
 class Codes:
@@ -356,7 +426,7 @@ def build_tries(phrases: DataFrame, codes: Codes, bits: int, longest: int) -> Da
 
 
 def count_states(texts: DataFrame, tries: dict[int, Trie], codes: Codes, parts: np.ndarray, longest: int) -> DataFrame:
-    """Occurrences ``n`` by ``part`` and ``slot``, and of all words by ``lang``.
+    """Occurrences ``n`` by ``part`` and ``slot``, and of all words by ``lang``, where ``part`` is -1.
 
     ``parts`` says which trie holds the phrases that begin with each word.
     """
@@ -383,18 +453,31 @@ def count_states(texts: DataFrame, tries: dict[int, Trie], codes: Codes, parts:
                 add()
                 size = 0
         add()
-        yield pa.RecordBatch.from_pydict({"lang": [*words_in], "part": [None] * len(words_in), "slot": [None] * len(words_in),
-                                          "n": [*words_in.values()]}, schema=STATES)
+        for lang, n in words_in.items():
+            yield send(lang, -1, np.array([n]))
         for part, total in totals.items():
-            slots = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"lang": [None] * len(slots), "part": np.full(len(slots), part),
-                                              "slot": slots, "n": total[slots]}, schema=STATES)
+            yield send("", part, total)
+
+    def send(lang: str, part: int, total: np.ndarray) -> pa.RecordBatch:
+        slots = np.flatnonzero(total)
+        owners, starts = np.unique(slots // STATES_TOGETHER, return_index=True)
+        packed = [pack_sorted(own - o * STATES_TOGETHER) for o, own in zip(owners, np.split(slots, starts[1:]))]
+        times = [own.tobytes() for own in np.split(total[slots], starts[1:])][: len(owners)]
+        return pa.RecordBatch.from_pydict({"lang": [lang] * len(owners), "part": [part] * len(owners), "owner": owners,
+                                           "slots": packed, "times": times}, schema=STATES)
+
+    def add_up(key: tuple, sent: pd.DataFrame) -> pd.DataFrame:
+        (lang, part, owner), total = key, np.zeros(STATES_TOGETHER, np.int64)
+        for slots, times in zip(sent["slots"], sent["times"]):
+            total[unpack_sorted(slots)] += np.frombuffer(times, np.int64)
+        slots = np.flatnonzero(total)
+        return pd.DataFrame({"lang": lang, "part": part, "slot": slots + owner * STATES_TOGETHER, "n": total[slots]})
 
-    found = texts.mapInArrow(run, "lang string, part int, slot bigint, n bigint")
-    return written(found.groupBy("lang", "part", "slot").agg(F.sum("n").alias("n")), "states")
+    sent = texts.mapInArrow(run, "lang string, part int, owner bigint, slots binary, times binary")
+    return written(sent.groupBy("lang", "part", "owner").applyInPandas(add_up, "lang string, part int, slot bigint, n bigint"), "states")
 
 
-STATES = pa.schema({"lang": pa.string(), "part": pa.int32(), "slot": pa.int64(), "n": pa.int64()})
+STATES = pa.schema({"lang": pa.string(), "part": pa.int32(), "owner": pa.int64(), "slots": pa.binary(), "times": pa.binary()})
 
 
 def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -406,8 +489,9 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
     spark = texts.sparkSession
     buckets = Buckets(texts.agg(F.sum(F.octet_length(texts.columns[0]) + 1)).first()[0] or 0)
     frequent = frequent_buckets(texts, buckets, longest, least)
-    found = [candidates(texts, buckets, frequent, turn, longest) for turn in range(buckets.rounds)]
-    found = written(reduce(DataFrame.unionByName, found), "candidates")
+    chosen = [chosen_places(texts, buckets, frequent, turn, longest, least) for turn in range(buckets.rounds)]
+    found = [candidates(texts, own, longest) for own in chosen]
+    found = written(reduce(DataFrame.unionByName, found).distinct(), "candidates")
     number = -(-found.count() // TRIE_PHRASES)
     if not number:
         return spark.createDataFrame([], "lang string, phrase string, n bigint"), spark.createDataFrame([], "lang string, n bigint")
@@ -428,8 +512,8 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> tuple[DataFrame
         rows = tries.where("trie IS NOT NULL").select("part", "trie").collect()
         states = count_states(texts, {row.part: pickle.loads(row.trie) for row in rows}, codes, words["part"].to_numpy(), longest)
         named = tries.where("phrase IS NOT NULL").select("part", "slot", "lang", "phrase")
-        counts.append(named.join(states.where("slot IS NOT NULL").drop("lang"), ["part", "slot"]).select("lang", "phrase", "n"))
-    return written(reduce(DataFrame.unionByName, counts), "counts"), states.where("slot IS NULL").select("lang", "n")
+        counts.append(named.join(states.where("part >= 0").drop("lang"), ["part", "slot"]).select("lang", "phrase", "n"))
+    return written(reduce(DataFrame.unionByName, counts), "counts"), states.where("part < 0").select("lang", "n")
 
 
 def collocations(

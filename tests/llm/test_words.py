@@ -60,6 +60,17 @@ def test_phrases_match_counting_all_of_them(spark, monkeypatch, round_bytes):
     assert collocations(table.limit(0), 3, 10, 5).count() == 0
 
 
+def test_a_frequent_phrase_is_passed_on_once(spark):
+    rows = [(f"old red barn {k}", "en") for k in range(40)] + [("once only", "en"), (None, None)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(8)
+    buckets = phrases.Buckets(1_000)
+    frequent = phrases.frequent_buckets(texts, buckets, 3, 10)
+    chosen = phrases.chosen_places(texts, buckets, frequent, 0, 3, 10)
+    assert sum(len(row.places) for row in chosen.collect()) == 3 * 8
+    found = phrases.candidates(texts, chosen, 3)
+    assert sorted(map(tuple, found.collect())) == [("en", "old red"), ("en", "old red barn"), ("en", "red barn")]
+
+
 def test_the_double_array_accepts_exactly_its_phrases():
     rng = np.random.default_rng(3)
     strings = {tuple(map(int, rng.zipf(1.3, rng.integers(1, 4)) % 60)) for _ in range(3000)}
