@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,6 +29,9 @@ Worker = Callable[[list[str]], tuple[list, ...]]
 TEXTS_AT_ONCE = 200
 ROWS_IN_BATCH = 1_000
 
+# Bytes of text handed over at once to a function that gains from many texts together.
+BYTES_AT_ONCE = 4_000_000
+
 SPARK_TYPES = {
     pa.int32(): IntegerType(),
     pa.int64(): LongType(),
@@ -56,6 +61,15 @@ def few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, TEXTS_AT_ONCE)
 
 
+def much_at_once(batches: Iterator[pa.RecordBatch], text: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, about BYTES_AT_ONCE of the text column together; a longer text ends its group."""
+    for batch in filter(len, batches):
+        read = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64)
+        stops = np.flatnonzero(np.diff(read // BYTES_AT_ONCE)) + 1
+        for at, stop in zip([0, *stops.tolist()], [*stops.tolist(), batch.num_rows]):
+            yield batch.slice(at, stop - at)
+
+
 def map_texts(frame: DataFrame, text: str, added: dict[str, pa.DataType], start: Callable[[], Worker]) -> DataFrame:
     """The frame with the text column replaced by columns computed from the whole texts.
 

@@ -6,18 +6,29 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# What a worker keeps of the pieces that it has learned, and an entry's cost beside its characters and ids.
-BYTES_KEPT = 300_000_000
-BYTES_PER_ENTRY = 140
+# What a worker keeps of the parts that it has learned, and an entry's cost beside its characters and ids.
+BYTES_KEPT = 100_000_000
+BYTES_PER_ENTRY = 160
+
+# Words that the library is asked for together; it takes about a kilobyte for each.
+WORDS_AT_ONCE = 10_000
 
 # Where a piece can be cut without changing its ids: between a letter and ASCII punctuation other
 # than an apostrophe, and between a single line break and a letter.
 LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-CUT = re.compile(rf"(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~])|(?<=\S\n)(?=[{LETTER}])")
+CUTS = (rf"([{LETTER}])([!-&(-/:-@\[-`{{-~])", rf"([!-~{LETTER}]\n)([{LETTER}])")
+WORD = re.compile(f"[{LETTER}]+")
+
+# Begins a part that follows no space.
+BARE = "\0"
+
+# A space beside more white space or at the end.
+RUN = r" (?:[\s\x0B\x1C-\x1F\x{85}\p{Z}]|\z)"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -33,6 +44,11 @@ def largest_id(content: str) -> int:
     return max(Tokenizer.from_str(content).get_vocab(with_added_tokens=True).values())
 
 
+def joined(lists: pa.ListArray, values: pa.DictionaryArray, ids: pa.BinaryArray) -> pa.BinaryArray:
+    """The ids of each list, when ``ids`` has those of every distinct value."""
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(values.indices)), b"")
+
+
 class Encoder:
     """Token ids as the library gives them for whole texts, without added special tokens.
 
@@ -50,73 +66,79 @@ class Encoder:
         special = {token.content: k for k, token in self.tokenizer.get_added_tokens_decoder().items()}
         # A special token's name divides what is asked together: the library encodes both sides on their own.
         self.divider, self.divider_id = next(iter(special.items()))
-        self.special = re.compile("|".join(map(re.escape, special)))
-        # Ids of pieces that follow a space, and of those that follow something else.
-        self.spaced: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
+        self.whole = "|".join([*map(re.escape, special), r"\x00", RUN])
+        # Tokens that begin a word after a space, and those that end a word, as far as the file marks them.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins, self.ends = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        for token, k in vocabulary.items():
+            self.begins[k], self.ends[k] = token.startswith("Ġ"), token.endswith("</w>")
+        self.known: dict[str, bytes] = {}
         self.room = BYTES_KEPT
 
     def ask(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def ask_each(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
+    def ask_each(self, parts: list[str]) -> list[bytes]:
+        if not parts:
             return []
-        ids = self.ask(self.divider.join(pieces))
+        ids = self.ask(self.divider.join(parts))
         ends = 4 * np.flatnonzero(ids == self.divider_id)
         found = ids.tobytes()
         return [found[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(found)], strict=True)]
 
-    def learn(self, following: Iterable[str], first: set[str]) -> tuple[set[str], set[str]]:
-        """Find the ids of new pieces that follow a space or begin a text; return the new keys of both stores."""
-        new = set(following).difference(self.spaced)
-        cuts = {piece: CUT.split(piece) for piece in new if not piece.isalpha()}
-        heads = list(new.difference(cuts).union(c[0] for c in cuts.values()).difference(self.spaced))
-        rest = list(first.union(part for c in cuts.values() for part in c[1:]).difference(self.bare))
-        found = self.ask_each([*(f" {head}" for head in heads), *rest])
-        self.spaced.update(zip(heads, found))
-        self.bare.update(zip(rest, found[len(heads) :]))
-        for piece, (head, *parts) in cuts.items():
-            if parts:
-                self.spaced[piece] = self.spaced[head] + b"".join([self.bare[part] for part in parts])
-        return new.union(heads), set(rest)
+    def ask_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of plain letters, each after a space: as one text, which its tokens divide again."""
+        ids = self.ask("".join(f" {word}" for word in words))
+        for stops in (np.flatnonzero(self.begins[ids])[1:], np.flatnonzero(self.ends[ids])[:-1] + 1):
+            if len(stops) == len(words) - 1:
+                found, stops = ids.tobytes(), (4 * stops).tolist()
+                return [found[a:b] for a, b in zip([0, *stops], [*stops, len(found)], strict=True)]
+        return self.ask_each([f" {word}" for word in words])
+
+    def learn(self, following: Iterable[str], first: Iterable[str]) -> dict[str, bytes]:
+        """Find the ids of new parts that follow a space, and of those that do not."""
+        words, others, found_words = [], [], []
+        for part in following:
+            (words if WORD.fullmatch(part) else others).append(part)
+        first = list(first)
+        found = self.ask_each([*(f" {part}" for part in others), *first])
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            found_words += self.ask_words(words[at : at + WORDS_AT_ONCE])
+        return dict(zip([*words, *others, *(BARE + part for part in first)], [*found_words, *found]))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text, as little-endian unsigned 32-bit numbers."""
-        held = [self._recall(text) for text in texts]
-        words = [own for own in held if own]
-        new = self.learn((pieces[k] for pieces, _, gaps in words for k in gaps), {pieces[0] for pieces, _, _ in words})
-        found = []
-        for text, own in zip(texts, held):
-            if own:
-                pieces, ids, gaps = own
-                ids[0] = self.bare[pieces[0]]
-                for k in gaps:
-                    ids[k] = self.spaced[pieces[k]]
-            found.append(np.frombuffer(b"".join(ids), "<u4") if own else self.ask(text))
-        self._keep(new)
-        return found
-
-    def _recall(self, text: str) -> tuple[list[str], list[bytes | None], list[int]] | None:
-        """The pieces of a text, the ids known of them and where they are missing; None for a text to encode whole."""
-        if self.special.search(text):
-            return None
-        pieces = text.split(" ")
-        ids = [b"", *map(self.spaced.get, pieces[1:])]  # the first follows no space
+        rows = pa.array(texts, pa.string())
+        whole = pc.match_substring_regex(rows, self.whole)
+        pieces = pc.split_pattern(pc.binary_join_element_wise(BARE, rows.filter(pc.invert(whole)), ""), " ")
+        distinct = pieces.flatten().dictionary_encode()
+        cut = distinct.dictionary
+        for pattern in CUTS:
+            cut = pc.replace_substring_regex(cut, pattern, rf"\1 {BARE}\2")
+        cut = pc.split_pattern(cut, " ")
+        parts = cut.flatten().dictionary_encode()
+        ids = joined(cut, parts, pa.array(self._recall(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()))
+        ready = iter(joined(pieces, distinct, ids).to_pylist())
+        return [self.ask(text) if alone else np.frombuffer(next(ready), "<u4") for text, alone in zip(texts, whole.to_pylist())]
+
+    def _recall(self, parts: list[str]) -> list[bytes]:
+        """The ids of distinct parts; new ones are learned."""
+        ids = list(map(self.known.get, parts))
         gaps = [k for k, own in enumerate(ids) if own is None]
-        # An empty piece, or one that begins with white space, is part of a run and never remembered.
-        begins = {pieces[k][:1] for k in gaps}
-        return None if "" in begins or any(map(str.isspace, begins)) else (pieces, ids, gaps)
-
-    def _keep(self, new: tuple[set[str], set[str]]) -> None:
-        """Remember the new pieces while there is room; the frequent ones come early."""
-        for store, keys in zip((self.spaced, self.bare), new):
-            size = BYTES_PER_ENTRY * len(keys) + sum(map(len, keys)) + sum(map(len, map(store.get, keys)))
-            if size <= self.room:
-                self.room -= size
-            else:
-                for key in keys:
-                    del store[key]
+        if gaps:
+            new = [parts[k] for k in gaps]
+            found = self.learn([p for p in new if p[:1] != BARE], [p[1:] for p in new if p[:1] == BARE])
+            for k, part in zip(gaps, new):
+                ids[k] = found[part]
+            self._keep(found)
+        return ids
+
+    def _keep(self, found: dict[str, bytes]) -> None:
+        """Remember the new parts while there is room; the frequent ones come early."""
+        size = BYTES_PER_ENTRY * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
+        if size <= self.room:
+            self.room -= size
+            self.known.update(found)
 
 
 @lru_cache(maxsize=2)  # a worker keeps what it has learned from one task to the next

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from loanlens.llm.concatenation import concatenate_and_cut, whole_sequences
 from loanlens.llm.packing import cut_points, fullest_combination, minimum_bin_slack, pack_documents
 from loanlens.llm.token_files import TokenFile, read_token_files, write_token_files
+from loanlens.llm.texts import much_at_once
 from loanlens.llm.tokens import Encoder, encoder, tokenizer_json
 from loanlens.session import run_folder
 
@@ -36,6 +38,27 @@ def test_remembered_pieces_give_the_library_ids(name):
     assert [e.tolist() for e in encode([t or "" for t in TEXTS])] == [expected(t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_beside_punctuation_and_breaks_give_the_library_ids(name):
+    encode, expected = Encoder(tokenizer_json(name)), plain(name)
+    texts = ["End.\nNext (one),\ntwo\n\nthree", "a@b.co, x_y 12,5%", " ß Ünï\u00a0\nz \u2028q", "nul\0 \0x", "ends ", "İstanbul e\u0301", "a\nb\nc d\u2028\ne"]
+    assert [ids.tolist() for ids in encode(texts)] == [expected(text) for text in texts]
+
+
+def test_the_library_is_asked_for_few_words_at_once(monkeypatch):
+    encode, asked = Encoder(tokenizer_json(FILES[0])), []
+    ask = encode.ask
+    monkeypatch.setattr(encode, "ask", lambda text: asked.append(len(text)) or ask(text))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    encode([" ".join(a + b + c + d for a in letters for b in letters for c in letters for d in "aeiou")])
+    assert max(asked) <= 50_000
+
+
+def test_texts_are_handed_over_by_size():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 3_000_000, None, "y", "z" * 9_000_000, *["w"] * 700]})
+    assert [part.num_rows for part in much_at_once([batch, batch.slice(4)])] == [3, 701, 700]
+
+
 def test_only_new_pieces_are_learned(monkeypatch):
     encode, learned = Encoder(tokenizer_json(FILES[0])), []
     learn = encode.learn
