@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .texts import few_at_once, fields, texts_in_batches, written
+from .texts import fields, much_at_once, texts_in_batches, written
 from .tokens import encoder
 
 PIECE_TYPES = {
@@ -121,7 +121,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, ranks = TaskContext.get().partitionId(), Counter()
-        for batch in few_at_once(batches):
+        for batch in much_at_once(batches):
             rows = []
             for row, found in enumerate(encode([t or "" for t in batch.column(0).to_pylist()])):
                 ids = found.tobytes() + end
