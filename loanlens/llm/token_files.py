@@ -19,7 +19,7 @@ from pyarrow import fs, ipc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .texts import TEXTS_AT_ONCE, few_at_once, written
+from .texts import TEXTS_AT_ONCE, much_at_once, written
 from .tokens import encoder, largest_id
 
 SEQUENCES_PER_BATCH = 1024
@@ -98,7 +98,7 @@ def write_token_files(
         held, total, doc_ids, lengths = np.empty(0, kind.to_pandas_dtype()), 0, [], []
         end = np.array([end_id], held.dtype)
         with store.open_output_stream(f"{root}/{name}.arrow") as out, ipc.new_file(out, schema) as sequences:
-            for part in few_at_once(batches):
+            for part in much_at_once(batches, text=1):
                 found = encode([t or "" for t in part.column(1).to_pylist()])
                 doc_ids += part.column(0).to_pylist()
                 lengths += [len(ids) + 1 for ids in found]
